@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadlens.session import ship_by_value
+from roadlens.sources.tables import materialize
 from roadlens.functions.expressions import (
     MODELS,
     TWO_PI,
@@ -332,7 +333,9 @@ class ForecastRun:
         self.models = registry
         self.names = tuple(registry)
         self.data, self.targets = folds(series, HORIZON_HOURS[self.horizon])
-        self.predictions = run_models(self.data, self.targets, registry)
+        # Predictions are small (routes x (horizon + holdout) x models) and feed both
+        # the backtest and the final pick, so they are computed once.
+        self.predictions = materialize(run_models(self.data, self.targets, registry))
         self.scores = backtest_scores(self.data, self.predictions)
         self.selection = select_models(series, self.scores, model, self.names)
 

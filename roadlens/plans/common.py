@@ -2,31 +2,51 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.operators.series import hourly_series
-from roadlens.sources.tables import read_table, shared_scratch
+from roadlens.sources.tables import materialize, new_workspace, read_table
 
 
 def observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "traffic_records")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the cluster's shared checkpoint folder.
+def by_route(df: DataFrame) -> DataFrame:
+    """Hash-partition by route into ``spark.sql.shuffle.partitions`` parts.
+
+    An explicit partition count is kept by adaptive execution, which would
+    otherwise merge a small but compute-heavy series into one task. Every
+    per-route window, aggregate and grouped model fit downstream reuses it.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, "route_id")
+
+
+def bucketed_by_route(df: DataFrame, name: str, sort_by: tuple[str, ...] = ("route_id",)) -> DataFrame:
+    """Writes ``df`` as a table bucketed by route in the shared scratch folder and reads it back.
 
-    Used where one result feeds several branches (models, folds, reports), so
-    the scan and aggregation behind it run once and survive executor loss.
+    This both cuts lineage and records the route partitioning in the table, so
+    every later per-route window, aggregate and grouped fit reads co-located
+    buckets without a shuffle. Rows are first hash-partitioned with the
+    bucketing hash, so each task writes exactly one bucket file.
     """
-    shared_scratch(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = f"roadlens_{name}_{uuid.uuid4().hex[:12]}"
+    path = new_workspace(spark, name)
+    by_route(df).write.bucketBy(n, "route_id").sortBy(*sort_by).option("path", path).saveAsTable(table)
+    return spark.table(table)
 
 
 def series(spark: SparkSession, tables_dir: str, materialized: bool = True) -> DataFrame:
     """Hourly series of every modelable route, read from the stored observations.
 
-    Only the four columns the series needs are read from Parquet.
+    Only the three columns the series needs are read from Parquet. Materialised,
+    the series is a route-bucketed table (see :func:`bucketed_by_route`).
     """
     obs = observations(spark, tables_dir).select("route_id", "timestamp", "vehicle_count")
     s = hourly_series(obs)
-    return materialize(s) if materialized else s
+    return bucketed_by_route(s, "hourly_series", ("route_id", "step")) if materialized else s

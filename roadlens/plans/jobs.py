@@ -7,9 +7,10 @@ fresh workspace under the cluster's shared checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadlens.functions.expressions import nz
 from roadlens.operators import alerts as alert_ops
 from roadlens.operators import anomalies as anomaly_ops
 from roadlens.operators import features as feature_ops
@@ -103,7 +104,7 @@ def zscore_anomalies(spark: SparkSession, tables_dir: str, threshold: float = 2.
 
 
 def isolation_forest_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return anomaly_ops.isolation_forest_anomalies(series(spark, tables_dir, materialized=False))
+    return anomaly_ops.isolation_forest_anomalies(series(spark, tables_dir))
 
 
 # ----------------------------------------------------------------- forecasting
@@ -134,6 +135,39 @@ def forecast_run(spark: SparkSession, tables_dir: str, horizon: str = "24h", mod
     return fc.ForecastRun(series(spark, tables_dir), horizon=horizon, model=model, models=models)
 
 
+def same_hour_last_week_model(data: DataFrame, targets: DataFrame) -> DataFrame:
+    """Example of a caller's model: the value 168 hours earlier, else the last value.
+
+    sigma is the sample std of week-over-week differences, falling back to the
+    std of the values, then 1. Written with DataFrame operations, so it competes
+    in the backtest and selection exactly like the built-in models.
+    """
+    key = ["route_id", "fold"]
+    week = 168
+    past = data.select(*key, F.col("step").alias("past_step"), F.col("vehicle_count").alias("past_y"))
+    last = data.where(F.col("step") == F.col("n_fold") - 1).select(*key, F.col("vehicle_count").alias("last_y"))
+    weekly = F.col("vehicle_count") - F.lag("vehicle_count", week).over(Window.partitionBy(*key).orderBy("step"))
+    spread = (
+        data.withColumn("d_week", weekly)
+        .groupBy(*key)
+        .agg(F.stddev_samp("vehicle_count").alias("sd_y"), F.stddev_samp("d_week").alias("sd_w"))
+    )
+    t = targets.withColumn("past_step", F.col("step") - week)
+    t = t.join(past, [*key, "past_step"], "left").join(last, key, "inner").join(spread, key, "inner")
+    return t.select(
+        *key,
+        "timestamp",
+        F.coalesce("past_y", "last_y").alias("predicted"),
+        nz(F.col("sd_w"), F.col("sd_y"), 1.0).alias("sigma"),
+    )
+
+
+def custom_model_forecast(spark: SparkSession, tables_dir: str, horizon: str = "24h") -> DataFrame:
+    """24-hour forecast where a caller-registered model competes with the built-in ones."""
+    run = forecast_run(spark, tables_dir, horizon=horizon, models={"same_hour_last_week": same_hour_last_week_model})
+    return run.forecast()
+
+
 def model_backtest_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast_run(spark, tables_dir).scores
 

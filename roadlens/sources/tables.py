@@ -41,6 +41,16 @@ UPLOAD_LINES = T.StructType(
     + [T.StructField(f, T.StringType()) for f in UPLOAD_FIELDS]
 )
 
+HOURLY_SERIES = T.StructType(
+    [
+        T.StructField("route_id", T.StringType()),
+        T.StructField("timestamp", T.TimestampNTZType()),
+        T.StructField("step", T.LongType()),
+        T.StructField("vehicle_count", T.DoubleType()),
+        T.StructField("is_imputed", T.BooleanType()),
+    ]
+)
+
 FORECAST_POINT = T.StructType(
     [
         T.StructField("timestamp", T.TimestampNTZType()),
@@ -208,3 +218,16 @@ def shared_scratch(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared scratch folder."""
     return os.path.join(shared_scratch(spark), "roadlens", f"{job}-{uuid.uuid4().hex}")
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Cut lineage by writing ``df`` as Parquet in the shared scratch folder and reading it back.
+
+    Used where one result feeds several branches (models, folds, reports), so
+    the work behind it runs once and survives executor loss. Unlike an eager
+    ``checkpoint()`` on an unpersisted plan, the plan is computed only once.
+    """
+    spark = df.sparkSession
+    path = new_workspace(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
