@@ -11,5 +11,5 @@ WITH catalog(scenario_type, v, c, r) AS (
       AND len(q.affected_alternate_routes) > 0
 )
 SELECT request_id, CAST(p.pos - 1 AS INTEGER) AS position, alts[p.pos] AS route_id,
-       round_even(bv * (1 + (v - 1) * i) * least(r * i, 0.9) / len(alts), 1) AS additional_volume
+       CAST(round_even(CAST(bv * (1 + (v - 1) * i) * least(r * i, 0.9) / len(alts) AS DECIMAL(38, 7)), 1) AS DOUBLE) AS additional_volume
 FROM valid, LATERAL (SELECT unnest(range(1, len(alts) + 1)) AS pos) p

@@ -23,5 +23,5 @@ WITH loads AS (
 SELECT route_id, imb AS imbalanced,
        CASE WHEN imb THEN busiest END AS from_route,
        CASE WHEN imb THEN quietest END AS to_route,
-       CASE WHEN imb THEN round_even((mx - mn) / mx * 100, 1) END AS imbalance_pct
+       CASE WHEN imb THEN CAST(round_even(CAST((mx - mn) / mx * 100 AS DECIMAL(38, 7)), 1) AS DOUBLE) END AS imbalance_pct
 FROM flag

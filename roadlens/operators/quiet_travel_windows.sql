@@ -8,5 +8,5 @@ WITH p AS (
     FROM p
 )
 SELECT route_id, rank, hour, printf('%02d:00 - %02d:00', hour, (hour + 1) % 24) AS label,
-       round_even(m, 2) AS avg_volume, round_even(greatest(0, (1 - m / mm) * 100), 1) AS savings_pct
+       CAST(round_even(CAST(m AS DECIMAL(38, 8)), 2) AS DOUBLE) AS avg_volume, CAST(round_even(CAST(greatest(0, (1 - m / mm) * 100) AS DECIMAL(38, 7)), 1) AS DOUBLE) AS savings_pct
 FROM r WHERE rank <= 3

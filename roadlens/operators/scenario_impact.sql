@@ -21,8 +21,8 @@ catalog(scenario_type, v, c, r) AS (
            15 * (1 + 0.15 * pow(greatest(0, bv2 / cap2), 4)) AS t2
     FROM m
 )
-SELECT request_id, route_id, scenario_type, round_even(bv, 1) AS baseline_volume, round_even(bv2, 1) AS projected_volume,
-       round_even(100 * (x2 - x) / greatest(x, 1e-6), 1) AS congestion_impact_pct,
-       round_even(greatest(0, t2 - t1), 1) AS delay_minutes,
-       round_even(100 * (t2 - t1) / t1, 1) AS travel_time_change_pct
+SELECT request_id, route_id, scenario_type, CAST(round_even(CAST(bv AS DECIMAL(38, 7)), 1) AS DOUBLE) AS baseline_volume, CAST(round_even(CAST(bv2 AS DECIMAL(38, 7)), 1) AS DOUBLE) AS projected_volume,
+       CAST(round_even(CAST(100 * (x2 - x) / greatest(x, 1e-6) AS DECIMAL(38, 7)), 1) AS DOUBLE) AS congestion_impact_pct,
+       CAST(round_even(CAST(greatest(0, t2 - t1) AS DECIMAL(38, 7)), 1) AS DOUBLE) AS delay_minutes,
+       CAST(round_even(CAST(100 * (t2 - t1) / t1 AS DECIMAL(38, 7)), 1) AS DOUBLE) AS travel_time_change_pct
 FROM t

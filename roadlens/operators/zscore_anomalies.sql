@@ -9,6 +9,6 @@ WITH s AS (
     SELECT *, (y - mu) / coalesce(nullif(sd_b, 0), nullif(sd_r, 0), 1) AS z FROM s
 )
 SELECT route_id, "timestamp", CASE WHEN y > mu THEN 'spike' ELSE 'drop' END AS anomaly_type,
-       round_even(abs(z), 3) AS score, round_even(y, 2) AS observed_value, round_even(mu, 2) AS expected_value,
+       CAST(round_even(CAST(abs(z) AS DECIMAL(38, 9)), 3) AS DOUBLE) AS score, CAST(round_even(CAST(y AS DECIMAL(38, 8)), 2) AS DOUBLE) AS observed_value, CAST(round_even(CAST(mu AS DECIMAL(38, 8)), 2) AS DOUBLE) AS expected_value,
        'zscore' AS method
 FROM z WHERE abs(z) >= 2.75

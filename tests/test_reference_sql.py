@@ -1,5 +1,6 @@
 """Each job against its reference SQL, run by DuckDB over the same sf0.01 tables."""
 
+import datetime
 import glob
 import math
 import os
@@ -67,7 +68,9 @@ def _normal(value):
         return tuple(_normal(v) for v in value)
     if isinstance(value, pd.Timestamp):
         return value.to_pydatetime()
-    if value is None or (isinstance(value, float) and math.isnan(value)):
+    if isinstance(value, datetime.date) and not isinstance(value, datetime.datetime):
+        return datetime.datetime(value.year, value.month, value.day)
+    if value is None or value is pd.NA or (isinstance(value, float) and math.isnan(value)):
         return None
     if isinstance(value, (np.integer,)):
         return int(value)
