@@ -69,62 +69,118 @@ def _average_path(m: np.ndarray) -> np.ndarray:
     return out
 
 
-def _tree_depths(x: np.ndarray, sample: np.ndarray, rng: np.random.Generator, max_depth: int) -> np.ndarray:
-    """Path length of every row of ``x`` through one isolation tree grown on ``x[sample]``.
+ROW_CHUNK = 512
 
-    The tree is grown one depth level at a time: all nodes of a level pick
-    their split feature and cut together, and every row of the route is routed
-    alongside, so no tree structure is stored and the Python loop runs once
-    per level rather than once per node.
+
+def _grow_tree(xt: np.ndarray, rng: np.random.Generator, max_depth: int) -> list[tuple]:
+    """One isolation tree grown on the sample ``xt``, as one tuple per depth level.
+
+    A level holds, per node ``0 .. 2^d - 1``: whether it is a leaf, the path
+    length a row ending there gets (``d + c(size)``), and for inner nodes the
+    split feature and cut; node ``i`` of a level has children ``2i`` and
+    ``2i + 1``. All nodes of a level pick their feature and cut together, so the
+    Python loop runs once per level rather than once per node.
     """
-    n, width = x.shape
-    xt = x[sample]
-    t_node = np.zeros(len(sample), dtype=np.int64)
-    r_node = np.zeros(n, dtype=np.int64)
-    t_live = np.ones(len(sample), dtype=bool)
-    r_live = np.ones(n, dtype=bool)
-    out = np.zeros(n)
+    m, width = xt.shape
+    node = np.zeros(m, dtype=np.int64)
+    live = np.ones(m, dtype=bool)
+    levels = []
     nodes = 1
     for d in range(max_depth + 1):
-        tn = t_node[t_live]
+        tn = node[live]
         counts = np.bincount(tn, minlength=nodes)
         lo = np.full((nodes, width), np.inf)
         hi = np.full((nodes, width), -np.inf)
-        np.minimum.at(lo, tn, xt[t_live])
-        np.maximum.at(hi, tn, xt[t_live])
+        np.minimum.at(lo, tn, xt[live])
+        np.maximum.at(hi, tn, xt[live])
         usable = hi > lo
         leaf = (counts <= 1) | ~usable.any(axis=1) | (d >= max_depth)
-        done = r_live & leaf[r_node]
-        out[done] = d + _average_path(counts[r_node[done]])
-        r_live &= ~done
-        t_live &= ~leaf[t_node]
-        if not r_live.any():
+        value = d + _average_path(counts)
+        live &= ~leaf[node]
+        if not live.any():
+            levels.append((leaf, value, np.zeros(nodes, dtype=np.int64), np.zeros(nodes)))
             break
         feature = np.where(usable, rng.random((nodes, width)), -1.0).argmax(axis=1)
         idx = np.arange(nodes)
         low = np.where(np.isfinite(lo[idx, feature]), lo[idx, feature], 0.0)
         high = np.where(np.isfinite(hi[idx, feature]), hi[idx, feature], 0.0)
         cut = low + rng.random(nodes) * (high - low)
-        rows = np.flatnonzero(r_live)
-        rn = r_node[rows]
-        r_node[rows] = 2 * rn + (x[rows, feature[rn]] >= cut[rn])
-        trows = np.flatnonzero(t_live)
-        tnl = t_node[trows]
-        t_node[trows] = 2 * tnl + (xt[trows, feature[tnl]] >= cut[tnl])
+        levels.append((leaf, value, feature, cut))
+        rows = np.flatnonzero(live)
+        rn = node[rows]
+        node[rows] = 2 * rn + (xt[rows, feature[rn]] >= cut[rn])
         nodes *= 2
+    return levels
+
+
+def _stack_levels(trees: list[list[tuple]], max_depth: int) -> list[tuple]:
+    """Per depth level, every tree's node arrays side by side, flattened tree-major.
+
+    A tree that stopped growing early is padded with leaves no row reaches.
+    """
+    count = len(trees)
+    out = []
+    for d in range(max_depth + 1):
+        size = 2**d
+        leaf = np.ones((count, size), dtype=bool)
+        value = np.zeros((count, size))
+        feature = np.zeros((count, size), dtype=np.int64)
+        cut = np.zeros((count, size))
+        for i, levels in enumerate(trees):
+            if d < len(levels):
+                leaf[i], value[i], feature[i], cut[i] = levels[d]
+        out.append((leaf.ravel(), value.ravel(), feature.ravel(), cut.ravel(), size))
+    return out
+
+
+def _path_lengths(x: np.ndarray, stacked: list[tuple], count: int) -> np.ndarray:
+    """Path length of every row through every tree, shape (trees, rows).
+
+    Rows go down all trees at once, a chunk of rows at a time, so memory stays
+    at ``trees x ROW_CHUNK`` whatever the length of the series.
+    """
+    n, width = x.shape
+    out = np.zeros((count, n))
+    tree_base = np.arange(count, dtype=np.int64)[:, None]
+    for start in range(0, n, ROW_CHUNK):
+        xc = np.ascontiguousarray(x[start : start + ROW_CHUNK])
+        c = xc.shape[0]
+        cells = xc.ravel()
+        row_base = (np.arange(c, dtype=np.int64) * width)[None, :]
+        node = np.zeros((count, c), dtype=np.int64)
+        live = np.ones((count, c), dtype=bool)
+        part = np.zeros((count, c))
+        for leaf, value, feature, cut, size in stacked:
+            idx = node + tree_base * size
+            at_leaf = leaf.take(idx)
+            part = np.where(live & at_leaf, value.take(idx), part)
+            live &= ~at_leaf
+            if not live.any():
+                break
+            right = cells.take(row_base + feature.take(idx)) >= cut.take(idx)
+            node = np.where(live, 2 * node + right, node)
+        out[:, start : start + c] = part
     return out
 
 
 def isolation_scores(x: np.ndarray, trees: int = 200, max_samples: int = 256, seed: int = 42) -> np.ndarray:
-    """Isolation-forest anomaly score in (0, 1] of every row; higher is more isolated."""
+    """Isolation-forest anomaly score in (0, 1] of every row; higher is more isolated.
+
+    Each tree is grown on ``min(max_samples, n)`` rows drawn without
+    replacement; every row is then scored through all trees.
+    """
     n = x.shape[0]
     psi = min(max_samples, n)
     max_depth = int(np.ceil(np.log2(max(psi, 2))))
     rng = np.random.default_rng(seed)
-    total = np.zeros(n)
+    grown = []
     for _ in range(trees):
         sample = rng.choice(n, size=psi, replace=False)
-        total += _tree_depths(x, sample, rng, max_depth)
+        grown.append(_grow_tree(x[sample], rng, max_depth))
+    lengths = _path_lengths(x, _stack_levels(grown, max_depth), trees)
+    total = np.zeros(n)
+    for row in lengths:
+        total += row
     mean_path = total / trees
     c = _average_path(np.array([psi]))[0]
     if c <= 0:

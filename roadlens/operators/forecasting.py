@@ -218,7 +218,7 @@ def linear_coefficients(data: DataFrame) -> DataFrame:
     return coef.select(*KEY, intercept.alias("b0"), *[F.col("beta")[i].alias(f"b_{c}") for i, c in enumerate(REGRESSORS)])
 
 
-def _fitted(df: DataFrame) -> F.Column:
+def _fitted() -> F.Column:
     return F.col("b0") + sum((F.col(f"b_{c}") * F.col(c) for c in REGRESSORS), F.lit(0.0))
 
 
@@ -227,17 +227,20 @@ def linear_model(data: DataFrame, targets: DataFrame) -> DataFrame:
 
     sigma is the population std of the in-sample residuals before the floor
     (1 when zero), computed in a second pass over the points for precision.
+    The in-sample rows and the future rows are stacked and joined to the
+    coefficients once, so the moments aggregate and the solve run once; the
+    residual spread is a window over each (route, fold) of the stack.
     """
     coef = linear_coefficients(data)
-    resid = (
-        _with_regressors(data)
-        .join(coef, KEY, "inner")
-        .withColumn("resid", F.col("vehicle_count") - _fitted(data))
-        .groupBy(*KEY)
-        .agg(nz(F.stddev_pop("resid"), 1.0).alias("sigma"))
+    cols = [*KEY, "timestamp", *REGRESSORS]
+    past = _with_regressors(data).select(*cols, "vehicle_count", F.lit(False).alias("future"))
+    ahead = _with_regressors(targets).select(*cols, F.lit(None).cast("double").alias("vehicle_count"), F.lit(True).alias("future"))
+    t = past.unionByName(ahead).join(coef, KEY, "inner").withColumn("fitted", _fitted())
+    resid = F.when(~F.col("future"), F.col("vehicle_count") - F.col("fitted"))
+    t = t.withColumn("sigma", nz(F.stddev_pop(resid).over(Window.partitionBy(*KEY)), 1.0))
+    return t.where(F.col("future")).select(
+        *KEY, "timestamp", F.greatest(F.lit(0.0), F.col("fitted")).alias("predicted"), "sigma"
     )
-    t = _with_regressors(targets).join(coef, KEY, "inner").join(resid, KEY, "inner")
-    return t.select(*KEY, "timestamp", F.greatest(F.lit(0.0), _fitted(t)).alias("predicted"), "sigma")
 
 
 BUILTIN_MODELS: dict[str, Model] = {
