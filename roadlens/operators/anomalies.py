@@ -72,94 +72,88 @@ def _average_path(m: np.ndarray) -> np.ndarray:
 ROW_CHUNK = 512
 
 
-def _grow_tree(xt: np.ndarray, rng: np.random.Generator, max_depth: int) -> list[tuple]:
-    """One isolation tree grown on the sample ``xt``, as one tuple per depth level.
-
-    A level holds, per node ``0 .. 2^d - 1``: whether it is a leaf, the path
-    length a row ending there gets (``d + c(size)``), and for inner nodes the
-    split feature and cut; node ``i`` of a level has children ``2i`` and
-    ``2i + 1``. All nodes of a level pick their feature and cut together, so the
-    Python loop runs once per level rather than once per node.
+def _grow_forest(samples: np.ndarray, rng: np.random.Generator, max_depth: int) -> tuple[list, np.ndarray]:
+    """Grows every tree of the forest at once, one depth level at a time.
+
+    ``samples`` is (trees, psi, features): each tree's rows. Node ``i`` of level
+    ``d`` has children ``2i`` and ``2i + 1`` on level ``d + 1``. A node is a leaf
+    when it holds at most one row, all its rows are equal, or ``d`` is the
+    maximum depth; an inner node splits a random non-constant feature at a
+    uniform point between that feature's min and max in the node.
+
+    Returns the split feature and cut of every node of levels ``0 .. max_depth - 1``
+    (flattened tree-major) and, for the deepest level, the path length of every
+    node: a row ending in a leaf at depth ``d`` of size ``m`` scores
+    ``d + c(m)``, and every node below a leaf inherits that leaf's length, so a
+    row can simply walk down all levels.
     """
-    m, width = xt.shape
-    node = np.zeros(m, dtype=np.int64)
-    live = np.ones(m, dtype=bool)
-    levels = []
+    trees, psi, width = samples.shape
+    tree_of = np.repeat(np.arange(trees), psi)
+    cells = samples.reshape(trees * psi, width)
+    node = np.zeros(trees * psi, dtype=np.int64)
+    live = np.ones(trees * psi, dtype=bool)
+    splits = []
+    fixed = length = None
     nodes = 1
     for d in range(max_depth + 1):
-        tn = node[live]
-        counts = np.bincount(tn, minlength=nodes)
-        lo = np.full((nodes, width), np.inf)
-        hi = np.full((nodes, width), -np.inf)
-        np.minimum.at(lo, tn, xt[live])
-        np.maximum.at(hi, tn, xt[live])
+        key = tree_of[live] * nodes + node[live]
+        counts = np.bincount(key, minlength=trees * nodes)
+        order = np.argsort(key, kind="stable")
+        grouped, values = key[order], cells[live][order]
+        lo = np.full((trees * nodes, width), np.inf)
+        hi = np.full((trees * nodes, width), -np.inf)
+        if len(grouped):
+            starts = np.flatnonzero(np.r_[True, grouped[1:] != grouped[:-1]])
+            lo[grouped[starts]] = np.minimum.reduceat(values, starts, axis=0)
+            hi[grouped[starts]] = np.maximum.reduceat(values, starts, axis=0)
         usable = hi > lo
         leaf = (counts <= 1) | ~usable.any(axis=1) | (d >= max_depth)
         value = d + _average_path(counts)
-        live &= ~leaf[node]
-        if not live.any():
-            levels.append((leaf, value, np.zeros(nodes, dtype=np.int64), np.zeros(nodes)))
+        if d == 0:
+            fixed, length = leaf, value
+        else:
+            parent = (np.arange(trees * nodes) // nodes) * (nodes // 2) + (np.arange(trees * nodes) % nodes) // 2
+            inherited = fixed[parent]
+            length = np.where(inherited, length[parent], value)
+            fixed = inherited | leaf
+        if d == max_depth:
             break
-        feature = np.where(usable, rng.random((nodes, width)), -1.0).argmax(axis=1)
-        idx = np.arange(nodes)
+        feature = np.where(usable, rng.random((trees * nodes, width)), -1.0).argmax(axis=1)
+        idx = np.arange(trees * nodes)
         low = np.where(np.isfinite(lo[idx, feature]), lo[idx, feature], 0.0)
         high = np.where(np.isfinite(hi[idx, feature]), hi[idx, feature], 0.0)
-        cut = low + rng.random(nodes) * (high - low)
-        levels.append((leaf, value, feature, cut))
+        cut = low + rng.random(trees * nodes) * (high - low)
+        splits.append((feature, cut, nodes))
+        live &= ~leaf[tree_of * nodes + node]
         rows = np.flatnonzero(live)
-        rn = node[rows]
-        node[rows] = 2 * rn + (xt[rows, feature[rn]] >= cut[rn])
+        at = tree_of[rows] * nodes + node[rows]
+        node[rows] = 2 * node[rows] + (cells[rows, feature[at]] >= cut[at])
         nodes *= 2
-    return levels
+    return splits, length
 
 
-def _stack_levels(trees: list[list[tuple]], max_depth: int) -> list[tuple]:
-    """Per depth level, every tree's node arrays side by side, flattened tree-major.
-
-    A tree that stopped growing early is padded with leaves no row reaches.
-    """
-    count = len(trees)
-    out = []
-    for d in range(max_depth + 1):
-        size = 2**d
-        leaf = np.ones((count, size), dtype=bool)
-        value = np.zeros((count, size))
-        feature = np.zeros((count, size), dtype=np.int64)
-        cut = np.zeros((count, size))
-        for i, levels in enumerate(trees):
-            if d < len(levels):
-                leaf[i], value[i], feature[i], cut[i] = levels[d]
-        out.append((leaf.ravel(), value.ravel(), feature.ravel(), cut.ravel(), size))
-    return out
-
-
-def _path_lengths(x: np.ndarray, stacked: list[tuple], count: int) -> np.ndarray:
+def _path_lengths(x: np.ndarray, splits: list, length: np.ndarray, trees: int) -> np.ndarray:
     """Path length of every row through every tree, shape (trees, rows).
 
-    Rows go down all trees at once, a chunk of rows at a time, so memory stays
+    Rows walk down all trees at once, a chunk of rows at a time, so memory stays
     at ``trees x ROW_CHUNK`` whatever the length of the series.
     """
     n, width = x.shape
-    out = np.zeros((count, n))
-    tree_base = np.arange(count, dtype=np.int64)[:, None]
+    out = np.empty((trees, n))
+    tree_base = np.arange(trees, dtype=np.int64)[:, None]
+    deepest = 2 ** len(splits)
     for start in range(0, n, ROW_CHUNK):
         xc = np.ascontiguousarray(x[start : start + ROW_CHUNK])
         c = xc.shape[0]
         cells = xc.ravel()
         row_base = (np.arange(c, dtype=np.int64) * width)[None, :]
-        node = np.zeros((count, c), dtype=np.int64)
-        live = np.ones((count, c), dtype=bool)
-        part = np.zeros((count, c))
-        for leaf, value, feature, cut, size in stacked:
+        node = np.zeros((trees, c), dtype=np.int64)
+        for feature, cut, size in splits:
             idx = node + tree_base * size
-            at_leaf = leaf.take(idx)
-            part = np.where(live & at_leaf, value.take(idx), part)
-            live &= ~at_leaf
-            if not live.any():
-                break
             right = cells.take(row_base + feature.take(idx)) >= cut.take(idx)
-            node = np.where(live, 2 * node + right, node)
-        out[:, start : start + c] = part
+            node *= 2
+            node += right
+        out[:, start : start + c] = length.take(node + tree_base * deepest)
     return out
 
 
@@ -173,11 +167,9 @@ def isolation_scores(x: np.ndarray, trees: int = 200, max_samples: int = 256, se
     psi = min(max_samples, n)
     max_depth = int(np.ceil(np.log2(max(psi, 2))))
     rng = np.random.default_rng(seed)
-    grown = []
-    for _ in range(trees):
-        sample = rng.choice(n, size=psi, replace=False)
-        grown.append(_grow_tree(x[sample], rng, max_depth))
-    lengths = _path_lengths(x, _stack_levels(grown, max_depth), trees)
+    samples = np.stack([x[rng.choice(n, size=psi, replace=False)] for _ in range(trees)])
+    splits, length = _grow_forest(samples, rng, max_depth)
+    lengths = _path_lengths(x, splits, length, trees)
     total = np.zeros(n)
     for row in lengths:
         total += row

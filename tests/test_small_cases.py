@@ -183,6 +183,23 @@ def test_isolation_forest_short_and_planted(spark):
     assert sorted(found) == sorted(again)
 
 
+def test_isolation_forest_flags_spikes_anywhere_and_ignores_other_routes(spark):
+    # Daily cycles with one reading 2.5 times every other value: at the start,
+    # in the middle and at the end of three routes of different lengths.
+    rows, planted = [], {}
+    for route, hours, at in (("A", 24 * 9, 0), ("B", 24 * 30, 333), ("C", 24 * 14 + 5, 24 * 14 + 4)):
+        values = [150 + 90 * ((h % 24) in range(7, 10)) + (h * 11) % 17 for h in range(hours)]
+        values[at] = 2.5 * max(values)
+        rows += [(route, T0 + timedelta(hours=h), float(v)) for h, v in enumerate(values)]
+        planted[route] = T0 + timedelta(hours=at)
+    s = series.hourly_series(obs(spark, rows))
+    found = anomalies.isolation_forest_anomalies(s).collect()
+    for route, ts in planted.items():
+        assert any(r.route_id == route and r.timestamp == ts for r in found), route
+    alone = anomalies.isolation_forest_anomalies(s.where(F.col("route_id") == "B")).collect()
+    assert sorted(alone) == sorted(r for r in found if r.route_id == "B")
+
+
 def test_merge_keeps_higher_score_and_zscore_on_tie(spark):
     s = _flat_weeks(spark, 10)
     merged = anomalies.detect_anomalies(s)
