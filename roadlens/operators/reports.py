@@ -66,6 +66,14 @@ def list_anomalies(anomalies: DataFrame, route_id: str | None = None, limit: int
     return out.select("rank", *anomalies.columns)
 
 
+def scenario_history(runs: DataFrame, route_id: str | None = None, limit: int = 20) -> DataFrame:
+    """Stored what-if runs, newest first (ties by larger id), with their parameters and results."""
+    if route_id is not None:
+        runs = runs.where(F.col("route_id") == route_id)
+    out = _ranked(runs, [F.col("created_at").desc(), F.col("id").desc()], limit)
+    return out.select("rank", *runs.columns)
+
+
 def forecast_history(runs: DataFrame, route_id: str | None = None, limit: int = 10) -> DataFrame:
     """Each route's latest stored forecast runs, headers only."""
     if route_id is not None:

@@ -264,6 +264,10 @@ def forecast_history(spark: SparkSession, tables_dir: str, route_id=None, limit:
     return report_ops.forecast_history(read_table(spark, tables_dir, "forecast_runs"), route_id, limit)
 
 
+def scenario_history(spark: SparkSession, tables_dir: str, route_id=None, limit: int = 20) -> DataFrame:
+    return report_ops.scenario_history(read_table(spark, tables_dir, "simulation_runs"), route_id, limit)
+
+
 def recent_volume(spark: SparkSession, tables_dir: str, last: int = 72) -> DataFrame:
     return report_ops.recent_volume(observations(spark, tables_dir), last)
 

@@ -43,6 +43,7 @@ CASES = {
     "list_anomalies": (jobs.list_anomalies, ["id"]),
     "recent_volume": (jobs.recent_volume, ["route_id", "position"]),
     "forecast_history": (jobs.forecast_history, ["id"]),
+    "scenario_history": (jobs.scenario_history, ["id"]),
     "dashboard_summary": (jobs.dashboard_summary, []),
     "platform_stats": (jobs.platform_stats, []),
     "alert_summary": (jobs.alert_summary, ["route_id", "alert_type", "severity"]),
@@ -64,6 +65,8 @@ def duck(sf001):
 
 
 def _normal(value):
+    if isinstance(value, dict):
+        return tuple(_normal(v) for v in value.values())
     if isinstance(value, (list, tuple, np.ndarray)):
         return tuple(_normal(v) for v in value)
     if isinstance(value, pd.Timestamp):
