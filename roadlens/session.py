@@ -10,12 +10,16 @@ from pyspark.sql import SparkSession
 # Settings every roadlens job relies on: wall-clock times are TIMESTAMP_NTZ and
 # hour-of-day arithmetic must not depend on the machine's zone; adaptive
 # execution coalesces small shuffles and splits skewed join partitions.
+# Streaming aggregates keep one state row per route-hour for as long as late
+# rows may arrive, so their state lives in RocksDB on local disk rather than in
+# executor memory.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -4,6 +4,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from roadlens.session import configure
+
 
 def pytest_configure(config):
     config.addinivalue_line("markers", "data: needs the tables under TEST_DATA_DIR")
@@ -23,6 +25,7 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    configure(session)
     if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
