@@ -163,6 +163,9 @@ def seasonal_model(data: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
+# Residual spread, relative to the series' mean magnitude, below which a fit is exact.
+EXACT_FIT = 1e-9
+
 REGRESSORS = ["x_step", "x_hsin", "x_hcos", "x_dsin", "x_dcos", "x_wknd"]
 
 
@@ -202,19 +205,40 @@ def _solve_normal_equations(cov: pd.Series, cxy: pd.Series) -> pd.Series:
 
 
 def linear_coefficients(data: DataFrame) -> DataFrame:
-    """Intercept and six slopes per (route, fold), from one aggregate of moments."""
-    x = _with_regressors(data)
-    aggs = [F.avg(c).alias(f"mean_{c}") for c in REGRESSORS]
-    aggs.append(F.avg("vehicle_count").alias("mean_y"))
-    aggs.append(
-        F.array(*[F.covar_pop(REGRESSORS[i], REGRESSORS[j]) for i, j in _PAIRS]).alias("cov")
-    )
-    aggs.append(F.array(*[F.covar_pop(c, "vehicle_count") for c in REGRESSORS]).alias("cxy"))
+    """Intercept and six slopes per (route, fold), from one aggregate of moments.
+
+    The moments are plain sums of products, which keeps the aggregate narrow
+    enough for whole-stage code generation. The step regressor is first
+    centred on the middle of its fold, ``(n_fold - 1) / 2``, so those sums
+    lose no precision on long series; the intercept is shifted back so the
+    coefficients apply to the raw step.
+    """
+    shift = (F.col("n_fold") - 1) / 2.0
+    x = _with_regressors(data).withColumn("x_step", F.col("x_step") - shift).withColumn("shift", shift)
+    values = [*REGRESSORS, "vehicle_count"]
+    pairs = [(a, b) for i, a in enumerate(values) for b in values[i:] if a != "vehicle_count" or b != "vehicle_count"]
+    aggs = [F.count(F.lit(1)).cast("double").alias("m_n"), F.max("shift").alias("shift")]
+    aggs += [F.sum(v).alias(f"s_{v}") for v in values]
+    aggs += [F.sum(F.col(a) * F.col(b)).alias(f"p_{a}_{b}") for a, b in pairs]
     moments = x.groupBy(*KEY).agg(*aggs)
-    coef = moments.withColumn("beta", _solve_normal_equations("cov", "cxy"))
-    intercept = F.col("mean_y") - sum(
-        (F.col("beta")[i] * F.col(f"mean_{c}") for i, c in enumerate(REGRESSORS)), F.lit(0.0)
+    n = F.col("m_n")
+
+    def mean(v: str) -> F.Column:
+        return F.col(f"s_{v}") / n
+
+    def cov(a: str, b: str) -> F.Column:
+        return F.col(f"p_{a}_{b}") / n - mean(a) * mean(b)
+
+    coef = moments.withColumn(
+        "beta",
+        _solve_normal_equations(
+            F.array(*[cov(REGRESSORS[i], REGRESSORS[j]) for i, j in _PAIRS]),
+            F.array(*[cov(c, "vehicle_count") for c in REGRESSORS]),
+        ),
     )
+    intercept = mean("vehicle_count") - sum(
+        (F.col("beta")[i] * mean(c) for i, c in enumerate(REGRESSORS)), F.lit(0.0)
+    ) - F.col("beta")[0] * F.col("shift")
     return coef.select(*KEY, intercept.alias("b0"), *[F.col("beta")[i].alias(f"b_{c}") for i, c in enumerate(REGRESSORS)])
 
 
@@ -226,7 +250,9 @@ def linear_model(data: DataFrame, targets: DataFrame) -> DataFrame:
     """Least squares on trend and daily and weekly cycles, floored at zero.
 
     sigma is the population std of the in-sample residuals before the floor
-    (1 when zero), computed in a second pass over the points for precision.
+    (1 when zero), computed in a second pass over the points for precision. A
+    spread below ``EXACT_FIT`` of the series' mean magnitude is float noise of
+    an exact fit and counts as zero.
     The in-sample rows and the future rows are stacked and joined to the
     coefficients once, so the moments aggregate and the solve run once; the
     residual spread is a window over each (route, fold) of the stack.
@@ -236,8 +262,12 @@ def linear_model(data: DataFrame, targets: DataFrame) -> DataFrame:
     past = _with_regressors(data).select(*cols, "vehicle_count", F.lit(False).alias("future"))
     ahead = _with_regressors(targets).select(*cols, F.lit(None).cast("double").alias("vehicle_count"), F.lit(True).alias("future"))
     t = past.unionByName(ahead).join(coef, KEY, "inner").withColumn("fitted", _fitted())
+    fold = Window.partitionBy(*KEY)
     resid = F.when(~F.col("future"), F.col("vehicle_count") - F.col("fitted"))
-    t = t.withColumn("sigma", nz(F.stddev_pop(resid).over(Window.partitionBy(*KEY)), 1.0))
+    spread = F.stddev_pop(resid).over(fold)
+    scale = F.greatest(F.lit(1.0), F.avg(F.abs(F.when(~F.col("future"), F.col("vehicle_count")))).over(fold))
+    exact = spread <= F.lit(EXACT_FIT) * scale
+    t = t.withColumn("sigma", F.when(exact, F.lit(1.0)).otherwise(nz(spread, 1.0)))
     return t.where(F.col("future")).select(
         *KEY, "timestamp", F.greatest(F.lit(0.0), F.col("fitted")).alias("predicted"), "sigma"
     )
