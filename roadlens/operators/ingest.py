@@ -73,7 +73,7 @@ def parse_time(c: Column) -> Column:
 
     seconds = F.when(F.regexp_extract(c, TIME_PATTERN, 7) == "", F.lit(0)).otherwise(part(7))
     return F.when(
-        ok,
+        ok & (seconds <= 59),
         F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), seconds.cast("decimal(16,6)")),
     )
 

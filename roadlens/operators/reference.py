@@ -1,16 +1,22 @@
 """Reference SQL of the queries, for checking the Spark jobs against an independent engine.
 
 Each ``<name>.sql`` file beside the operators states what one query returns
-in plain SQL over the stored tables (DuckDB dialect). Files that read the
-hourly series name it as a relation; :func:`reference_sql` puts the series
-definition in front of them, so every text returned is a complete query.
+in plain SQL over the stored tables (DuckDB dialect). Two files define shared
+relations that others name: the hourly series and the classified upload
+lines. :func:`reference_sql` puts the definition of each relation a query
+names in front of it, so every text returned is a complete query.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
-SERIES_RELATION = "hourly_series"
+RELATIONS = ("hourly_series", "upload_classified")
+
+# Queries whose final result is, by design, that of another query: the upload
+# stream ends with exactly the rows of the batch upload ingest.
+SAME_RESULT = {"stream_upload_ingest": "upload_ingest"}
 
 
 def _text(name: str) -> str:
@@ -24,13 +30,15 @@ def _body(sql: str) -> str:
 
 def reference_sql(name: str) -> str:
     """The complete reference query for ``name``."""
+    name = SAME_RESULT.get(name, name)
     body = _body(_text(name))
-    if name == SERIES_RELATION or SERIES_RELATION not in body:
+    needed = [r for r in RELATIONS if r != name and re.search(rf"\b{r}\b", body)]
+    if not needed:
         return body
-    series = f"{SERIES_RELATION} AS (\n{_body(_text(SERIES_RELATION))}\n)"
+    ctes = ",\n".join(f"{r} AS (\n{_body(_text(r))}\n)" for r in needed)
     if body[:4].upper() == "WITH":
-        return f"WITH {series},\n{body[4:].lstrip()}"
-    return f"WITH {series}\n{body}"
+        return f"WITH {ctes},\n{body[4:].lstrip()}"
+    return f"WITH {ctes}\n{body}"
 
 
 def available() -> list[str]:

@@ -12,6 +12,7 @@ import pytest
 
 from roadlens.operators.reference import reference_sql
 from roadlens.plans import jobs, pipelines
+from roadlens.streaming import jobs as streaming
 
 # query name -> (job, key columns used to align rows)
 CASES = {
@@ -51,6 +52,12 @@ CASES = {
     "forecast_run_points": (jobs.forecast_run_points, ["run_id", "point_index"]),
     "forecast_bands": (jobs.forecast_bands, ["run_id", "point_index"]),
     "route_observations": (jobs.route_observations, ["id"]),
+    "upload_rejects": (jobs.upload_rejects, ["upload_id", "line_no"]),
+    "upload_ingest_report": (jobs.upload_ingest_report, ["upload_id"]),
+    "upload_ingest": (pipelines.upload_ingest, ["upload_id", "line_no"]),
+    "stream_upload_ingest": (streaming.stream_upload_ingest, ["upload_id", "line_no"]),
+    "stream_hourly_volume": (streaming.stream_hourly_volume, ["route_id", "hour_start"]),
+    "stream_ingest_monitor": (streaming.stream_ingest_monitor, ["day", "source"]),
     "forecast_realized_accuracy": (jobs.forecast_realized_accuracy, ["run_id"]),
 }
 
