@@ -56,6 +56,9 @@ CASES = {
     "upload_ingest_report": (jobs.upload_ingest_report, ["upload_id"]),
     "upload_ingest": (pipelines.upload_ingest, ["upload_id", "line_no"]),
     "stream_upload_ingest": (streaming.stream_upload_ingest, ["upload_id", "line_no"]),
+    "manual_record_append": (pipelines.manual_record_append, ["upload_id", "line_no"]),
+    "observation_compaction": (pipelines.observation_compaction, ["id"]),
+    "hourly_series_refresh": (pipelines.hourly_series_refresh, ["route_id", "timestamp"]),
     "stream_hourly_volume": (streaming.stream_hourly_volume, ["route_id", "hour_start"]),
     "stream_ingest_monitor": (streaming.stream_ingest_monitor, ["day", "source"]),
     "forecast_realized_accuracy": (jobs.forecast_realized_accuracy, ["run_id"]),
