@@ -213,17 +213,18 @@ def anomaly_daily_summary(anomalies: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_routes(obs: DataFrame, relative_error: float = 0.02) -> DataFrame:
-    """Rows per day, exact, and active routes per day, by a HyperLogLog++ sketch.
+def approx_daily_routes(obs: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Rows per day, exact, and active routes per day, by a mergeable HLL sketch.
 
     The sketch merges map-side, so a day with billions of rows ships only its
-    registers. Days with few routes are counted exactly (the sketch's small-range
-    correction is exact far beyond 100 distinct values at this precision).
+    registers. At ``lg_config_k = 12`` its relative error is about 1.6%; while
+    a day has few distinct routes the sketch keeps their hash coupons rather
+    than registers, so small counts come out exact.
     """
     d = obs.withColumn("day", F.to_date("timestamp"))
     return d.groupBy("day").agg(
         F.count(F.lit(1)).cast("long").alias("records"),
-        F.approx_count_distinct("route_id", relative_error).cast("long").alias("routes"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("route_id", lg_config_k)).cast("long").alias("routes"),
     )
 
 

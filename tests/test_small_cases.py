@@ -317,3 +317,24 @@ def test_request_checks_in_order(spark):
         "unknown_route",
     ]
     assert rows[2].volume_mult is None
+
+
+# --------------------------------------------------------------------------- approximate counts
+
+
+def test_approx_daily_routes_exact_when_small_and_close_when_large(spark):
+    from roadlens.operators import reports
+
+    rows = []
+    for day, k in enumerate([1, 2, 7, 40, 99, 150, 2000]):
+        t = datetime(2024, 1, 1 + day, 6)
+        rows += [(f"RT{day:02d}-{i:05d}", t + timedelta(minutes=i % 50), float(i)) for i in range(k)]
+        rows += [(f"RT{day:02d}-{i:05d}", t, 1.0) for i in range(0, k, 3)]
+    got = {r.day.day: r for r in reports.approx_daily_routes(obs(spark, rows)).collect()}
+    for day, k in enumerate([1, 2, 7, 40, 99, 150, 2000]):
+        r = got[1 + day]
+        assert r.records == k + len(range(0, k, 3))
+        if k < 100:
+            assert r.routes == k
+        else:
+            assert abs(r.routes - k) <= 0.05 * k
