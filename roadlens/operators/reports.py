@@ -291,8 +291,11 @@ def network_congestion_outlook(forecast: DataFrame) -> DataFrame:
     )
 
 
-def stream_window_counts(obs: DataFrame) -> DataFrame:
-    """Per-route hourly reading counts, mean and max (NaN ignored): the batch form of the live view."""
+def hourly_volume(obs: DataFrame) -> DataFrame:
+    """Per exact route and clock hour: readings, mean and max count (NaN ignored).
+
+    The same aggregate runs on a batch of observations or on a stream of them.
+    """
     y = nan_to_null("vehicle_count")
     return obs.groupBy("route_id", hour_floor("timestamp").alias("hour_start")).agg(
         F.count(F.lit(1)).cast("long").alias("readings"), F.avg(y).alias("mean_volume"), F.max(y).alias("max_volume")

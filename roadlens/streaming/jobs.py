@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadlens.functions.expressions import add_hours, hour_floor, nan_to_null
+from roadlens.functions.expressions import add_hours
+from roadlens.operators.reports import hourly_volume
 from roadlens.plans.pipelines import ingest_uploads
 from roadlens.sources import tables as tb
 from roadlens.sources.stores import Store
@@ -82,11 +83,7 @@ def hourly_volume_stream(
 ):
     """Per exact route and clock hour: readings, mean and max count (NaN ignored), kept current."""
     obs = _stream(spark, source, tb.TRAFFIC_RECORDS, files_per_batch)
-    y = nan_to_null("vehicle_count")
-    agg = obs.groupBy("route_id", hour_floor("timestamp").alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("readings"), F.avg(y).alias("mean_volume"), F.max(y).alias("max_volume")
-    )
-    return _run(agg, "update", _log_sink(output_dir), checkpoint_dir, available_now)
+    return _run(hourly_volume(obs), "update", _log_sink(output_dir), checkpoint_dir, available_now)
 
 
 def hourly_volume_view(spark: SparkSession, output_dir: str) -> DataFrame:
