@@ -11,12 +11,12 @@ Rules apply in order and a rejected line counts against the first it fails:
 
 One ``when`` chain assigns the reason, so clean rows, rejects and the per-upload
 report all come from the same pass. Every rule is a built-in expression or a
-window partitioned by upload, so files of any size split across tasks.
+grouped aggregate joined back, so files of any size split across tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.sources.tables import UPLOAD_FIELDS
@@ -93,6 +93,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     ``route_max`` is the largest count among the upload's lines of the same route
     that pass the first four rules; it is what missing congestion is derived from.
+    A line is a duplicate when a later line of its upload passing those rules
+    has the same time and route.
     """
     all_missing = None
     for f in UPLOAD_FIELDS:
@@ -118,14 +120,16 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("y").isNull() | (F.col("y") < 0), "bad_count")
     )
     df = df.withColumn("early_reason", early)
-    passing = F.col("early_reason").isNull()
-    # Windows run coarse-to-fine so the second reuses the first one's exchange.
-    by_route = Window.partitionBy("upload_id", "rid")
-    df = df.withColumn("route_max", F.max(F.when(passing, F.col("y"))).over(by_route))
-    later = Window.partitionBy("upload_id", "rid", "t", "passing").orderBy(F.col("line_no").desc())
-    df = df.withColumn("passing", passing).withColumn("newer", F.row_number().over(later) - 1)
-    reason = F.when(~passing, F.col("early_reason")).when(F.col("newer") > 0, "duplicate")
-    return df.withColumn("reason", reason)
+    passing = df.where(F.col("early_reason").isNull())
+    # Grouped aggregates joined back, not windows: they combine map-side, so one
+    # upload or route holding most of the lines never lands whole in one task.
+    route_max = passing.groupBy("upload_id", "rid").agg(F.max("y").alias("route_max"))
+    last_line = passing.groupBy("upload_id", "rid", "t").agg(F.max("line_no").alias("last_line"))
+    df = df.join(route_max, ["upload_id", "rid"], "left").join(last_line, ["upload_id", "rid", "t"], "left")
+    reason = F.when(F.col("early_reason").isNotNull(), F.col("early_reason")).when(
+        F.col("line_no") < F.col("last_line"), "duplicate"
+    )
+    return df.withColumn("reason", reason).drop("last_line")
 
 
 def clean_rows(classified: DataFrame) -> DataFrame:
