@@ -51,10 +51,10 @@ def _timestamp_points(obs: DataFrame, details: bool = False) -> DataFrame:
             F.count_if(F.col("source") == "manual").alias("manual_rows"),
         ]
     points = obs.groupBy("route_id", "timestamp").agg(*aggs)
-    route = Window.partitionBy("route_id")
-    points = points.withColumn("t0", F.min("timestamp").over(route)).withColumn(
-        "t_last", F.max("timestamp").over(route)
-    )
+    # A grouped aggregate joined back rather than a window: it combines
+    # map-side, so a route with very many distinct times is never one task.
+    span = points.groupBy("route_id").agg(F.min("timestamp").alias("t0"), F.max("timestamp").alias("t_last"))
+    points = points.join(span, "route_id", "inner")
     off = micros_between("t0", "timestamp")
     span = micros_between("t0", "t_last")
     return (
