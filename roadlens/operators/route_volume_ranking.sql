@@ -6,6 +6,6 @@ WITH p AS (
 ), means AS (
     SELECT route_id, avg(vehicle_count) AS mean_volume FROM hourly_series GROUP BY route_id
 )
-SELECT m.route_id, m.mean_volume, k.peak_hour,
+SELECT m.route_id, m.mean_volume, CAST(k.peak_hour AS INTEGER) AS peak_hour,
        row_number() OVER (ORDER BY round(m.mean_volume, 6) DESC, m.route_id) AS volume_rank
 FROM means m JOIN peak k USING (route_id)

@@ -1,7 +1,7 @@
 -- Every what-if request with defaults resolved, validity and the first failed check.
 WITH routes AS (SELECT DISTINCT route_id FROM hourly_series),
 catalog(scenario_type, volume_mult, capacity_mult, reroute_share) AS (
-    VALUES ('road_closure', 1.0, 0.35, 0.6), ('rain', 0.92, 0.75, 0.1),
+    VALUES ('road_closure', 1.0::DOUBLE, 0.35::DOUBLE, 0.6::DOUBLE), ('rain', 0.92, 0.75, 0.1),
            ('event', 1.45, 0.9, 0.25), ('load_increase', 1.25, 1.0, 0.15)
 ), r AS (
     SELECT q.request_id, q.route_id, q.scenario_type,
