@@ -22,6 +22,16 @@ from roadlens.functions.expressions import HOUR_MICROS, add_hours, micros_betwee
 
 MIN_POINTS = 8
 
+
+def _fits(n: F.Column, min_points: int, max_points: int | None) -> F.Column:
+    """A grid of ``n`` points can be modelled: at least ``min_points``, at most ``max_points`` if set.
+
+    The upper bound guards against a reading typed into the wrong year, which
+    would otherwise stretch one route's grid over years of filled hours.
+    """
+    ok = n >= min_points
+    return ok if max_points is None else ok & (n <= max_points)
+
 SERIES_COLUMNS = ["route_id", "timestamp", "step", "vehicle_count", "is_imputed"]
 
 
@@ -64,10 +74,10 @@ def _timestamp_points(obs: DataFrame, details: bool = False) -> DataFrame:
     )
 
 
-def _observed_grid_points(obs: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:
+def _observed_grid_points(obs: DataFrame, min_points: int = MIN_POINTS, max_points: int | None = None) -> DataFrame:
     """Observed grid points of modelable routes, each with the next observed point."""
     pts = _timestamp_points(obs).where(
-        F.col("on_grid") & F.col("y").isNotNull() & (F.col("n") >= min_points)
+        F.col("on_grid") & F.col("y").isNotNull() & _fits(F.col("n"), min_points, max_points)
     )
     pts = pts.withColumn("k", (F.col("off_micros") / F.lit(HOUR_MICROS)).cast("long"))
     ordered = Window.partitionBy("route_id").orderBy("k")
@@ -83,14 +93,15 @@ def _observed_grid_points(obs: DataFrame, min_points: int = MIN_POINTS) -> DataF
     )
 
 
-def hourly_series(obs: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:
-    """Gap-free hourly series of every route with at least ``min_points`` grid points.
+def hourly_series(obs: DataFrame, min_points: int = MIN_POINTS, max_points: int | None = None) -> DataFrame:
+    """Gap-free hourly series of every route with at least ``min_points`` grid points
+    (and at most ``max_points``, when set).
 
     Columns: route_id, timestamp, step, vehicle_count, is_imputed. Each observed
     point expands to itself plus the missing steps up to the next observed point,
     so filling needs no second pass over the grid.
     """
-    pts = _observed_grid_points(obs, min_points)
+    pts = _observed_grid_points(obs, min_points, max_points)
     start = F.when(F.col("is_first"), F.lit(0).cast("long")).otherwise(F.col("k"))
     end = F.coalesce(F.col("k_next") - 1, F.col("n") - 1)
     grid = pts.withColumn("step", F.explode(F.sequence(start, end)))
@@ -109,7 +120,7 @@ def hourly_series(obs: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:
     )
 
 
-def series_quality(obs: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:
+def series_quality(obs: DataFrame, min_points: int = MIN_POINTS, max_points: int | None = None) -> DataFrame:
     """Grid size, share of missing grid points and modelability of every route.
 
     Short routes are reported, not dropped, so one bad route never fails a job.
@@ -127,11 +138,11 @@ def series_quality(obs: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:
         "last_timestamp",
         F.col("n_points").cast("long").alias("n_points"),
         (F.lit(1.0) - F.col("observed") / F.col("n_points")).alias("gap_ratio"),
-        (F.col("n_points") >= min_points).alias("modelable"),
+        _fits(F.col("n_points"), min_points, max_points).alias("modelable"),
     )
 
 
-def route_data_quality(obs: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:
+def route_data_quality(obs: DataFrame, min_points: int = MIN_POINTS, max_points: int | None = None) -> DataFrame:
     """Raw data problems per route next to its series quality, in one pass over the rows."""
     pts = _timestamp_points(obs, details=True)
     q = pts.groupBy("route_id").agg(
@@ -154,18 +165,18 @@ def route_data_quality(obs: DataFrame, min_points: int = MIN_POINTS) -> DataFram
         F.col("manual_rows").cast("long"),
         F.col("n_points").cast("long"),
         (F.lit(1.0) - F.col("observed") / F.col("n_points")).alias("gap_ratio"),
-        (F.col("n_points") >= min_points).alias("modelable"),
+        _fits(F.col("n_points"), min_points, max_points).alias("modelable"),
     )
 
 
-def series_gaps(obs: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:
+def series_gaps(obs: DataFrame, min_points: int = MIN_POINTS, max_points: int | None = None) -> DataFrame:
     """Every run of filled hours in the hourly series, with the observed values around it.
 
     Runs are exactly the stretches between consecutive observed grid points, plus
     a leading run before the first and a trailing run after the last, so no
     gaps-and-islands pass over the expanded grid is needed.
     """
-    pts = _observed_grid_points(obs, min_points)
+    pts = _observed_grid_points(obs, min_points, max_points)
     inner = pts.where(F.col("k_next") - F.col("k") > 1).select(
         "route_id",
         "t0",

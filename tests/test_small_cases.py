@@ -61,6 +61,17 @@ def test_series_fills_edges_and_ignores_nan(spark):
     assert [(g.missing_hours, g.before_value, g.after_value) for g in gaps] == [(2, None, 5.0), (1, 5.0, 9.0), (5, 9.0, None)]
 
 
+def test_span_cap_leaves_out_and_reports_stretched_routes(spark):
+    # One reading typed a year early stretches route "Y" over a year of hours.
+    rows = [("Y", T0 + timedelta(hours=i), 10.0 + i) for i in range(10)] + [("Y", T0 - timedelta(days=365), 5.0)]
+    rows += [("Z", T0 + timedelta(hours=i), 3.0) for i in range(10)]
+    o = obs(spark, rows)
+    assert {r.route_id for r in series.hourly_series(o, max_points=24 * 31).collect()} == {"Z"}
+    assert series.hourly_series(o).where("route_id = 'Y'").count() == 365 * 24 + 10
+    q = {r.route_id: r for r in series.series_quality(o, max_points=24 * 31).collect()}
+    assert not q["Y"].modelable and q["Z"].modelable and q["Y"].n_points == 365 * 24 + 10
+
+
 def test_series_is_independent_of_other_routes(spark):
     a = ramp(spark, "A", range(10, 90, 10))
     b = ramp(spark, "B", [1, 2, 3, 4, 5, 6, 7, 8, 9])
