@@ -192,6 +192,19 @@ def alert_summary(alerts: DataFrame) -> DataFrame:
     )
 
 
+def deduplicated_alerts(alerts: DataFrame) -> DataFrame:
+    """Stored alerts with the repeats of reruns folded: one row per alert, first id and insert time kept.
+
+    Alerts are repeats when equal in route, type, severity, run, window and
+    message (nulls equal); ``copies`` says how many times each was stored.
+    """
+    key = ["run_id", "route_id", "alert_type", "severity", "message", "window_start", "window_end"]
+    g = alerts.groupBy(*key).agg(
+        F.min("id").alias("id"), F.min("created_at").alias("created_at"), F.count(F.lit(1)).cast("long").alias("copies")
+    )
+    return g.select("id", *key, "created_at", "copies")
+
+
 def anomaly_daily_summary(anomalies: DataFrame) -> DataFrame:
     """Stored findings per day, method and type: rows, distinct route hours, routes and scores."""
     a = anomalies.withColumn("day", F.to_date("timestamp"))

@@ -295,6 +295,10 @@ def alert_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_ops.alert_summary(read_table(spark, tables_dir, "route_alerts"))
 
 
+def deduplicated_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report_ops.deduplicated_alerts(read_table(spark, tables_dir, "route_alerts"))
+
+
 def anomaly_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_ops.anomaly_daily_summary(read_table(spark, tables_dir, "anomaly_records"))
 

@@ -48,6 +48,7 @@ CASES = {
     "dashboard_summary": (jobs.dashboard_summary, []),
     "platform_stats": (jobs.platform_stats, []),
     "alert_summary": (jobs.alert_summary, ["route_id", "alert_type", "severity"]),
+    "deduplicated_alerts": (jobs.deduplicated_alerts, ["id"]),
     "anomaly_daily_summary": (jobs.anomaly_daily_summary, ["day", "method", "anomaly_type"]),
     "forecast_run_points": (jobs.forecast_run_points, ["run_id", "point_index"]),
     "forecast_bands": (jobs.forecast_bands, ["run_id", "point_index"]),
