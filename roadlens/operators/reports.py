@@ -292,6 +292,39 @@ def forecast_realized_accuracy(points: DataFrame, runs: DataFrame, series: DataF
     )
 
 
+def forecast_model_drift(points: DataFrame, runs: DataFrame, series: DataFrame) -> DataFrame:
+    """Realised error of stored forecasts per route, model and month the runs were made.
+
+    Points match observed (not filled) hours of the current series. The
+    month's realised MAE and MAPE weigh every matched point equally;
+    ``mae_change`` is the difference from the route and model's previous month
+    with matches, so a rising value flags a model going stale on that route.
+    """
+    actual = series.where(~F.col("is_imputed")).select("route_id", "timestamp", F.col("vehicle_count").alias("actual"))
+    heads = runs.select(
+        F.col("id").alias("run_id"),
+        F.make_date(F.year("generated_at"), F.month("generated_at"), F.lit(1)).alias("month"),
+        F.col("accuracy_mae").alias("stored_mae"),
+    )
+    m = points.join(actual, ["route_id", "timestamp"], "inner").join(heads, "run_id", "inner")
+    d = F.when(F.col("actual") == 0, F.lit(1e-6)).otherwise(F.col("actual"))
+    per_run = m.groupBy("route_id", "model_used", "month", "run_id").agg(
+        F.count(F.lit(1)).alias("points"),
+        F.sum(F.abs(F.col("predicted_volume") - F.col("actual"))).alias("abs_error"),
+        F.sum(F.abs((F.col("actual") - F.col("predicted_volume")) / d)).alias("rel_error"),
+        F.first("stored_mae").alias("stored_mae"),
+    )
+    g = per_run.groupBy("route_id", "model_used", "month").agg(
+        F.count(F.lit(1)).cast("long").alias("runs"),
+        F.sum("points").cast("long").alias("matched_points"),
+        (F.sum("abs_error") / F.sum("points")).alias("realized_mae"),
+        (F.lit(100.0) * F.sum("rel_error") / F.sum("points")).alias("realized_mape"),
+        F.avg("stored_mae").alias("mean_stored_mae"),
+    )
+    previous = F.lag("realized_mae").over(Window.partitionBy("route_id", "model_used").orderBy("month"))
+    return g.withColumn("mae_change", F.col("realized_mae") - previous)
+
+
 def network_congestion_outlook(forecast: DataFrame) -> DataFrame:
     """Forecast congestion across all routes, hour by hour."""
     c = F.col("congestion_level")

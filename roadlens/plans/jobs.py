@@ -186,6 +186,13 @@ def forecast_alerts_only(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alert_ops.forecast_alerts(materialize(run.forecast()), run.series)
 
 
+def forecast_model_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    runs = read_table(spark, tables_dir, "forecast_runs")
+    return report_ops.forecast_model_drift(
+        report_ops.forecast_run_points(runs), runs, series(spark, tables_dir, materialized=False)
+    )
+
+
 def network_congestion_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_ops.network_congestion_outlook(forecast_run(spark, tables_dir).forecast())
 

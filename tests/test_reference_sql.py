@@ -63,6 +63,7 @@ CASES = {
     "stream_hourly_volume": (streaming.stream_hourly_volume, ["route_id", "hour_start"]),
     "stream_ingest_monitor": (streaming.stream_ingest_monitor, ["day", "source"]),
     "forecast_realized_accuracy": (jobs.forecast_realized_accuracy, ["run_id"]),
+    "forecast_model_drift": (jobs.forecast_model_drift, ["route_id", "model_used", "month"]),
 }
 
 
