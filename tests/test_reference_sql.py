@@ -81,6 +81,8 @@ def _normal(value):
         return tuple(_normal(v) for v in value.values())
     if isinstance(value, (list, tuple, np.ndarray)):
         return tuple(_normal(v) for v in value)
+    if value is pd.NaT:
+        return None
     if isinstance(value, pd.Timestamp):
         return value.to_pydatetime()
     if isinstance(value, datetime.date) and not isinstance(value, datetime.datetime):
