@@ -189,6 +189,26 @@ def what_if(checked: DataFrame, baselines: DataFrame) -> DataFrame:
     )
 
 
+def capacity_profile(profile: DataFrame, baselines: DataFrame) -> DataFrame:
+    """Share of each route's capacity in use per weekday and hour, and the travel time it implies.
+
+    ``profile`` is the weekday-hour volume profile, ``baselines`` the route
+    baselines; the travel time is the what-if curve at the hour's
+    volume/capacity ratio, in minutes.
+    """
+    j = profile.join(baselines.select("route_id", "capacity"), "route_id", "inner")
+    x = F.col("mean_volume") / F.col("capacity")
+    return j.select(
+        "route_id",
+        "dow",
+        "hour",
+        "mean_volume",
+        "capacity",
+        x.alias("utilization"),
+        _travel_time(x).alias("travel_time_minutes"),
+    )
+
+
 def scenario_sweep(baselines: DataFrame, intensities: list[float] | None = None) -> DataFrame:
     """Every route under every scenario across a grid of intensities.
 

@@ -244,6 +244,11 @@ def diverted_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scenario_ops.diverted_load(_checked(spark, tables_dir, s), scenario_ops.route_baselines(s))
 
 
+def capacity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = series(spark, tables_dir)
+    return scenario_ops.capacity_profile(feature_ops.weekly_profile(s), scenario_ops.route_baselines(s))
+
+
 def scenario_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scenario_ops.scenario_sweep(scenario_ops.route_baselines(series(spark, tables_dir, materialized=False)))
 

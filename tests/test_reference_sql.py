@@ -28,6 +28,7 @@ CASES = {
     "quiet_travel_windows": (jobs.quiet_travel_windows, ["route_id", "rank"]),
     "zscore_anomalies": (jobs.zscore_anomalies, ["route_id", "timestamp"]),
     "route_baselines": (jobs.route_baselines, ["route_id"]),
+    "capacity_profile": (jobs.capacity_profile, ["route_id", "dow", "hour"]),
     "scenario_request_check": (jobs.scenario_request_check, ["request_id"]),
     "scenario_impact": (jobs.scenario_impact, ["request_id"]),
     "diverted_load": (jobs.diverted_load, ["request_id", "position"]),
