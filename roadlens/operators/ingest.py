@@ -11,12 +11,12 @@ Rules apply in order and a rejected line counts against the first it fails:
 
 One ``when`` chain assigns the reason, so clean rows, rejects and the per-upload
 report all come from the same pass. Every rule is a built-in expression or a
-grouped aggregate joined back, so files of any size split across tasks.
+window or aggregate on keys that a large file spreads across tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.sources.tables import UPLOAD_FIELDS
@@ -91,10 +91,11 @@ def has_allowed_extension(file_name: Column) -> Column:
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every upload line with its parsed fields and the first rule it fails (null when kept).
 
-    ``route_max`` is the largest count among the upload's lines of the same route
-    that pass the first four rules; it is what missing congestion is derived from.
-    A line is a duplicate when a later line of its upload passing those rules
-    has the same time and route.
+    A line is a duplicate when a later line of its upload passing the first
+    four rules has the same time and route. Lines are parsed once and shuffled
+    on (upload, route, time), a key that is never hot, and the duplicate check
+    is a window on that key; rejected lines, whose time or route is unknown,
+    each get a key of their own.
     """
     all_missing = None
     for f in UPLOAD_FIELDS:
@@ -120,22 +121,34 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("y").isNull() | (F.col("y") < 0), "bad_count")
     )
     df = df.withColumn("early_reason", early)
-    passing = df.where(F.col("early_reason").isNull())
-    # Grouped aggregates joined back, not windows: they combine map-side, so one
-    # upload or route holding most of the lines never lands whole in one task.
-    route_max = passing.groupBy("upload_id", "rid").agg(F.max("y").alias("route_max"))
-    last_line = passing.groupBy("upload_id", "rid", "t").agg(F.max("line_no").alias("last_line"))
-    df = df.join(route_max, ["upload_id", "rid"], "left").join(last_line, ["upload_id", "rid", "t"], "left")
+    passing = F.col("early_reason").isNull()
+    spread = F.when(passing, F.lit(0)).otherwise(F.col("line_no"))
+    df = df.withColumn("spread", spread)
+    key = ["upload_id", "rid", "t", "spread"]
+    last = F.max(F.when(passing, F.col("line_no"))).over(Window.partitionBy(*key))
+    df = df.repartition(*key).withColumn("last_line", last)
     reason = F.when(F.col("early_reason").isNotNull(), F.col("early_reason")).when(
         F.col("line_no") < F.col("last_line"), "duplicate"
     )
-    return df.withColumn("reason", reason).drop("last_line")
+    return df.withColumn("reason", reason).drop("last_line", "spread")
 
 
 def clean_rows(classified: DataFrame) -> DataFrame:
-    """Kept lines, typed, with missing congestion derived from the route's largest count."""
+    """Kept lines, typed, with missing congestion derived from the route's largest count.
+
+    That count is the largest among the upload's lines of the route passing
+    the first four rules (later duplicates included). It comes from a grouped
+    aggregate, combined map-side, joined back by (upload, route), so one
+    upload or route holding most of the lines never lands whole in one task.
+    Pass ``classified`` materialised, so the lines are not parsed twice.
+    """
+    route_max = (
+        classified.where(F.col("early_reason").isNull())
+        .groupBy("upload_id", "rid")
+        .agg(F.max("y").alias("route_max"))
+    )
     derived = F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("y") / F.coalesce(F.nullif(F.col("route_max"), F.lit(0.0)), F.lit(1.0))))
-    kept = classified.where(F.col("reason").isNull())
+    kept = classified.where(F.col("reason").isNull()).join(route_max, ["upload_id", "rid"], "left")
     return kept.select(
         "upload_id",
         "line_no",
