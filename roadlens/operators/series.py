@@ -169,6 +169,42 @@ def route_data_quality(obs: DataFrame, min_points: int = MIN_POINTS, max_points:
     )
 
 
+def series_span_check(obs: DataFrame) -> DataFrame:
+    """How much of each route's hourly grid its readings cover, and its longest stretch of filled hours.
+
+    One row per route with readings, short ones included: the grid size, the
+    grid points observed, the longest run of missing grid hours (before the
+    first, between two, or after the last observed point) and its share of the
+    grid. A reading typed into the wrong year shows up as one gap covering
+    nearly the whole grid, which tells a caller where a grid-size cap is due.
+    """
+    pts = _timestamp_points(obs)
+    route = pts.groupBy("route_id").agg(F.first("t0").alias("t0"), F.first("t_last").alias("t_last"), F.first("n").alias("n"))
+    seen = pts.where(F.col("on_grid") & F.col("y").isNotNull()).withColumn(
+        "k", (F.col("off_micros") / F.lit(HOUR_MICROS)).cast("long")
+    )
+    inner = F.lead("k").over(Window.partitionBy("route_id").orderBy("k")) - F.col("k") - 1
+    longest = seen.withColumn("inner_gap", inner).groupBy("route_id").agg(
+        F.count(F.lit(1)).alias("observed"),
+        F.min("k").alias("k_first"),
+        F.max("k").alias("k_last"),
+        F.max("inner_gap").alias("inner_gap"),
+    )
+    j = route.join(longest, "route_id", "left")
+    gap = F.when(
+        F.col("observed").isNull(), F.col("n")
+    ).otherwise(F.greatest(F.col("k_first"), F.coalesce(F.col("inner_gap"), F.lit(0)), F.col("n") - 1 - F.col("k_last")))
+    return j.select(
+        "route_id",
+        F.col("t0").alias("first_timestamp"),
+        F.col("t_last").alias("last_timestamp"),
+        F.col("n").cast("long").alias("n_points"),
+        F.coalesce(F.col("observed"), F.lit(0)).cast("long").alias("observed_points"),
+        gap.cast("long").alias("longest_gap_hours"),
+        (gap / F.col("n")).alias("longest_gap_share"),
+    )
+
+
 def series_gaps(obs: DataFrame, min_points: int = MIN_POINTS, max_points: int | None = None) -> DataFrame:
     """Every run of filled hours in the hourly series, with the observed values around it.
 

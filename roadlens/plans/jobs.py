@@ -45,6 +45,11 @@ def series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series_ops.series_gaps(obs)
 
 
+def series_span_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    obs = observations(spark, tables_dir).select("route_id", "timestamp", "vehicle_count")
+    return series_ops.series_span_check(obs)
+
+
 def repeated_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series_ops.repeated_readings(observations(spark, tables_dir))
 

@@ -20,6 +20,7 @@ CASES = {
     "series_quality": (jobs.series_quality, ["route_id"]),
     "route_data_quality": (jobs.route_data_quality, ["route_id"]),
     "series_gaps": (jobs.series_gaps, ["route_id", "gap_start"]),
+    "series_span_check": (jobs.series_span_check, ["route_id"]),
     "repeated_readings": (jobs.repeated_readings, ["route_id", "timestamp"]),
     "time_features": (jobs.time_features, ["route_id", "timestamp"]),
     "regression_features": (jobs.regression_features, ["route_id", "timestamp"]),

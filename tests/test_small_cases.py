@@ -72,6 +72,19 @@ def test_span_cap_leaves_out_and_reports_stretched_routes(spark):
     assert not q["Y"].modelable and q["Z"].modelable and q["Y"].n_points == 365 * 24 + 10
 
 
+def test_span_check_shows_the_gap_a_mistyped_year_leaves(spark):
+    nan = float("nan")
+    rows = [("Y", T0 + timedelta(hours=i), 10.0 + i) for i in range(10)] + [("Y", T0 - timedelta(days=365), 5.0)]
+    rows += [("N", T0, nan), ("N", T0 + timedelta(hours=3), nan)]
+    rows += [("E", T0 + timedelta(hours=h), 1.0) for h in (0, 1, 4, 5)] + [("E", T0 + timedelta(hours=7, minutes=30), 2.0)]
+    got = {r.route_id: r for r in series.series_span_check(obs(spark, rows)).collect()}
+    y = got["Y"]
+    assert (y.n_points, y.observed_points, y.longest_gap_hours) == (365 * 24 + 10, 11, 365 * 24 - 1)
+    assert y.longest_gap_share == pytest.approx((365 * 24 - 1) / (365 * 24 + 10))
+    assert (got["N"].n_points, got["N"].observed_points, got["N"].longest_gap_hours) == (4, 0, 4)
+    assert (got["E"].n_points, got["E"].observed_points, got["E"].longest_gap_hours) == (8, 4, 2)
+
+
 def test_series_is_independent_of_other_routes(spark):
     a = ramp(spark, "A", range(10, 90, 10))
     b = ramp(spark, "B", [1, 2, 3, 4, 5, 6, 7, 8, 9])
