@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlens.functions.expressions import hour_floor, nan_to_null
+from roadlens.functions.expressions import hour_floor, nan_to_null, weekday_monday0
 
 MAX_RECORD_LIMIT = 5000
 
@@ -205,6 +205,43 @@ def deduplicated_alerts(alerts: DataFrame) -> DataFrame:
     return g.select("id", *key, "created_at", "copies")
 
 
+def anomaly_recurrence(anomalies: DataFrame) -> DataFrame:
+    """How often stored findings recur per route, weekday (Monday = 0) and hour of day.
+
+    Each route hour with findings counts once, however many methods or
+    repeated stores found it; the method and type counts say which methods
+    found it and whether it was a spike or a drop. Many findings in one slot
+    point at a recurring event rather than a one-off incident.
+    """
+    a = anomalies.select(
+        "route_id",
+        "timestamp",
+        weekday_monday0("timestamp").alias("dow"),
+        F.hour("timestamp").alias("hour"),
+        "method",
+        "anomaly_type",
+    )
+
+    def found(c: str, value: str) -> F.Column:
+        return F.max((F.col(c) == value).cast("int")).alias(value)
+
+    per_hour = a.groupBy("route_id", "dow", "hour", "timestamp").agg(
+        found("method", "zscore"),
+        found("method", "isolation_forest"),
+        found("anomaly_type", "spike"),
+        found("anomaly_type", "drop"),
+    )
+    return per_hour.groupBy("route_id", "dow", "hour").agg(
+        F.count(F.lit(1)).cast("long").alias("findings"),
+        F.sum("zscore").cast("long").alias("zscore_findings"),
+        F.sum("isolation_forest").cast("long").alias("forest_findings"),
+        F.sum("spike").cast("long").alias("spike_findings"),
+        F.sum("drop").cast("long").alias("drop_findings"),
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
+    )
+
+
 def anomaly_daily_summary(anomalies: DataFrame) -> DataFrame:
     """Stored findings per day, method and type: rows, distinct route hours, routes and scores."""
     a = anomalies.withColumn("day", F.to_date("timestamp"))

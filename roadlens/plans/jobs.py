@@ -316,6 +316,10 @@ def deduplicated_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_ops.deduplicated_alerts(read_table(spark, tables_dir, "route_alerts"))
 
 
+def anomaly_recurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report_ops.anomaly_recurrence(read_table(spark, tables_dir, "anomaly_records"))
+
+
 def anomaly_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_ops.anomaly_daily_summary(read_table(spark, tables_dir, "anomaly_records"))
 

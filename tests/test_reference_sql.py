@@ -52,6 +52,7 @@ CASES = {
     "alert_summary": (jobs.alert_summary, ["route_id", "alert_type", "severity"]),
     "deduplicated_alerts": (jobs.deduplicated_alerts, ["id"]),
     "anomaly_daily_summary": (jobs.anomaly_daily_summary, ["day", "method", "anomaly_type"]),
+    "anomaly_recurrence": (jobs.anomaly_recurrence, ["route_id", "dow", "hour"]),
     "forecast_run_points": (jobs.forecast_run_points, ["run_id", "point_index"]),
     "forecast_bands": (jobs.forecast_bands, ["run_id", "point_index"]),
     "route_observations": (jobs.route_observations, ["id"]),

@@ -362,3 +362,23 @@ def test_approx_daily_routes_exact_when_small_and_close_when_large(spark):
             assert r.routes == k
         else:
             assert abs(r.routes - k) <= 0.05 * k
+
+
+def test_anomaly_recurrence_counts_each_route_hour_once(spark):
+    from roadlens.operators import reports
+
+    schema = "route_id string, timestamp timestamp_ntz, method string, anomaly_type string"
+    monday_8 = T0 + timedelta(hours=8)
+    rows = [
+        ("R", monday_8, "zscore", "spike"),
+        ("R", monday_8, "isolation_forest", "spike"),
+        ("R", monday_8, "zscore", "spike"),
+        ("R", monday_8 + timedelta(days=7), "isolation_forest", "drop"),
+        ("R", monday_8 + timedelta(days=1), "zscore", "sensor_error"),
+    ]
+    got = {(r.dow, r.hour): r for r in reports.anomaly_recurrence(spark.createDataFrame(rows, schema)).collect()}
+    m = got[(0, 8)]
+    assert (m.findings, m.zscore_findings, m.forest_findings, m.spike_findings, m.drop_findings) == (2, 1, 2, 1, 1)
+    assert (m.first_seen, m.last_seen) == (monday_8, monday_8 + timedelta(days=7))
+    t = got[(1, 8)]
+    assert (t.findings, t.spike_findings, t.drop_findings) == (1, 0, 0)
