@@ -199,6 +199,22 @@ def upload_report(classified: DataFrame) -> DataFrame:
     )
 
 
+def uploader_quality(classified: DataFrame) -> DataFrame:
+    """Per uploading account: uploads, lines, lines kept and lines rejected by each rule.
+
+    ``reject_share`` is the share of the account's lines rejected, so accounts
+    that keep sending malformed files stand out.
+    """
+    r = F.col("reason")
+    g = classified.groupBy("uploaded_by").agg(
+        F.count_distinct("upload_id").cast("long").alias("uploads"),
+        F.count(F.lit(1)).cast("long").alias("lines"),
+        F.count_if(r.isNull()).cast("long").alias("kept"),
+        *[F.count_if(r == name).cast("long").alias(f"rejected_{name}") for name in REASONS],
+    )
+    return g.withColumn("reject_share", (F.col("lines") - F.col("kept")) / F.col("lines"))
+
+
 def manual_entries(lines: DataFrame) -> DataFrame:
     """Typed entries taken as manual input: parsed but never cleaned.
 

@@ -217,6 +217,10 @@ def upload_ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_ops.upload_report(_classified(spark, tables_dir))
 
 
+def uploader_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest_ops.uploader_quality(_classified(spark, tables_dir))
+
+
 # ----------------------------------------------------------------- what-if
 
 

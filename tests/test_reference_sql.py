@@ -58,6 +58,7 @@ CASES = {
     "route_observations": (jobs.route_observations, ["id"]),
     "upload_rejects": (jobs.upload_rejects, ["upload_id", "line_no"]),
     "upload_ingest_report": (jobs.upload_ingest_report, ["upload_id"]),
+    "uploader_quality": (jobs.uploader_quality, ["uploaded_by"]),
     "upload_ingest": (pipelines.upload_ingest, ["upload_id", "line_no"]),
     "stream_upload_ingest": (streaming.stream_upload_ingest, ["upload_id", "line_no"]),
     "manual_record_append": (pipelines.manual_record_append, ["upload_id", "line_no"]),
