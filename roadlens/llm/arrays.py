@@ -90,6 +90,20 @@ def words_of(texts: Texts, lower: bool = False) -> Words:
     return Words(hashes, starts, ends, np.searchsorted(starts, offsets))
 
 
+def line_hashes(texts: Texts, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and row number of every line that has a word; lines end at line feeds and row ends."""
+    data, offsets = texts.data, texts.offsets
+    breaks = np.flatnonzero(data == 0x0A)
+    starts = np.union1d(breaks + 1, offsets[:-1])
+    ends = np.append(starts[1:], len(data))
+    ends -= (ends > starts) & (np.append(data, 0)[ends - 1] == 0x0A)
+    used = np.searchsorted(words.starts, ends) > np.searchsorted(words.starts, starts)
+    starts, ends = starts[used], ends[used]
+    total = np.append(np.uint64(0), np.cumsum(_BYTE[data] * _powers(_ODD, len(data)), dtype=np.uint64))
+    sums = (total[ends] - total[starts]) * _powers(_INVERSE, len(data))[starts]
+    return mix(sums + (ends - starts).astype(np.uint64)), np.searchsorted(offsets, starts, "right") - 1
+
+
 def join_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     """Hashes of the ``n`` consecutive values starting at each place."""
     joined = hashes[: max(0, len(hashes) - n + 1)]
@@ -103,6 +117,20 @@ def rows_of(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
+def row_keys(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Hashes that differ between rows."""
+    return mix(hashes + rows.astype(np.uint64) * _ODD)
+
+
+def distinct_counts(hashes: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
+    """Number of different values in each row."""
+    keys = row_keys(hashes, rows)
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+    return np.bincount(rows[order][first], minlength=n_rows)
+
+
 def signed(x: np.ndarray) -> np.ndarray:
     """64-bit values as Spark's signed longs."""
     return x.view(np.int64)
