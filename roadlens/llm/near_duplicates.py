@@ -22,7 +22,6 @@ BANDS = 42
 UNIVERSE_BITS = 20
 # Documents compared with one copy of a pivot's text.
 MEMBERS_PER_TASK = 500
-PIVOT_ROUNDS = 2
 
 
 def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -105,39 +104,54 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
     )
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def full_sets(docs: DataFrame, size: int) -> DataFrame:
+    """(``id``, ``shingles``) of each (id, text) row: its sorted distinct shingle hashes."""
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in text_pieces(batch.column(1)):
+                shingles, offsets = shingle_sets(words_of(texts, lower=True), size)
+                sets = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(shingles.view(np.int64)))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(texts.first_row, len(sets)), sets], ["id", "shingles"]
+                )
+
+    kind = docs.schema["id"].dataType.simpleString()
+    return docs.mapInArrow(collect, f"id {kind}, shingles array<bigint>")
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those (``a``, ``b``) pairs whose full shingle sets are similar enough.
 
     The documents paired with one pivot ``a`` are dealt over as many tasks as their
-    number needs, each of which gets the pivot's text once, before theirs.
+    number needs, each of which gets the pivot's set once, before theirs.
     """
     deals = pairs.groupBy("a").agg(F.ceil(F.count("*") / MEMBERS_PER_TASK).alias("deals"))
-    pivots = deals.select("a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("deals") - 1)).alias("deal"), F.col("a").alias("id"))
-    members = pairs.join(deals, "a").select("a", F.expr("pmod(xxhash64(b), deals)").alias("deal"), F.col("b").alias("id"))
-    roles = pivots.withColumn("member", F.lit(False)).unionByName(members.withColumn("member", F.lit(True)))
-    work = roles.join(texts, "id").repartition("a", "deal").sortWithinPartitions("a", "deal", "member")
+    copies = F.explode(F.sequence(F.lit(0).cast("long"), F.col("deals") - 1)).alias("deal")
+    pivots = deals.select("a", copies, F.col("a").alias("id"), F.lit(False).alias("member"))
+    dealt = F.pmod(F.xxhash64("b"), F.col("deals")).alias("deal")
+    members = pairs.join(deals, "a").select("a", dealt, F.col("b").alias("id"), F.lit(True).alias("member"))
+    work = pivots.unionByName(members).join(sets, "id").repartition("a", "deal").sortWithinPartitions("a", "deal", "member")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pivot = np.zeros(0, np.uint64)
         for batch in batches:
-            ids, pivots_, is_member = (batch.column(c) for c in ("id", "a", "member"))
+            column = batch.column("shingles")
+            shingles, offsets = column.values.to_numpy().view(np.uint64), column.offsets.to_numpy()
             similar = []
-            for texts_ in text_pieces(batch.column("text")):
-                shingles, offsets = shingle_sets(words_of(texts_, lower=True), size)
-                for row in range(len(offsets) - 1):
-                    own = shingles[offsets[row] : offsets[row + 1]]
-                    if not is_member[texts_.first_row + row].as_py():
-                        pivot = own
-                        continue
-                    at = np.minimum(np.searchsorted(pivot, own), len(pivot) - 1)
-                    shared = int((pivot[at] == own).sum())
-                    if 100 * shared >= percent * (len(own) + len(pivot) - shared):
-                        similar.append(texts_.first_row + row)
+            for row, member in enumerate(batch.column("member").to_pylist()):
+                own = shingles[offsets[row] : offsets[row + 1]]
+                if not member:
+                    pivot = own.copy()
+                    continue
+                shared = int((pivot[np.minimum(np.searchsorted(pivot, own), len(pivot) - 1)] == own).sum())
+                if 100 * shared >= percent * (len(own) + len(pivot) - shared):
+                    similar.append(row)
             chosen = pa.array(similar, pa.int64())
-            yield pa.RecordBatch.from_arrays([pivots_.take(chosen), ids.take(chosen)], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([batch.column(c).take(chosen) for c in ("a", "id")], ["a", "b"])
 
     kind = pairs.schema["a"].dataType.simpleString()
-    return work.select("a", "id", "member", "text").mapInArrow(compare, f"a {kind}, b {kind}")
+    return work.select("a", "id", "member", "shingles").mapInArrow(compare, f"a {kind}, b {kind}")
 
 
 def near_duplicates(
@@ -150,9 +164,10 @@ def near_duplicates(
     that links connect, and carries its lowest id.
 
     Documents with equal sets first fold into one. The others meet in the bands of
-    their signatures. Two rounds compare each with one pivot that it shares a band
-    with, which joins nearly all of a large group without forming its pairs. What is
-    left are pairs that share a band but no component yet; all of these are compared.
+    their signatures, where a large group joins up without forming its pairs: each
+    document is compared with one pivot, then those still apart with a few members of
+    the largest component in each of their bands. What is left are pairs that share
+    a band but no component; all of these are compared.
 
     Null and empty texts have no shingles and stay alone. Repeated rows share a
     component. An empty table gives an empty result.
@@ -166,14 +181,14 @@ def near_duplicates(
     shared = places.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     places = materialize(places.join(shared, "band"), "shared_bands")
     met = places.select("id").distinct()
-    texts = materialize(docs.join(met, "id").dropDuplicates(["id"]), "met_texts")
+    full = materialize(full_sets(docs.join(met, "id"), size).dropDuplicates(["id"]), "full_sets")
 
     components = places.select(F.col("id").alias("node"), F.col("id").alias("component")).distinct()
     links = None
-    for step in range(PIVOT_ROUNDS + 1):
+    for partners in (_first_pivots, _band_pivots, _remaining):
         members = places.join(components, F.col("id") == F.col("node")).select("band", "id", "n_shingles", "component")
-        pairs = _pivot_pairs(members, step, percent) if step < PIVOT_ROUNDS else _remaining_pairs(members, percent)
-        new = materialize(confirmed(materialize(pairs, "pairs"), texts, size, percent), "similar")
+        pairs = partners(members, percent)
+        new = materialize(confirmed(materialize(pairs, "pairs"), full, percent), "similar")
         links = new if links is None else links.unionByName(new)
         joined = connected_components(links)
         components = materialize(
@@ -194,30 +209,20 @@ def _comparable(a: str, b: str, percent: int) -> Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
-def _pivot_pairs(members: DataFrame, step: int, percent: int) -> DataFrame:
-    """For each document, the one of its bands' pivots in another component that comes first in a shuffled order."""
-    rank = F.xxhash64("id", F.lit(step))
-    pivot = F.min(F.struct(rank.alias("rank"), "id", "n_shingles", "component"))
-    pivots = (
-        members.groupBy("band")
-        .agg(pivot.alias("pivot"), F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("low < high")
-    )
+def _first_pivots(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs each document with the first of its bands' pivots, in one shuffled order for all bands."""
+    pivots = members.groupBy("band").agg(F.min(F.struct(F.xxhash64("id").alias("rank"), "id", "n_shingles")).alias("pivot"))
     return (
         members.join(pivots, "band")
-        .where((F.col("component") != F.col("pivot.component")) & _comparable("n_shingles", "pivot.n_shingles", percent))
+        .where((F.col("id") != F.col("pivot.id")) & _comparable("n_shingles", "pivot.n_shingles", percent))
         .groupBy(F.col("id").alias("b"))
         .agg(F.min("pivot").alias("pivot"))
         .select(F.col("pivot.id").alias("a"), "b")
     )
 
 
-def _remaining_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """All pairs that share a band but no component.
-
-    In each band, only members outside its largest component look for partners, so the
-    members of a large group never meet each other.
-    """
+def _apart(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of bands with several components: those members outside the largest one, and all members."""
     largest = (
         members.groupBy("band", "component")
         .agg(F.count("*").alias("n"))
@@ -226,12 +231,36 @@ def _remaining_pairs(members: DataFrame, percent: int) -> DataFrame:
         .where("components > 1")
         .select("band", F.col("top.component").alias("largest"))
     )
-    open_bands = members.join(largest, "band")
-    few = open_bands.where("component != largest").select("band", *(F.col(c).alias(f"{c}_") for c in ("id", "n_shingles", "component")))
+    everyone = members.join(largest, "band")
+    few = everyone.where("component != largest")
+    return few.select("band", *(F.col(c).alias(f"few_{c}") for c in ("id", "n_shingles", "component"))), everyone
+
+
+def _band_pivots(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs documents outside their bands' largest components with one member of each.
+
+    Which member depends on the component the document is in now, so that later rounds try others.
+    """
+    few, everyone = _apart(members)
+    rank = F.xxhash64("id", "band", "component")
+    pivots = (
+        everyone.where("component = largest").groupBy("band").agg(F.min(F.struct(rank.alias("rank"), "id", "n_shingles")).alias("pivot"))
+    )
+    return (
+        few.join(pivots, "band")
+        .where(_comparable("few_n_shingles", "pivot.n_shingles", percent))
+        .select(F.col("pivot.id").alias("a"), F.col("few_id").alias("b"))
+        .distinct()
+    )
+
+
+def _remaining(members: DataFrame, percent: int) -> DataFrame:
+    """All pairs that share a band but no component; members of a band's largest component never meet each other."""
+    few, everyone = _apart(members)
     return (
-        few.join(open_bands, "band")
-        .where((F.col("component") != F.col("component_")) & _comparable("n_shingles", "n_shingles_", percent))
-        .select(F.least("id", "id_").alias("a"), F.greatest("id", "id_").alias("b"))
+        few.join(everyone, "band")
+        .where((F.col("component") != F.col("few_component")) & _comparable("n_shingles", "few_n_shingles", percent))
+        .select(F.least("id", "few_id").alias("a"), F.greatest("id", "few_id").alias("b"))
         .distinct()
     )
 
