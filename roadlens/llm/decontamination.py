@@ -210,6 +210,12 @@ def contaminated(
     )
 
 
+def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The documents that contain no benchmark item."""
+    leaks = materialize(contaminated(docs, items).select("doc_id").distinct(), "leaks")
+    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+
+
 def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that contains a benchmark item, with the item."""
     return contaminated(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

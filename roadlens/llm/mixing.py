@@ -82,7 +82,7 @@ def curriculum(
     docs: DataFrame,
     key: str = "doc_id",
     source: str = "source",
-    size: str = "size",
+    size: Column | str = "size",
     schedules: Sequence[Sequence[float]] = SCHEDULES,
     max_repeats: int = MAX_REPEATS,
 ) -> DataFrame:
@@ -105,11 +105,12 @@ def curriculum(
         F.col(key).alias("key"),
         F.coalesce(F.concat(F.lit("="), F.col(source)), F.lit("")).alias("group"),
         F.col(source).alias("source"),
-        F.coalesce(F.col(size), F.lit(0)).cast("long").alias("size"),
+        F.coalesce(F.col(size) if isinstance(size, str) else size, F.lit(0)).cast("long").alias("size"),
     )
     sources = rows.groupBy("group").agg(F.first("source").alias("source"), F.sum("size").alias("source_size"))
-    placed = running_total(rows, "group", F.col("size"), [F.xxhash64("key"), F.col("key"), F.col("size")], "start")
-    planned = placed.join(source_targets(sources, schedules, max_repeats), "group")
+    order = [F.xxhash64("key"), F.col("key"), F.col("size")]
+    targets = source_targets(sources, schedules, max_repeats)
+    planned = running_total(rows, "group", F.col("size"), order, "start", per_group=targets)
     end = F.round("target").cast("long")
 
     def reading(again: Column) -> Column:
@@ -139,6 +140,11 @@ def training_order(plan: DataFrame) -> DataFrame:
     return readings.where(F.col("reading.words") * 2 >= F.col("size")).orderBy("reading.time").select("row.*")
 
 
+def mix_documents(docs: DataFrame) -> DataFrame:
+    """The documents that the mix reads, in training order, each as often as it is read."""
+    return training_order(curriculum(docs, size=word_count(F.col("text"))))
+
+
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the mix takes from every document, in the order in which training first reads them."""
     docs = read_table(spark, tables_dir, "documents")

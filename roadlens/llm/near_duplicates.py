@@ -265,6 +265,20 @@ def _remaining(members: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The documents with one of each near-duplicate group: that of the lowest id.
+
+    A row repeated under its id stays once. Rows without an id stay unless a document
+    with an id has the same text.
+    """
+    found = materialize(near_duplicates(docs), "near_duplicates")
+    removed = found.where("not doc_id <=> component_id").select("doc_id").distinct()
+    repeated = found.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id").dropna()
+    kept = docs.join(removed, "doc_id", "left_anti")
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
+
+
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents by two-word shingles; the lowest id of each is kept."""
     found = near_duplicates(read_table(spark, tables_dir, "documents"), size=2)

@@ -10,7 +10,13 @@ BUCKETS = 4096
 
 
 def running_total(
-    df: DataFrame, group: str, value: Column, order: list[Column], name: str, buckets: int = BUCKETS
+    df: DataFrame,
+    group: str,
+    value: Column,
+    order: list[Column],
+    name: str,
+    buckets: int = BUCKETS,
+    per_group: DataFrame | None = None,
 ) -> DataFrame:
     """Adds ``name``: the sum of ``value`` over the rows that precede a row in its group.
 
@@ -18,7 +24,8 @@ def running_total(
     of ``order``, then by ``order``. Each bucket is summed by itself and shifted by
     the total of the buckets before it, so a group holding a third of all rows is
     still spread over ``buckets`` parts. Rows equal in ``order`` share a bucket and
-    take successive places. ``group`` must not be null.
+    take successive places. ``group`` must not be null. The columns of ``per_group``, a
+    table with one row per group, ride along with the shifts, which saves a join.
     """
     bucket, base = f"{name}_bucket", f"{name}_base"
     df = df.withColumn(bucket, F.pmod(F.xxhash64(*order), F.lit(buckets)).cast("int"))
@@ -28,6 +35,8 @@ def running_total(
         .agg(F.sum(value).alias("total"))
         .select(group, bucket, F.coalesce(F.sum("total").over(before), F.lit(0)).alias(base))
     )
+    if per_group is not None:
+        shifts = shifts.join(per_group, group)
     inside = W.partitionBy(group, bucket).orderBy(*order).rowsBetween(W.unboundedPreceding, -1)
     return (
         df.join(shifts, [group, bucket])

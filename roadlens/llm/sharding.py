@@ -11,6 +11,8 @@ from roadlens.sources.tables import read_table
 SHARDS = 40
 # Bytes that a record takes in a shard besides its text.
 RECORD_OVERHEAD = 16
+# Records of a shard that are written together.
+RECORDS_PER_FILE = 10_000
 
 
 def jump_shards(key: Column, shards: int) -> Column:
@@ -62,6 +64,19 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, key: str = "doc_id",
     return running_total(placed, "shard", F.lit(1), order, "slot").drop("key")
 
 
+def shard_layout(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
+    """The documents with their ``shard`` and ``slot``, dealt out so that each shard's records lie together in slot order.
+
+    A shard spreads over as many partitions as its records need. These two columns
+    replace any of the same name.
+    """
+    placed = shard_documents(docs, shards)
+    columns = [F.col("row").getField(c).alias(c) for c in docs.columns if c.lower() not in ("shard", "slot")]
+    piece = F.floor(F.col("slot") / RECORDS_PER_FILE)
+    dealt = placed.select(*columns, "shard", "slot").repartition("shard", piece)
+    return dealt.sortWithinPartitions("shard", "slot")
+
+
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's shard and slot among 40 shards, and its shard once a 41st is appended."""
     docs = read_table(spark, tables_dir, "documents")
