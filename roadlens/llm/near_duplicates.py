@@ -20,8 +20,12 @@ SIMILAR_PERCENT = 80
 BAND_ROWS = 6
 BANDS = 42
 UNIVERSE_BITS = 20
-# Documents compared with one copy of a pivot's text.
+# Documents compared with one copy of a pivot's set.
 MEMBERS_PER_TASK = 500
+# Band members still apart from the largest component: up to so many, they are paired one by one.
+FEW = 8
+# Ids up to this number are broadcast to pick out their documents; beyond it, both sides are shuffled.
+BROADCAST_IDS = 1_000_000
 
 
 def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -166,8 +170,8 @@ def near_duplicates(
     Documents with equal sets first fold into one. The others meet in the bands of
     their signatures, where a large group joins up without forming its pairs: each
     document is compared with one pivot, then those still apart with a few members of
-    the largest component in each of their bands. What is left are pairs that share
-    a band but no component; all of these are compared.
+    the largest component in each of their bands. What is left are documents that share
+    a band but no component; all of these are compared, in blocks where they are many.
 
     Null and empty texts have no shingles and stay alone. Repeated rows share a
     component. An empty table gives an empty result.
@@ -181,15 +185,20 @@ def near_duplicates(
     shared = places.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     places = materialize(places.join(shared, "band"), "shared_bands")
     met = places.select("id").distinct()
-    full = materialize(full_sets(docs.join(met, "id"), size).dropDuplicates(["id"]), "full_sets")
+    met = materialize(met, "met")
+    picked = F.broadcast(met) if met.count() <= BROADCAST_IDS else met
+    full = materialize(full_sets(docs.join(picked, "id"), size).dropDuplicates(["id"]), "full_sets")
 
     components = places.select(F.col("id").alias("node"), F.col("id").alias("component")).distinct()
     links = None
     for partners in (_first_pivots, _band_pivots, _remaining):
         members = places.join(components, F.col("id") == F.col("node")).select("band", "id", "n_shingles", "component")
+        members = materialize(members, "members")
         pairs = partners(members, percent)
         new = materialize(confirmed(materialize(pairs, "pairs"), full, percent), "similar")
         links = new if links is None else links.unionByName(new)
+        if partners is _remaining:
+            links = links.unionByName(materialize(crowd_links(members, full, percent), "crowd_links"))
         joined = connected_components(links)
         components = materialize(
             met.join(joined, F.col("id") == F.col("node"), "left").select(
@@ -254,9 +263,20 @@ def _band_pivots(members: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _crowded(few: DataFrame) -> DataFrame:
+    """Bands in which more than ``FEW`` members are apart from the largest component, and into how many blocks they go."""
+    size = few.groupBy("band").agg(F.count("*").alias("n")).where(F.col("n") > FEW)
+    return size.select("band", F.ceil(F.col("n") / MEMBERS_PER_TASK).alias("deals"))
+
+
 def _remaining(members: DataFrame, percent: int) -> DataFrame:
-    """All pairs that share a band but no component; members of a band's largest component never meet each other."""
+    """All pairs that share a band but no component, except in crowded bands.
+
+    Members of a band's largest component never meet each other, and at most ``FEW`` others
+    meet them, so the pairs grow no faster than the members.
+    """
     few, everyone = _apart(members)
+    few = few.join(_crowded(few), "band", "left_anti")
     return (
         few.join(everyone, "band")
         .where((F.col("component") != F.col("few_component")) & _comparable("n_shingles", "few_n_shingles", percent))
@@ -265,6 +285,55 @@ def _remaining(members: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def crowd_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Similar pairs (``a``, ``b``) of crowded bands, found without forming their pairs as rows.
+
+    The members apart from a band's largest component are dealt into blocks. Each block
+    gets every member of the band once, and counts what it shares with the whole block.
+    """
+    few, everyone = _apart(members)
+    crowded = _crowded(few)
+    blocks = few.join(crowded, "band").select(
+        "band", F.pmod(F.xxhash64("few_id"), F.col("deals")).alias("deal"), F.col("few_id").alias("id"), F.lit(False).alias("member")
+    )
+    deals = F.explode(F.sequence(F.lit(0).cast("long"), F.col("deals") - 1)).alias("deal")
+    others = everyone.join(crowded, "band").select("band", deals, "id", F.lit(True).alias("member"))
+    work = blocks.unionByName(others).join(sets, "id").repartition("band", "deal").sortWithinPartitions("band", "deal", "member")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, parts, index = [], [], None
+        for batch in batches:
+            column, keys = batch.column("shingles"), batch.column("id")
+            shingles, offsets = column.values.to_numpy().view(np.uint64), column.offsets.to_numpy()
+            left, right = [], []
+            for row, member in enumerate(batch.column("member").to_pylist()):
+                own = shingles[offsets[row] : offsets[row + 1]]
+                if not member:
+                    if index is not None:
+                        ids, parts, index = [], [], None
+                    ids.append(keys[row].as_py())
+                    parts.append(own.copy())
+                    continue
+                if index is None:
+                    sizes = np.array([len(part) for part in parts])
+                    owners, all_ = np.repeat(np.arange(len(parts)), sizes), np.concatenate(parts)
+                    order = np.argsort(all_, kind="stable")
+                    index = all_[order], owners[order]
+                first, last = (np.searchsorted(index[0], own, side) for side in ("left", "right"))
+                found = last - first
+                at = np.arange(found.sum()) - np.repeat(np.cumsum(found) - found, found) + np.repeat(first, found)
+                shared = np.bincount(index[1][at], minlength=len(parts))
+                for other in np.flatnonzero(100 * shared >= percent * (sizes + len(own) - shared)):
+                    if ids[other] != keys[row].as_py():
+                        left.append(ids[other])
+                        right.append(row)
+            chosen = keys.take(pa.array(right, pa.int64()))
+            yield pa.RecordBatch.from_arrays([pa.array(left, keys.type), chosen], ["a", "b"])
+
+    kind = sets.schema["id"].dataType.simpleString()
+    return work.select("id", "member", "shingles").mapInArrow(compare, f"a {kind}, b {kind}")
+
+
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """The documents with one of each near-duplicate group: that of the lowest id.
 
