@@ -26,6 +26,8 @@ from roadlens.sources.tables import read_table
 TRUSTED_DOCUMENTS = 20_000
 GRAM_BYTES = 4
 GRAM_BUCKETS = 1 << 16
+# Counts that the trusted distribution borrows from the corpus, so that few trusted texts say little.
+BORROWED_GRAMS = 4096
 # Mean log-likelihood ratio per n-gram below which a text reads unlike trusted text.
 LEAST_RATIO = -0.5
 LEAST_WORDS = 50
@@ -85,7 +87,7 @@ def _gram_ends(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def gram_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text") -> np.ndarray:
-    """Log ratio of each bucket's probability in trusted texts and in all texts, both with one added count.
+    """Log ratio of each bucket's probability in trusted texts and in all texts.
 
     ``trusted`` holds at most ``TRUSTED_DOCUMENTS`` keys, so it is broadcast. Each task
     counts into arrays of fixed size, and only their sums, one row per bucket, are collected.
@@ -119,12 +121,11 @@ def gram_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text:
         .agg(F.sum("total").alias("total"), F.sum("chosen").alias("chosen"))
         .toPandas()
     )
-    total, chosen = np.ones(GRAM_BUCKETS), np.ones(GRAM_BUCKETS)
-    total[sums.bucket] += sums.total
-    chosen[sums.bucket] += sums.chosen
-    if chosen.sum() == GRAM_BUCKETS:
-        return np.zeros(GRAM_BUCKETS)
-    return np.log(chosen / chosen.sum()) - np.log(total / total.sum())
+    total, chosen = np.zeros(GRAM_BUCKETS), np.zeros(GRAM_BUCKETS)
+    total[sums.bucket] = sums.total
+    chosen[sums.bucket] = sums.chosen
+    share = np.maximum(total, 1) / np.maximum(total, 1).sum()
+    return np.log((chosen + BORROWED_GRAMS * share) / (chosen.sum() + BORROWED_GRAMS)) - np.log(share)
 
 
 def judge_texts(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

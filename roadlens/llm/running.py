@@ -23,7 +23,7 @@ def running_total(
     A group's rows are laid out in a fixed shuffled order: first by a hash bucket
     of ``order``, then by ``order``. Each bucket is summed by itself and shifted by
     the total of the buckets before it, so a group holding a third of all rows is
-    still spread over ``buckets`` parts. Rows equal in ``order`` share a bucket and
+    still spread over ``buckets`` parts. The input is read twice and must not change. Rows equal in ``order`` share a bucket and
     take successive places. ``group`` must not be null. The columns of ``per_group``, a
     table with one row per group, ride along with the shifts, which saves a join.
     """
