@@ -1,37 +1 @@
-"""Reusable column expressions: fallbacks, rounding, time arithmetic and text parsing."""
-
-from roadlens.functions.expressions import (
-    HOUR_MICROS,
-    MODELS,
-    MODEL_PRIORITY,
-    add_hours,
-    clip,
-    hour_floor,
-    hour_label,
-    hours_between,
-    micros_between,
-    nan_to_null,
-    not_nan,
-    nz,
-    round_6,
-    round_half_even,
-    weekday_monday0,
-)
-
-__all__ = [
-    "HOUR_MICROS",
-    "MODELS",
-    "MODEL_PRIORITY",
-    "add_hours",
-    "clip",
-    "hour_floor",
-    "hour_label",
-    "hours_between",
-    "micros_between",
-    "nan_to_null",
-    "not_nan",
-    "nz",
-    "round_6",
-    "round_half_even",
-    "weekday_monday0",
-]
+"""Column expressions that the operators share."""

@@ -57,17 +57,14 @@ def clip(c: str | Column, lo: float | None, hi: float | None) -> Column:
     return x
 
 
-def hours_between(start: str | Column, end: str | Column) -> Column:
-    """Microsecond difference ``end - start`` of two TIMESTAMP_NTZ values, in hours (double)."""
-    return F.timestamp_diff("MICROSECOND", col(start), col(end)) / F.lit(float(HOUR_MICROS))
-
-
 def micros_between(start: str | Column, end: str | Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", col(start), col(end))
+    """Microseconds from ``start`` to ``end``, two TIMESTAMP_NTZ values; the session's time zone plays no part."""
+    seconds = (col(end) - col(start)).cast("interval second").cast("decimal(18,6)")
+    return (seconds * F.lit(1_000_000)).cast("long")
 
 
 def add_hours(ts: str | Column, hours: str | Column) -> Column:
-    return F.timestamp_add("HOUR", col(hours), col(ts))
+    return col(ts) + F.make_dt_interval(hours=col(hours).cast("int"))
 
 
 def hour_floor(ts: str | Column) -> Column:

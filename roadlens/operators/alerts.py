@@ -20,9 +20,9 @@ RISK_VOLATILITY = 0.35
 ALERT_COLUMNS = ["route_id", "alert_order", "alert_type", "severity", "window_start", "window_end", "message"]
 
 
-def _clock(ts: str) -> F.Column:
-    """12-hour clock time such as ``7:00 AM`` and a date such as ``Jan 05``."""
-    return F.format_string("%s on %s", F.date_format(ts, "h:mm a"), F.date_format(ts, "MMM dd"))
+def _minute(ts: str) -> F.Column:
+    """The wall-clock time to the minute, as ``2024-01-05 07:00``."""
+    return F.substring(F.col(ts).cast("string"), 1, 16)
 
 
 def congestion_alerts(forecast: DataFrame, high: float = CONGESTION_HIGH, medium: float = CONGESTION_MEDIUM) -> DataFrame:
@@ -38,7 +38,6 @@ def congestion_alerts(forecast: DataFrame, high: float = CONGESTION_HIGH, medium
         .groupBy("route_id", "run", "severity")
         .agg(F.min("timestamp").alias("window_start"), F.max("timestamp").alias("window_end"))
     )
-    label = F.when(F.col("severity") == "high", "High").otherwise("Medium")
     return runs.select(
         "route_id",
         F.lit("congestion").alias("alert_type"),
@@ -46,11 +45,7 @@ def congestion_alerts(forecast: DataFrame, high: float = CONGESTION_HIGH, medium
         "window_start",
         "window_end",
         F.format_string(
-            "%s congestion expected on route %s from %s to %s.",
-            label,
-            "route_id",
-            _clock("window_start"),
-            _clock("window_end"),
+            "%s: %s congestion, %s - %s", "route_id", "severity", _minute("window_start"), _minute("window_end")
         ).alias("message"),
     )
 
@@ -68,10 +63,7 @@ def spike_alerts(forecast: DataFrame, means: DataFrame) -> DataFrame:
         F.col("timestamp").alias("window_start"),
         F.col("timestamp").alias("window_end"),
         F.format_string(
-            "Volume on route %s is expected to rise %s%% above its usual level around %s.",
-            "route_id",
-            F.format_number(round_half_even("pct", 0), 0),
-            _clock("timestamp"),
+            "%s: volume +%.0f%% over mean, %s", "route_id", round_half_even("pct", 0), _minute("timestamp")
         ).alias("message"),
     )
 
@@ -98,8 +90,10 @@ def accident_risk_alerts(forecast: DataFrame) -> DataFrame:
         "window_start",
         "window_end",
         F.format_string(
-            "Route %s shows a volatile, congested forecast, a pattern linked to higher accident risk; consider extra monitoring.",
+            "%s: accident risk, volume varies by %.0f%% at mean congestion %.2f",
             "route_id",
+            100 * F.col("vol") / F.col("mean_p"),
+            "mean_c",
         ).alias("message"),
     )
 

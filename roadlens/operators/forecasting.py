@@ -129,7 +129,12 @@ def moving_average_model(data: DataFrame, targets: DataFrame) -> DataFrame:
     level = d.groupBy(*KEY).agg(
         (F.sum(F.col("w") * F.col("vehicle_count")) / F.sum("w")).alias("level"),
         nz(F.avg("vehicle_count"), 1.0).alias("m"),
-        nz(F.stddev_samp("diff"), F.stddev_samp("vehicle_count"), 1.0).alias("sigma"),
+        # The differences of a straight line vary by rounding noise alone, which counts as zero.
+        nz(
+            F.when(F.stddev_samp("diff") > EXACT_FIT * F.avg(F.abs("vehicle_count")), F.stddev_samp("diff")),
+            F.stddev_samp("vehicle_count"),
+            1.0,
+        ).alias("sigma"),
     )
     hours = d.groupBy(*KEY, "hour").agg(F.avg("vehicle_count").alias("hour_mean"))
     t = targets.join(level, KEY, "inner").join(hours, [*KEY, "hour"], "left")

@@ -28,8 +28,8 @@ MISSING_TOKENS = ["NA", "N/A", "NULL", "null", "NaN", "nan", "None", "n/a"]
 NUMBER_PATTERN = r"^\s*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$"
 
 # Accepted time layouts: 2024-01-31 17:05:00, 2024-01-31T17:05:00 and 2024-01-31 17:05.
-TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2})(:([0-9]{2}))?$"
-TIME_PATTERN_NO_T_SHORT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}$"
+TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2})(:([0-9]{2}))?\z"
+TIME_PATTERN_NO_T_SHORT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}\z"
 
 ALLOWED_EXTENSIONS = (".csv", ".txt")
 
@@ -57,7 +57,8 @@ def is_missing(c: Column) -> Column:
 
 def parse_number(c: Column) -> Column:
     """The value as a double when it follows the number grammar, else null (infinity included)."""
-    return F.when(c.rlike(NUMBER_PATTERN), F.trim(c).cast("double"))
+    value = F.when(c.rlike(NUMBER_PATTERN), F.trim(c).cast("double"))
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def parse_time(c: Column) -> Column:

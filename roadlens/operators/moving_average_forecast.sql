@@ -8,7 +8,7 @@ WITH s AS (
 ), r AS (
     SELECT route_id, max("timestamp") AS t, sum(wt * vehicle_count) / sum(wt) AS level,
            coalesce(nullif(avg(vehicle_count), 0), 1) AS m,
-           coalesce(nullif(stddev_samp(d), 0), nullif(stddev_samp(vehicle_count), 0), 1) AS sigma
+           coalesce(CASE WHEN stddev_samp(d) > 1e-9 * avg(abs(vehicle_count)) THEN stddev_samp(d) END, nullif(stddev_samp(vehicle_count), 0), 1) AS sigma
     FROM w GROUP BY route_id
 ), h AS (
     SELECT route_id, hour("timestamp") AS hr, avg(vehicle_count) AS hm FROM hourly_series GROUP BY ALL

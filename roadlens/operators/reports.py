@@ -303,12 +303,14 @@ def forecast_run_points(runs: DataFrame) -> DataFrame:
 
 def forecast_bands(points: DataFrame) -> DataFrame:
     """Chart view of forecast points: band width and congestion as a whole percentage (half up)."""
+    width = F.col("upper_bound") - F.col("lower_bound")
     return points.select(
         "run_id",
         "point_index",
         "timestamp",
         "predicted_volume",
-        F.greatest(F.lit(0.0), F.col("upper_bound") - F.col("lower_bound")).alias("band_width"),
+        # Null when either bound is; ``greatest`` alone would skip the null.
+        F.when(width.isNotNull(), F.greatest(F.lit(0.0), width)).alias("band_width"),
         F.floor(F.lit(100.0) * F.col("congestion_level") + 0.5).cast("int").alias("congestion_pct"),
     )
 

@@ -8,11 +8,11 @@ WITH parsed AS (
                                '%Y-%m-%d %H:%M:%S') END AS t,
         regexp_replace(route_id, '^\s+|\s+$', '', 'g') AS rid,
         CASE WHEN regexp_matches(vehicle_count, '^\s*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$')
-             THEN CAST(regexp_replace(vehicle_count, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS y,
+             THEN nullif(abs(CAST(regexp_replace(vehicle_count, '^\s+|\s+$', '', 'g') AS DOUBLE)), 'inf'::DOUBLE) * CASE WHEN regexp_matches(vehicle_count, '^\s*-') THEN -1 ELSE 1 END END AS y,
         CASE WHEN regexp_matches(avg_speed, '^\s*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$')
-             THEN CAST(regexp_replace(avg_speed, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS speed,
+             THEN nullif(abs(CAST(regexp_replace(avg_speed, '^\s+|\s+$', '', 'g') AS DOUBLE)), 'inf'::DOUBLE) * CASE WHEN regexp_matches(avg_speed, '^\s*-') THEN -1 ELSE 1 END END AS speed,
         CASE WHEN regexp_matches(congestion_level, '^\s*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$')
-             THEN CAST(regexp_replace(congestion_level, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS level,
+             THEN nullif(abs(CAST(regexp_replace(congestion_level, '^\s+|\s+$', '', 'g') AS DOUBLE)), 'inf'::DOUBLE) * CASE WHEN regexp_matches(congestion_level, '^\s*-') THEN -1 ELSE 1 END END AS level,
         coalesce("timestamp" = '' OR "timestamp" IN ('NA', 'N/A', 'NULL', 'null', 'NaN', 'nan', 'None', 'n/a'), true)
         AND coalesce(route_id = '' OR route_id IN ('NA', 'N/A', 'NULL', 'null', 'NaN', 'nan', 'None', 'n/a'), true)
         AND coalesce(vehicle_count = '' OR vehicle_count IN ('NA', 'N/A', 'NULL', 'null', 'NaN', 'nan', 'None', 'n/a'), true)

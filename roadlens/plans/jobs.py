@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.expressions import nz
-from roadlens.operators import alerts as alert_ops
 from roadlens.operators import anomalies as anomaly_ops
 from roadlens.operators import features as feature_ops
 from roadlens.operators import forecasting as fc
@@ -185,12 +184,6 @@ def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fc.model_leaderboard(forecast_run(spark, tables_dir))
 
 
-def forecast_alerts_only(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Alerts of the 24-hour forecast of every route, without storing them."""
-    run = forecast_run(spark, tables_dir)
-    return alert_ops.forecast_alerts(materialize(run.forecast()), run.series)
-
-
 def forecast_model_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     runs = read_table(spark, tables_dir, "forecast_runs")
     return report_ops.forecast_model_drift(

@@ -49,7 +49,7 @@ def hourly_series_table(spark: SparkSession, tables_dir: str, store_dir: str | N
     store = _store(spark, tables_dir, store_dir, "hourly_series", [])
     s = hourly_series(observations(spark, tables_dir).select("route_id", "timestamp", "vehicle_count"))
     store.write_batch({"hourly_series": s}, label="full")
-    return store.read("hourly_series", tb.HOURLY_SERIES)
+    return current_series(store)
 
 
 def refresh_series(store: Store, all_obs: DataFrame, new_obs: DataFrame, version: str) -> DataFrame:
@@ -222,29 +222,23 @@ def forecast_batch(
     model: str = "auto",
     batch: str | None = None,
     chunks: int = 1,
-    max_chunks: int | None = None,
     models=None,
 ) -> str:
     """Forecasts every route not yet stored by ``batch`` and stores runs and alerts.
 
     Routes are split into ``chunks`` by a hash of their id; each chunk is
     committed on its own, so a restart with the same batch id forecasts only the
-    routes without a stored run. ``max_chunks`` stops early, as an interrupted
-    run would.
+    routes without a stored run.
     """
     batch = batch or uuid.uuid4().hex
     todo = s.join(stored_batch_routes(store, batch), "route_id", "left_anti")
     todo = materialize(todo.withColumn("chunk", F.pmod(F.xxhash64("route_id"), F.lit(chunks))))
-    done = 0
     for chunk in range(chunks):
-        if max_chunks is not None and done >= max_chunks:
-            break
         part = todo.where(F.col("chunk") == chunk).drop("chunk")
         run = fc.ForecastRun(part, horizon=horizon, model=model, models=models)
         forecast = materialize(run.forecast())
         alerts = alert_ops.forecast_alerts(forecast, part)
         store_forecast_batch(store, forecast, alerts, run.horizon, batch)
-        done += 1
     return batch
 
 
@@ -319,11 +313,10 @@ def resume_forecast(
     store_dir: str,
     batch: str,
     chunks: int = 8,
-    max_chunks: int | None = None,
 ) -> DataFrame:
     """Runs (or resumes) a network-wide 24-hour forecast batch and returns its stored points."""
     store = _store(spark, tables_dir, store_dir, "route_forecast_resume", [])
-    forecast_batch(spark, series(spark, tables_dir), store, "24h", batch=batch, chunks=chunks, max_chunks=max_chunks)
+    forecast_batch(spark, series(spark, tables_dir), store, "24h", batch=batch, chunks=chunks)
     return batch_points(store, batch)
 
 

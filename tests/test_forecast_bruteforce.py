@@ -8,7 +8,6 @@ off-grid and NaN readings and gaps.
 from datetime import datetime, timedelta
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from roadlens.operators import forecasting, series
@@ -31,73 +30,64 @@ def _observations(spark):
     return spark.createDataFrame(rows, "route_id string, timestamp timestamp_ntz, vehicle_count double")
 
 
-def _design(ts: pd.Series, steps: np.ndarray) -> np.ndarray:
-    hour = ts.dt.hour.to_numpy(float)
-    dow = ts.dt.weekday.to_numpy(float)
-    return np.column_stack(
-        [
-            steps.astype(float),
-            np.sin(2 * np.pi * hour / 24),
-            np.cos(2 * np.pi * hour / 24),
-            np.sin(2 * np.pi * dow / 7),
-            np.cos(2 * np.pi * dow / 7),
-            (dow >= 5).astype(float),
-        ]
-    )
-
-
-def _future(last: pd.Timestamp, n: int, h: int):
-    ts = pd.Series([last + pd.Timedelta(hours=j) for j in range(1, h + 1)])
-    return ts, np.arange(n, n + h)
-
-
-def _nz(*values):
-    for v in values[:-1]:
-        if v is not None and not np.isnan(v) and v != 0:
-            return v
-    return values[-1]
-
-
-def linear_ref(frame: pd.DataFrame, h: int):
-    x = _design(frame["timestamp"], frame["step"].to_numpy())
-    y = frame["vehicle_count"].to_numpy()
-    xm, ym = x.mean(axis=0), y.mean()
-    beta = np.linalg.lstsq(x - xm, y - ym, rcond=None)[0]
-    b0 = ym - beta @ xm
-    resid = y - (b0 + x @ beta)
-    ts, steps = _future(frame["timestamp"].iloc[-1], len(frame), h)
-    pred = np.maximum(0.0, b0 + _design(ts, steps) @ beta)
-    return ts, pred, np.full(h, _nz(resid.std(), 1.0))
-
-
-def moving_average_ref(frame: pd.DataFrame, h: int):
-    y = frame["vehicle_count"]
-    n = len(y)
-    span = max(3, min(24, n // 2))
-    level = y.ewm(span=span, adjust=True).mean().iloc[-1]
-    m = _nz(y.mean(), 1.0)
-    profile = y.groupby(frame["timestamp"].dt.hour).mean()
-    ts, _ = _future(frame["timestamp"].iloc[-1], n, h)
-    factor = np.array([profile.get(t.hour, m) / m for t in ts])
-    sigma = _nz(y.diff().std(), y.std(), 1.0)
-    return ts, np.maximum(0.0, level * factor), np.full(h, sigma)
-
-
-def seasonal_ref(frame: pd.DataFrame, h: int):
-    y = frame["vehicle_count"]
-    key = [frame["timestamp"].dt.weekday, frame["timestamp"].dt.hour]
-    mean, std, size = y.groupby(key).mean(), y.groupby(key).std(), y.groupby(key).size()
-    m, s = _nz(y.mean(), 1.0), _nz(y.std(), 1.0)
-    ts, _ = _future(frame["timestamp"].iloc[-1], len(frame), h)
-    pred, sigma = [], []
-    for t in ts:
-        k = (t.weekday(), t.hour)
-        pred.append(mean.get(k, m))
-        sigma.append(std[k] if size.get(k, 0) >= 2 else s)
-    return ts, np.array(pred), np.array(sigma)
-
-
-REFERENCES = {"linear": linear_ref, "moving_average": moving_average_ref, "seasonal": seasonal_ref}
+def spread(values, above=0.0):
+    """Sample standard deviation; None if undefined or not above the bound."""
+    if len(values) < 2:
+        return None
+    centre = sum(values) / len(values)
+    found = (sum((v - centre) ** 2 for v in values) / (len(values) - 1)) ** 0.5
+    return found if found > above else None
+
+
+def next_hours(times, h):
+    return [times.iloc[-1] + timedelta(hours=j + 1) for j in range(h)]
+
+
+def regressors(step, t):
+    day, week = 2 * np.pi * t.hour / 24, 2 * np.pi * t.weekday() / 7
+    return [step, np.sin(day), np.cos(day), np.sin(week), np.cos(week), float(t.weekday() > 4)]
+
+
+def least_squares(frame, h):
+    """Shortest coefficients among those of least squared error, on centred regressors."""
+    times, y = frame["timestamp"], frame["vehicle_count"].to_numpy()
+    ahead = next_hours(times, h)
+    known = np.array([regressors(i, t) for i, t in enumerate(times)])
+    wanted = np.array([regressors(len(y) + i, t) for i, t in enumerate(ahead)])
+    slopes = np.linalg.pinv(known - known.mean(0)) @ (y - y.mean())
+    left = y - y.mean() - (known - known.mean(0)) @ slopes
+    volume = y.mean() + (wanted - known.mean(0)) @ slopes
+    return ahead, volume.clip(0), [np.sqrt(np.mean(left**2)) or 1.0] * h
+
+
+def weighted_level(frame, h):
+    """Weights fall by the same factor per hour back; the result scales with the hour's share of the mean."""
+    times, y = frame["timestamp"], list(frame["vehicle_count"])
+    factor = 1 - 2 / (min(24, max(3, len(y) // 2)) + 1)
+    weights = [factor**age for age in reversed(range(len(y)))]
+    level = sum(w * v for w, v in zip(weights, y)) / sum(weights)
+    mean = sum(y) / len(y) or 1.0
+    volume = []
+    for t in next_hours(times, h):
+        same = [v for u, v in zip(times, y) if u.hour == t.hour]
+        volume.append(max(0.0, level * (sum(same) / len(same) / mean if same else 1)))
+    steps = [b - a for a, b in zip(y, y[1:])]
+    noise = 1e-9 * sum(map(abs, y)) / len(y)
+    return next_hours(times, h), volume, [spread(steps, noise) or spread(y) or 1.0] * h
+
+
+def week_slots(frame, h):
+    """The mean of the same hour in earlier weeks, or of the route where there is none."""
+    times, y = frame["timestamp"], list(frame["vehicle_count"])
+    volume, sigma = [], []
+    for t in next_hours(times, h):
+        same = [v for u, v in zip(times, y) if (u.weekday(), u.hour) == (t.weekday(), t.hour)]
+        volume.append(sum(same) / len(same) if same else sum(y) / len(y) or 1.0)
+        sigma.append((spread(same) or 0.0) if len(same) > 1 else spread(y) or 1.0)
+    return next_hours(times, h), volume, sigma
+
+
+REFERENCES = {"linear": least_squares, "moving_average": weighted_level, "seasonal": week_slots}
 
 
 @pytest.fixture(scope="module")
@@ -134,7 +124,7 @@ def test_backtest_matches_plain_version(hourly):
             continue
         train, actual = frame.iloc[: n - k], frame["vehicle_count"].to_numpy()[n - k :]
         for model, ref in REFERENCES.items():
-            _, pred, _ = ref(train, k)
+            pred = np.array(ref(train, k)[1])
             denom = np.where(actual == 0, 1e-6, actual)
             expected[(route, model)] = (np.abs(pred - actual).mean(), 100 * np.abs((actual - pred) / denom).mean())
     assert set(got.index) == set(expected)
@@ -149,3 +139,11 @@ def test_backtest_matches_plain_version(hourly):
             assert chosen.loc[route, "model_used"] == best
         else:
             assert chosen.loc[route, "model_used"] == "seasonal" and not chosen.loc[route, "backtested"]
+
+
+def test_a_straight_line_takes_its_spread_from_the_volumes(spark):
+    rows = [("LINE", T0 + timedelta(hours=h), v) for h, v in ((0, 10.1), (29, 77.7))]
+    s = series.hourly_series(spark.createDataFrame(rows, "route_id string, timestamp timestamp_ntz, vehicle_count double"))
+    data, targets = forecasting.folds(s, H, backtest=False)
+    sigma = forecasting.BUILTIN_MODELS["moving_average"](data, targets).first().sigma
+    assert sigma == pytest.approx(67.6 / 29 * (30 * 31 / 12) ** 0.5)

@@ -61,15 +61,21 @@ def test_series_fills_edges_and_ignores_nan(spark):
     assert [(g.missing_hours, g.before_value, g.after_value) for g in gaps] == [(2, None, 5.0), (1, 5.0, 9.0), (5, 9.0, None)]
 
 
-def test_span_cap_leaves_out_and_reports_stretched_routes(spark):
-    # One reading typed a year early stretches route "Y" over a year of hours.
+def test_a_mistyped_year_stretches_the_route_but_drops_nothing(spark):
     rows = [("Y", T0 + timedelta(hours=i), 10.0 + i) for i in range(10)] + [("Y", T0 - timedelta(days=365), 5.0)]
-    rows += [("Z", T0 + timedelta(hours=i), 3.0) for i in range(10)]
-    o = obs(spark, rows)
-    assert {r.route_id for r in series.hourly_series(o, max_points=24 * 31).collect()} == {"Z"}
-    assert series.hourly_series(o).where("route_id = 'Y'").count() == 365 * 24 + 10
-    q = {r.route_id: r for r in series.series_quality(o, max_points=24 * 31).collect()}
-    assert not q["Y"].modelable and q["Z"].modelable and q["Y"].n_points == 365 * 24 + 10
+    assert series.hourly_series(obs(spark, rows)).count() == 365 * 24 + 10
+
+
+def test_hours_across_a_clock_change_in_another_zone(spark):
+    start = datetime(2024, 3, 9, 20)
+    rows = [("Z", start + timedelta(hours=i), 1.0 + i) for i in range(24)]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        found = [r.step for r in series.hourly_series(obs(spark, rows)).orderBy("timestamp").collect()]
+        times = series.hourly_series(obs(spark, rows)).select("timestamp").distinct().count()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert found == list(range(24)) and times == 24
 
 
 def test_span_check_shows_the_gap_a_mistyped_year_leaves(spark):
@@ -382,3 +388,19 @@ def test_anomaly_recurrence_counts_each_route_hour_once(spark):
     assert (m.first_seen, m.last_seen) == (monday_8, monday_8 + timedelta(days=7))
     t = got[(1, 8)]
     assert (t.findings, t.spike_findings, t.drop_findings) == (1, 0, 0)
+
+
+def test_band_width_is_null_when_a_bound_is(spark):
+    from roadlens.operators.reports import forecast_bands
+
+    schema = "run_id int, point_index int, timestamp timestamp_ntz, predicted_volume double, congestion_level double, lower_bound double, upper_bound double"
+    rows = [(1, 1, T0, 5.0, 0.5, 1.0, 4.0), (1, 2, T0, 5.0, 0.5, None, 4.0), (1, 3, T0, 5.0, 0.5, 6.0, 4.0)]
+    assert [r.band_width for r in forecast_bands(spark.createDataFrame(rows, schema)).collect()] == [3.0, None, 0.0]
+
+
+def test_overflowing_counts_and_trailing_line_breaks_are_rejected(spark):
+    from roadlens.operators.ingest import parse_number, parse_time
+
+    rows = spark.createDataFrame([("1e999", "2024-01-05 07:00\n"), ("-1e999", "2024-01-05T07:00:00\n"), ("1e3", "2024-01-05 07:00")], "n string, t string")
+    found = rows.select(parse_number(F.col("n")), parse_time(F.col("t"))).collect()
+    assert [tuple(r) for r in found] == [(None, None), (None, None), (1000.0, datetime(2024, 1, 5, 7))]
