@@ -129,8 +129,3 @@ def distinct_counts(hashes: np.ndarray, rows: np.ndarray, n_rows: int) -> np.nda
     keys = keys[order]
     first = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
     return np.bincount(rows[order][first], minlength=n_rows)
-
-
-def signed(x: np.ndarray) -> np.ndarray:
-    """64-bit values as Spark's signed longs."""
-    return x.view(np.int64)
