@@ -19,7 +19,7 @@ from roadlens.operators import profiles as profile_ops
 from roadlens.operators import reports as report_ops
 from roadlens.operators import scenarios as scenario_ops
 from roadlens.operators import series as series_ops
-from roadlens.plans.common import materialize, observations, series
+from roadlens.plans.common import observations, series
 from roadlens.sources.tables import read_table
 
 # ----------------------------------------------------------------- series and data quality
