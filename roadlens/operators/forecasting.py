@@ -384,11 +384,21 @@ class ForecastRun:
         )
 
     def forecast(self) -> DataFrame:
-        """The selected model's forecast with bands, congestion and rounded accuracy."""
+        """The selected model's forecast with bands, congestion and rounded accuracy.
+
+        Where a caller's model was selected but returned nothing for a route, that
+        route gets the seasonal forecast, without accuracy figures.
+        """
         full = self.predictions.where(F.col("fold") == 0).drop("fold")
-        chosen = full.join(
-            self.selection.withColumnRenamed("model_used", "model"), ["route_id", "model"], "inner"
+        offered = full.groupBy("route_id").agg(F.collect_set("model").alias("offered"))
+        answered = F.array_contains("offered", F.col("model_used"))
+        selection = self.selection.join(offered, "route_id").select(
+            "route_id",
+            F.when(answered, F.col("model_used")).otherwise("seasonal").alias("model"),
+            (answered & F.col("backtested")).alias("backtested"),
+            *(F.when(answered, F.col(c)).otherwise(0.0).alias(c) for c in ("mae", "mape")),
         )
+        chosen = full.join(selection, ["route_id", "model"], "inner")
         stats = self.series.groupBy("route_id").agg(F.max("vehicle_count").alias("series_max"))
         chosen = chosen.join(stats, "route_id", "inner")
         horizon_max = F.max("predicted").over(Window.partitionBy("route_id"))

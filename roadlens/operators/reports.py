@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.expressions import hour_floor, nan_to_null, weekday_monday0
+from roadlens.operators.numbering import numbered
 
 MAX_RECORD_LIMIT = 5000
 
@@ -46,8 +47,8 @@ def list_routes(obs: DataFrame) -> DataFrame:
 
     Spark compares strings by their UTF-8 bytes, which orders like code points.
     """
-    routes = obs.select("route_id").distinct()
-    return routes.select("route_id", F.row_number().over(Window.orderBy("route_id")).cast("int").alias("position"))
+    routes = numbered(obs.select("route_id").distinct(), [F.col("route_id")], "position")
+    return routes.select("route_id", F.col("position").cast("int"))
 
 
 def list_alerts(alerts: DataFrame, route_id: str | None = None, severity: str | None = None, limit: int = 100) -> DataFrame:

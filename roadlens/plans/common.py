@@ -5,13 +5,25 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadlens.operators.series import hourly_series
-from roadlens.sources.tables import materialize, new_workspace, read_table
+from roadlens.sources.tables import materialize, read_table, scratch_folder
 
 
-def observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "traffic_records")
+def observations(spark: SparkSession, tables_dir: str, routes: list[str] | None = None) -> DataFrame:
+    """Stored observations, of ``routes`` only if given; that filter reaches the Parquet scan."""
+    obs = read_table(spark, tables_dir, "traffic_records")
+    return obs if routes is None else obs.where(F.col("route_id").isin(routes))
+
+
+def with_siblings(links: DataFrame, routes: list[str] | None) -> tuple[DataFrame, list[str] | None]:
+    """The comparison lists of ``routes``, and these routes with all they are compared with."""
+    if routes is None:
+        return links, None
+    links = links.where(F.col("route_id").isin(routes))
+    siblings = links.select("sibling_id").dropna().distinct().toLocalIterator()
+    return links, sorted({*routes, *(row[0] for row in siblings)})
 
 
 def by_route(df: DataFrame) -> DataFrame:
@@ -36,17 +48,19 @@ def bucketed_by_route(df: DataFrame, name: str, sort_by: tuple[str, ...] = ("rou
     spark = df.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     table = f"roadlens_{name}_{uuid.uuid4().hex[:12]}"
-    path = new_workspace(spark, name)
+    path = scratch_folder(spark, name, table)
     by_route(df).write.bucketBy(n, "route_id").sortBy(*sort_by).option("path", path).saveAsTable(table)
     return spark.table(table)
 
 
-def series(spark: SparkSession, tables_dir: str, materialized: bool = True) -> DataFrame:
-    """Hourly series of every modelable route, read from the stored observations.
+def series(
+    spark: SparkSession, tables_dir: str, materialized: bool = True, routes: list[str] | None = None
+) -> DataFrame:
+    """Hourly series of every modelable route (of ``routes`` only if given), read from the stored observations.
 
     Only the three columns the series needs are read from Parquet. Materialised,
     the series is a route-bucketed table (see :func:`bucketed_by_route`).
     """
-    obs = observations(spark, tables_dir).select("route_id", "timestamp", "vehicle_count")
+    obs = observations(spark, tables_dir, routes).select("route_id", "timestamp", "vehicle_count")
     s = hourly_series(obs)
     return bucketed_by_route(s, "hourly_series", ("route_id", "step")) if materialized else s

@@ -19,7 +19,7 @@ from roadlens.operators import profiles as profile_ops
 from roadlens.operators import reports as report_ops
 from roadlens.operators import scenarios as scenario_ops
 from roadlens.operators import series as series_ops
-from roadlens.plans.common import observations, series
+from roadlens.plans.common import observations, series, with_siblings
 from roadlens.sources.tables import read_table
 
 # ----------------------------------------------------------------- series and data quality
@@ -56,38 +56,42 @@ def repeated_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- features and profiles
 
 
-def time_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feature_ops.time_features(series(spark, tables_dir, materialized=False))
+def time_features(spark: SparkSession, tables_dir: str, routes: list[str] | None = None) -> DataFrame:
+    return feature_ops.time_features(series(spark, tables_dir, materialized=False, routes=routes))
 
 
-def regression_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feature_ops.regression_features(series(spark, tables_dir, materialized=False))
+def regression_features(spark: SparkSession, tables_dir: str, routes: list[str] | None = None) -> DataFrame:
+    return feature_ops.regression_features(series(spark, tables_dir, materialized=False, routes=routes))
 
 
-def weekly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feature_ops.weekly_profile(series(spark, tables_dir, materialized=False))
+def weekly_profile(spark: SparkSession, tables_dir: str, routes: list[str] | None = None) -> DataFrame:
+    return feature_ops.weekly_profile(series(spark, tables_dir, materialized=False, routes=routes))
 
 
-def peak_hours(spark: SparkSession, tables_dir: str, top_n: int = 5) -> DataFrame:
-    return profile_ops.peak_hours(series(spark, tables_dir, materialized=False), top_n)
+def peak_hours(spark: SparkSession, tables_dir: str, top_n: int = 5, routes: list[str] | None = None) -> DataFrame:
+    return profile_ops.peak_hours(series(spark, tables_dir, materialized=False, routes=routes), top_n)
 
 
-def quiet_travel_windows(spark: SparkSession, tables_dir: str, top_n: int = 3) -> DataFrame:
-    return profile_ops.quiet_travel_windows(series(spark, tables_dir, materialized=False), top_n)
+def quiet_travel_windows(
+    spark: SparkSession, tables_dir: str, top_n: int = 3, routes: list[str] | None = None
+) -> DataFrame:
+    return profile_ops.quiet_travel_windows(series(spark, tables_dir, materialized=False, routes=routes), top_n)
 
 
-def travel_advice(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile_ops.travel_advice(series(spark, tables_dir))
+def travel_advice(spark: SparkSession, tables_dir: str, routes: list[str] | None = None) -> DataFrame:
+    return profile_ops.travel_advice(series(spark, tables_dir, routes=routes))
 
 
-def load_balancing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    links = read_table(spark, tables_dir, "route_links")
-    return profile_ops.load_balancing(series(spark, tables_dir, materialized=False), links)
+def load_balancing(spark: SparkSession, tables_dir: str, routes: list[str] | None = None) -> DataFrame:
+    links, compared = with_siblings(read_table(spark, tables_dir, "route_links"), routes)
+    balance = profile_ops.load_balancing(series(spark, tables_dir, materialized=False, routes=compared), links)
+    return balance if routes is None else balance.where(F.col("route_id").isin(routes))
 
 
-def route_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    links = read_table(spark, tables_dir, "route_links")
-    return profile_ops.route_recommendations(series(spark, tables_dir), links)
+def route_recommendations(spark: SparkSession, tables_dir: str, routes: list[str] | None = None) -> DataFrame:
+    links, compared = with_siblings(read_table(spark, tables_dir, "route_links"), routes)
+    advice = profile_ops.route_recommendations(series(spark, tables_dir, routes=compared), links)
+    return advice if routes is None else advice.where(F.col("route_id").isin(routes))
 
 
 def route_volume_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,40 +107,54 @@ def route_link_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- anomalies
 
 
-def zscore_anomalies(spark: SparkSession, tables_dir: str, threshold: float = 2.75) -> DataFrame:
-    return anomaly_ops.zscore_anomalies(series(spark, tables_dir, materialized=False), threshold)
+def zscore_anomalies(
+    spark: SparkSession, tables_dir: str, threshold: float = 2.75, routes: list[str] | None = None
+) -> DataFrame:
+    return anomaly_ops.zscore_anomalies(series(spark, tables_dir, materialized=False, routes=routes), threshold)
 
 
-def isolation_forest_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return anomaly_ops.isolation_forest_anomalies(series(spark, tables_dir))
+def isolation_forest_anomalies(spark: SparkSession, tables_dir: str, routes: list[str] | None = None) -> DataFrame:
+    return anomaly_ops.isolation_forest_anomalies(series(spark, tables_dir, routes=routes))
 
 
 # ----------------------------------------------------------------- forecasting
 
 
-def forecast_horizon_grid(spark: SparkSession, tables_dir: str, horizon: str = "24h") -> DataFrame:
-    return fc.horizon_grid(series(spark, tables_dir, materialized=False), horizon)
+def forecast_horizon_grid(
+    spark: SparkSession, tables_dir: str, horizon: str = "24h", routes: list[str] | None = None
+) -> DataFrame:
+    return fc.horizon_grid(series(spark, tables_dir, materialized=False, routes=routes), horizon)
 
 
-def _single_model(spark: SparkSession, tables_dir: str, name: str, horizon_hours: int) -> DataFrame:
-    data, targets = fc.folds(series(spark, tables_dir), horizon_hours, backtest=False)
+def _single_model(
+    spark: SparkSession, tables_dir: str, name: str, horizon_hours: int, routes: list[str] | None
+) -> DataFrame:
+    data, targets = fc.folds(series(spark, tables_dir, routes=routes), horizon_hours, backtest=False)
     return fc.BUILTIN_MODELS[name](data, targets).select("route_id", "timestamp", "predicted", "sigma")
 
 
-def moving_average_forecast(spark: SparkSession, tables_dir: str, horizon_hours: int = 24) -> DataFrame:
-    return _single_model(spark, tables_dir, "moving_average", horizon_hours)
+def moving_average_forecast(
+    spark: SparkSession, tables_dir: str, horizon_hours: int = 24, routes: list[str] | None = None
+) -> DataFrame:
+    return _single_model(spark, tables_dir, "moving_average", horizon_hours, routes)
 
 
-def linear_trend_forecast(spark: SparkSession, tables_dir: str, horizon_hours: int = 24) -> DataFrame:
-    return _single_model(spark, tables_dir, "linear", horizon_hours)
+def linear_trend_forecast(
+    spark: SparkSession, tables_dir: str, horizon_hours: int = 24, routes: list[str] | None = None
+) -> DataFrame:
+    return _single_model(spark, tables_dir, "linear", horizon_hours, routes)
 
 
-def seasonal_profile_forecast(spark: SparkSession, tables_dir: str, horizon_hours: int = 24) -> DataFrame:
-    return _single_model(spark, tables_dir, "seasonal", horizon_hours)
+def seasonal_profile_forecast(
+    spark: SparkSession, tables_dir: str, horizon_hours: int = 24, routes: list[str] | None = None
+) -> DataFrame:
+    return _single_model(spark, tables_dir, "seasonal", horizon_hours, routes)
 
 
-def forecast_run(spark: SparkSession, tables_dir: str, horizon: str = "24h", model: str = "auto", models=None) -> fc.ForecastRun:
-    return fc.ForecastRun(series(spark, tables_dir), horizon=horizon, model=model, models=models)
+def forecast_run(
+    spark: SparkSession, tables_dir: str, horizon: str = "24h", model: str = "auto", models=None, routes: list[str] | None = None
+) -> fc.ForecastRun:
+    return fc.ForecastRun(series(spark, tables_dir, routes=routes), horizon=horizon, model=model, models=models)
 
 
 def same_hour_last_week_model(data: DataFrame, targets: DataFrame) -> DataFrame:
@@ -166,18 +184,23 @@ def same_hour_last_week_model(data: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
-def custom_model_forecast(spark: SparkSession, tables_dir: str, horizon: str = "24h") -> DataFrame:
+def custom_model_forecast(
+    spark: SparkSession, tables_dir: str, horizon: str = "24h", routes: list[str] | None = None
+) -> DataFrame:
     """24-hour forecast where a caller-registered model competes with the built-in ones."""
-    run = forecast_run(spark, tables_dir, horizon=horizon, models={"same_hour_last_week": same_hour_last_week_model})
+    models = {"same_hour_last_week": same_hour_last_week_model}
+    run = forecast_run(spark, tables_dir, horizon=horizon, models=models, routes=routes)
     return run.forecast()
 
 
-def model_backtest_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return forecast_run(spark, tables_dir).scores
+def model_backtest_scores(spark: SparkSession, tables_dir: str, routes: list[str] | None = None) -> DataFrame:
+    return forecast_run(spark, tables_dir, routes=routes).scores
 
 
-def model_selection(spark: SparkSession, tables_dir: str, model: str = "auto") -> DataFrame:
-    return forecast_run(spark, tables_dir, model=model).selection
+def model_selection(
+    spark: SparkSession, tables_dir: str, model: str = "auto", routes: list[str] | None = None
+) -> DataFrame:
+    return forecast_run(spark, tables_dir, model=model, routes=routes).selection
 
 
 def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -228,8 +251,8 @@ def scenario_request_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def route_baselines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scenario_ops.route_baselines(series(spark, tables_dir, materialized=False))
+def route_baselines(spark: SparkSession, tables_dir: str, routes: list[str] | None = None) -> DataFrame:
+    return scenario_ops.route_baselines(series(spark, tables_dir, materialized=False, routes=routes))
 
 
 def approx_route_baselines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -258,7 +281,9 @@ def scenario_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- listings and summaries
 
 
-def list_records(spark: SparkSession, tables_dir: str, route_id=None, start=None, end=None, limit: int = 500) -> DataFrame:
+def list_records(
+    spark: SparkSession, tables_dir: str, route_id=None, start=None, end=None, limit: int = 500
+) -> DataFrame:
     return report_ops.list_records(observations(spark, tables_dir), route_id, start, end, limit)
 
 

@@ -28,6 +28,7 @@ from roadlens.operators.series import SERIES_COLUMNS, hourly_series
 from roadlens.plans.common import materialize, observations, series
 from roadlens.sources import tables as tb
 from roadlens.sources.stores import Store, with_new_ids
+from roadlens.sources.uploads import read_upload_folder
 
 
 def _store(spark: SparkSession, tables_dir: str, store_dir: str | None, job: str, base_tables: list[str]) -> Store:
@@ -44,48 +45,87 @@ def positive_hash(*cols) -> F.Column:
 # ----------------------------------------------------------------- hourly series table
 
 
-def hourly_series_table(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Builds every route's hourly series and stores it as a table; returns the stored rows."""
-    store = _store(spark, tables_dir, store_dir, "hourly_series", [])
-    s = hourly_series(observations(spark, tables_dir).select("route_id", "timestamp", "vehicle_count"))
-    store.write_batch({"hourly_series": s}, label="full")
+FULL_BUILD = "series:full"
+REFRESHED_ROUTES = T.StructType([T.StructField("route_id", T.StringType())])
+
+
+def build_series(store: Store, obs: DataFrame) -> DataFrame:
+    """Stores every route's series anew and returns the stored rows."""
+    store.write_batch({"hourly_series": hourly_series(obs)}, label=FULL_BUILD)
     return current_series(store)
 
 
+def hourly_series_table(
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None, routes: list[str] | None = None
+) -> DataFrame:
+    """Builds the hourly series of every route (or of ``routes``) and stores it as a table; returns the stored rows."""
+    store = _store(spark, tables_dir, store_dir, "hourly_series", [])
+    return build_series(store, observations(spark, tables_dir, routes).select("route_id", "timestamp", "vehicle_count"))
+
+
+def _last_build(store: Store):
+    """The commit of the latest full build of the series, or None."""
+    return store.commits().where(F.col("label") == FULL_BUILD).orderBy(F.col("committed_at").desc()).first()
+
+
+def _commits_after(store: Store, commit) -> DataFrame:
+    return store.commits().where(F.col("committed_at") > F.lit(str(commit["committed_at"])).cast("timestamp_ntz"))
+
+
 def refresh_series(store: Store, all_obs: DataFrame, new_obs: DataFrame, version: str) -> DataFrame:
     """Merges newly arrived observations into the stored series table.
 
-    Every route with a new row is rebuilt from all its rows and replaces its old
-    series entirely; other routes keep their stored rows. The merged table is
-    written as a new version and committed in one step, so readers see either
-    the old or the new table, and rerunning the same batch rewrites the same rows.
+    Every route with a new row is rebuilt from all its rows; only these routes are
+    written, and from the commit on they replace their older rows. Readers see
+    either the old or the new series. A version already merged is not merged again.
     """
-    current = current_series(store)
-    touched = new_obs.select("route_id").distinct()
-    rebuilt = hourly_series(all_obs.join(touched, "route_id", "left_semi"))
-    kept = current.join(touched, "route_id", "left_anti")
-    merged = materialize(kept.unionByName(rebuilt.select(*SERIES_COLUMNS)))
-    store.write_batch({"hourly_series": merged}, label=f"version:{version}")
+    label = f"series:{version}"
+    if _commits_after(store, _last_build(store)).where(F.col("label") == label).isEmpty():
+        touched = materialize(new_obs.select("route_id").distinct(), "touched_routes")
+        rebuilt = hourly_series(all_obs.join(touched, "route_id", "left_semi"))
+        store.write_batch({"hourly_series": rebuilt, "refreshed_routes": touched}, label=label)
     return current_series(store)
 
 
 def current_series(store: Store) -> DataFrame:
-    """Rows of the latest committed version of the series table."""
+    """Each route's rows from its latest refresh, or from the latest full build if none followed."""
     rows = store.committed("hourly_series", tb.HOURLY_SERIES)
-    latest = store.commits().where(F.array_contains("tables", "hourly_series")).orderBy(F.col("committed_at").desc()).limit(1)
-    return rows.join(latest.select("batch_id"), "batch_id", "left_semi").select(*SERIES_COLUMNS)
+    build = _last_build(store)
+    if build is None:
+        return rows.select(*SERIES_COLUMNS)
+    later = _commits_after(store, build).select("batch_id", "committed_at")
+    refreshed = store.committed("refreshed_routes", REFRESHED_ROUTES).join(later, "batch_id")
+    latest = refreshed.groupBy("route_id").agg(F.max_by("batch_id", "committed_at").alias("latest"))
+    is_latest = F.col("batch_id") == F.coalesce("latest", F.lit(build["batch_id"]))
+    return rows.join(latest, "route_id", "left").where(is_latest).select(*SERIES_COLUMNS)
+
+
+def update_series(store: Store) -> DataFrame:
+    """Brings the stored series up to date with the observations stored since it was last written."""
+    obs = store.read("traffic_records", tb.TRAFFIC_RECORDS).select("route_id", "timestamp", "vehicle_count")
+    if _last_build(store) is None:
+        return build_series(store, obs)
+    newest_first = store.commits().orderBy(F.col("committed_at").desc())
+    written = newest_first.where(F.array_contains("tables", "hourly_series")).first()
+    arrived = store.committed("traffic_records", tb.TRAFFIC_RECORDS).join(
+        _commits_after(store, written).select("batch_id"), "batch_id", "left_semi"
+    )
+    return refresh_series(store, obs, arrived, version=newest_first.first()["batch_id"])
 
 
 def hourly_series_refresh(
     spark: SparkSession, tables_dir: str, cutoff: str = "2024-07-01 00:00:00", store_dir: str | None = None
 ) -> DataFrame:
-    """Series built from rows stored up to ``cutoff``, then refreshed with the rows that arrived after."""
+    """Series built from rows stored up to ``cutoff``, then refreshed with the rows that arrived after.
+
+    A store that already holds a series is only refreshed.
+    """
     store = _store(spark, tables_dir, store_dir, "hourly_series_refresh", [])
     obs = observations(spark, tables_dir).select("route_id", "timestamp", "vehicle_count", "created_at")
     w = F.lit(cutoff).cast("timestamp_ntz")
-    before = obs.where(F.col("created_at") <= w)
+    if _last_build(store) is None:
+        build_series(store, obs.where(F.col("created_at") <= w).drop("created_at"))
     after = obs.where(F.col("created_at") > w)
-    store.write_batch({"hourly_series": hourly_series(before.drop("created_at"))}, label="version:initial")
     return refresh_series(store, obs.drop("created_at"), after.drop("created_at"), version=cutoff)
 
 
@@ -99,11 +139,13 @@ def save_anomalies(store: Store, found: DataFrame, created_at: str | None = None
     (old type, score and values), flagged ``stored``; new findings are appended
     under new ids. Saving the same findings twice appends nothing the second time.
     """
-    stored = store.read("anomaly_records", tb.ANOMALY_RECORDS)
-    first = stored.groupBy("route_id", "timestamp", "method").agg(
+    key = ["route_id", "timestamp", "method"]
+    found = materialize(found, "found_anomalies")
+    stored = store.read("anomaly_records", tb.ANOMALY_RECORDS).join(found.select(*key), key, "left_semi")
+    first = stored.groupBy(*key).agg(
         F.min_by(F.struct("anomaly_type", "score", "observed_value", "expected_value"), F.col("id")).alias("old")
     )
-    j = found.join(first, ["route_id", "timestamp", "method"], "left")
+    j = found.join(first, key, "left")
     is_stored = F.col("old").isNotNull()
     result = materialize(
         j.select(
@@ -121,14 +163,16 @@ def save_anomalies(store: Store, found: DataFrame, created_at: str | None = None
     first_id = store.next_id("anomaly_records", tb.ANOMALY_RECORDS)
     stamp = F.lit(created_at).cast("timestamp_ntz") if created_at else F.localtimestamp()
     rows = with_new_ids(new, first_id).withColumn("created_at", stamp)
-    store.write_batch({"anomaly_records": rows.select(*[f.name for f in tb.ANOMALY_RECORDS.fields])}, label="anomalies")
+    store.write_batch({"anomaly_records": rows.select(*[f.name for f in tb.ANOMALY_RECORDS.fields])}, label="anomalies", numbered="anomaly_records")
     return result
 
 
-def anomaly_detect_save(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Detects anomalies on every route with both methods and stores the new findings."""
+def anomaly_detect_save(
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None, routes: list[str] | None = None
+) -> DataFrame:
+    """Detects anomalies on every route (or on ``routes``) with both methods and stores the new findings."""
     store = _store(spark, tables_dir, store_dir, "anomaly_detect_save", ["anomaly_records"])
-    found = anomaly_ops.detect_anomalies(series(spark, tables_dir))
+    found = anomaly_ops.detect_anomalies(series(spark, tables_dir, routes=routes))
     return save_anomalies(store, found)
 
 
@@ -268,22 +312,27 @@ def route_forecast(
     model: str = "auto",
     store_dir: str | None = None,
     generated_by: int | None = None,
+    routes: list[str] | None = None,
 ) -> DataFrame:
-    """Forecasts every route with the selected model and stores one run per route with its alerts."""
+    """Forecasts every route (or ``routes``) with the selected model and stores one run per route with its alerts."""
     store = _store(spark, tables_dir, store_dir, f"route_forecast_{horizon}", [])
-    run = fc.ForecastRun(series(spark, tables_dir), horizon=horizon, model=model)
+    run = fc.ForecastRun(series(spark, tables_dir, routes=routes), horizon=horizon, model=model)
     forecast = materialize(run.forecast())
     alerts = alert_ops.forecast_alerts(forecast, run.series)
     store_forecast_batch(store, forecast, alerts, run.horizon, uuid.uuid4().hex, generated_by)
     return forecast.select(*FORECAST_OUTPUT)
 
 
-def route_forecast_24h(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
-    return route_forecast(spark, tables_dir, "24h", store_dir=store_dir)
+def route_forecast_24h(
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None, routes: list[str] | None = None
+) -> DataFrame:
+    return route_forecast(spark, tables_dir, "24h", store_dir=store_dir, routes=routes)
 
 
-def route_forecast_7d(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
-    return route_forecast(spark, tables_dir, "7d", store_dir=store_dir)
+def route_forecast_7d(
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None, routes: list[str] | None = None
+) -> DataFrame:
+    return route_forecast(spark, tables_dir, "7d", store_dir=store_dir, routes=routes)
 
 
 def forecast_alerts(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -323,31 +372,36 @@ def resume_forecast(
 # ----------------------------------------------------------------- uploads and manual entries
 
 
+UPLOAD_IDS = T.StructType([T.StructField("upload_id", T.LongType())])
+
+
 def ingest_uploads(store: Store, lines: DataFrame) -> DataFrame:
     """Cleans upload lines and appends each upload not yet ingested, all or nothing.
 
     Kept rows (under new ids), quarantined lines and the upload's report row are
-    committed together; uploads with a committed report are skipped, so a rerun
-    after a stop adds no upload twice. Returns the clean rows of every upload.
+    committed together; uploads with a committed report are left out before any
+    parsing, so a rerun adds no upload twice and reads only what is new. Returns
+    the clean rows of every upload in ``lines``, those stored earlier included.
     """
-    classified = materialize(ingest_ops.classify_lines(lines))
-    report = ingest_ops.upload_report(classified)
-    seen = store.read("upload_reports", report.schema).select("upload_id")
-    fresh = report.join(seen, "upload_id", "left_anti").select("upload_id")
-    clean = ingest_ops.clean_rows(classified)
-    new_clean = materialize(clean.join(fresh, "upload_id", "left_semi"))
+    seen = store.read("upload_reports", UPLOAD_IDS).select(F.col("upload_id").alias("seen_id"))
+    fresh = lines.join(seen, F.col("upload_id").eqNullSafe(F.col("seen_id")), "left_anti")
+    classified = materialize(ingest_ops.classify_lines(fresh), "classified_lines")
+    new_clean = materialize(ingest_ops.clean_rows(classified), "clean_lines")
     first_id = store.next_id("traffic_records", tb.TRAFFIC_RECORDS)
     records = with_new_ids(new_clean, first_id).select(*[f.name for f in tb.TRAFFIC_RECORDS.fields])
     store.write_batch(
         {
             "traffic_records": records,
             "ingested_lines": new_clean,
-            "upload_rejects": ingest_ops.upload_rejects(classified).join(fresh, "upload_id", "left_semi"),
-            "upload_reports": report.join(fresh, "upload_id", "left_semi"),
+            "upload_rejects": ingest_ops.upload_rejects(classified),
+            "upload_reports": ingest_ops.upload_report(classified),
         },
         label="uploads",
+        numbered="traffic_records",
     )
-    return clean
+    asked = lines.select(F.col("upload_id").alias("asked_id")).distinct()
+    stored = store.read("ingested_lines", new_clean.schema)
+    return stored.join(asked, F.col("upload_id").eqNullSafe(F.col("asked_id")), "left_semi")
 
 
 def upload_ingest(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -356,13 +410,25 @@ def upload_ingest(spark: SparkSession, tables_dir: str, store_dir: str | None =
     return ingest_uploads(store, tb.read_table(spark, tables_dir, "upload_lines"))
 
 
+def ingest_files(
+    spark: SparkSession, folder: str, store_dir: str, uploaded_by: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Takes all CSV files of ``folder`` through cleaning into the store.
+
+    Returns the clean rows, and ``file_name, reason`` of the files refused whole. Files
+    taken in earlier are not parsed again.
+    """
+    lines, refused = read_upload_folder(spark, folder, uploaded_by)
+    return ingest_uploads(Store(spark, store_dir), lines), refused
+
+
 def manual_record_append(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Appends typed entries as manual observations, without any cleaning, under new ids."""
     store = _store(spark, tables_dir, store_dir, "manual_record_append", ["traffic_records"])
     entries = materialize(ingest_ops.manual_entries(tb.read_table(spark, tables_dir, "upload_lines")))
     first_id = store.next_id("traffic_records", tb.TRAFFIC_RECORDS)
     rows = with_new_ids(entries, first_id).select(*[f.name for f in tb.TRAFFIC_RECORDS.fields])
-    store.write_batch({"traffic_records": rows}, label="manual")
+    store.write_batch({"traffic_records": rows}, label="manual", numbered="traffic_records")
     return entries
 
 
@@ -398,7 +464,7 @@ def scenario_what_if_run(
         F.localtimestamp().alias("created_at"),
     )
     invalid = checked.where(~F.col("valid")).select("request_id", "route_id", "scenario_type", "reason")
-    store.write_batch({"simulation_runs": runs, "rejected_requests": invalid}, label="what_if")
+    store.write_batch({"simulation_runs": runs, "rejected_requests": invalid}, label="what_if", numbered="simulation_runs")
     return results.select(
         "request_id",
         "route_id",
@@ -459,8 +525,7 @@ def nightly_route_refresh(spark: SparkSession, tables_dir: str, store_dir: str |
     recommends for every route. Returns one summary row per route."""
     store = _store(spark, tables_dir, store_dir, "nightly_route_refresh", ["traffic_records", "anomaly_records"])
     ingest_uploads(store, tb.read_table(spark, tables_dir, "upload_lines"))
-    obs = store.read("traffic_records", tb.TRAFFIC_RECORDS).select("route_id", "timestamp", "vehicle_count")
-    s = materialize(hourly_series(obs))
+    s = materialize(update_series(store), "hourly_series")
     batch = forecast_batch(spark, s, store, "24h")
     points = batch_points(store, batch)
     found = save_anomalies(store, anomaly_ops.detect_anomalies(s))

@@ -8,7 +8,8 @@ every table of the batch is complete. So
 * a job that dies mid-write leaves an uncommitted batch that readers ignore,
 * several tables written under one batch id (a forecast run and its alerts)
   become visible together, and
-* a rerun can look up what is already committed and skip it.
+* a rerun can look up what is already committed and skip it, and
+* the highest id given out so far is known without reading the tables.
 
 A store table may sit on top of a read-only *base* table (the table as first
 delivered); reads return the base rows plus every committed batch.
@@ -29,6 +30,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("batch_id", T.StringType()),
         T.StructField("tables", T.ArrayType(T.StringType())),
         T.StructField("label", T.StringType()),
+        T.StructField("top_ids", T.MapType(T.StringType(), T.LongType())),
         T.StructField("committed_at", T.TimestampNTZType()),
     ]
 )
@@ -74,22 +76,40 @@ class Store:
             out = base.select(*names).unionByName(out)
         return out
 
-    def write_batch(self, frames: dict[str, DataFrame], label: str = "", batch_id: str | None = None) -> str:
-        """Write every frame as one batch of its table, then commit them together."""
-        batch_id = batch_id or uuid.uuid4().hex
+    def write_batch(self, frames: dict[str, DataFrame], label: str = "", numbered: str | None = None) -> str:
+        """Write every frame as one batch of its table, then commit them together.
+
+        ``numbered`` names the table whose rows got ids from :meth:`next_id`; the
+        commit then carries the highest of them.
+        """
+        batch_id = uuid.uuid4().hex
         for table, df in frames.items():
             df.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(
                 self._table_dir(table)
             )
+        top_ids = {numbered: self._top_id(numbered, batch_id)} if numbered else {}
         commit = self.spark.createDataFrame(
-            [(batch_id, sorted(frames), label)], "batch_id string, tables array<string>, label string"
+            [(batch_id, sorted(frames), label, top_ids)],
+            "batch_id string, tables array<string>, label string, top_ids map<string, bigint>",
         ).withColumn("committed_at", F.localtimestamp())
         commit.coalesce(1).write.mode("append").parquet(os.path.join(self.root, "_commits"))
         return batch_id
 
+    def _top_id(self, table: str, batch_id: str) -> int | None:
+        """The highest id in one batch; null for a batch without rows."""
+        path = os.path.join(self._table_dir(table), f"batch_id={batch_id}")
+        ids = _read_or_empty(self.spark, path, T.StructType([T.StructField("id", T.LongType())]))
+        return ids.agg(F.max("id")).first()[0]
+
     def next_id(self, table: str, schema: T.StructType) -> int:
-        """One more than the largest id stored so far (base included); 1 for an empty table."""
-        top = self.read(table, schema).agg(F.max("id")).first()[0]
+        """One more than the largest id stored so far (base included); 1 for an empty table.
+
+        The commit log knows it once a numbered batch is committed; only before
+        that are the stored ids read. One writer at a time may number a table.
+        """
+        top = self.commits().agg(F.max(F.try_element_at("top_ids", F.lit(table)))).first()[0]
+        if top is None:
+            top = self.read(table, schema).agg(F.max("id")).first()[0]
         return int(top or 0) + 1
 
 

@@ -220,6 +220,34 @@ def new_workspace(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_scratch(spark), "roadlens", f"{job}-{uuid.uuid4().hex}")
 
 
+# What this process wrote to scratch: folders, and the catalog tables on top of some of them.
+_scratch_folders: list[str] = []
+_scratch_tables: list[str] = []
+
+
+def scratch_folder(spark: SparkSession, name: str, table: str | None = None) -> str:
+    """A fresh folder for an intermediate result, remembered for :func:`release_scratch`."""
+    path = new_workspace(spark, name)
+    _scratch_folders.append(path)
+    if table:
+        _scratch_tables.append(table)
+    return path
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Drops the intermediate results that this process wrote.
+
+    Results returned earlier may still read them, so save or collect those first.
+    Stores and checkpoints of streams are kept.
+    """
+    while _scratch_tables:
+        spark.sql(f"DROP TABLE IF EXISTS `{_scratch_tables.pop()}`")
+    jvm = spark.sparkContext._jvm
+    while _scratch_folders:
+        path = jvm.org.apache.hadoop.fs.Path(_scratch_folders.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Cut lineage by writing ``df`` as Parquet in the shared scratch folder and reading it back.
 
@@ -228,6 +256,6 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     ``checkpoint()`` on an unpersisted plan, the plan is computed only once.
     """
     spark = df.sparkSession
-    path = new_workspace(spark, name)
+    path = scratch_folder(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

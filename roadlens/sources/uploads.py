@@ -10,12 +10,13 @@ line in file order, taken from each row's position in its file split.
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadlens.sources.tables import UPLOAD_FIELDS
+from roadlens.sources.tables import UPLOAD_FIELDS, materialize
 
 REQUIRED = ("timestamp", "route_id", "vehicle_count")
 
@@ -87,6 +88,72 @@ def read_upload_csv(
     return lines
 
 
+def _normalized(name: Column) -> Column:
+    return F.replace(F.lower(F.regexp_replace(name, r"^\s+|\s+$", "")), F.lit(" "), F.lit("_"))
+
+
+def read_upload_folder(
+    spark: SparkSession, folder: str, uploaded_by: int | None = None, max_columns: int = 100
+) -> tuple[DataFrame, DataFrame]:
+    """Lines of all files in ``folder`` in the upload-lines shape, and ``file_name, reason`` of files refused whole.
+
+    All files are read in one scan, each by its own header. A file's upload id is a
+    hash of its path, so a file taken in once is known again; its upload time is the
+    time it was last changed. Columns are looked for among the first ``max_columns``.
+    """
+    names = [f"c{i}" for i in range(max_columns)]
+    scan = spark.read.schema(", ".join(f"{n} string" for n in names)).option("escape", '"').csv(folder)
+    raw = scan.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("uploaded_at"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("seq"),
+        F.array(*names).alias("cells"),
+    )
+    raw = materialize(raw, "upload_cells")
+    splits = raw.groupBy("path", "split").agg(
+        F.count(F.lit(1)).alias("n"), F.min("seq").alias("first_seq"), F.min_by("cells", "seq").alias("first_cells")
+    )
+    before = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n")
+    header = F.transform(F.min_by("first_cells", "split"), _normalized)
+    files = raw.groupBy("path").agg(F.count(F.lit(1)).alias("n"))
+    files = files.join(splits.groupBy("path").agg(header.alias("header")), "path")
+    # The scan skips files without a byte, but lists them.
+    listed = spark.createDataFrame(
+        [(path, unquote(path.rsplit("/", 1)[-1])) for path in scan.inputFiles()], "listed string, file_name string"
+    )
+    # Listings and scans may write the same path with one or three slashes after the scheme.
+    plain = [F.regexp_replace(c, "^([a-z0-9]+):/+", "$1:/") for c in ("path", "listed")]
+    missing = F.array_except(F.array(*map(F.lit, sorted(REQUIRED))), F.col("header"))
+    reason = (
+        F.when(~F.lower("file_name").rlike(r"\.(csv|txt)\z"), "unsupported file type")
+        .when(F.col("n").isNull(), "empty file")
+        .when(F.size(missing) > 0, F.concat(F.lit("missing required columns: "), F.array_join(missing, ", ")))
+        .when(F.col("n") == 1, "no data lines")
+    )
+    judged = materialize(
+        listed.join(files, plain[0] == plain[1], "left").select("path", "header", "file_name", reason.alias("reason")),
+        "upload_files",
+    )
+    lines = (
+        raw.join(judged.where("reason is null").drop("reason"), "path")
+        .join(splits.drop("first_cells"), ["path", "split"])
+        .withColumn("line_no", (F.col("offset") + F.col("seq") - F.col("first_seq")).cast("int"))
+        .where("line_no > 0")
+    )
+    cells = [F.try_element_at("cells", F.nullif(F.array_position("header", f), F.lit(0)).cast("int")).alias(f) for f in UPLOAD_FIELDS]
+    lines = lines.select(
+        F.xxhash64("path").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).alias("upload_id"),
+        "file_name",
+        F.lit(uploaded_by).cast("long").alias("uploaded_by"),
+        "uploaded_at",
+        "line_no",
+        *cells,
+    )
+    return lines, judged.where("reason is not null").select("file_name", "reason")
+
+
 def _split_header(line: str):
     import csv
 
