@@ -14,6 +14,8 @@ from roadlens.functions.expressions import hour_floor, nan_to_null, weekday_mond
 from roadlens.operators.numbering import numbered
 
 MAX_RECORD_LIMIT = 5000
+# Share of a route's capacity from which a congestion alert of each severity is right.
+ALERT_LEVELS = {"high": 0.8, "medium": 0.6}
 
 
 def _ranked(df: DataFrame, order: list, limit: int) -> DataFrame:
@@ -386,3 +388,34 @@ def hourly_volume(obs: DataFrame) -> DataFrame:
     return obs.groupBy("route_id", hour_floor("timestamp").alias("hour_start")).agg(
         F.count(F.lit(1)).cast("long").alias("readings"), F.avg(y).alias("mean_volume"), F.max(y).alias("max_volume")
     )
+
+
+def alert_hit_rate(alerts: DataFrame, points: DataFrame, series: DataFrame) -> DataFrame:
+    """How many stored congestion alerts came true, per route and severity.
+
+    An alert can be checked once an hour of its window was observed. It is a hit if the
+    observed volume, as a share of the capacity that the forecast assumed, reached the
+    alert's level in some hour. Repeats stored by reruns count once.
+    """
+    key = ["route_id", "severity", "run_id", "window_start", "window_end", "message"]
+    alerts = alerts.where("alert_type = 'congestion'").select(*key).distinct()
+    forecast = points.where("predicted_volume > 0 and congestion_level is not null").select(
+        F.col("run_id").alias("run"), "timestamp", (F.col("congestion_level") / F.col("predicted_volume")).alias("level_per_vehicle")
+    )
+    observed = series.where(~F.col("is_imputed")).select("route_id", hour_floor("timestamp").alias("hour"), "vehicle_count")
+    in_window = (F.col("run_id") == F.col("run")) & F.col("timestamp").between(F.col("window_start"), F.col("window_end"))
+    reached = (
+        alerts.join(forecast, in_window, "left")
+        .withColumn("hour", hour_floor("timestamp"))
+        .join(observed, ["route_id", "hour"], "left")
+        .groupBy(*key)
+        .agg(F.max(F.col("level_per_vehicle") * F.col("vehicle_count")).alias("level"))
+    )
+    needed = F.coalesce(*(F.when(F.col("severity") == name, F.lit(level)) for name, level in ALERT_LEVELS.items()))
+    checked = needed.isNotNull() & F.col("level").isNotNull()
+    counts = reached.groupBy("route_id", "severity").agg(
+        F.count(F.lit(1)).alias("alerts"),
+        F.count_if(checked).alias("checked"),
+        F.count_if(checked & (F.col("level") >= needed - 1e-9)).alias("hits"),
+    )
+    return counts.withColumn("hit_rate", F.col("hits") / F.nullif("checked", F.lit(0)))

@@ -37,10 +37,14 @@ def _catalog_value(name: Column, slot: int) -> Column:
     return F.create_map(*pairs)[name]
 
 
-def scenario_catalog(spark) -> DataFrame:
-    """The four scenarios and their multipliers, as a small table."""
-    rows = [(k, *v) for k, v in SCENARIOS.items()]
-    return spark.createDataFrame(rows, "scenario_type string, volume_mult double, capacity_mult double, reroute_share double")
+def scenario_catalog(runs: DataFrame) -> DataFrame:
+    """The scenarios a caller can choose, in order, with their multipliers and how often stored runs used them."""
+    rows = [(name, position, *values) for position, (name, values) in enumerate(SCENARIOS.items(), 1)]
+    catalog = runs.sparkSession.createDataFrame(
+        rows, "scenario_type string, position int, volume_mult double, capacity_mult double, reroute_share double"
+    )
+    used = runs.groupBy("scenario_type").agg(F.count(F.lit(1)).alias("runs"), F.max("created_at").alias("last_run_at"))
+    return catalog.join(used, "scenario_type", "left").fillna(0, ["runs"])
 
 
 def check_requests(requests: DataFrame, series: DataFrame) -> DataFrame:
@@ -153,6 +157,33 @@ def diverted_load(checked: DataFrame, baselines: DataFrame) -> DataFrame:
     )
 
 
+def detour_congestion(checked: DataFrame, baselines: DataFrame) -> DataFrame:
+    """Load and delay on each alternate route of a request once the diverted traffic has arrived.
+
+    The request's own route and alternates without a baseline are left out, though they
+    take their share. An alternate listed repeatedly takes as many shares.
+    """
+    df = valid_with_impact(checked, baselines).where(F.size("affected_alternate_routes") > 0)
+    share = _diverted(F.col("affected_alternate_routes")).alias("share")
+    added = (
+        df.select("request_id", "route_id", share, F.explode("affected_alternate_routes").alias("alternate_id"))
+        .where(F.col("alternate_id") != F.col("route_id"))
+        .groupBy("request_id", "alternate_id")
+        .agg(F.sum("share").alias("additional_volume"))
+    )
+    before = F.col("baseline_volume") / F.col("capacity")
+    after = (F.col("baseline_volume") + F.col("additional_volume")) / F.col("capacity")
+    return added.join(baselines.withColumnRenamed("route_id", "alternate_id"), "alternate_id").select(
+        "request_id",
+        "alternate_id",
+        "additional_volume",
+        before.alias("load_before"),
+        after.alias("load_after"),
+        F.greatest(F.lit(0.0), _travel_time(after) - _travel_time(before)).alias("delay_minutes"),
+        (after > 1).alias("overloaded"),
+    )
+
+
 def what_if(checked: DataFrame, baselines: DataFrame) -> DataFrame:
     """One result row per valid request: impact, diverted load per alternate and a narrative."""
     df = valid_with_impact(checked, baselines)

@@ -14,6 +14,7 @@ from roadlens.functions.expressions import nz
 from roadlens.operators import anomalies as anomaly_ops
 from roadlens.operators import features as feature_ops
 from roadlens.operators import forecasting as fc
+from roadlens.operators import incidents as incident_ops
 from roadlens.operators import ingest as ingest_ops
 from roadlens.operators import profiles as profile_ops
 from roadlens.operators import reports as report_ops
@@ -104,9 +105,22 @@ def route_link_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile_ops.route_link_check(links, obs, series(spark, tables_dir, materialized=False))
 
 
+def sibling_load_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = series(spark, tables_dir)
+    obs = observations(spark, tables_dir).select("route_id")
+    status = profile_ops.route_link_check(read_table(spark, tables_dir, "route_links"), obs, s)
+    return profile_ops.sibling_load_timeline(status, s)
+
+
 # ----------------------------------------------------------------- anomalies
 
 
+def network_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return incident_ops.network_incidents(
+        read_table(spark, tables_dir, "anomaly_records"), read_table(spark, tables_dir, "route_links")
+    )
+
+
 def zscore_anomalies(
     spark: SparkSession, tables_dir: str, threshold: float = 2.75, routes: list[str] | None = None
 ) -> DataFrame:
@@ -269,6 +283,15 @@ def diverted_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scenario_ops.diverted_load(_checked(spark, tables_dir, s), scenario_ops.route_baselines(s))
 
 
+def detour_congestion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = series(spark, tables_dir)
+    return scenario_ops.detour_congestion(_checked(spark, tables_dir, s), scenario_ops.route_baselines(s))
+
+
+def scenario_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scenario_ops.scenario_catalog(read_table(spark, tables_dir, "simulation_runs"))
+
+
 def capacity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = series(spark, tables_dir)
     return scenario_ops.capacity_profile(feature_ops.weekly_profile(s), scenario_ops.route_baselines(s))
@@ -334,6 +357,11 @@ def alert_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_ops.alert_summary(read_table(spark, tables_dir, "route_alerts"))
 
 
+def alert_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    alerts = read_table(spark, tables_dir, "route_alerts")
+    return report_ops.alert_hit_rate(alerts, forecast_run_points(spark, tables_dir), series(spark, tables_dir, materialized=False))
+
+
 def deduplicated_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_ops.deduplicated_alerts(read_table(spark, tables_dir, "route_alerts"))
 

@@ -34,6 +34,10 @@ CASES = {
     "scenario_impact": (jobs.scenario_impact, ["request_id"]),
     "diverted_load": (jobs.diverted_load, ["request_id", "position"]),
     "scenario_sweep": (jobs.scenario_sweep, ["route_id", "scenario_type", "intensity"]),
+    "detour_congestion": (jobs.detour_congestion, ["request_id", "alternate_id"]),
+    "scenario_catalog": (jobs.scenario_catalog, ["scenario_type"]),
+    "sibling_load_timeline": (jobs.sibling_load_timeline, ["route_id", "sibling_id", "hour_start"]),
+    "alert_hit_rate": (jobs.alert_hit_rate, ["route_id", "severity"]),
     "load_balancing": (jobs.load_balancing, ["route_id"]),
     "route_link_check": (jobs.route_link_check, ["route_id", "position", "sibling_id", "status"]),
     "route_volume_ranking": (jobs.route_volume_ranking, ["route_id"]),
