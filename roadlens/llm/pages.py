@@ -205,7 +205,15 @@ def main_texts(pages: DataFrame, url: str = "url", page: str = "html", size: int
         pages_ = zip(places.to_pylist(), texts.to_pylist(), covered.to_pylist())
         return pa.array(["\n".join(_kept(p, t, set(c or ()), size)) for p, t, c in pages_], pa.string())
 
-    return parsed.join(covered, ["host", "print"], "left").select("row", assemble("places", "texts", "covered").alias("text"))
+    # Only pages with text that markup leaves open must meet what is covered; the others need no shuffle.
+    is_open = F.array_contains("places", ELSEWHERE)
+    settled = parsed.where(~is_open).withColumn("covered", F.lit(None).cast("array<int>"))
+    return (
+        parsed.where(is_open)
+        .join(covered, ["host", "print"], "left")
+        .unionByName(settled)
+        .select("row", assemble("places", "texts", "covered").alias("text"))
+    )
 
 
 def _kept(places: list[int], texts: list[str], covered: set[int], size: int) -> Iterator[str]:
