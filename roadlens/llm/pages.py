@@ -111,7 +111,7 @@ def page_blocks(page: str) -> list[tuple[int, str]]:
 def parsed_pages(pages: DataFrame) -> DataFrame:
     """(``row``, ``host``, ``print``, ``places``, ``texts``) of each (row, host, html) page.
 
-    ``print`` fingerprints all words outside articles, so that a copy of a page is not a second page.
+    ``print`` fingerprints all words of the page, so that a copy of it is not a second page.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,7 +119,7 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
             for start in range(0, len(batch), 256):
                 part = batch.slice(start, 256)
                 blocks = [page_blocks(page or "") for page in part.column(2).to_pylist()]
-                streams = pa.array([" ".join(t for place, t in found if place != ARTICLE) for found in blocks])
+                streams = pa.array([" ".join(t for _, t in found) for found in blocks])
                 prints = []
                 for texts in text_pieces(streams):
                     words = words_of(texts)
@@ -142,12 +142,13 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
 
 
 def host_suffixes(parsed: DataFrame, size: int) -> DataFrame:
-    """The suffix array of each host, cut at depth ``size``: (``host``, ``lead``, ``print``, ``start``, ``open``).
+    """The suffix array of each host, cut at depth ``size``: (``host``, ``lead``, ``print``, ``layout``, ``start``, ``open``).
 
     A host's pages lie end to end as word streams, articles left out. There is one row
     per suffix; ``lead`` hashes its first ``size`` words, which do not run into the next page.
     Suffixes of equal lead are neighbours in the sorted array and share a prefix of at
-    least that length. ``open`` marks those that start outside page furniture.
+    least that length. ``open`` marks those that start outside page furniture. Pages of
+    equal ``layout`` have the same blocks in the same places.
     """
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,14 +168,15 @@ def host_suffixes(parsed: DataFrame, size: int) -> DataFrame:
                         batch.column("host").take(rows),
                         pa.array(leads[use].view(np.int64)),
                         batch.column("print").take(rows),
+                        batch.column("layout").take(rows),
                         pa.array((use - words.offsets[own[use]]).astype(np.int32)),
                         pa.array(is_open[use]),
                     ],
-                    ["host", "lead", "print", "start", "open"],
+                    ["host", "lead", "print", "layout", "start", "open"],
                 )
 
-    schema = "host string, lead bigint, print bigint, start int, open boolean"
-    return parsed.select("host", "print", "places", "texts").mapInArrow(suffixes, schema)
+    schema = "host string, lead bigint, print bigint, layout bigint, start int, open boolean"
+    return parsed.select("host", "print", "layout", "places", "texts").mapInArrow(suffixes, schema)
 
 
 def main_texts(pages: DataFrame, url: str = "url", page: str = "html", size: int = REPEATED_WORDS) -> DataFrame:
@@ -190,14 +192,15 @@ def main_texts(pages: DataFrame, url: str = "url", page: str = "html", size: int
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     rest = F.struct(*(F.col(f"`{c}`") for c in pages.columns if c != page)).alias("row")
-    parsed = materialize(parsed_pages(pages.select(rest, host.alias("host"), F.col(page))), "parsed_pages")
+    parsed = parsed_pages(pages.select(rest, host.alias("host"), F.col(page)))
+    parsed = materialize(parsed.withColumn("layout", F.xxhash64("places", "texts")), "parsed_pages")
     suffixes = host_suffixes(parsed, size)
     repeated = suffixes.groupBy("host", "lead").agg(
         F.min("print").alias("low"), F.max("print").alias("high"), F.bool_or("open").alias("open")
     )
     repeated = repeated.where("open and low < high").select("host", "lead")
     covered = (
-        suffixes.where("open").join(repeated, ["host", "lead"]).groupBy("host", "print").agg(F.collect_set("start").alias("covered"))
+        suffixes.where("open").join(repeated, ["host", "lead"]).groupBy("host", "layout").agg(F.collect_set("start").alias("covered"))
     )
 
     @F.arrow_udf("string")
@@ -210,7 +213,7 @@ def main_texts(pages: DataFrame, url: str = "url", page: str = "html", size: int
     settled = parsed.where(~is_open).withColumn("covered", F.lit(None).cast("array<int>"))
     return (
         parsed.where(is_open)
-        .join(covered, ["host", "print"], "left")
+        .join(covered, ["host", "layout"], "left")
         .unionByName(settled)
         .select("row", assemble("places", "texts", "covered").alias("text"))
     )

@@ -137,3 +137,11 @@ def test_text_shared_by_pages_of_a_host_is_boilerplate(spark):
     texts = sorted((r.row.page_id, r.text) for r in found.collect())
     own = [(i, f"own{i} story{i} told{i}") for i in range(4)]
     assert texts == sorted([*own, own[0], (9, shared)])
+
+
+def test_notice_around_different_articles_is_boilerplate(spark):
+    notice = "this site keeps small files on your device to remember you"
+    page = "<nav>Home</nav><div>{}</div><article>own{} story</article><footer>End</footer>"
+    rows = [(i, f"http://a.x/{i}", page.format(notice, i)) for i in range(3)]
+    found = pages.main_texts(spark.createDataFrame(rows, "page_id int, url string, html string"))
+    assert sorted((r.row.page_id, r.text) for r in found.collect()) == [(i, f"own{i} story") for i in range(3)]
