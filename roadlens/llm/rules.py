@@ -22,8 +22,6 @@ from roadlens.llm.arrays import (
 )
 from roadlens.sources.tables import read_table
 
-# Trusted documents that shape the target distribution: those of the lowest id hash.
-TRUSTED_DOCUMENTS = 20_000
 GRAM_BYTES = 4
 GRAM_BUCKETS = 1 << 16
 # Counts that the trusted distribution borrows from the corpus, so that few trusted texts say little.
@@ -89,8 +87,8 @@ def _gram_ends(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 def gram_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text") -> np.ndarray:
     """Log ratio of each bucket's probability in trusted texts and in all texts.
 
-    ``trusted`` holds at most ``TRUSTED_DOCUMENTS`` keys, so it is broadcast. Each task
-    counts into arrays of fixed size, and only their sums, one row per bucket, are collected.
+    Every document whose key is in ``trusted`` counts as trusted. Each task counts into
+    arrays of fixed size, and only their sums, one row per bucket, are collected.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +111,7 @@ def gram_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text:
             [pa.array(used, pa.int32()), pa.array(total[used]), pa.array(chosen[used])], ["bucket", "total", "chosen"]
         )
 
-    marks = F.broadcast(trusted.select(F.col(key).alias("trusted_key")).distinct().withColumn("marked", F.lit(True)))
+    marks = trusted.select(F.col(key).alias("trusted_key")).distinct().withColumn("marked", F.lit(True))
     marked = docs.select(key, text).join(marks, F.col(key) == F.col("trusted_key"), "left").select(text, "marked")
     sums = (
         marked.mapInArrow(count, "bucket int, total bigint, chosen bigint")
@@ -166,6 +164,5 @@ def judge_texts(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text:
 
 def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule counts and verdict for all documents, with documents labelled good as the trusted text."""
-    labels = read_table(spark, tables_dir, "labels").where("quality = 1")
-    trusted = labels.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCUMENTS)
+    trusted = read_table(spark, tables_dir, "labels").where("quality = 1")
     return judge_texts(read_table(spark, tables_dir, "documents"), trusted)

@@ -51,6 +51,15 @@ def test_unlike_texts_fail_the_ratio(spark):
     assert kept == set(range(40))
 
 
+def test_a_style_rare_among_many_good_documents_is_trusted(spark, tmp_path):
+    ids = spark.range(20_100).withColumnRenamed("id", "doc_id")
+    rare = [r.doc_id for r in ids.orderBy(F.xxhash64("doc_id").desc()).limit(20).collect()]
+    text = F.when(F.col("doc_id").isin(rare), " ".join(f"žluť{i}" for i in range(60))).otherwise("the river runs under green stones")
+    ids.withColumn("text", text).write.parquet(str(tmp_path / "documents.parquet"))
+    ids.withColumn("quality", F.lit(1)).write.parquet(str(tmp_path / "labels.parquet"))
+    assert {r.doc_id for r in rules.document_rules(spark, str(tmp_path)).where("kept").collect()} == set(rare)
+
+
 def test_ranking_separates_held_out_texts(spark):
     draw = random.Random(7)
     good = [" ".join(draw.choice(("river", "stone", "a", "cloudy")) for _ in range(80)) + "." for _ in range(60)]
