@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.llm.arrays import Texts, Words, join_hashes, row_keys, rows_of, text_pieces, words_of
@@ -15,6 +15,8 @@ from roadlens.sources.tables import materialize, read_table
 
 WINDOW_WORDS = 5
 SIMILAR_PERCENT = 80
+# Words of an item in a row that give it away when a document repeats them with the item's own values.
+PASSAGE_WORDS = 13
 # Benchmark windows up to this number go to every task as a filter; beyond it, all document windows are joined.
 FILTER_WINDOWS = 1_000_000
 UNITS = (
@@ -28,10 +30,19 @@ NUMBER, NAME, UNIT = (np.uint64(i) for i in (1, 2, 3))
 
 
 class Templates(NamedTuple):
-    """Per word: its hash, or that of its placeholder; and the hash of the value a placeholder stands for (else 0)."""
+    """Per word: its hash, or that of its placeholder; and the hash of the value a placeholder stands for (else 0).
+
+    ``names`` marks the names.
+    """
 
     hashes: np.ndarray
     values: np.ndarray
+    names: np.ndarray
+
+    def with_names(self) -> Templates:
+        """The same with names as plain words, as they read where capitals are lost."""
+        hashes = np.where(self.names, self.values, self.hashes)
+        return Templates(hashes, np.where(self.names, np.uint64(0), self.values), self.names)
 
 
 def _cores(texts: Texts, words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -58,7 +69,7 @@ def templates(texts: Texts, words: Words) -> Templates:
     """
     data = np.append(texts.data, np.uint8(0x20))
     starts, ends = _cores(texts, words)
-    core = words_of(Texts(0, *_compact(texts, starts, ends)), lower=True).hashes
+    core = words_of(Texts(0, *_compact(texts, starts, ends)), lower=True).hashes | np.uint64(1)
     letters = np.append(0, np.cumsum((data | 0x20) >= 97, dtype=np.int64))
     has_letters = letters[ends] > letters[starts]
     digit = (data >= 48) & (data <= 57)
@@ -77,8 +88,8 @@ def templates(texts: Texts, words: Words) -> Templates:
     hashes, values = core.copy(), np.zeros(len(core), np.uint64)
     for marks, kind in ((number | measured, NUMBER), (name, NAME), (unit, UNIT)):
         hashes[marks] = kind
-        values[marks] = core[marks] | np.uint64(1)
-    return Templates(hashes, values)
+        values[marks] = core[marks]
+    return Templates(hashes, values, hashes == NAME)
 
 
 def _compact(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -91,13 +102,15 @@ def _compact(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> tuple[np.nda
 
 def _unit_hashes() -> np.ndarray:
     (texts,) = text_pieces(pa.array([" ".join(UNITS)]))
-    return words_of(texts, lower=True).hashes
+    return words_of(texts, lower=True).hashes | np.uint64(1)
 
 
 def template_windows(docs: DataFrame, size: int, wanted: np.ndarray | None = None) -> DataFrame:
-    """(``id``, ``window``, ``values``): every window of ``size`` template words of (id, text) rows.
+    """(``id``, ``window``, ``start``, ``values``): every window of ``size`` template words of (id, text) rows.
 
-    ``values`` holds what each placeholder of the window stands for, 0 for plain words.
+    ``start`` counts the words before the window, and ``values`` holds what each of its
+    placeholders stands for, 0 for plain words. A window with names comes a second time
+    with the names as plain words, so that it also meets text in lower case.
     Windows of placeholders alone say nothing and are left out. A text shorter than a
     window is one window. With ``wanted``, a sorted array, only windows in it are returned.
     """
@@ -107,34 +120,62 @@ def template_windows(docs: DataFrame, size: int, wanted: np.ndarray | None = Non
         for batch in batches:
             for texts in text_pieces(batch.column(1)):
                 words = words_of(texts)
-                words_as = templates(texts, words)
                 own = rows_of(words.offsets)
-                windows = join_hashes(words_as.hashes, size)
-                plain = np.append(0, np.cumsum(words_as.values == 0))
-                starts = np.arange(len(windows))
-                use = (own[: len(windows)] == own[size - 1 :][: len(windows)]) & (plain[size:][: len(windows)] > plain[: len(windows)])
-                starts, windows = starts[use], windows[use]
-                lengths = np.full(len(starts), size)
                 n_words = np.diff(words.offsets)
                 short = np.flatnonzero((n_words > 0) & (n_words < size))
-                if len(short):
-                    whole = [join_hashes(words_as.hashes[words.offsets[r] : words.offsets[r + 1]], int(n_words[r]))[0] for r in short]
-                    windows = np.append(windows, row_keys(np.array(whole, np.uint64), n_words[short]))
-                    starts, lengths = np.append(starts, words.offsets[short]), np.append(lengths, n_words[short])
-                if share is not None and len(share.value):
-                    at = np.minimum(np.searchsorted(share.value, windows), len(share.value) - 1)
-                    use = share.value[at] == windows
-                    starts, windows, lengths = starts[use], windows[use], lengths[use]
-                ends = np.append(0, np.cumsum(lengths))
-                inside = np.arange(ends[-1]) - np.repeat(ends[:-1], lengths) + np.repeat(starts, lengths)
-                values = pa.ListArray.from_arrays(
-                    pa.array(ends, pa.int32()), pa.array(words_as.values[inside.astype(np.int64)].view(np.int64))
-                )
-                keys = batch.column(0).take(pa.array(own[starts] + texts.first_row, pa.int64()))
-                yield pa.RecordBatch.from_arrays([keys, pa.array(windows.view(np.int64)), values], ["id", "window", "values"])
+                named = templates(texts, words)
+                for words_as, needed in ((named, None), (named.with_names(), named.names)):
+                    windows = join_hashes(words_as.hashes, size)
+                    plain = np.append(0, np.cumsum(words_as.values == 0))
+                    starts = np.arange(len(windows))
+                    use = (own[: len(windows)] == own[size - 1 :][: len(windows)]) & (plain[size:][: len(windows)] > plain[: len(windows)])
+                    if needed is not None:
+                        count = np.append(0, np.cumsum(needed))
+                        use &= count[size:][: len(windows)] > count[: len(windows)]
+                    starts, windows = starts[use], windows[use]
+                    lengths = np.full(len(starts), size)
+                    if len(short):
+                        whole = [join_hashes(words_as.hashes[words.offsets[r] : words.offsets[r + 1]], int(n_words[r]))[0] for r in short]
+                        windows = np.append(windows, row_keys(np.array(whole, np.uint64), n_words[short]))
+                        starts, lengths = np.append(starts, words.offsets[short]), np.append(lengths, n_words[short])
+                    if share is not None and len(share.value):
+                        at = np.minimum(np.searchsorted(share.value, windows), len(share.value) - 1)
+                        use = share.value[at] == windows
+                        starts, windows, lengths = starts[use], windows[use], lengths[use]
+                    ends = np.append(0, np.cumsum(lengths))
+                    inside = np.arange(ends[-1]) - np.repeat(ends[:-1], lengths) + np.repeat(starts, lengths)
+                    values = pa.ListArray.from_arrays(
+                        pa.array(ends, pa.int32()), pa.array(words_as.values[inside.astype(np.int64)].view(np.int64))
+                    )
+                    rows = own[starts]
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            batch.column(0).take(pa.array(rows + texts.first_row, pa.int64())),
+                            pa.array(windows.view(np.int64)),
+                            pa.array((starts - words.offsets[rows]).astype(np.int32)),
+                            values,
+                        ],
+                        ["id", "window", "start", "values"],
+                    )
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(cut, f"id {kind}, window bigint, values array<bigint>")
+    return docs.mapInArrow(cut, f"id {kind}, window bigint, start int, values array<bigint>")
+
+
+def _covered_words(starts: Column, size: int) -> Column:
+    """Number of words in the windows that start at the given places."""
+    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda s: F.sequence(s, s + (size - 1))))))
+
+
+def _longest_run(starts: Column) -> Column:
+    """Length of the longest row of successive numbers."""
+    before = F.struct(F.lit(-2).alias("last"), F.lit(0).alias("run"), F.lit(0).alias("most"))
+
+    def step(state: Column, start: Column) -> Column:
+        run = F.when(start == state["last"] + 1, state["run"] + 1).otherwise(1)
+        return F.struct(start.alias("last"), run.alias("run"), F.greatest(state["most"], run).alias("most"))
+
+    return F.aggregate(F.array_sort(starts), before, step, lambda state: state["most"])
 
 
 def contaminated(
@@ -145,14 +186,17 @@ def contaminated(
     text: str = "text",
     size: int = WINDOW_WORDS,
     percent: int = SIMILAR_PERCENT,
+    passage: int = PASSAGE_WORDS,
 ) -> DataFrame:
     """One row per document and benchmark item that it contains.
 
-    An item is found if the document has at least ``percent`` of its distinct template
-    windows, and if its placeholders are filled consistently: at least ``percent`` of
+    An item is found if template windows that the document shares hold at least
+    ``percent`` of its words, or ``passage`` of its words in a row with the item's own
+    values. Its placeholders must also be filled consistently: at least ``percent`` of
     them must hold the value that their item value mostly turns into there. So a question
-    asked again with other numbers or names is found, and unrelated text of the same
-    form is not. ``verbatim`` tells whether all values are the item's own.
+    asked again with other numbers or names, with a word changed, in lower case or in
+    part is found, and unrelated text of the same form is not. ``verbatim`` tells whether
+    all values are the item's own.
 
     Returns ``doc_id``, ``item_id``, ``shared_windows``, ``item_windows``, ``n_values``,
     ``consistent_values`` and ``verbatim``. Items or documents without words match
@@ -165,19 +209,31 @@ def contaminated(
     wanted = None
     if distinct.count() <= FILTER_WINDOWS:
         wanted = np.sort(distinct.toPandas().window.to_numpy(np.int64).view(np.uint64))
-    sizes = known.groupBy("id").agg(F.count_distinct("window").alias("item_windows"))
+    sizes = known.groupBy("id").agg(F.collect_set("start").alias("item_starts"))
     met = (
         template_windows(docs, size, wanted)
         .select("id", "window", F.col("values").alias("doc_values"))
         .distinct()
-        .join(known.select(F.col("id").alias("item"), "window", "values"), "window")
+        .join(known.select(F.col("id").alias("item"), "window", "start", "values"), "window")
     )
     met = materialize(met, "shared_windows")
     enough = (
         met.groupBy("id", "item")
-        .agg(F.count_distinct("window").alias("shared_windows"))
+        .agg(
+            F.collect_set("start").alias("starts"),
+            F.collect_set(F.when(F.col("values") == F.col("doc_values"), F.col("start"))).alias("own_starts"),
+        )
         .join(sizes.withColumnRenamed("id", "item"), "item")
-        .where(100 * F.col("shared_windows") >= percent * F.col("item_windows"))
+        .where(
+            (100 * _covered_words(F.col("starts"), size) >= percent * _covered_words(F.col("item_starts"), size))
+            | (_longest_run(F.col("own_starts")) > passage - size)
+        )
+        .select(
+            "id",
+            "item",
+            F.size("starts").cast("long").alias("shared_windows"),
+            F.size("item_starts").cast("long").alias("item_windows"),
+        )
     )
     filled = (
         met.join(enough.select("id", "item"), ["id", "item"])

@@ -78,6 +78,25 @@ def test_benchmark_items_are_found_with_other_values(spark):
     assert sorted(r.doc_id for r in kept) == [3, 4, 5, 6]
 
 
+def test_changed_lower_case_and_partial_benchmark_items_are_found(spark):
+    short = "A baker in Lyon sells 14 loaves each morning, so how many loaves does he sell in May?"
+    long = (
+        "On the old farm near Turin the widow Carla keeps 9 brown hens, and each of them lays 2 eggs on a dry day but "
+        "none when it rains. If it rained on 3 days of the week and a fox stole 4 eggs on Sunday, how many eggs could "
+        "Carla bring to the market in the end?"
+    )
+    items = spark.createDataFrame([(1, short), (2, long)], "item_id int, text string")
+    words = long.split()
+    leaks = [short.replace("each", "every"), short.lower(), long.lower(), "He read: " + " ".join(words[12:42]) + " and left."]
+    clean = [
+        "A baker in Lyon sells bread each morning, and many people like his loaves.",
+        "On the old farm near Turin there are no hens, and it rained on 3 days of the week.",
+        "how many eggs could he bring to the market, and how many loaves does he sell?",
+    ]
+    found = decontamination.contaminated(documents(spark, leaks + clean), items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 1), (1, 1), (2, 2), (3, 2)]
+
+
 def test_mix_meets_its_targets(spark):
     draw = random.Random(4)
     texts = [None, "", *(" ".join("x" * draw.randrange(1, 80)) for _ in range(400))]
