@@ -41,6 +41,8 @@ BASE64_RUNS = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:\r?\n[A-Za-z0-9+/_-]{4,})*={0,
 BASE64_PARTS = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}|[A-Za-z0-9+]{16,}={0,2}")
 BASE64_WORDS = re.compile(r"[A-Za-z0-9+]{16,}={0,2}")
 UNPRINTABLE = re.compile(r"[\x00-\x08\x0e-\x1f\x7f]")
+# Text between other bytes, from the length of the shortest secret. Secrets and what wraps them are ASCII.
+STRETCHES = re.compile(rb"[\t-\r\x20-\x7e]{12,}")
 # Unpacked data is scanned in windows of this size that overlap, so memory stays bounded.
 WINDOW_BYTES = 8 << 20
 OVERLAP_BYTES = 64 << 10
@@ -138,29 +140,26 @@ def unpacked(data: bytes) -> Iterator[bytes]:
 
 
 def plain_text(data: bytes) -> str | None:
-    """The data as text, if it is UTF-8 without control characters; a character cut at an edge is left out."""
-    for start in range(min(4, len(data))):
-        try:
-            text = data[start:].decode()
-        except UnicodeDecodeError as error:
-            if error.start == 0 and data[start] & 0xC0 == 0x80:
-                continue
-            if len(data) - start - error.start > 3 or error.reason != "unexpected end of data":
-                return None
-            text = data[start : start + error.start].decode()
-        return None if UNPRINTABLE.search(text) else text
-    return None
+    """The data as text, if it is UTF-8 without control characters."""
+    try:
+        text = data.decode()
+    except UnicodeDecodeError:
+        return None
+    return None if UNPRINTABLE.search(text) else text
 
 
 def decoded_runs(layer: Layer) -> Iterator[Layer]:
     """A layer for each run of base64 signs that holds text, packed or not.
 
     A run is read as it stands, else line by line, else between signs that may also
-    separate words. In plain text, each character maps to the four signs it came from.
+    separate words. If no reading gives packed data or pure text, the one with the most
+    text between other bytes counts. Unpacked data is text whatever bytes it holds. In
+    data that is not packed, each character maps to the signs it came from.
     """
     for run in BASE64_RUNS.finditer(layer.text):
+        mixed: list[Layer] = []
         for pattern in (BASE64_RUNS, BASE64_PARTS, BASE64_WORDS):
-            found = False
+            found, stretches = False, []
             for part in pattern.finditer(layer.text, run.start(), run.end()):
                 signs = part.group().rstrip("=")
                 places = None
@@ -172,27 +171,39 @@ def decoded_runs(layer: Layer) -> Iterator[Layer]:
                     data = base64.b64decode(signs.translate(_STANDARD) + "=" * (-len(signs) % 4))
                 except binascii.Error:
                     continue
+
+                def layer_at(text: str, at: int) -> Layer:
+                    # First byte of each character, then the signs that hold it.
+                    widths = np.array([len(c.encode()) for c in text])
+                    first = at + np.cumsum(widths) - widths
+                    low = first * 4 // 3
+                    high = np.minimum((first + widths) * 4 // 3 + 1, len(signs)) - 1
+                    if places is not None:
+                        low, high = places[low], places[high]
+                    low, high = low + part.start(), high + part.start()
+                    if layer.starts is not None:
+                        low, high = layer.starts[low], layer.ends[high] - 1
+                    return Layer(text, low, high + 1, layer.depth + 1)
+
+                packed = False
                 for window in unpacked(data):
-                    if text := plain_text(window):
-                        start, end = layer.origin(*part.span())
-                        found = True
-                        yield Layer(text, np.full(len(text), start), np.full(len(text), end), layer.depth + 1)
-                if found or not (text := plain_text(data)) or len(text.encode()) != len(data):
-                    continue
-                found = True
-                # First byte of each character, then the signs that hold it.
-                widths = np.array([len(c.encode()) for c in text])
-                first = np.cumsum(widths) - widths
-                low = first * 4 // 3
-                high = np.minimum((first + widths) * 4 // 3 + 1, len(signs)) - 1
-                if places is not None:
-                    low, high = places[low], places[high]
-                low, high = low + part.start(), high + part.start()
-                if layer.starts is not None:
-                    low, high = layer.starts[low], layer.ends[high] - 1
-                yield Layer(text, low, high + 1, layer.depth + 1)
+                    text = window.decode(errors="replace")
+                    start, end = layer.origin(*part.span())
+                    packed = True
+                    yield Layer(text, np.full(len(text), start), np.full(len(text), end), layer.depth + 1)
+                if packed:
+                    found = True
+                elif text := plain_text(data):
+                    found = True
+                    yield layer_at(text, 0)
+                else:
+                    stretches.extend(layer_at(m.group().decode(), m.start()) for m in STRETCHES.finditer(data))
             if found:
+                mixed = stretches
                 break
+            if sum(len(s.text) for s in stretches) > sum(len(s.text) for s in mixed):
+                mixed = stretches
+        yield from mixed
 
 
 _STANDARD = str.maketrans("-_", "+/")

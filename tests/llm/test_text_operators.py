@@ -98,6 +98,26 @@ def test_wrapped_secrets_are_found(text, depth):
         assert text[start:end] == SECRET
 
 
+@pytest.mark.parametrize("packed", [True, False])
+@pytest.mark.parametrize(
+    "data",
+    [
+        b"notes.txt" + b"\0" * 503 + SECRET.encode() + b"\0" * 400,
+        b"\x1b[31merror\x1b[0m " + SECRET.encode() + b" \x1b[0m",
+        "Schlüssel für später: ".encode("latin-1") + SECRET.encode() + b" \xfc",
+    ],
+)
+def test_secrets_between_other_bytes_are_found(data, packed):
+    # The secret and the bytes around it are made up for the test.
+    wrapped = base64.b64encode(gzip.compress(data) if packed else data).decode()
+    for text in (wrapped, "see\n" + "\n".join(wrapped[i : i + 76] for i in range(0, len(wrapped), 76))):
+        ((start, kind, end, depth),) = secrets.find_secrets(text)
+        assert (secrets.KINDS[kind][0], depth) == ("assign", 1)
+        if not packed:
+            signs = text[start:end].replace("\n", "")
+            assert len(SECRET) * 4 / 3 <= len(signs) <= len(SECRET) * 4 / 3 + 4
+
+
 def test_plain_secrets_follow_the_leftmost_match(spark):
     texts = [*ODD_TEXTS, 'secret=token"="abcdefgh', "AKIA" + "Z" * 16 + " AKIAZ", "0123456789abcdef" * 2, "%25%32%35 \\\\x41 &#x110000;"]
     found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.found] for r in secrets.scan_secrets(table(spark, texts)).collect()}
