@@ -115,6 +115,22 @@ def decode_unicode(escape: str) -> str | None:
     return chr(code) if code < 0x110000 and not 0xD800 <= code < 0xE000 else None
 
 
+def window_end(window: bytes) -> bytes:
+    """What the next window repeats of this one: the overlap, and a base64 run that is still open at the end.
+
+    A run longer than a window is repeated from a multiple of four signs on its line, so that it can be read on.
+    """
+    cut = max(0, len(window) - OVERLAP_BYTES)
+    others = np.flatnonzero(~_IN_RUNS[np.frombuffer(window, np.uint8)])
+    start = int(others[-1]) + 1 if len(others) else 0
+    if start >= cut:
+        return window[cut:]
+    if len(window) - start > WINDOW_BYTES:
+        line = max(start, window.rfind(b"\n", 0, cut) + 1)
+        start = cut - (cut - line) % 4
+    return window[start:]
+
+
 def unpacked(data: bytes) -> Iterator[bytes]:
     """Overlapping windows of what a gzip, zlib, bzip2 or xz stream holds; nothing for other data."""
     if data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and int.from_bytes(data[:2]) % 31 == 0):
@@ -131,8 +147,8 @@ def unpacked(data: bytes) -> Iterator[bytes]:
             more = stream.decompress(data, WINDOW_BYTES)
             data = getattr(stream, "unconsumed_tail", b"")
             if more:
-                yield kept + more
-                kept = more[-OVERLAP_BYTES:]
+                yield (window := kept + more)
+                kept = window_end(window)
             if stream.eof or not more:
                 return
     except (zlib.error, OSError, lzma.LZMAError, EOFError):
@@ -207,6 +223,8 @@ def decoded_runs(layer: Layer) -> Iterator[Layer]:
 
 
 _STANDARD = str.maketrans("-_", "+/")
+_IN_RUNS = np.zeros(256, bool)
+_IN_RUNS[list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-\r\n")] = True
 
 
 def find_secrets(text: str) -> list[tuple[int, int, int, int]]:

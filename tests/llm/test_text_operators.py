@@ -118,6 +118,19 @@ def test_secrets_between_other_bytes_are_found(data, packed):
             assert len(SECRET) * 4 / 3 <= len(signs) <= len(SECRET) * 4 / 3 + 4
 
 
+@pytest.mark.parametrize("line", [76, 10_000])
+@pytest.mark.parametrize("before", range(4))
+def test_base64_runs_are_read_on_in_the_next_window(monkeypatch, before, line):
+    monkeypatch.setattr(secrets, "WINDOW_BYTES", 1000)
+    monkeypatch.setattr(secrets, "OVERLAP_BYTES", 100)
+    # The secret is made up for the test.
+    inner = base64.b64encode(("some words " * 250 + SECRET + " more words" * 20).encode()).decode()
+    lines = "\n".join(inner[i : i + line] for i in range(0, len(inner), line))
+    packed = gzip.compress(("." * before + " " + lines).encode())
+    found = secrets.find_secrets(base64.b64encode(packed).decode())
+    assert [(secrets.KINDS[kind][0], depth) for _, kind, _, depth in found] == [("assign", 2)]
+
+
 def test_plain_secrets_follow_the_leftmost_match(spark):
     texts = [*ODD_TEXTS, 'secret=token"="abcdefgh', "AKIA" + "Z" * 16 + " AKIAZ", "0123456789abcdef" * 2, "%25%32%35 \\\\x41 &#x110000;"]
     found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.found] for r in secrets.scan_secrets(table(spark, texts)).collect()}
