@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -12,11 +12,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm.arrays import join_hashes, mix, rows_of, text_pieces, words_of
+from roadlens.llm.arrays import join_hashes, mix, row_keys, rows_of, text_pieces, words_of
 from roadlens.sources.tables import materialize, read_table
 
 # Words that pages of one host must share in a row for the run to count as boilerplate.
 REPEATED_WORDS = 8
+# A run that several articles share is no part of them if at least this much of the article is on fewer pages.
+OWN_PERCENT = 20
 # Where a block stands: in an article, in page furniture, or in neither.
 ARTICLE, FURNITURE, ELSEWHERE = 0, 1, 2
 
@@ -109,9 +111,10 @@ def page_blocks(page: str) -> list[tuple[int, str]]:
 
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
-    """(``row``, ``host``, ``print``, ``places``, ``texts``) of each (row, host, html) page.
+    """(``row``, ``host``, ``print``, ``article``, ``places``, ``texts``) of each (row, host, html) page.
 
-    ``print`` fingerprints all words of the page, so that a copy of it is not a second page.
+    ``print`` fingerprints all words of the page and ``article`` those of its article, so
+    that a copy is not a second page or article.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,73 +122,88 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
             for start in range(0, len(batch), 256):
                 part = batch.slice(start, 256)
                 blocks = [page_blocks(page or "") for page in part.column(2).to_pylist()]
-                streams = pa.array([" ".join(t for _, t in found) for found in blocks])
-                prints = []
-                for texts in text_pieces(streams):
-                    words = words_of(texts)
-                    order = np.arange(len(words.hashes)) - np.repeat(words.offsets[:-1], np.diff(words.offsets))
-                    total = np.append(np.uint64(0), np.cumsum(mix(words.hashes + order.astype(np.uint64)), dtype=np.uint64))
-                    prints.append((total[words.offsets[1:]] - total[words.offsets[:-1]]).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column(0),
                         part.column(1),
-                        pa.array(np.concatenate(prints)),
+                        _fingerprints([" ".join(t for _, t in found) for found in blocks]),
+                        _fingerprints([" ".join(t for place, t in found if place == ARTICLE) for found in blocks]),
                         pa.array([[place for place, _ in found] for found in blocks], pa.list_(pa.int32())),
                         pa.array([[text for _, text in found] for found in blocks], pa.list_(pa.string())),
                     ],
-                    ["row", "host", "print", "places", "texts"],
+                    ["row", "host", "print", "article", "places", "texts"],
                 )
 
     kind = pages.schema["row"].dataType.simpleString()
-    return pages.mapInArrow(parse, f"row {kind}, host string, print bigint, places array<int>, texts array<string>")
+    schema = f"row {kind}, host string, print bigint, article bigint, places array<int>, texts array<string>"
+    return pages.mapInArrow(parse, schema)
+
+
+def _fingerprints(streams: list[str]) -> pa.Array:
+    """A hash of the words of each text and their order."""
+    prints = []
+    for texts in text_pieces(pa.array(streams, pa.string())):
+        words = words_of(texts)
+        order = np.arange(len(words.hashes)) - np.repeat(words.offsets[:-1], np.diff(words.offsets))
+        total = np.append(np.uint64(0), np.cumsum(mix(words.hashes + order.astype(np.uint64)), dtype=np.uint64))
+        prints.append((total[words.offsets[1:]] - total[words.offsets[:-1]]).view(np.int64))
+    return pa.array(np.concatenate(prints))
 
 
 def host_suffixes(parsed: DataFrame, size: int) -> DataFrame:
-    """The suffix array of each host, cut at depth ``size``: (``host``, ``lead``, ``print``, ``layout``, ``start``, ``open``).
+    """The suffix array of each host, cut at depth ``size``: (``lead``, ``print``, ``layout``, ``start``, ``open``).
 
-    A host's pages lie end to end as word streams, articles left out. There is one row
-    per suffix; ``lead`` hashes its first ``size`` words, which do not run into the next page.
+    A host's pages lie end to end as word streams: first what stands outside articles,
+    then the articles. There is one row per suffix; ``lead`` hashes the host, the kind of
+    stream and the suffix's first ``size`` words, which do not run into the next stream.
     Suffixes of equal lead are neighbours in the sorted array and share a prefix of at
-    least that length. ``open`` marks those that start outside page furniture. Pages of
-    equal ``layout`` have the same blocks in the same places.
+    least that length. ``print`` is that of the page or of its article, and ``start``
+    counts from the page's first word. ``open`` marks suffixes that start outside page
+    furniture. Pages of equal ``layout`` have the same blocks in the same places.
     """
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places, blocks = batch.column("places").to_pylist(), batch.column("texts").to_pylist()
-            streams = [[(p, t) for p, t in zip(*page) if p != ARTICLE] for page in zip(places, blocks)]
-            for texts in text_pieces(pa.array([" ".join(t for _, t in stream) for stream in streams])):
-                words = words_of(texts)
-                here = streams[texts.first_row : texts.first_row + len(texts.offsets) - 1]
-                is_open = np.array([p == ELSEWHERE for stream in here for p, t in stream for _ in t.split(" ")], bool)
-                own = rows_of(words.offsets)
-                leads = join_hashes(words.hashes, size)
-                use = np.flatnonzero(own[: len(leads)] == own[size - 1 :][: len(leads)])
-                rows = pa.array(own[use] + texts.first_row)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("host").take(rows),
-                        pa.array(leads[use].view(np.int64)),
-                        batch.column("print").take(rows),
-                        batch.column("layout").take(rows),
-                        pa.array((use - words.offsets[own[use]]).astype(np.int32)),
-                        pa.array(is_open[use]),
-                    ],
-                    ["host", "lead", "print", "layout", "start", "open"],
-                )
-
-    schema = "host string, lead bigint, print bigint, layout bigint, start int, open boolean"
-    return parsed.select("host", "print", "layout", "places", "texts").mapInArrow(suffixes, schema)
+            pages = [list(zip(*page)) for page in zip(batch.column("places").to_pylist(), batch.column("texts").to_pylist())]
+            outside = [[(p, t) for p, t in page if p != ARTICLE] for page in pages]
+            articles = [[(p, t) for p, t in page if p == ARTICLE] for page in pages]
+            before = np.array([sum(t.count(" ") + 1 for _, t in stream) for stream in outside])
+            host = batch.column("host").to_numpy().view(np.uint64)
+            for kind, streams, prints in ((0, outside, "print"), (1, articles, "article")):
+                for texts in text_pieces(pa.array([" ".join(t for _, t in stream) for stream in streams], pa.string())):
+                    words = words_of(texts)
+                    here = streams[texts.first_row : texts.first_row + len(texts.offsets) - 1]
+                    lengths = [(p != FURNITURE, t.count(" ") + 1) for stream in here for p, t in stream]
+                    is_open = np.repeat([o for o, _ in lengths], [n for _, n in lengths]) if lengths else np.zeros(0, bool)
+                    own = rows_of(words.offsets)
+                    leads = join_hashes(words.hashes, size)
+                    use = np.flatnonzero(own[: len(leads)] == own[size - 1 :][: len(leads)])
+                    rows = own[use] + texts.first_row
+                    starts = use - words.offsets[own[use]] + kind * before[rows]
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array(row_keys(leads[use], host[rows] + np.uint64(kind)).view(np.int64)),
+                            batch.column(prints).take(pa.array(rows)),
+                            batch.column("layout").take(pa.array(rows)),
+                            pa.array(starts.astype(np.int32)),
+                            pa.array(is_open[use].astype(bool)),
+                        ],
+                        ["lead", "print", "layout", "start", "open"],
+                    )
+
+    schema = "lead bigint, print bigint, layout bigint, start int, open boolean"
+    host = F.xxhash64("host").alias("host")
+    return parsed.select(host, "print", "article", "layout", "places", "texts").mapInArrow(suffixes, schema)
 
 
 def main_texts(pages: DataFrame, url: str = "url", page: str = "html", size: int = REPEATED_WORDS) -> DataFrame:
     """Returns ``row`` (the input row without the page source, as a struct) and ``text`` of each page.
 
     Runs of at least ``size`` words that different pages of a host share are boilerplate.
-    Markup then settles what repetition cannot: text in an article element stays even
-    if other pages copy it, and menus, headers, footers, sidebars, notices, adverts,
-    forms and comments go even if they are unique. Of all other text, the unique runs stay.
+    In an article they are only if the article has enough other text that is on fewer
+    pages: articles that other pages copy, also with small changes, stay whole. Menus,
+    headers, footers, sidebars, notices, adverts, forms and comments that are marked up
+    as such go even if they are unique.
 
     Blocks are joined by line feeds. Null and empty pages have an empty text. Pages
     without a URL count as one host; repeated rows do not make a text boilerplate.
@@ -193,47 +211,58 @@ def main_texts(pages: DataFrame, url: str = "url", page: str = "html", size: int
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     rest = F.struct(*(F.col(f"`{c}`") for c in pages.columns if c != page)).alias("row")
     parsed = parsed_pages(pages.select(rest, host.alias("host"), F.col(page)))
-    parsed = materialize(parsed.withColumn("layout", F.xxhash64("places", "texts")), "parsed_pages")
+    parsed = materialize(parsed.withColumn("layout", F.xxhash64("host", "places", "texts")), "parsed_pages")
     suffixes = host_suffixes(parsed, size)
-    repeated = suffixes.groupBy("host", "lead").agg(
+    repeated = suffixes.groupBy("lead").agg(
         F.min("print").alias("low"), F.max("print").alias("high"), F.bool_or("open").alias("open")
     )
-    repeated = repeated.where("open and low < high").select("host", "lead")
+    # Written out, so that small results are known to be small and the pages need no shuffle to meet them.
+    repeated = materialize(repeated.where("open and low < high").select("lead"), "repeated_leads")
+    shared = materialize(suffixes.join(repeated, "lead").distinct(), "shared_suffixes")
+    spread = shared.select("lead", "print").distinct().groupBy("lead").agg(F.count("*").alias("pages"))
     covered = (
-        suffixes.where("open").join(repeated, ["host", "lead"]).groupBy("host", "layout").agg(F.collect_set("start").alias("covered"))
+        shared.where("open")
+        .join(spread, "lead")
+        .groupBy("layout")
+        .agg(F.collect_list(F.struct("start", "pages")).alias("covered"))
     )
+    covered = materialize(covered, "covered_words")
 
     @F.arrow_udf("string")
     def assemble(places: pa.Array, texts: pa.Array, covered: pa.Array) -> pa.Array:
         pages_ = zip(places.to_pylist(), texts.to_pylist(), covered.to_pylist())
-        return pa.array(["\n".join(_kept(p, t, set(c or ()), size)) for p, t, c in pages_], pa.string())
-
-    # Only pages with text that markup leaves open must meet what is covered; the others need no shuffle.
-    is_open = F.array_contains("places", ELSEWHERE)
-    settled = parsed.where(~is_open).withColumn("covered", F.lit(None).cast("array<int>"))
-    return (
-        parsed.where(is_open)
-        .join(covered, ["host", "layout"], "left")
-        .unionByName(settled)
-        .select("row", assemble("places", "texts", "covered").alias("text"))
-    )
+        return pa.array(["\n".join(_kept(p, t, c or (), size)) for p, t, c in pages_], pa.string())
 
+    return parsed.join(covered, "layout", "left").select("row", assemble("places", "texts", "covered").alias("text"))
 
-def _kept(places: list[int], texts: list[str], covered: set[int], size: int) -> Iterator[str]:
-    """The blocks of a page's main text: articles, and the unique runs of what stands outside furniture."""
-    boilerplate = {start + i for start in covered for i in range(size)}
-    at = 0
-    for place, text in zip(places, texts):
-        if place == ARTICLE:
-            yield text
-            continue
-        words = text.split(" ")
-        if place == ELSEWHERE:
-            runs = groupby(enumerate(words, at), key=lambda word: word[0] in boilerplate)
-            for repeated, run in runs:
+
+def _kept(places: list[int], texts: list[str], covered: Iterable[dict[str, int]], size: int) -> Iterator[str]:
+    """The blocks of a page's main text, without furniture and boilerplate.
+
+    ``covered`` has the start of each repeated run of ``size`` words and the number of pages that share it.
+    """
+    if not covered:
+        yield from (text for place, text in zip(places, texts) if place != FURNITURE)
+        return
+    lengths = [text.count(" ") + 1 for text in texts]
+    inside = sum(n for place, n in zip(places, lengths) if place != ARTICLE)
+    spread = np.ones(sum(lengths), np.int64)
+    for run in covered:
+        part = spread[run["start"] : run["start"] + size]
+        np.maximum(part, run["pages"], out=part)
+    boilerplate = spread > 1
+    article = spread[inside:]
+    # Article words on fewer pages than each word.
+    fewer = np.searchsorted(np.sort(article), article)
+    boilerplate[inside:] &= 100 * fewer >= OWN_PERCENT * len(article)
+    at = {ARTICLE: inside, ELSEWHERE: 0}
+    for place, text, length in zip(places, texts, lengths):
+        stream = ARTICLE if place == ARTICLE else ELSEWHERE
+        start, at[stream] = at[stream], at[stream] + length
+        if place != FURNITURE:
+            for repeated, run in groupby(zip(boilerplate[start:], text.split(" ")), key=lambda word: word[0]):
                 if not repeated:
                     yield " ".join(word for _, word in run)
-        at += len(words)
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

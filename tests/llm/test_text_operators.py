@@ -187,3 +187,15 @@ def test_notice_around_different_articles_is_boilerplate(spark):
     rows = [(i, f"http://a.x/{i}", page.format(notice, i)) for i in range(3)]
     found = pages.main_texts(spark.createDataFrame(rows, "page_id int, url string, html string"))
     assert sorted((r.row.page_id, r.text) for r in found.collect()) == [(i, f"own{i} story") for i in range(3)]
+
+
+def test_notice_inside_articles_is_boilerplate_and_copied_articles_stay(spark):
+    notice = "this site keeps small files on your device to remember you"
+    stories = [" ".join(f"word{i}x{j}" for j in range(40)) for i in range(3)]
+    changed = stories[0].replace("word0x20", "other")
+    texts = [*stories, changed, stories[1]]
+    page = "<nav>Page {}</nav><main><div>{}</div><p>{}</p></main>"
+    rows = [(i, f"http://a.x/{i}", page.format(i, notice, text)) for i, text in enumerate(texts)]
+    rows += [(i + 5, f"http://b.x/{i}", page.format(i, "", text)) for i, text in enumerate((stories[0], changed))]
+    found = pages.main_texts(spark.createDataFrame(rows, "page_id int, url string, html string"))
+    assert [t for _, t in sorted((r.row.page_id, r.text) for r in found.collect())] == [*texts, stories[0], changed]
