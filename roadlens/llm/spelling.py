@@ -26,6 +26,8 @@ COUNTED_WORDS = 200_000
 # Vocabulary words whose neighbours one task generates, and letters that it takes at a time.
 WORDS_PER_TASK = 20_000
 LETTERS_AT_ONCE = 1 << 17
+# Words up to this length travel with their neighbours; a longer one would do so too often.
+CARRIED_LETTERS = 64
 
 RUNS = re.compile(f"[A-Za-zÀ-ÿ]{{{LEAST_LETTERS},}}")
 _LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
@@ -79,14 +81,14 @@ def alphabet_size(words: int) -> int:
 
 
 def reduced_words(vocabulary: DataFrame, symbols: int, neighbours: bool) -> DataFrame:
-    """(``reduced``, ``id``, ``letters``, ``own``) of each (id, word) row: its reduced word, with ``neighbours`` also those of that.
+    """(``reduced``, ``id``, ``word``, ``own``) of each (id, word) row: its reduced word, with ``neighbours`` also those of that.
 
     Letters are hashed to a few symbols, and ``reduced`` is a hash of a word of symbols.
     ``own`` marks the word's own reduced word; the other rows are the words of symbols one
     edit away. Of each two neighbours only one generates the other: the longer one by
-    leaving a symbol out, or the one with the lower symbol by replacing it. ``letters`` has
-    a bit for each letter that occurs. A word's neighbours are hashed from running sums, so
-    their cost grows with its length and not with its square.
+    leaving a symbol out, or the one with the lower symbol by replacing it. A word's
+    neighbours are hashed from running sums, and ``word`` is null for words of more than
+    ``CARRIED_LETTERS`` letters, so that the cost grows with a word's length and not with its square.
     """
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +101,7 @@ def reduced_words(vocabulary: DataFrame, symbols: int, neighbours: bool) -> Data
             starts, own = ends - sizes, np.repeat(np.arange(len(words)), sizes)
             # All letters lie below U+0100, so this encoding has one byte for each.
             letters = np.frombuffer("".join(words).encode("latin-1"), np.uint8)
-            found = np.bitwise_or.reduceat(np.uint64(1) << (letters.astype(np.uint64) & np.uint64(63)), starts).view(np.int64)
+            carried = pa.array([word if len(word) <= CARRIED_LETTERS else None for word in words], pa.string())
             power = np.full(sizes.max(), _ODD)
             power[0] = 1
             power = np.multiply.accumulate(power)[np.arange(len(letters)) - starts[own]]
@@ -108,8 +110,8 @@ def reduced_words(vocabulary: DataFrame, symbols: int, neighbours: bool) -> Data
             whole = total[ends] - total[starts]
 
             def rows(reduced: np.ndarray, of: np.ndarray, is_own: bool) -> pa.RecordBatch:
-                columns = [mix(reduced).view(np.int64), ids[of], found[of], np.full(len(of), is_own)]
-                return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["reduced", "id", "letters", "own"])
+                columns = [pa.array(mix(reduced).view(np.int64)), pa.array(ids[of]), carried.take(pa.array(of)), pa.array(np.full(len(of), is_own))]
+                return pa.RecordBatch.from_arrays(columns, ["reduced", "id", "word", "own"])
 
             yield rows(whole, np.arange(len(words)), True)
             if not neighbours:
@@ -131,26 +133,26 @@ def reduced_words(vocabulary: DataFrame, symbols: int, neighbours: bool) -> Data
                 end = np.searchsorted(piece, piece[start], "right")
                 yield from reduced_rows(ids[start:end], words[start:end])
 
-    return vocabulary.select("id", "word").mapInArrow(reduce, "reduced bigint, id bigint, letters bigint, own boolean")
+    return vocabulary.select("id", "word").mapInArrow(reduce, "reduced bigint, id bigint, word string, own boolean")
 
 
 def near_words(vocabulary: DataFrame, count: int) -> DataFrame:
     """Both directions (``id``, ``near_id``, ``near``, ``near_n``) of each two words one letter apart.
 
     ``vocabulary`` has ``count`` rows (id, word, n), one per word. Words whose reduced words
-    are equal or neighbours meet; one changed letter changes at most two of the letters that
-    occur, which sorts out most of the others before their strings are compared.
+    are equal or neighbours meet, and are compared there unless one is too long to be carried
+    along; in the end the full words of every pair are.
     """
     tasks = max(int(vocabulary.sparkSession.conf.get("spark.sql.shuffle.partitions")), count // WORDS_PER_TASK)
     symbols = alphabet_size(count)
     own = reduced_words(vocabulary, symbols, neighbours=False)
-    own = own.select("reduced", F.col("id").alias("b"), F.col("letters").alias("b_letters"))
+    own = own.select("reduced", F.col("id").alias("b"), F.col("word").alias("b_word"))
     met = (
         reduced_words(vocabulary.repartition(tasks, "id"), symbols, neighbours=True)
         .join(own, "reduced")
-        .where(F.bit_count(F.col("letters").bitwiseXOR(F.col("b_letters"))) <= 2)
         # Words of equal reduced word meet twice.
         .where(~F.col("own") | (F.col("id") < F.col("b")))
+        .where(F.coalesce(F.levenshtein("word", "b_word", 1) == 1, F.lit(True)))
         .select(F.col("id").alias("a"), "b")
     )
 
