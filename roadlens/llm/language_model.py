@@ -200,8 +200,9 @@ def backoff_scores(docs: DataFrame, key: str = "doc_id", text: str = "text", hel
         first = np.unique(at_pair, return_index=True)[1]
         first = first[(replies[at_pair[first]] & 2 > 0) & seen[first] & (replies[at_head[first]] & 1 > 0)]
         contexts, place = np.unique(grams.heads[first], return_inverse=True)
-        used = np.bincount(place, discounted(pairs[first]) / heads[first], minlength=len(contexts))
-        shares = np.bincount(place, unigram[first], minlength=len(contexts))
+        # Sums over no pairs at all would be whole numbers.
+        used = np.bincount(place, discounted(pairs[first]) / heads[first], minlength=len(contexts)).astype(float)
+        shares = np.bincount(place, unigram[first], minlength=len(contexts)).astype(float)
         order = np.flatnonzero(backs_off)
         ends = np.searchsorted(grams.rows[order], np.arange(len(texts) + 1)).astype(np.int32)
         first_row = np.arange(len(texts)) == 0

@@ -54,6 +54,13 @@ class MergeTable:
         self.made = np.append(made[order], 0)
         self.special = sorted((t["content"] for t in definition.get("added_tokens") or ()), key=len, reverse=True)
 
+    @classmethod
+    def of_parts(cls, parts: dict) -> MergeTable:
+        """The table whose ``vars`` these are; unlike the table, they can go to workers that lack this package."""
+        table = cls.__new__(cls)
+        vars(table).update(parts)
+        return table
+
     def ranked(self, symbols: np.ndarray, owner: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For the pair starting at each given place: its rank, and the symbol it becomes."""
         after = np.minimum(at + 1, len(symbols) - 1)
@@ -136,10 +143,10 @@ def count_tokens(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: st
     and 0 tokens; repeated rows are counted each; an empty table gives an empty one.
     """
     with open(vocabulary, encoding="utf-8") as file:
-        table = docs.sparkSession.sparkContext.broadcast(MergeTable(json.load(file)))
+        parts = docs.sparkSession.sparkContext.broadcast(vars(MergeTable(json.load(file))))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = TokenCounter(table.value)
+        counter = TokenCounter(MergeTable.of_parts(parts.value))
         for batch in batches:
             for start in range(0, len(batch), 256):
                 part = batch.slice(start, 256)

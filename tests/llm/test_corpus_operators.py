@@ -166,6 +166,17 @@ def test_backoff_model_matches_its_formula(spark, tmp_path):
         assert (r.n_tokens, r.n_known) == (len(text) - 1, sum(w in words for w in text[1:]))
 
 
+def test_texts_whose_pairs_all_stand_elsewhere(spark, tmp_path):
+    # One file holds only texts that another one holds too, so its batch has no pair of its own.
+    for part in ("a", "b"):
+        spark.createDataFrame([(i, "a b c") for i in range(3)], "doc_id bigint, text string").coalesce(1).write.parquet(
+            str(tmp_path / "docs" / f"part={part}")
+        )
+    docs = spark.read.parquet(str(tmp_path / "docs")).withColumn("held_out", F.lit(False))
+    scores = [r.score for r in language_model.backoff_scores(docs).collect()]
+    assert len(scores) == 6 and len({round(s, 9) for s in scores}) == 1
+
+
 def test_pipeline_runs_on_empty_and_given_tables(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")

@@ -4,6 +4,7 @@ import base64
 import gzip
 import json
 import os
+import pickle
 import random
 import re
 from collections import Counter
@@ -74,6 +75,17 @@ def test_ranking_separates_held_out_texts(spark):
     assert not same.weights.any()
 
 
+def test_ranking_takes_columns_of_any_name_and_repeated_rows(spark):
+    texts = ["river stone under a cloud", "BUY NOW $$$", "green river and stone", "NOW!!! $$$ BUY"] * 5
+    docs = table(spark, [*texts, None, ""]).withColumnRenamed("found", "labelled_key").withColumnRenamed("n_tokens", "good")
+    docs = docs.unionByName(docs)
+    labels = spark.createDataFrame([(i, 1 - i % 2, 0) for i in range(20)], "doc_id bigint, quality int, toxic int")
+    kept = ranking.good_documents(docs, labels)
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.where("doc_id < 20").collect()} == set(range(0, 20, 2))
+    assert ranking.good_documents(docs.limit(0), labels).count() == 0
+    assert ranking.good_documents(docs, labels.limit(0)).count() == 44
+
+
 # Invented credentials.
 SECRET = "password=hunter2secret"
 
@@ -154,7 +166,10 @@ def test_token_counts_match_the_tokenizer_library(spark):
     encoded = library.Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)
     assert counted == {i: (len((t or "").encode()), len(e.ids)) for i, (t, e) in enumerate(zip(texts, encoded))}
     with open(path, encoding="utf-8") as file:
-        few = tokens.TokenCounter(tokens.MergeTable(json.load(file)), remembered=10)
+        merges = tokens.MergeTable(json.load(file))
+    # Workers may lack this package, so what is sent to them must not need it.
+    assert b"roadlens" not in pickle.dumps(vars(merges))
+    few = tokens.TokenCounter(merges, remembered=10)
     assert few.counts([t or "" for t in texts]) == [len(e.ids) for e in encoded]
 
 
