@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,13 @@ from roadlens.sources.tables import materialize, read_table
 
 # Words that pages of one host must share in a row for the run to count as boilerplate.
 REPEATED_WORDS = 8
-# A run that several articles share is no part of them if at least this much of the article is on fewer pages.
+# Different articles that a host must have before text inside them can count as boilerplate.
+LEAST_ARTICLES = 4
+# An article of which less than this much would be left is a copy of others, and stays whole.
 OWN_PERCENT = 20
+# Words whose suffixes a task holds at a time, and bits of the filter of suffixes that may repeat.
+WORDS_AT_ONCE = 1 << 21
+FILTER_BITS = 1 << 24
 # Where a block stands: in an article, in page furniture, or in neither.
 ARTICLE, FURNITURE, ELSEWHERE = 0, 1, 2
 
@@ -110,36 +116,7 @@ def page_blocks(page: str) -> list[tuple[int, str]]:
     return blocks
 
 
-def parsed_pages(pages: DataFrame) -> DataFrame:
-    """(``row``, ``host``, ``print``, ``article``, ``places``, ``texts``) of each (row, host, html) page.
-
-    ``print`` fingerprints all words of the page and ``article`` those of its article, so
-    that a copy is not a second page or article.
-    """
-
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), 256):
-                part = batch.slice(start, 256)
-                blocks = [page_blocks(page or "") for page in part.column(2).to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column(0),
-                        part.column(1),
-                        _fingerprints([" ".join(t for _, t in found) for found in blocks]),
-                        _fingerprints([" ".join(t for place, t in found if place == ARTICLE) for found in blocks]),
-                        pa.array([[place for place, _ in found] for found in blocks], pa.list_(pa.int32())),
-                        pa.array([[text for _, text in found] for found in blocks], pa.list_(pa.string())),
-                    ],
-                    ["row", "host", "print", "article", "places", "texts"],
-                )
-
-    kind = pages.schema["row"].dataType.simpleString()
-    schema = f"row {kind}, host string, print bigint, article bigint, places array<int>, texts array<string>"
-    return pages.mapInArrow(parse, schema)
-
-
-def _fingerprints(streams: list[str]) -> pa.Array:
+def _fingerprints(streams: list[str]) -> np.ndarray:
     """A hash of the words of each text and their order."""
     prints = []
     for texts in text_pieces(pa.array(streams, pa.string())):
@@ -147,122 +124,206 @@ def _fingerprints(streams: list[str]) -> pa.Array:
         order = np.arange(len(words.hashes)) - np.repeat(words.offsets[:-1], np.diff(words.offsets))
         total = np.append(np.uint64(0), np.cumsum(mix(words.hashes + order.astype(np.uint64)), dtype=np.uint64))
         prints.append((total[words.offsets[1:]] - total[words.offsets[:-1]]).view(np.int64))
-    return pa.array(np.concatenate(prints))
+    return np.concatenate(prints)
 
 
-def host_suffixes(parsed: DataFrame, size: int) -> DataFrame:
-    """The suffix array of each host, cut at depth ``size``: (``lead``, ``print``, ``layout``, ``start``, ``open``).
+class Suffixes(NamedTuple):
+    """The suffixes of the word streams of some pages, cut after a few words."""
 
-    A host's pages lie end to end as word streams: first what stands outside articles,
-    then the articles. There is one row per suffix; ``lead`` hashes the host, the kind of
-    stream and the suffix's first ``size`` words, which do not run into the next stream.
-    Suffixes of equal lead are neighbours in the sorted array and share a prefix of at
-    least that length. ``print`` is that of the page or of its article, and ``start``
-    counts from the page's first word. ``open`` marks suffixes that start outside page
-    furniture. Pages of equal ``layout`` have the same blocks in the same places.
+    leads: np.ndarray
+    pages: np.ndarray
+    starts: np.ndarray
+    is_open: np.ndarray
+
+
+def suffixes_of(pages: list[list[tuple[int, str]]], hosts: np.ndarray, size: int, in_articles: bool) -> Suffixes:
+    """Suffixes of at least ``size`` words of the pages' articles, or of what stands outside them.
+
+    ``leads`` hashes the host, the kind of stream and the first ``size`` words. Suffixes of equal
+    lead are neighbours in the host's sorted suffix array and share a prefix of at least that
+    length. ``starts`` counts words from the start of the stream; ``is_open`` marks suffixes that
+    start outside page furniture.
     """
+    streams = [[(p, t) for p, t in page if (p == ARTICLE) == in_articles] for page in pages]
+    parts = []
+    for texts in text_pieces(pa.array([" ".join(t for _, t in stream) for stream in streams], pa.string())):
+        words = words_of(texts)
+        here = streams[texts.first_row : texts.first_row + len(texts.offsets) - 1]
+        lengths = [(p != FURNITURE, t.count(" ") + 1) for stream in here for p, t in stream]
+        is_open = np.repeat([o for o, _ in lengths], [n for _, n in lengths]) if lengths else np.zeros(0, bool)
+        own = rows_of(words.offsets)
+        leads = join_hashes(words.hashes, size)
+        use = np.flatnonzero(own[: len(leads)] == own[size - 1 :][: len(leads)])
+        rows = own[use] + texts.first_row
+        leads = row_keys(leads[use], hosts[rows] + np.uint64(in_articles))
+        parts.append(Suffixes(leads, rows, use - words.offsets[own[use]], is_open[use].astype(bool)))
+    return Suffixes(*map(np.concatenate, zip(*parts)))
 
-    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _map_pages(pages: DataFrame, work: Callable, schema: str) -> DataFrame:
+    """Applies ``work`` to the (host hash, layout, blocks) of many (host, layout, html) pages at a time."""
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hosts, layouts, blocks, length = [], [], [], 0
         for batch in batches:
-            pages = [list(zip(*page)) for page in zip(batch.column("places").to_pylist(), batch.column("texts").to_pylist())]
-            outside = [[(p, t) for p, t in page if p != ARTICLE] for page in pages]
-            articles = [[(p, t) for p, t in page if p == ARTICLE] for page in pages]
-            before = np.array([sum(t.count(" ") + 1 for _, t in stream) for stream in outside])
-            host = batch.column("host").to_numpy().view(np.uint64)
-            for kind, streams, prints in ((0, outside, "print"), (1, articles, "article")):
-                for texts in text_pieces(pa.array([" ".join(t for _, t in stream) for stream in streams], pa.string())):
-                    words = words_of(texts)
-                    here = streams[texts.first_row : texts.first_row + len(texts.offsets) - 1]
-                    lengths = [(p != FURNITURE, t.count(" ") + 1) for stream in here for p, t in stream]
-                    is_open = np.repeat([o for o, _ in lengths], [n for _, n in lengths]) if lengths else np.zeros(0, bool)
-                    own = rows_of(words.offsets)
-                    leads = join_hashes(words.hashes, size)
-                    use = np.flatnonzero(own[: len(leads)] == own[size - 1 :][: len(leads)])
-                    rows = own[use] + texts.first_row
-                    starts = use - words.offsets[own[use]] + kind * before[rows]
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array(row_keys(leads[use], host[rows] + np.uint64(kind)).view(np.int64)),
-                            batch.column(prints).take(pa.array(rows)),
-                            batch.column("layout").take(pa.array(rows)),
-                            pa.array(starts.astype(np.int32)),
-                            pa.array(is_open[use].astype(bool)),
-                        ],
-                        ["lead", "print", "layout", "start", "open"],
-                    )
-
-    schema = "lead bigint, print bigint, layout bigint, start int, open boolean"
-    host = F.xxhash64("host").alias("host")
-    return parsed.select(host, "print", "article", "layout", "places", "texts").mapInArrow(suffixes, schema)
+            for host, layout, page in zip(*(column.to_pylist() for column in batch.columns)):
+                hosts.append(host)
+                layouts.append(layout)
+                blocks.append(page_blocks(page or ""))
+                length += sum(text.count(" ") + 1 for _, text in blocks[-1])
+                if length > WORDS_AT_ONCE:
+                    yield from work(np.array(hosts, np.int64).view(np.uint64), np.array(layouts, np.int64), blocks)
+                    hosts, layouts, blocks, length = [], [], [], 0
+        if blocks:
+            yield from work(np.array(hosts, np.int64).view(np.uint64), np.array(layouts, np.int64), blocks)
+
+    return pages.mapInArrow(parse, schema)
+
+
+def suspected_leads(pages: DataFrame, size: int) -> DataFrame:
+    """(``host``, ``lead``, ``article``): leads that may repeat enough, and one row per article without a lead.
+
+    Outside articles any open text may repeat. What more than half of a host's articles
+    carry is carried by more than half of those that some task holds, wherever they lie; so
+    each task names only the leads of such local majorities, and misses none. (Tasks count
+    pages. Only where articles without the text are copied over and over can it hide, and stay.)
+    """
+
+    def suspect(hosts: np.ndarray, layouts: np.ndarray, blocks: list) -> Iterator[pa.RecordBatch]:
+        def rows(host: np.ndarray, lead: np.ndarray | None, article: np.ndarray | None) -> pa.RecordBatch:
+            nothing = pa.nulls(len(host), pa.int64())
+            return pa.RecordBatch.from_arrays(
+                [pa.array(host.view(np.int64)), *(nothing if c is None else pa.array(c.view(np.int64)) for c in (lead, article))],
+                ["host", "lead", "article"],
+            )
+
+        outside = suffixes_of(blocks, hosts, size, False)
+        first = np.unique(outside.leads[outside.is_open], return_index=True)[1]
+        yield rows(hosts[outside.pages[outside.is_open][first]], outside.leads[outside.is_open][first], None)
+        articles = [" ".join(t for place, t in page if place == ARTICLE) for page in blocks]
+        has_article = np.array([bool(a) for a in articles])
+        yield rows(hosts[has_article], None, _fingerprints(articles)[has_article])
+        names, place = np.unique(hosts, return_inverse=True)
+        held = np.bincount(place[has_article], minlength=len(names))
+        inside = suffixes_of(blocks, hosts, size, True)
+        once = np.unique(row_keys(inside.leads, inside.pages), return_index=True)[1]
+        leads, first, carriers = np.unique(inside.leads[once], return_index=True, return_counts=True)
+        own = inside.pages[once][first]
+        most = 2 * carriers > held[place[own]]
+        yield rows(hosts[own[most]], leads[most], None)
+
+    return _map_pages(pages, suspect, "host bigint, lead bigint, article bigint")
+
+
+def lead_filter(leads: DataFrame) -> np.ndarray:
+    """A bit array of fixed size in which the bit of every lead is set."""
+    slot = F.pmod("lead", F.lit(FILTER_BITS))
+    bit = F.expr(f"shiftleft(1L, CAST(pmod(lead, {FILTER_BITS}) % 64 AS INT))")
+    words = leads.groupBy(F.floor(slot / 64).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    found = np.zeros(FILTER_BITS // 64, np.int64)
+    found[words.word] = words.bits
+    return np.unpackbits(found.view(np.uint8), bitorder="little").astype(bool)
+
+
+def suspected_suffixes(pages: DataFrame, wanted: np.ndarray, size: int) -> DataFrame:
+    """(``host``, ``lead``, ``inside``, ``print``, ``layout``, ``start``, ``open``) of suffixes whose lead passes the filter.
+
+    ``inside`` tells whether the suffix stands in an article. ``print`` is that of the whole
+    page or of its article, so that a copy is not a second page or article.
+    """
+    wanted = pages.sparkSession.sparkContext.broadcast(np.packbits(wanted))
+
+    def select(hosts: np.ndarray, layouts: np.ndarray, blocks: list) -> Iterator[pa.RecordBatch]:
+        bits = np.unpackbits(wanted.value).astype(bool)
+        for inside in (False, True):
+            found = suffixes_of(blocks, hosts, size, inside)
+            prints = _fingerprints([" ".join(t for place, t in page if place == ARTICLE or not inside) for page in blocks])
+            # The remainder of a signed division, as in the filter.
+            use = np.flatnonzero(bits[found.leads.view(np.int64) % FILTER_BITS])
+            own = found.pages[use]
+            columns = [hosts[own].view(np.int64), found.leads[use].view(np.int64), np.full(len(use), inside)]
+            columns += [prints[own], layouts[own], found.starts[use], found.is_open[use]]
+            names = ["host", "lead", "inside", "print", "layout", "start", "open"]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names)
+
+    schema = "host bigint, lead bigint, inside boolean, print bigint, layout bigint, start bigint, open boolean"
+    return _map_pages(pages, select, schema)
+
+
+def boilerplate(pages: DataFrame, size: int) -> DataFrame:
+    """(``layout``, ``covered``) of each page with boilerplate: where its repeated runs of ``size`` words start."""
+    suspected = materialize(suspected_leads(pages, size), "suspected_leads")
+    wanted = lead_filter(suspected.where("lead is not null"))
+    shared = materialize(suspected_suffixes(pages, wanted, size), "suspected_suffixes")
+    hosts = suspected.where("article is not null").select("host", "article").distinct()
+    hosts = hosts.groupBy("host").agg(F.count("*").alias("host_articles"))
+    carriers = (
+        shared.groupBy("host", "lead", "inside", "print")
+        .agg(F.bool_or("open").alias("open"))
+        .groupBy("host", "lead", "inside")
+        .agg(F.count("*").alias("prints"), F.bool_or("open").alias("open"))
+        .where("open and prints > 1")
+    )
+    most = (F.col("host_articles") >= LEAST_ARTICLES) & (2 * F.col("prints") > F.col("host_articles"))
+    repeated = carriers.join(hosts, "host", "left").where(~F.col("inside") | most).select("lead")
+    covered = shared.where("open").join(repeated, "lead").groupBy("layout")
+    return covered.agg(F.collect_set(F.struct("inside", "start")).alias("covered"))
 
 
 def main_texts(pages: DataFrame, url: str = "url", page: str = "html", size: int = REPEATED_WORDS) -> DataFrame:
     """Returns ``row`` (the input row without the page source, as a struct) and ``text`` of each page.
 
     Runs of at least ``size`` words that different pages of a host share are boilerplate.
-    In an article they are only if the article has enough other text that is on fewer
-    pages: articles that other pages copy, also with small changes, stay whole. Menus,
-    headers, footers, sidebars, notices, adverts, forms and comments that are marked up
-    as such go even if they are unique.
-
-    Blocks are joined by line feeds. Null and empty pages have an empty text. Pages
-    without a URL count as one host; repeated rows do not make a text boilerplate.
+    In an article they are only if more than half of the host's articles carry them, on
+    hosts with at least ``LEAST_ARTICLES`` different ones, and if the article has other text:
+    articles that other pages copy stay whole. Menus, headers, footers, sidebars, notices,
+    adverts, forms and comments that are marked up as such go even if they are unique.
+
+    Blocks are joined by line feeds. Null and empty pages have an empty text. Pages without
+    a URL count as one host; repeated rows do not make a text boilerplate. An empty table
+    gives an empty result.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     rest = F.struct(*(F.col(f"`{c}`") for c in pages.columns if c != page)).alias("row")
-    parsed = parsed_pages(pages.select(rest, host.alias("host"), F.col(page)))
-    parsed = materialize(parsed.withColumn("layout", F.xxhash64("host", "places", "texts")), "parsed_pages")
-    suffixes = host_suffixes(parsed, size)
-    repeated = suffixes.groupBy("lead").agg(
-        F.min("print").alias("low"), F.max("print").alias("high"), F.bool_or("open").alias("open")
-    )
-    # Written out, so that small results are known to be small and the pages need no shuffle to meet them.
-    repeated = materialize(repeated.where("open and low < high").select("lead"), "repeated_leads")
-    shared = materialize(suffixes.join(repeated, "lead").distinct(), "shared_suffixes")
-    spread = shared.select("lead", "print").distinct().groupBy("lead").agg(F.count("*").alias("pages"))
-    covered = (
-        shared.where("open")
-        .join(spread, "lead")
-        .groupBy("layout")
-        .agg(F.collect_list(F.struct("start", "pages")).alias("covered"))
-    )
-    covered = materialize(covered, "covered_words")
+    keyed = pages.select(rest, F.xxhash64(host).alias("host"), F.xxhash64(host, F.col(page)).alias("layout"), F.col(page).alias("page"))
+    # Written out, so that a small result is known to be small and the pages need no shuffle to meet it.
+    covered = materialize(boilerplate(keyed.select("host", "layout", "page"), size), "covered_words")
 
     @F.arrow_udf("string")
-    def assemble(places: pa.Array, texts: pa.Array, covered: pa.Array) -> pa.Array:
-        pages_ = zip(places.to_pylist(), texts.to_pylist(), covered.to_pylist())
-        return pa.array(["\n".join(_kept(p, t, c or (), size)) for p, t, c in pages_], pa.string())
+    def assemble(page: pa.Array, covered: pa.Array) -> pa.Array:
+        pages_ = zip(page.to_pylist(), covered.to_pylist())
+        return pa.array(["\n".join(_kept(page_blocks(p or ""), c or [], size)) for p, c in pages_], pa.string())
 
-    return parsed.join(covered, "layout", "left").select("row", assemble("places", "texts", "covered").alias("text"))
+    return keyed.join(covered, "layout", "left").select("row", assemble("page", "covered").alias("text"))
 
 
-def _kept(places: list[int], texts: list[str], covered: Iterable[dict[str, int]], size: int) -> Iterator[str]:
+def _kept(blocks: list[tuple[int, str]], covered: list[dict], size: int) -> Iterator[str]:
     """The blocks of a page's main text, without furniture and boilerplate.
 
-    ``covered`` has the start of each repeated run of ``size`` words and the number of pages that share it.
+    ``covered`` has the start of each repeated run of ``size`` words in the article or outside it.
     """
-    if not covered:
-        yield from (text for place, text in zip(places, texts) if place != FURNITURE)
-        return
-    lengths = [text.count(" ") + 1 for text in texts]
-    inside = sum(n for place, n in zip(places, lengths) if place != ARTICLE)
-    spread = np.ones(sum(lengths), np.int64)
-    for run in covered:
-        part = spread[run["start"] : run["start"] + size]
-        np.maximum(part, run["pages"], out=part)
-    boilerplate = spread > 1
-    article = spread[inside:]
-    # Article words on fewer pages than each word.
-    fewer = np.searchsorted(np.sort(article), article)
-    boilerplate[inside:] &= 100 * fewer >= OWN_PERCENT * len(article)
-    at = {ARTICLE: inside, ELSEWHERE: 0}
-    for place, text, length in zip(places, texts, lengths):
-        stream = ARTICLE if place == ARTICLE else ELSEWHERE
-        start, at[stream] = at[stream], at[stream] + length
-        if place != FURNITURE:
-            for repeated, run in groupby(zip(boilerplate[start:], text.split(" ")), key=lambda word: word[0]):
-                if not repeated:
-                    yield " ".join(word for _, word in run)
+    repeated = {}
+    for inside in (False, True):
+        length = sum(text.count(" ") + 1 for place, text in blocks if (place == ARTICLE) == inside)
+        repeated[inside] = np.zeros(length, bool)
+        for run in covered:
+            if run["inside"] == inside:
+                repeated[inside][run["start"] : run["start"] + size] = True
+    if 100 * (~repeated[True]).sum() < OWN_PERCENT * len(repeated[True]):
+        repeated[True][:] = False
+    at = {False: 0, True: 0}
+    for place, text in blocks:
+        words, inside = text.split(" "), place == ARTICLE
+        start, at[inside] = at[inside], at[inside] + len(words)
+        if place == FURNITURE:
+            continue
+        marks = repeated[inside][start : at[inside]]
+        if not marks.any():
+            yield text
+            continue
+        for is_repeated, run in groupby(zip(marks, words), key=lambda word: word[0]):
+            if not is_repeated:
+                yield " ".join(word for _, word in run)
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

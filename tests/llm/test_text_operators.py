@@ -214,3 +214,22 @@ def test_notice_inside_articles_is_boilerplate_and_copied_articles_stay(spark):
     rows += [(i + 5, f"http://b.x/{i}", page.format(i, "", text)) for i, text in enumerate((stories[0], changed))]
     found = pages.main_texts(spark.createDataFrame(rows, "page_id int, url string, html string"))
     assert [t for _, t in sorted((r.row.page_id, r.text) for r in found.collect())] == [*texts, stories[0], changed]
+
+
+def test_sentences_that_some_articles_share_stay(spark, monkeypatch):
+    monkeypatch.setattr(pages, "WORDS_AT_ONCE", 150)
+    draw = random.Random(8)
+    notice = "this site keeps small files on your device to remember you"
+    sentences = [" ".join(f"s{i}x{j}" for j in range(12)) for i in range(4)]
+    page, rows, expected = "<article><p>{}</p><p>{}</p><p>{}</p></article>", [], []
+    for host, n in (("a.x", 41), ("b.x", 9), ("c.x", 3), ("d.x", 30)):
+        for i in range(n):
+            story, shared = " ".join(f"{host}{i}w{j}" for j in range(40)), draw.choice(sentences)
+            # One host shows its notice on every page, one on just over half of them, one too seldom.
+            own = notice if host in "a.x c.x" or (host == "b.x" and i < 5) or (host == "d.x" and i < 15) else "one more"
+            rows.append((len(rows), f"http://{host}/{i}", page.format(story, own, shared)))
+            gone = own == notice and host in "a.x b.x"
+            expected.append((len(expected), "\n".join([story, *([] if gone else [own]), shared])))
+    table_ = spark.createDataFrame(rows, "page_id int, url string, html string").repartition(5)
+    assert sorted((r.row.page_id, r.text) for r in pages.main_texts(table_).collect()) == expected
+    assert pages.main_texts(table_.limit(0)).count() == 0
