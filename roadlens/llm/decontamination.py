@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.llm.arrays import Texts, Words, join_hashes, row_keys, rows_of, text_pieces, words_of
+from roadlens.llm.filters import without_keys
 from roadlens.sources.tables import materialize, read_table
 
 WINDOW_WORDS = 5
@@ -269,7 +270,7 @@ def contaminated(
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that contain no benchmark item."""
     leaks = materialize(contaminated(docs, items).select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    return without_keys(docs, leaks, "doc_id")
 
 
 def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.llm.arrays import Words, join_hashes, mix, row_keys, rows_of, text_pieces, words_of
+from roadlens.llm.filters import HashFilter, without_keys
 from roadlens.operators.components import connected_components
 from roadlens.sources.tables import materialize, read_table
 
@@ -24,8 +25,6 @@ UNIVERSE_BITS = 20
 MEMBERS_PER_TASK = 500
 # Band members still apart from the largest component: up to so many, they are paired one by one.
 FEW = 8
-# Ids up to this number are broadcast to pick out their documents; beyond it, both sides are shuffled.
-BROADCAST_IDS = 1_000_000
 
 
 def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -184,10 +183,10 @@ def near_duplicates(
     places = sets.select("id", "n_shingles", F.explode("bands").alias("band"))
     shared = places.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     places = materialize(places.join(shared, "band"), "shared_bands")
-    met = places.select("id").distinct()
-    met = materialize(met, "met")
-    picked = F.broadcast(met) if met.count() <= BROADCAST_IDS else met
-    full = materialize(full_sets(docs.join(picked, "id"), size).dropDuplicates(["id"]), "full_sets")
+    met = materialize(places.select("id").distinct(), "met")
+    # A few documents too many do no harm here, so no text is moved to meet its id.
+    picked = docs.where(HashFilter(met.select(F.xxhash64("id"))).column(F.xxhash64("id")))
+    full = materialize(full_sets(picked, size).dropDuplicates(["id"]), "full_sets")
 
     components = places.select(F.col("id").alias("node"), F.col("id").alias("component")).distinct()
     links = None
@@ -341,11 +340,14 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     with an id has the same text.
     """
     found = materialize(near_duplicates(docs), "near_duplicates")
-    removed = found.where("not doc_id <=> component_id").select("doc_id").distinct()
+    removed = found.where("doc_id != component_id").select("doc_id")
     repeated = found.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id").dropna()
-    kept = docs.join(removed, "doc_id", "left_anti")
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
+    repeated = materialize(repeated, "repeated_ids")
+    if repeated.isEmpty():
+        return without_keys(docs, removed, "doc_id")
+    once = docs.join(repeated, "doc_id", "left_semi").join(removed.distinct(), "doc_id", "left_anti")
+    once = once.dropDuplicates(["doc_id"]).select(*docs.columns)
+    return without_keys(docs, removed.unionByName(repeated), "doc_id").unionByName(once)
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.llm.arrays import join_hashes, mix, row_keys, rows_of, text_pieces, words_of
+from roadlens.llm.filters import HashFilter
 from roadlens.sources.tables import materialize, read_table
 
 # Words that pages of one host must share in a row for the run to count as boilerplate.
@@ -215,31 +216,18 @@ def suspected_leads(pages: DataFrame, size: int) -> DataFrame:
     return _map_pages(pages, suspect, "host bigint, lead bigint, article bigint")
 
 
-def lead_filter(leads: DataFrame) -> np.ndarray:
-    """A bit array of fixed size in which the bit of every lead is set."""
-    slot = F.pmod("lead", F.lit(FILTER_BITS))
-    bit = F.expr(f"shiftleft(1L, CAST(pmod(lead, {FILTER_BITS}) % 64 AS INT))")
-    words = leads.groupBy(F.floor(slot / 64).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
-    found = np.zeros(FILTER_BITS // 64, np.int64)
-    found[words.word] = words.bits
-    return np.unpackbits(found.view(np.uint8), bitorder="little").astype(bool)
-
-
-def suspected_suffixes(pages: DataFrame, wanted: np.ndarray, size: int) -> DataFrame:
+def suspected_suffixes(pages: DataFrame, wanted: HashFilter, size: int) -> DataFrame:
     """(``host``, ``lead``, ``inside``, ``print``, ``layout``, ``start``, ``open``) of suffixes whose lead passes the filter.
 
     ``inside`` tells whether the suffix stands in an article. ``print`` is that of the whole
     page or of its article, so that a copy is not a second page or article.
     """
-    wanted = pages.sparkSession.sparkContext.broadcast(np.packbits(wanted))
 
     def select(hosts: np.ndarray, layouts: np.ndarray, blocks: list) -> Iterator[pa.RecordBatch]:
-        bits = np.unpackbits(wanted.value).astype(bool)
         for inside in (False, True):
             found = suffixes_of(blocks, hosts, size, inside)
             prints = _fingerprints([" ".join(t for place, t in page if place == ARTICLE or not inside) for page in blocks])
-            # The remainder of a signed division, as in the filter.
-            use = np.flatnonzero(bits[found.leads.view(np.int64) % FILTER_BITS])
+            use = np.flatnonzero(wanted.passes(found.leads.view(np.int64)))
             own = found.pages[use]
             columns = [hosts[own].view(np.int64), found.leads[use].view(np.int64), np.full(len(use), inside)]
             columns += [prints[own], layouts[own], found.starts[use], found.is_open[use]]
@@ -253,7 +241,7 @@ def suspected_suffixes(pages: DataFrame, wanted: np.ndarray, size: int) -> DataF
 def boilerplate(pages: DataFrame, size: int) -> DataFrame:
     """(``layout``, ``covered``) of each page with boilerplate: where its repeated runs of ``size`` words start."""
     suspected = materialize(suspected_leads(pages, size), "suspected_leads")
-    wanted = lead_filter(suspected.where("lead is not null"))
+    wanted = HashFilter(suspected.select("lead"), FILTER_BITS)
     shared = materialize(suspected_suffixes(pages, wanted, size), "suspected_suffixes")
     hosts = suspected.where("article is not null").select("host", "article").distinct()
     hosts = hosts.groupBy("host").agg(F.count("*").alias("host_articles"))

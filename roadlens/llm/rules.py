@@ -20,6 +20,7 @@ from roadlens.llm.arrays import (
     text_pieces,
     words_of,
 )
+from roadlens.llm.filters import HashFilter
 from roadlens.sources.tables import read_table
 
 GRAM_BYTES = 4
@@ -84,44 +85,44 @@ def _gram_ends(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return texts.offsets[:-1], np.maximum(texts.offsets[1:] - GRAM_BYTES + 1, texts.offsets[:-1])
 
 
-def gram_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text") -> np.ndarray:
-    """Log ratio of each bucket's probability in trusted texts and in all texts.
+def gram_counts(texts: DataFrame) -> np.ndarray:
+    """How many n-grams of a one-column text table fall into each bucket.
 
-    Every document whose key is in ``trusted`` counts as trusted. Each task counts into
-    arrays of fixed size, and only their sums, one row per bucket, are collected.
+    Each task counts into an array of fixed size, and only their sums, one row per bucket, are collected.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, chosen = np.zeros(GRAM_BUCKETS, np.int64), np.zeros(GRAM_BUCKETS, np.int64)
+        total = np.zeros(GRAM_BUCKETS, np.int64)
         for batch in batches:
-            marked = np.array(batch.column(1).fill_null(False).to_pylist(), bool)
-            for texts in text_pieces(batch.column(0)):
-                grams = gram_buckets(texts)
-                starts, ends = _gram_ends(texts)
+            for piece in text_pieces(batch.column(0)):
+                grams = gram_buckets(piece)
+                starts, ends = _gram_ends(piece)
                 some = ends > starts
-                inside = np.zeros(len(texts.data) + 1, np.int64)
+                inside = np.zeros(len(piece.data) + 1, np.int64)
                 np.add.at(inside, starts[some], 1)
                 np.add.at(inside, ends[some], -1)
-                row = np.repeat(marked[texts.first_row : texts.first_row + len(starts)], np.diff(texts.offsets))
-                valid = np.cumsum(inside)[: len(grams)] > 0
-                total += np.bincount(grams[valid], minlength=GRAM_BUCKETS)
-                chosen += np.bincount(grams[valid & row[: len(grams)]], minlength=GRAM_BUCKETS)
+                total += np.bincount(grams[np.cumsum(inside)[: len(grams)] > 0], minlength=GRAM_BUCKETS)
         used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(used, pa.int32()), pa.array(total[used]), pa.array(chosen[used])], ["bucket", "total", "chosen"]
-        )
-
-    marks = trusted.select(F.col(key).alias("trusted_key")).distinct().withColumn("marked", F.lit(True))
-    marked = docs.select(key, text).join(marks, F.col(key) == F.col("trusted_key"), "left").select(text, "marked")
-    sums = (
-        marked.mapInArrow(count, "bucket int, total bigint, chosen bigint")
-        .groupBy("bucket")
-        .agg(F.sum("total").alias("total"), F.sum("chosen").alias("chosen"))
-        .toPandas()
-    )
-    total, chosen = np.zeros(GRAM_BUCKETS), np.zeros(GRAM_BUCKETS)
-    total[sums.bucket] = sums.total
-    chosen[sums.bucket] = sums.chosen
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], ["bucket", "n"])
+
+    sums = texts.mapInArrow(count, "bucket int, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(GRAM_BUCKETS)
+    counts[sums.bucket] = sums.n
+    return counts
+
+
+def gram_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text") -> np.ndarray:
+    """Log ratio of each bucket's probability in trusted texts and in all texts.
+
+    Every document whose key is in ``trusted`` counts as trusted. A filter of fixed size
+    sorts out most others before the join, so that a long list of trusted documents moves
+    little more than their own texts.
+    """
+    keys = trusted.select(F.col(key).cast(docs.schema[key].dataType).alias("trusted_key")).dropna().distinct()
+    likely = HashFilter(keys.select(F.xxhash64("trusted_key")))
+    own = docs.select(F.col(key).alias("own_key"), F.col(text).alias("own_text"))
+    chosen_docs = own.where(likely.column(F.xxhash64("own_key"))).join(keys, F.col("own_key") == F.col("trusted_key"), "left_semi")
+    total, chosen = gram_counts(docs.select(text)), gram_counts(chosen_docs.select("own_text"))
     share = np.maximum(total, 1) / np.maximum(total, 1).sum()
     return np.log((chosen + BORROWED_GRAMS * share) / (chosen.sum() + BORROWED_GRAMS)) - np.log(share)
 
@@ -133,6 +134,7 @@ def judge_texts(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text:
     trusted text than in the whole corpus. A text fails at once if it is short or mostly
     repeats itself; the others are kept if their ratio reaches ``LEAST_RATIO``. Null and
     empty texts have zero counts and fail. Without trusted documents every ratio is 0.
+    Repeated rows are judged each and count again; an empty table gives an empty result.
     """
     ratios = docs.sparkSession.sparkContext.broadcast(gram_ratios(docs, trusted, key, text))
 
