@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from roadlens.session import ship_by_value
 from roadlens.functions.expressions import nz, round_half_even
-from roadlens.operators.features import calendar_columns, time_features
+from roadlens.operators.features import calendar_columns, time_features, weekly_profile
 
 ship_by_value(sys.modules[__name__])
 
@@ -52,6 +52,39 @@ def zscore_anomalies(series: DataFrame, threshold: float = 2.75) -> DataFrame:
     )
 
 
+def normal_volumes(series: DataFrame) -> DataFrame:
+    """(``route_id``, ``dow``, ``hour``, ``mean_volume``, ``sd``): what is normal for a weekday and hour on each route.
+
+    Where a bucket's deviation is missing or next to nothing, the route's stands in for it, then 1.
+    """
+
+    def some(sd: str) -> F.Column:
+        return F.when(F.col(sd) >= 1e-9, F.col(sd))
+
+    route = series.groupBy("route_id").agg(F.stddev_samp("vehicle_count").alias("route_sd"))
+    sd = F.coalesce(some("std_volume"), some("route_sd"), F.lit(1.0))
+    return weekly_profile(series).join(route, "route_id").select("route_id", "dow", "hour", "mean_volume", sd.alias("sd"))
+
+
+def unusual_readings(obs: DataFrame, normal: DataFrame, threshold: float = 2.75) -> DataFrame:
+    """Readings at least ``threshold`` deviations from the normal volume of their route, weekday and hour.
+
+    Each reading is judged by itself, so this works on tables and streams alike. Readings
+    without a count or a normal volume give nothing.
+    """
+    z = (F.col("vehicle_count") - F.col("mean_volume")) / F.col("sd")
+    judged = calendar_columns(obs.where(~F.isnan("vehicle_count"))).join(normal, ["route_id", "dow", "hour"])
+    return judged.withColumn("z", z).where(F.abs("z") >= threshold).select(
+        "id",
+        "route_id",
+        "timestamp",
+        F.when(F.col("z") > 0, "spike").otherwise("drop").alias("anomaly_type"),
+        F.abs("z").alias("score"),
+        F.col("vehicle_count").alias("observed_value"),
+        F.col("mean_volume").alias("expected_value"),
+    )
+
+
 # --------------------------------------------------------------------------- isolation forest
 
 FOREST_FEATURES = ["vehicle_count", "hour", "dow", "is_weekend", "rolling_mean_3h", "rolling_std_6h"]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlens.functions.expressions import hour_floor, nan_to_null, weekday_monday0
+from roadlens.functions.expressions import HOUR_MICROS, hour_floor, micros_between, nan_to_null, weekday_monday0
 from roadlens.operators.numbering import numbered
 
 MAX_RECORD_LIMIT = 5000
@@ -419,3 +419,41 @@ def alert_hit_rate(alerts: DataFrame, points: DataFrame, series: DataFrame) -> D
         F.count_if(checked & (F.col("level") >= needed - 1e-9)).alias("hits"),
     )
     return counts.withColumn("hit_rate", F.col("hits") / F.nullif("checked", F.lit(0)))
+
+
+def forecast_in_force(obs: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each reading beside the forecast that users saw when it was taken.
+
+    That is the latest run of its route generated before the reading with a point in the
+    reading's hour; runs generated at the same time go by the larger id. Readings that no run
+    covers keep their row. Per route hour, only the last run from before the hour and the
+    few generated within it can be in force, so readings meet one short list on a key of route
+    and hour, and a busy route spreads over many tasks.
+    """
+    points = runs.select("route_id", F.col("id").alias("run_id"), "generated_at", F.posexplode("data").alias("place", "point"))
+    points = (
+        points.groupBy("route_id", hour_floor("point.timestamp").alias("hour"), "generated_at", "run_id")
+        .agg(F.min_by("point", "place").alias("point"))
+        .withColumn("run", F.struct("generated_at", "run_id", "point.predicted_volume", "point.lower_bound", "point.upper_bound"))
+    )
+    earlier = F.col("generated_at") < F.col("hour")
+    lists = points.groupBy("route_id", "hour").agg(
+        F.max_by(F.when(earlier, F.col("run")), F.when(earlier, F.struct("generated_at", "run_id"))).alias("last_before"),
+        F.collect_list(F.when(~earlier, F.col("run"))).alias("within"),
+    )
+    lists = lists.select("route_id", "hour", F.array_compact(F.concat(F.array("last_before"), "within")).alias("runs"))
+    reading = obs.select("id", "route_id", "timestamp", nan_to_null("vehicle_count").alias("volume"), hour_floor("timestamp").alias("hour"))
+    seen = F.filter("runs", lambda run: run["generated_at"] < F.col("timestamp"))
+    joined = reading.join(lists, ["route_id", "hour"], "left").withColumn("run", F.array_max(seen))
+    predicted, lower, upper = (nan_to_null(f"run.{c}") for c in ("predicted_volume", "lower_bound", "upper_bound"))
+    return joined.select(
+        "id",
+        "route_id",
+        "timestamp",
+        "run.run_id",
+        (micros_between("run.generated_at", "timestamp") / HOUR_MICROS).alias("lead_hours"),
+        predicted.alias("predicted_volume"),
+        (F.col("volume") - predicted).alias("error"),
+        # Spelled out, since a single missing bound leaves the answer open even if the other one decides it.
+        F.when(F.col("volume").isNotNull() & lower.isNotNull() & upper.isNotNull(), F.col("volume").between(lower, upper)).alias("within_band"),
+    )

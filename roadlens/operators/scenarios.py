@@ -256,3 +256,39 @@ def scenario_sweep(baselines: DataFrame, intensities: list[float] | None = None)
         "capacity_mult", _catalog_value(F.col("scenario_type"), 1)
     )
     return impact_columns(df).select("route_id", "scenario_type", "intensity", *_rounded_impact())
+
+
+LEAST_CURVE_READINGS = 8
+MOST_CURVE_LOAD = 1.5
+
+
+def delay_curve(obs: DataFrame, baselines: DataFrame) -> DataFrame:
+    """Fits the travel-time curve ``a (1 + alpha x^4)`` to each route's measured speeds.
+
+    ``x`` is a reading's volume as a share of the route's capacity, and the travel time is
+    the minutes that a kilometre took. Least squares of the time on ``x^4`` comes from
+    sums that combine before the shuffle. Routes with too few usable readings, or with all
+    of them at one load, get no curve; a curve without a positive free-flow time has no
+    ``alpha``.
+    """
+    load = F.greatest(F.lit(0.0), F.col("vehicle_count") / F.col("capacity"))
+    measured = obs.where((F.col("avg_speed") > 0) & (F.col("avg_speed") < float("inf")) & ~F.isnan("vehicle_count"))
+    used = (
+        measured.join(baselines.select("route_id", "capacity"), "route_id")
+        .select("route_id", load.alias("x"), (60.0 / F.col("avg_speed")).alias("minutes"))
+        .where(F.col("x") <= MOST_CURVE_LOAD)
+    )
+    x4 = F.pow("x", F.lit(4.0))
+    fits = used.groupBy("route_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        (F.min("x") < F.max("x")).alias("varies"),
+        F.regr_intercept("minutes", x4).alias("intercept"),
+        F.regr_slope("minutes", x4).alias("slope"),
+    )
+    fitted = (F.col("readings") >= LEAST_CURVE_READINGS) & F.col("varies")
+    return baselines.select("route_id").join(fits, "route_id", "left").select(
+        "route_id",
+        F.coalesce("readings", F.lit(0).cast("long")).alias("readings"),
+        F.when(fitted, F.col("intercept")).alias("free_flow_min_per_km"),
+        F.when(fitted & (F.col("intercept") > 0), F.col("slope") / F.col("intercept")).alias("alpha"),
+    )

@@ -121,6 +121,11 @@ def network_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def foreseen_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = (read_table(spark, tables_dir, name) for name in ("anomaly_records", "route_links", "route_alerts"))
+    return incident_ops.foreseen_incidents(*tables)
+
+
 def zscore_anomalies(
     spark: SparkSession, tables_dir: str, threshold: float = 2.75, routes: list[str] | None = None
 ) -> DataFrame:
@@ -269,6 +274,12 @@ def route_baselines(spark: SparkSession, tables_dir: str, routes: list[str] | No
     return scenario_ops.route_baselines(series(spark, tables_dir, materialized=False, routes=routes))
 
 
+def delay_curve_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The what-if delay curve fitted to each route's measured speeds."""
+    obs = observations(spark, tables_dir).select("route_id", "vehicle_count", "avg_speed")
+    return scenario_ops.delay_curve(obs, route_baselines(spark, tables_dir))
+
+
 def approx_route_baselines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scenario_ops.route_baselines(series(spark, tables_dir, materialized=False), approximate=True)
 
@@ -382,6 +393,10 @@ def forecast_run_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_ops.forecast_run_points(read_table(spark, tables_dir, "forecast_runs"))
 
 
+def forecast_in_force(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report_ops.forecast_in_force(observations(spark, tables_dir), read_table(spark, tables_dir, "forecast_runs"))
+
+
 def forecast_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_ops.forecast_bands(forecast_run_points(spark, tables_dir))
 

@@ -25,7 +25,7 @@ from roadlens.operators import ingest as ingest_ops
 from roadlens.operators import profiles as profile_ops
 from roadlens.operators import scenarios as scenario_ops
 from roadlens.operators.series import SERIES_COLUMNS, hourly_series
-from roadlens.plans.common import materialize, observations, series
+from roadlens.plans.common import bucketed_by_route, materialize, observations, series
 from roadlens.sources import tables as tb
 from roadlens.sources.stores import Store, with_new_ids
 from roadlens.sources.uploads import read_upload_folder
@@ -107,9 +107,10 @@ def update_series(store: Store) -> DataFrame:
         return build_series(store, obs)
     newest_first = store.commits().orderBy(F.col("committed_at").desc())
     written = newest_first.where(F.array_contains("tables", "hourly_series")).first()
-    arrived = store.committed("traffic_records", tb.TRAFFIC_RECORDS).join(
-        _commits_after(store, written).select("batch_id"), "batch_id", "left_semi"
-    )
+    additions = _commits_after(store, written).where(F.array_contains("tables", "traffic_records"))
+    if additions.isEmpty():
+        return current_series(store)
+    arrived = store.committed("traffic_records", tb.TRAFFIC_RECORDS).join(additions.select("batch_id"), "batch_id", "left_semi")
     return refresh_series(store, obs, arrived, version=newest_first.first()["batch_id"])
 
 
@@ -388,11 +389,11 @@ def ingest_uploads(store: Store, lines: DataFrame) -> DataFrame:
     classified = materialize(ingest_ops.classify_lines(fresh), "classified_lines")
     new_clean = materialize(ingest_ops.clean_rows(classified), "clean_lines")
     first_id = store.next_id("traffic_records", tb.TRAFFIC_RECORDS)
-    records = with_new_ids(new_clean, first_id).select(*[f.name for f in tb.TRAFFIC_RECORDS.fields])
+    numbered = materialize(with_new_ids(new_clean, first_id), "new_records")
     store.write_batch(
         {
-            "traffic_records": records,
-            "ingested_lines": new_clean,
+            "traffic_records": numbered.select(*[f.name for f in tb.TRAFFIC_RECORDS.fields]),
+            "ingested_lines": numbered,
             "upload_rejects": ingest_ops.upload_rejects(classified),
             "upload_reports": ingest_ops.upload_report(classified),
         },
@@ -410,16 +411,66 @@ def upload_ingest(spark: SparkSession, tables_dir: str, store_dir: str | None =
     return ingest_uploads(store, tb.read_table(spark, tables_dir, "upload_lines"))
 
 
+UPLOADED_RECORDS = T.StructType(
+    [T.StructField("upload_id", T.LongType()), T.StructField("id", T.LongType()), T.StructField("route_id", T.StringType())]
+)
+
+
+def latest_uploads(lines: DataFrame) -> DataFrame:
+    """``upload_id`` of the last upload of every account; of uploads at the same time, the one with the larger id."""
+    newest = F.max(F.struct("uploaded_at", "upload_id"))
+    return lines.groupBy("uploaded_by").agg(newest.alias("newest")).select("newest.upload_id")
+
+
+def withdraw_uploads(store: Store, upload_ids: DataFrame) -> DataFrame:
+    """Deletes the records that the given uploads added, and returns the hourly series without them.
+
+    The deletion and the new series of the routes that lost records become visible with
+    one commit; other routes are not touched. Unknown ids, and uploads withdrawn before,
+    change nothing. A withdrawn upload counts as taken in, so it does not come back when
+    its files are read again.
+    """
+    update_series(store)
+    added = store.read("ingested_lines", UPLOADED_RECORDS)
+    lost = materialize(added.join(upload_ids.select("upload_id").distinct(), "upload_id", "left_semi"), "withdrawn_records")
+    if not lost.isEmpty():
+        ids, touched = lost.select("id"), lost.select("route_id").distinct()
+        obs = store.read("traffic_records", tb.TRAFFIC_RECORDS).select("id", "route_id", "timestamp", "vehicle_count")
+        left = obs.join(touched, "route_id", "left_semi").join(ids, "id", "left_anti")
+        store.write_batch(
+            {
+                "deleted_traffic_records": ids,
+                "deleted_ingested_lines": ids,
+                "hourly_series": hourly_series(left.drop("id")),
+                "refreshed_routes": touched,
+            },
+            label="withdrawal",
+        )
+    return current_series(store)
+
+
+def upload_withdrawal(
+    spark: SparkSession, tables_dir: str, upload_ids: list[int] | None = None, store_dir: str | None = None
+) -> DataFrame:
+    """Takes all uploads in, withdraws ``upload_ids`` (by default each account's latest), and returns the series left."""
+    store = _store(spark, tables_dir, store_dir, "upload_withdrawal", ["traffic_records"])
+    lines = tb.read_table(spark, tables_dir, "upload_lines")
+    ingest_uploads(store, lines)
+    chosen = latest_uploads(lines) if upload_ids is None else spark.createDataFrame([(i,) for i in upload_ids], UPLOAD_IDS)
+    return withdraw_uploads(store, chosen)
+
+
 def ingest_files(
-    spark: SparkSession, folder: str, store_dir: str, uploaded_by: int | None = None
+    spark: SparkSession, folder: str, store_dir: str, uploaded_by: int | None = None, tables_dir: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Takes all CSV files of ``folder`` through cleaning into the store.
+    """Takes all CSV files of ``folder`` through cleaning into the store, on top of the tables of ``tables_dir``.
 
     Returns the clean rows, and ``file_name, reason`` of the files refused whole. Files
     taken in earlier are not parsed again.
     """
     lines, refused = read_upload_folder(spark, folder, uploaded_by)
-    return ingest_uploads(Store(spark, store_dir), lines), refused
+    bases = {"traffic_records": tb.read_table(spark, tables_dir, "traffic_records")} if tables_dir else {}
+    return ingest_uploads(Store(spark, store_dir, bases), lines), refused
 
 
 def manual_record_append(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -432,6 +483,80 @@ def manual_record_append(spark: SparkSession, tables_dir: str, store_dir: str |
     return entries
 
 
+# ----------------------------------------------------------------- chosen routes
+
+
+def chosen_routes_report(
+    spark: SparkSession, tables_dir: str, route_ids: list[str] | None = None, store_dir: str | None = None
+) -> DataFrame:
+    """Forecast, alerts, anomalies and recommendations of the requested routes, or why a route has none.
+
+    Without ``route_ids``, every route of the stored what-if requests counts as requested. A
+    table of the requested routes, and of those they are compared with, filters the
+    observations as they are read, so nothing is computed or stored for other routes. Each
+    route's values equal those of the jobs for the whole network. ``status`` is ``unknown`` for
+    routes without a reading, ``too_short`` for those without an hourly series, else ``ok``.
+    """
+    store = _store(spark, tables_dir, store_dir, "chosen_routes_report", ["anomaly_records"])
+    if route_ids is None:
+        requested = tb.read_table(spark, tables_dir, "scenario_requests").select("route_id").dropna()
+    else:
+        requested = spark.createDataFrame([(r,) for r in route_ids], REFRESHED_ROUTES)
+    requested = materialize(requested.distinct(), "requested_routes")
+    links = tb.read_table(spark, tables_dir, "route_links").join(requested, "route_id", "left_semi")
+    compared = requested.union(links.select("sibling_id").dropna()).distinct()
+    obs = observations(spark, tables_dir).select("route_id", "timestamp", "vehicle_count")
+    all_series = bucketed_by_route(hourly_series(obs.join(compared, "route_id", "left_semi")), "compared_series", ("route_id", "step"))
+    s = bucketed_by_route(all_series.join(requested, "route_id", "left_semi"), "requested_series", ("route_id", "step"))
+
+    run = fc.ForecastRun(s, horizon="24h")
+    forecast = materialize(run.forecast(), "forecast")
+    alerts = materialize(alert_ops.forecast_alerts(forecast, s), "alerts")
+    store_forecast_batch(store, forecast, alerts, "24h", uuid.uuid4().hex)
+    found = save_anomalies(store, anomaly_ops.detect_anomalies(s))
+
+    def listed(rows: DataFrame, name: str, order: str, *columns: str) -> DataFrame:
+        """The rows of each route as one array, in order."""
+        ordered = F.array_sort(F.collect_list(F.struct(F.col(order).alias("place"), F.struct(*columns).alias("row"))))
+        return rows.groupBy("route_id").agg(F.transform(ordered, lambda r: r["row"]).alias(name))
+
+    known = obs.join(requested, "route_id", "left_semi").select("route_id").distinct().withColumn("known", F.lit(True))
+    balance = profile_ops.load_balancing(all_series, links).where("imbalanced")
+    report = (
+        requested.join(known, "route_id", "left")
+        .join(run_records(forecast, "24h").select("route_id", "model_used", F.col("data").alias("forecast")), "route_id", "left")
+        .join(listed(alerts, "alerts", "alert_order", "alert_type", "severity", "window_start", "window_end"), "route_id", "left")
+        .join(
+            listed(found, "anomalies", "timestamp", "timestamp", "anomaly_type", "score", "observed_value", "expected_value", "method"),
+            "route_id",
+            "left",
+        )
+        .join(
+            listed(profile_ops.quiet_travel_windows(s), "travel_windows", "rank", "hour", "label", "avg_volume", "savings_pct"),
+            "route_id",
+            "left",
+        )
+        .join(balance.select("route_id", F.col("from_route").alias("shift_from"), F.col("to_route").alias("shift_to")), "route_id", "left")
+    )
+    status = F.when(F.col("known").isNull(), "unknown").when(F.col("forecast").isNull(), "too_short").otherwise("ok")
+
+    def or_empty(name: str) -> F.Column:
+        nothing = F.array().cast(report.schema[name].dataType)
+        return F.when(F.col("forecast").isNotNull(), F.coalesce(name, nothing)).alias(name)
+
+    return report.select(
+        "route_id",
+        status.alias("status"),
+        "model_used",
+        "forecast",
+        or_empty("alerts"),
+        or_empty("anomalies"),
+        "travel_windows",
+        "shift_from",
+        "shift_to",
+    )
+
+
 # ----------------------------------------------------------------- what-if runs
 
 

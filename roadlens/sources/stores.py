@@ -13,6 +13,9 @@ every table of the batch is complete. So
 
 A store table may sit on top of a read-only *base* table (the table as first
 delivered); reads return the base rows plus every committed batch.
+
+Nothing is ever rewritten, so rows are deleted by their ids: a batch of table
+``deleted_<table>`` names them, and reads leave them out from its commit on.
 """
 
 from __future__ import annotations
@@ -36,14 +39,22 @@ COMMIT_SCHEMA = T.StructType(
 )
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The Parquet files under ``path``, or an empty frame when nothing was written there yet."""
+IDS = T.StructType([T.StructField("id", T.LongType())])
+
+
+def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     try:
         df = spark.read.schema(schema).parquet(path)
         df.schema  # resolves the path now rather than at the first action
         return df
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return None
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet files under ``path``, or an empty frame when nothing was written there yet."""
+    found = _read_or_none(spark, path, schema)
+    return spark.createDataFrame([], schema) if found is None else found
 
 
 class Store:
@@ -68,13 +79,18 @@ class Store:
         return rows.join(done, "batch_id", "left_semi").select(*[f.name for f in full.fields])
 
     def read(self, table: str, schema: T.StructType) -> DataFrame:
-        """Base rows plus committed rows of ``table``, in ``schema``'s columns."""
-        names = [f.name for f in schema.fields]
+        """Base rows plus committed rows of ``table`` without deleted ones, in ``schema``'s columns."""
+        wanted = names = [f.name for f in schema.fields]
+        deletes = _read_or_none(self.spark, self._table_dir(f"deleted_{table}"), IDS) is not None
+        if deletes and "id" not in names:
+            schema, names = T.StructType([*schema.fields, *IDS.fields]), [*names, "id"]
         out = self.committed(table, schema).select(*names)
         base = self.bases.get(table)
         if base is not None:
             out = base.select(*names).unionByName(out)
-        return out
+        if deletes:
+            out = out.join(self.committed(f"deleted_{table}", IDS), "id", "left_anti")
+        return out.select(*wanted)
 
     def write_batch(self, frames: dict[str, DataFrame], label: str = "", numbered: str | None = None) -> str:
         """Write every frame as one batch of its table, then commit them together.
@@ -98,7 +114,7 @@ class Store:
     def _top_id(self, table: str, batch_id: str) -> int | None:
         """The highest id in one batch; null for a batch without rows."""
         path = os.path.join(self._table_dir(table), f"batch_id={batch_id}")
-        ids = _read_or_empty(self.spark, path, T.StructType([T.StructField("id", T.LongType())]))
+        ids = _read_or_empty(self.spark, path, IDS)
         return ids.agg(F.max("id")).first()[0]
 
     def next_id(self, table: str, schema: T.StructType) -> int:

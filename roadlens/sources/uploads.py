@@ -92,16 +92,25 @@ def _normalized(name: Column) -> Column:
     return F.replace(F.lower(F.regexp_replace(name, r"^\s+|\s+$", "")), F.lit(" "), F.lit("_"))
 
 
+def _widest_header(spark: SparkSession, folder: str) -> int:
+    """An upper bound of the columns that any file of ``folder`` has: the commas of its first line, and one."""
+    lines = spark.read.text(folder).select(
+        F.col("_metadata.file_path").alias("path"), F.monotonically_increasing_id().alias("seq"), "value", "_metadata.file_block_start"
+    )
+    first = lines.where("file_block_start = 0").groupBy("path").agg(F.min_by("value", "seq").alias("header"))
+    return (first.agg(F.max(F.regexp_count("header", F.lit(",")))).first()[0] or 0) + 1
+
+
 def read_upload_folder(
-    spark: SparkSession, folder: str, uploaded_by: int | None = None, max_columns: int = 100
+    spark: SparkSession, folder: str, uploaded_by: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Lines of all files in ``folder`` in the upload-lines shape, and ``file_name, reason`` of files refused whole.
 
     All files are read in one scan, each by its own header. A file's upload id is a
     hash of its path, so a file taken in once is known again; its upload time is the
-    time it was last changed. Columns are looked for among the first ``max_columns``.
+    time it was last changed.
     """
-    names = [f"c{i}" for i in range(max_columns)]
+    names = [f"c{i}" for i in range(_widest_header(spark, folder))]
     scan = spark.read.schema(", ".join(f"{n} string" for n in names)).option("escape", '"').csv(folder)
     raw = scan.select(
         F.col("_metadata.file_path").alias("path"),

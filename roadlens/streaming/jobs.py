@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadlens.functions.expressions import add_hours
+from roadlens.operators.anomalies import normal_volumes, unusual_readings
 from roadlens.operators.reports import hourly_volume
+from roadlens.operators.series import hourly_series
 from roadlens.plans.pipelines import ingest_uploads
 from roadlens.sources import tables as tb
 from roadlens.sources.stores import Store
@@ -157,6 +159,62 @@ def upload_ingest_stream(
     return _run(lines, "append", write, checkpoint_dir, available_now)
 
 
+READING_ANOMALIES = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("route_id", T.StringType()),
+        T.StructField("timestamp", T.TimestampNTZType()),
+        T.StructField("anomaly_type", T.StringType()),
+        T.StructField("score", T.DoubleType()),
+        T.StructField("observed_value", T.DoubleType()),
+        T.StructField("expected_value", T.DoubleType()),
+    ]
+)
+
+NORMAL_VOLUMES = T.StructType(
+    [
+        T.StructField("route_id", T.StringType()),
+        T.StructField("dow", T.IntegerType()),
+        T.StructField("hour", T.IntegerType()),
+        T.StructField("mean_volume", T.DoubleType()),
+        T.StructField("sd", T.DoubleType()),
+    ]
+)
+
+
+def frozen_normal_volumes(store: Store, obs: DataFrame) -> DataFrame:
+    """The normal volumes stored before, or else those of ``obs``, stored for all later runs."""
+    if store.committed("normal_volumes", NORMAL_VOLUMES).isEmpty():
+        store.write_batch({"normal_volumes": normal_volumes(hourly_series(obs))}, label="normal_volumes")
+    return store.read("normal_volumes", NORMAL_VOLUMES)
+
+
+def anomaly_watch_stream(
+    spark: SparkSession,
+    source: str,
+    normal: DataFrame,
+    output_dir: str,
+    checkpoint_dir: str,
+    after: str | None = None,
+    threshold: float = 2.75,
+    files_per_batch: int | None = None,
+    available_now: bool = True,
+):
+    """Compares arriving readings with fixed normal volumes and writes each anomaly once.
+
+    No state is kept, so the findings do not depend on batches or on the order of
+    arrival. With ``after``, readings stored up to that time are passed over.
+    """
+    obs = _stream(spark, source, tb.TRAFFIC_RECORDS, files_per_batch)
+    if after:
+        obs = obs.where(F.col("created_at") > F.lit(after).cast("timestamp_ntz"))
+    return _run(unusual_readings(obs, normal, threshold), "append", _log_sink(output_dir), checkpoint_dir, available_now)
+
+
+def anomaly_watch_view(spark: SparkSession, output_dir: str) -> DataFrame:
+    return _latest(spark, output_dir, READING_ANOMALIES, ["id"])
+
+
 def _table_stream_source(tables_dir: str, name: str) -> str:
     """A path the file source can watch for one table: its folder, or its single file by glob."""
     return tb.table_path(tables_dir, name) + "*"
@@ -177,6 +235,18 @@ def stream_ingest_monitor(spark: SparkSession, tables_dir: str, work_dir: str |
     return ingest_monitor_view(spark, out)
 
 
+def stream_anomaly_watch(
+    spark: SparkSession, tables_dir: str, cutoff: str = "2024-07-01 00:00:00", threshold: float = 2.75, work_dir: str | None = None
+) -> DataFrame:
+    """Learns normal volumes from readings stored up to ``cutoff``, then watches the later ones as a stream."""
+    work = work_dir or tb.new_workspace(spark, "stream_anomaly_watch")
+    before = tb.read_table(spark, tables_dir, "traffic_records").where(F.col("created_at") <= F.lit(cutoff).cast("timestamp_ntz"))
+    normal = frozen_normal_volumes(Store(spark, os.path.join(work, "store")), before.select("route_id", "timestamp", "vehicle_count"))
+    out, source = os.path.join(work, "anomalies"), _table_stream_source(tables_dir, "traffic_records")
+    anomaly_watch_stream(spark, source, normal, out, os.path.join(work, "_checkpoint"), cutoff, threshold)
+    return anomaly_watch_view(spark, out)
+
+
 def stream_upload_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Streams the upload lines through the ingest and returns the rows it stored, with their line keys."""
     work = work_dir or tb.new_workspace(spark, "stream_upload_ingest")

@@ -38,6 +38,8 @@ CASES = {
     "scenario_catalog": (jobs.scenario_catalog, ["scenario_type"]),
     "sibling_load_timeline": (jobs.sibling_load_timeline, ["route_id", "sibling_id", "hour_start"]),
     "alert_hit_rate": (jobs.alert_hit_rate, ["route_id", "severity"]),
+    "delay_curve_calibration": (jobs.delay_curve_calibration, ["route_id"]),
+    "forecast_in_force": (jobs.forecast_in_force, ["id"]),
     "load_balancing": (jobs.load_balancing, ["route_id"]),
     "route_link_check": (jobs.route_link_check, ["route_id", "position", "sibling_id", "status"]),
     "route_volume_ranking": (jobs.route_volume_ranking, ["route_id"]),
