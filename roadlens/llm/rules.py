@@ -20,8 +20,8 @@ from roadlens.llm.arrays import (
     text_pieces,
     words_of,
 )
-from roadlens.llm.filters import HashFilter
-from roadlens.sources.tables import read_table
+from roadlens.llm.filters import HashFilter, without_keys
+from roadlens.sources.tables import materialize, read_table
 
 GRAM_BYTES = 4
 GRAM_BUCKETS = 1 << 16
@@ -114,14 +114,16 @@ def gram_counts(texts: DataFrame) -> np.ndarray:
 def gram_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text") -> np.ndarray:
     """Log ratio of each bucket's probability in trusted texts and in all texts.
 
-    Every document whose key is in ``trusted`` counts as trusted. A filter of fixed size
-    sorts out most others before the join, so that a long list of trusted documents moves
-    little more than their own texts.
+    Every document whose key is in ``trusted`` counts as trusted. A filter of fixed size picks
+    them out where they lie, and a join of keys alone tells which others it let through, so
+    that hardly any text is moved however many documents are trusted.
     """
     keys = trusted.select(F.col(key).cast(docs.schema[key].dataType).alias("trusted_key")).dropna().distinct()
     likely = HashFilter(keys.select(F.xxhash64("trusted_key")))
-    own = docs.select(F.col(key).alias("own_key"), F.col(text).alias("own_text"))
-    chosen_docs = own.where(likely.column(F.xxhash64("own_key"))).join(keys, F.col("own_key") == F.col("trusted_key"), "left_semi")
+    own = docs.select(F.col(key).alias("own_key"), F.col(text).alias("own_text")).where("own_key is not null")
+    passed = own.where(likely.column(F.xxhash64("own_key")))
+    wrongly = passed.select("own_key").join(keys, F.col("own_key") == F.col("trusted_key"), "left_anti")
+    chosen_docs = without_keys(passed, materialize(wrongly, "wrongly_passed"), "own_key")
     total, chosen = gram_counts(docs.select(text)), gram_counts(chosen_docs.select("own_text"))
     share = np.maximum(total, 1) / np.maximum(total, 1).sum()
     return np.log((chosen + BORROWED_GRAMS * share) / (chosen.sum() + BORROWED_GRAMS)) - np.log(share)

@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from roadlens.llm import pages, ranking, rules, secrets, tokens
+from roadlens.llm import filters, pages, ranking, rules, secrets, tokens
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD_TEXTS = [None, "", " \n\t ", "a", "a a a a a a", "é x\x85y", "x" * 30_000, "Aa bB\r\n\naa\n aa\naa", "b\nb\n\nb"]
@@ -52,6 +52,18 @@ def test_unlike_texts_fail_the_ratio(spark):
     assert kept == set(range(40))
 
 
+def test_only_documents_of_trusted_keys_count(spark, monkeypatch):
+    # With so few bits the filter lets most documents through, trusted or not.
+    texts = [" ".join(f"{word}{i}" for i in range(60)) for word in ("river", "stone", "cloud")] * 30
+    docs = table(spark, [*texts, None])
+    trusted = docs.where("doc_id % 3 = 0").select("doc_id")
+    exact = rules.gram_ratios(docs, trusted)
+    monkeypatch.setattr(rules, "HashFilter", lambda hashes: filters.HashFilter(hashes, 64))
+    assert (rules.gram_ratios(docs, trusted) == exact).all() and exact.any()
+    total, chosen = (rules.gram_counts(d.select("text")) for d in (docs, docs.where("doc_id % 3 = 0")))
+    assert (exact[chosen > 0] > exact[(total > 0) & (chosen == 0)].max()).all()
+
+
 def test_a_style_rare_among_many_good_documents_is_trusted(spark, tmp_path):
     ids = spark.range(20_100).withColumnRenamed("id", "doc_id")
     rare = [r.doc_id for r in ids.orderBy(F.xxhash64("doc_id").desc()).limit(20).collect()]
