@@ -174,7 +174,7 @@ EXACT_FIT = 1e-9
 REGRESSORS = ["x_step", "x_hsin", "x_hcos", "x_dsin", "x_dcos", "x_wknd"]
 
 
-def _with_regressors(df: DataFrame) -> DataFrame:
+def with_regressors(df: DataFrame) -> DataFrame:
     hour = F.col("hour").cast("double")
     dow = F.col("dow").cast("double")
     return (
@@ -187,11 +187,11 @@ def _with_regressors(df: DataFrame) -> DataFrame:
     )
 
 
-_PAIRS = [(i, j) for i in range(6) for j in range(i, 6)]
+PAIRS = [(i, j) for i in range(6) for j in range(i, 6)]
 
 
 @F.pandas_udf(T.ArrayType(T.DoubleType()))
-def _solve_normal_equations(cov: pd.Series, cxy: pd.Series) -> pd.Series:
+def solve_normal_equations(cov: pd.Series, cxy: pd.Series) -> pd.Series:
     """Minimum-norm least-squares slopes from centred moments, batched over routes.
 
     ``pinv`` of the regressor covariance gives the minimum-norm solution on
@@ -201,7 +201,7 @@ def _solve_normal_equations(cov: pd.Series, cxy: pd.Series) -> pd.Series:
         return pd.Series([], dtype=object)
     upper = np.stack(cov.to_numpy())
     m = np.zeros((len(cov), 6, 6))
-    for p, (i, j) in enumerate(_PAIRS):
+    for p, (i, j) in enumerate(PAIRS):
         m[:, i, j] = upper[:, p]
         m[:, j, i] = upper[:, p]
     rhs = np.stack(cxy.to_numpy())
@@ -219,7 +219,7 @@ def linear_coefficients(data: DataFrame) -> DataFrame:
     coefficients apply to the raw step.
     """
     shift = (F.col("n_fold") - 1) / 2.0
-    x = _with_regressors(data).withColumn("x_step", F.col("x_step") - shift).withColumn("shift", shift)
+    x = with_regressors(data).withColumn("x_step", F.col("x_step") - shift).withColumn("shift", shift)
     values = [*REGRESSORS, "vehicle_count"]
     pairs = [(a, b) for i, a in enumerate(values) for b in values[i:] if a != "vehicle_count" or b != "vehicle_count"]
     aggs = [F.count(F.lit(1)).cast("double").alias("m_n"), F.max("shift").alias("shift")]
@@ -236,8 +236,8 @@ def linear_coefficients(data: DataFrame) -> DataFrame:
 
     coef = moments.withColumn(
         "beta",
-        _solve_normal_equations(
-            F.array(*[cov(REGRESSORS[i], REGRESSORS[j]) for i, j in _PAIRS]),
+        solve_normal_equations(
+            F.array(*[cov(REGRESSORS[i], REGRESSORS[j]) for i, j in PAIRS]),
             F.array(*[cov(c, "vehicle_count") for c in REGRESSORS]),
         ),
     )
@@ -264,8 +264,8 @@ def linear_model(data: DataFrame, targets: DataFrame) -> DataFrame:
     """
     coef = linear_coefficients(data)
     cols = [*KEY, "timestamp", *REGRESSORS]
-    past = _with_regressors(data).select(*cols, "vehicle_count", F.lit(False).alias("future"))
-    ahead = _with_regressors(targets).select(*cols, F.lit(None).cast("double").alias("vehicle_count"), F.lit(True).alias("future"))
+    past = with_regressors(data).select(*cols, "vehicle_count", F.lit(False).alias("future"))
+    ahead = with_regressors(targets).select(*cols, F.lit(None).cast("double").alias("vehicle_count"), F.lit(True).alias("future"))
     t = past.unionByName(ahead).join(coef, KEY, "inner").withColumn("fitted", _fitted())
     fold = Window.partitionBy(*KEY)
     resid = F.when(~F.col("future"), F.col("vehicle_count") - F.col("fitted"))

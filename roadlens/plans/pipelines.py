@@ -22,6 +22,7 @@ from roadlens.operators import alerts as alert_ops
 from roadlens.operators import anomalies as anomaly_ops
 from roadlens.operators import forecasting as fc
 from roadlens.operators import ingest as ingest_ops
+from roadlens.operators import model_state as state_ops
 from roadlens.operators import profiles as profile_ops
 from roadlens.operators import scenarios as scenario_ops
 from roadlens.operators.series import SERIES_COLUMNS, hourly_series
@@ -130,6 +131,66 @@ def hourly_series_refresh(
     return refresh_series(store, obs.drop("created_at"), after.drop("created_at"), version=cutoff)
 
 
+# ----------------------------------------------------------------- stored model state
+
+
+def _routes_last_batch(store: Store, commits: DataFrame) -> DataFrame:
+    """The batch holding each route's current model state, as ``route_id, batch_id``."""
+    dated = store.committed("model_levels", state_ops.LEVELS).join(commits.select("batch_id", "committed_at"), "batch_id")
+    return dated.groupBy("route_id").agg(F.max_by("batch_id", "committed_at").alias("batch_id"))
+
+
+def current_models(store: Store) -> state_ops.State:
+    """The latest stored model state of every route."""
+    latest = _routes_last_batch(store, store.commits())
+    levels = store.committed("model_levels", state_ops.LEVELS).join(latest, ["route_id", "batch_id"], "left_semi")
+    buckets = store.committed("model_buckets", state_ops.BUCKETS).join(latest, ["route_id", "batch_id"], "left_semi")
+    return levels.select(*state_ops.LEVELS.names), buckets.select(*state_ops.BUCKETS.names)
+
+
+def refresh_models(store: Store, all_obs: DataFrame, new_obs: DataFrame, version: str) -> None:
+    """Merges newly arrived observations into the stored model state.
+
+    Readings after a route's last observed hour extend its state. Where a reading adds to,
+    fills or precedes older hours, and for new routes, the state is fitted anew from
+    ``all_obs``, which is read for these routes only. Other routes keep their stored rows,
+    and a version merged before is not merged again.
+    """
+    label = f"models:{version}"
+    if not store.commits().where(F.col("label") == label).isEmpty():
+        return
+    old = current_models(store)
+    arrived = materialize(state_ops.readings(new_obs), "arrived_readings")
+    step = state_ops.grid_step("t0", "timestamp")
+    changes_old = F.col("t0").isNull() | (F.col("timestamp") < F.col("t0")) | (F.col("y").isNotNull() & (step < F.col("n")))
+    known = arrived.join(old[0].select("route_id", "t0", "n"), "route_id", "left")
+    touched = known.groupBy("route_id").agg(F.bool_or(F.coalesce(changes_old, F.lit(False))).alias("anew"))
+    touched = materialize(touched, "touched_routes")
+    anew, extended = touched.where("anew"), touched.where("NOT anew")
+    fitted = state_ops.fit_state(all_obs.join(anew, "route_id", "left_semi"))
+    kept = tuple(part.join(extended, "route_id", "left_semi") for part in old)
+    longer = state_ops.extend_state(kept, arrived.join(extended, "route_id", "left_semi"))
+    levels, buckets = (a.unionByName(b) for a, b in zip(fitted, longer))
+    store.write_batch({"model_levels": levels, "model_buckets": buckets}, label=label)
+
+
+def model_state_refresh(
+    spark: SparkSession, tables_dir: str, cutoff: str = "2024-07-01 00:00:00", store_dir: str | None = None
+) -> DataFrame:
+    """Stores the models' state as of ``cutoff``, merges the later observations and forecasts the next 24 hours from it.
+
+    A store that already holds model state is only refreshed.
+    """
+    store = _store(spark, tables_dir, store_dir, "model_state_refresh", [])
+    obs = observations(spark, tables_dir).select("route_id", "timestamp", "vehicle_count", "created_at")
+    w = F.lit(cutoff).cast("timestamp_ntz")
+    if store.commits().where(F.array_contains("tables", "model_levels")).isEmpty():
+        levels, buckets = state_ops.fit_state(obs.where(F.col("created_at") <= w))
+        store.write_batch({"model_levels": levels, "model_buckets": buckets}, label="models:first")
+    refresh_models(store, obs, obs.where(F.col("created_at") > w), version=cutoff)
+    return state_ops.forecast_from_state(current_models(store))
+
+
 # ----------------------------------------------------------------- anomalies
 
 
