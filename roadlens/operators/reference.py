@@ -16,9 +16,13 @@ from importlib import resources
 RELATIONS = ("hourly_series", "upload_classified", "route_baselines")
 
 # Queries whose final result is, by design, that of another query: the upload
-# stream ends with exactly the rows of the batch upload ingest, and a refreshed
-# series table with the series built from all observations at once.
-SAME_RESULT = {"stream_upload_ingest": "upload_ingest", "hourly_series_refresh": "hourly_series"}
+# stream ends with exactly the rows of the batch upload ingest, and a refreshed or
+# streamed series table with the series built from all observations at once.
+SAME_RESULT = {
+    "stream_upload_ingest": "upload_ingest",
+    "hourly_series_refresh": "hourly_series",
+    "stream_hourly_series": "hourly_series",
+}
 
 
 def _text(name: str) -> str:

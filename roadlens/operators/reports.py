@@ -457,3 +457,30 @@ def forecast_in_force(obs: DataFrame, runs: DataFrame) -> DataFrame:
         # Spelled out, since a single missing bound leaves the answer open even if the other one decides it.
         F.when(F.col("volume").isNotNull() & lower.isNotNull() & upper.isNotNull(), F.col("volume").between(lower, upper)).alias("within_band"),
     )
+
+
+def weather_effects(obs: DataFrame) -> DataFrame:
+    """Volume and speed in each kind of weather as multiples of clear hours.
+
+    Normal values are the means of a route's clear readings in the same weekday and hour.
+    Readings are first summed by route, weekday, hour and weather, so only these sums meet
+    the normal values. A ratio without readings or with a divisor not above zero is null.
+    """
+    hour = ["route_id", "dow", "hour"]
+    kind = F.lower(F.regexp_replace("weather", r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))
+    measures = {"volume": "vehicle_count", "speed": "avg_speed"}
+    keys = ["route_id", weekday_monday0("timestamp").alias("dow"), F.hour("timestamp").alias("hour"), kind.alias("weather")]
+    rows = obs.select(*keys, *(F.when(F.abs(c) < float("inf"), F.col(c)).alias(m) for m, c in measures.items()))
+    sums = rows.where(F.col("weather") != "").groupBy(*hour, "weather").agg(
+        *(F.sum(m).alias(f"{m}_sum") for m in measures), *(F.count(m).alias(f"{m}_rows") for m in measures)
+    )
+    clear = sums.where(F.col("weather") == "clear")
+    normal = clear.select(*hour, *(F.try_divide(f"{m}_sum", f"{m}_rows").alias(f"{m}_normal") for m in measures))
+    known = {m: F.col(f"{m}_normal").isNotNull() for m in measures}
+    met = sums.join(normal, hour, "left").groupBy("weather").agg(
+        F.coalesce(F.sum(F.when(known["volume"], F.col("volume_rows"))), F.lit(0)).alias("readings"),
+        *(F.sum(F.when(known[m], F.col(f"{m}_sum"))).alias(m) for m in measures),
+        *(F.sum(F.col(f"{m}_normal") * F.col(f"{m}_rows")).alias(f"{m}_normal") for m in measures),
+    )
+    ratios = (F.when(F.col(f"{m}_normal") > 0, F.col(m) / F.col(f"{m}_normal")).alias(f"{m}_mult") for m in measures)
+    return met.select("weather", "readings", *ratios)

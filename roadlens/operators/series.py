@@ -89,7 +89,11 @@ def hourly_series(obs: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:
     point expands to itself plus the missing steps up to the next observed point,
     so filling needs no second pass over the grid.
     """
-    pts = _observed_grid_points(obs, min_points)
+    return _gap_free(_observed_grid_points(obs, min_points)).select(*SERIES_COLUMNS)
+
+
+def _gap_free(pts: DataFrame) -> DataFrame:
+    """Each observed grid point with the missing hours up to the next one, and the route's ``t0``."""
     start = F.when(F.col("is_first"), F.lit(0).cast("long")).otherwise(F.col("k"))
     end = F.coalesce(F.col("k_next") - 1, F.col("n") - 1)
     grid = pts.withColumn("step", F.explode(F.sequence(start, end)))
@@ -105,7 +109,40 @@ def hourly_series(obs: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:
         F.col("step"),
         value.alias("vehicle_count"),
         (F.col("step") != F.col("k")).alias("is_imputed"),
+        "t0",
+    )
+
+
+def changed_hours(points: DataFrame, batch: int) -> DataFrame:
+    """The hours of the series that the readings of one batch changed, with each route's ``t0``.
+
+    ``points`` holds every reading time of the routes in the batch: ``route_id, timestamp, y``
+    and the first and last batch that brought readings for it. A changed point changes the
+    filled hours on both sides; a reading before all others moves the grid, so that the whole
+    route changes.
+    """
+    earlier = F.when(F.col("first_batch") < batch, F.col("timestamp"))
+    span = points.groupBy("route_id").agg(
+        F.min("timestamp").alias("t0"),
+        F.max("timestamp").alias("t_last"),
+        F.min(earlier).alias("old_t0"),
+        F.max(earlier).alias("old_t_last"),
+    )
+    off = micros_between("t0", "timestamp")
+    seen = points.join(span, "route_id").where((off % HOUR_MICROS == 0) & F.col("y").isNotNull())
+    seen = seen.withColumn("k", (off / HOUR_MICROS).cast("long")).withColumn("is_new", F.col("last_batch") == batch)
+    ordered = Window.partitionBy("route_id").orderBy("k")
+    pts = seen.select(
+        "*",
+        (F.floor(micros_between("t0", "t_last") / HOUR_MICROS).cast("long") + 1).alias("n"),
+        F.lead("k").over(ordered).alias("k_next"),
+        F.lead("y").over(ordered).alias("y_next"),
+        F.lead("is_new").over(ordered).alias("next_is_new"),
+        F.lag("k").over(ordered).isNull().alias("is_first"),
     )
+    moved = F.col("old_t0").isNull() | (F.col("t0") < F.col("old_t0"))
+    longer = F.coalesce("next_is_new", F.col("t_last") > F.col("old_t_last"))
+    return _gap_free(pts.where(moved | F.col("is_new") | longer))
 
 
 def series_quality(obs: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:

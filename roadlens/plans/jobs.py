@@ -406,3 +406,7 @@ def forecast_realized_accuracy(spark: SparkSession, tables_dir: str) -> DataFram
     return report_ops.forecast_realized_accuracy(
         report_ops.forecast_run_points(runs), runs, series(spark, tables_dir, materialized=False)
     )
+
+
+def weather_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report_ops.weather_effects(observations(spark, tables_dir))

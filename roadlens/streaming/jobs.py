@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadlens.functions.expressions import add_hours
+from roadlens.functions.expressions import add_hours, nan_to_null
 from roadlens.operators.anomalies import normal_volumes, unusual_readings
 from roadlens.operators.reports import hourly_volume
-from roadlens.operators.series import hourly_series
+from roadlens.operators.series import MIN_POINTS, SERIES_COLUMNS, changed_hours, hourly_series
 from roadlens.plans.pipelines import ingest_uploads
 from roadlens.sources import tables as tb
 from roadlens.sources.stores import Store
@@ -215,6 +215,57 @@ def anomaly_watch_view(spark: SparkSession, output_dir: str) -> DataFrame:
     return _latest(spark, output_dir, READING_ANOMALIES, ["id"])
 
 
+READING_TIMES = T.StructType(
+    [
+        T.StructField("route_id", T.StringType()),
+        T.StructField("timestamp", T.TimestampNTZType()),
+        T.StructField("y", T.DoubleType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+LIVE_SERIES = T.StructType([*tb.HOURLY_SERIES.fields, T.StructField("t0", T.TimestampNTZType())])
+
+
+def hourly_series_stream(
+    spark: SparkSession,
+    source: str,
+    output_dir: str,
+    checkpoint_dir: str,
+    files_per_batch: int | None = None,
+    available_now: bool = True,
+):
+    """Keeps every route's gap-free hourly series current while readings arrive, however late.
+
+    The stream's state is the mean count per route and exact time. Each micro-batch logs the
+    times it changed under ``times`` and then writes only the hours of the series that follow
+    from them under ``series``. A repeated batch overwrites its own folders in both logs.
+    """
+    times, series = (os.path.join(output_dir, part) for part in ("times", "series"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # A stream's batches run in a session of their own.
+        session = batch.sparkSession
+        _log_sink(times)(batch, batch_id)
+        log = session.read.schema(READING_TIMES).parquet(times).where(F.col("batch_id") <= batch_id)
+        touched = log.where(F.col("batch_id") == batch_id).select("route_id").distinct()
+        points = log.join(touched, "route_id", "left_semi").groupBy("route_id", "timestamp").agg(
+            F.max_by("y", "batch_id").alias("y"), F.min("batch_id").alias("first_batch"), F.max("batch_id").alias("last_batch")
+        )
+        _log_sink(series)(changed_hours(points, batch_id), batch_id)
+
+    obs = _stream(spark, source, tb.TRAFFIC_RECORDS, files_per_batch)
+    means = obs.groupBy("route_id", "timestamp").agg(F.avg(nan_to_null("vehicle_count")).alias("y"))
+    return _run(means, "update", write, checkpoint_dir, available_now)
+
+
+def hourly_series_view(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The current series of every route with enough grid points; hours of a grid since moved are left out."""
+    rows = _latest(spark, os.path.join(output_dir, "series"), LIVE_SERIES, ["route_id", "t0", "timestamp"])
+    grids = rows.groupBy("route_id", "t0").agg(F.count(F.lit(1)).alias("n"))
+    current = grids.groupBy("route_id").agg(F.min("t0").alias("t0"), F.min_by("n", "t0").alias("n")).where(F.col("n") >= MIN_POINTS)
+    return rows.join(current, ["route_id", "t0"], "left_semi").select(*SERIES_COLUMNS)
+
+
 def _table_stream_source(tables_dir: str, name: str) -> str:
     """A path the file source can watch for one table: its folder, or its single file by glob."""
     return tb.table_path(tables_dir, name) + "*"
@@ -235,6 +286,14 @@ def stream_ingest_monitor(spark: SparkSession, tables_dir: str, work_dir: str |
     return ingest_monitor_view(spark, out)
 
 
+def stream_hourly_series(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Reads the observation table as a stream and returns the hourly series it has kept current."""
+    work = work_dir or tb.new_workspace(spark, "stream_hourly_series")
+    out = os.path.join(work, "hourly_series")
+    hourly_series_stream(spark, _table_stream_source(tables_dir, "traffic_records"), out, os.path.join(work, "_checkpoint"))
+    return hourly_series_view(spark, out)
+
+
 def stream_anomaly_watch(
     spark: SparkSession, tables_dir: str, cutoff: str = "2024-07-01 00:00:00", threshold: float = 2.75, work_dir: str | None = None
 ) -> DataFrame:

@@ -70,6 +70,8 @@ CASES = {
     "manual_record_append": (pipelines.manual_record_append, ["upload_id", "line_no"]),
     "observation_compaction": (pipelines.observation_compaction, ["id"]),
     "hourly_series_refresh": (pipelines.hourly_series_refresh, ["route_id", "timestamp"]),
+    "stream_hourly_series": (streaming.stream_hourly_series, ["route_id", "timestamp"]),
+    "weather_effects": (jobs.weather_effects, ["weather"]),
     "stream_hourly_volume": (streaming.stream_hourly_volume, ["route_id", "hour_start"]),
     "stream_ingest_monitor": (streaming.stream_ingest_monitor, ["day", "source"]),
     "forecast_realized_accuracy": (jobs.forecast_realized_accuracy, ["run_id"]),

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from roadlens.operators import ingest
+from roadlens.operators.series import hourly_series
 from roadlens.sources import tables as tb
 from roadlens.sources.stores import Store
 from roadlens.streaming import jobs as streaming
@@ -77,3 +78,30 @@ def test_upload_stream_equals_batch_ingest_across_restarts(spark, tmp_path, data
     assert reports.count() == len(ids) == reports.select("upload_id").distinct().count()
     stored = store.read("traffic_records", tb.TRAFFIC_RECORDS)
     assert stored.count() == want.count() == stored.select("id").distinct().count()
+
+
+def test_live_series_fills_gaps_and_takes_late_rows_in_any_split(spark, tmp_path):
+    """Made-up readings: gaps filled later, corrections, an earlier start on another minute, and a silent route."""
+
+    def at(route, hours, count, minutes=0):
+        return (route, T0 + timedelta(hours=hours, minutes=minutes), count, T0)
+
+    batches = [
+        [at("A", h, 10.0 + h) for h in (2, 3, 9)] + [at("B", h, 5.0 * h) for h in range(9)] + [at("N", 0, float("nan"))],
+        [at("A", 14, 40.0), at("A", 9, 29.0), at("B", 4, float("nan")), at("B", 12, 1.0, minutes=20), at("S", 0, 1.0), at("S", 5, 2.0)],
+        [at("A", 6, 0.0), at("B", 20, 7.0), at("N", 9, float("nan")), at("A", 14, 44.0), at("S", 2, 9.0)],
+        [at("B", -3, 8.0, minutes=20), at("A", 0, 3.0), at("N", 4, 6.0)],
+    ]
+
+    def series(name, parts):
+        src, out, ckpt = (os.path.join(str(tmp_path), name, d) for d in ("src", "out", "ckpt"))
+        for i, rows in enumerate(parts):
+            _records(spark, rows).coalesce(1).write.parquet(os.path.join(src, f"part{i}"))
+            # Every start goes on from the checkpoint of the one before.
+            streaming.hourly_series_stream(spark, os.path.join(src, "*"), out, ckpt, files_per_batch=1)
+            want = hourly_series(_records(spark, sum(parts[: i + 1], [])))
+            assert sorted(streaming.hourly_series_view(spark, out).collect()) == sorted(want.collect())
+        return out
+
+    series("in_order", batches)
+    series("backwards", batches[::-1])
