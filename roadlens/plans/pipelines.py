@@ -23,6 +23,7 @@ from roadlens.operators import anomalies as anomaly_ops
 from roadlens.operators import forecasting as fc
 from roadlens.operators import ingest as ingest_ops
 from roadlens.operators import model_state as state_ops
+from roadlens.operators import network_model
 from roadlens.operators import profiles as profile_ops
 from roadlens.operators import scenarios as scenario_ops
 from roadlens.operators.series import SERIES_COLUMNS, hourly_series
@@ -191,6 +192,40 @@ def model_state_refresh(
     return state_ops.forecast_from_state(current_models(store))
 
 
+# ----------------------------------------------------------------- network-wide volume model
+
+NETWORK_MODEL_ERRORS = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("model", T.StringType()),
+        T.StructField("points", T.LongType()),
+        T.StructField("median_error", T.DoubleType()),
+        T.StructField("mean_error", T.DoubleType()),
+    ]
+)
+
+
+def network_volume_model(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Trains one model on all routes and returns its predictions of each route's held-out last week.
+
+    The model is saved in the store. Its folder and its error beside that of the seasonal
+    means are rows of the store's table ``network_model_errors``.
+    """
+    store = _store(spark, tables_dir, store_dir, "network_volume_model", [])
+    history, held = (materialize(part, "network_series") for part in network_model.split_last_week(series(spark, tables_dir)))
+    output = ["route_id", "timestamp", "actual", "is_imputed", "predicted"]
+    targets = held.withColumnRenamed("vehicle_count", "actual")
+    if history.isEmpty():
+        return targets.withColumn("predicted", F.lit(0.0)).select(*output)
+    model = network_model.train(history)
+    path = os.path.join(store.root, "models", uuid.uuid4().hex)
+    model.save(path)
+    predictions = materialize(network_model.predict(model, history, targets), "network_predictions")
+    errors = network_model.holdout_errors(predictions).withColumn("path", F.lit(path))
+    store.write_batch({"network_model_errors": errors.select(*NETWORK_MODEL_ERRORS.names)}, label="network_model")
+    return predictions.select(*output)
+
+
 # ----------------------------------------------------------------- anomalies
 
 
