@@ -17,10 +17,11 @@ from roadlens.operators import forecasting as fc
 from roadlens.operators import incidents as incident_ops
 from roadlens.operators import ingest as ingest_ops
 from roadlens.operators import profiles as profile_ops
+from roadlens.operators import replay
 from roadlens.operators import reports as report_ops
 from roadlens.operators import scenarios as scenario_ops
 from roadlens.operators import series as series_ops
-from roadlens.plans.common import observations, series, with_siblings
+from roadlens.plans.common import bucketed_by_route, observations, series, with_siblings
 from roadlens.sources.tables import read_table
 
 # ----------------------------------------------------------------- series and data quality
@@ -410,3 +411,16 @@ def forecast_realized_accuracy(spark: SparkSession, tables_dir: str) -> DataFram
 
 def weather_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_ops.weather_effects(observations(spark, tables_dir))
+
+
+MONTH_STARTS = tuple(f"2024-{month:02}-01 00:00:00" for month in range(2, 13))
+
+
+def forecast_replay(spark: SparkSession, tables_dir: str, cutoffs: tuple[str, ...] = MONTH_STARTS) -> DataFrame:
+    """The 24-hour forecast of every route as of each cutoff, scored against the readings that followed."""
+    obs = observations(spark, tables_dir).select("route_id", "timestamp", "vehicle_count", "created_at")
+    past = series_ops.hourly_series(replay.known_by_cutoff(obs, list(cutoffs)))
+    run = fc.ForecastRun(bucketed_by_route(past, "past_series", ("route_id", "step")))
+    chosen = run.selection.select("route_id", "model_used", F.col("model_used").alias("model"))
+    predictions = run.predictions.where(F.col("fold") == 0).join(chosen, ["route_id", "model"])
+    return replay.replay_scores(predictions, obs, fc.Z_90)
