@@ -1,17 +1,19 @@
 """Per-route forecasting: three models, holdout backtest, model selection and banded forecasts.
 
-Every model is a function ``model(data, targets) -> predictions`` over DataFrames:
+``fold`` 0 is a route's whole series, forecast ``H`` hours ahead; ``fold`` 1 is
+its series without the last ``k`` points, forecast ``k`` hours ahead to score it
+against them.
+
+The three built-in models need no series once it is summed up: its profile has at
+most 168 rows per route and fold, one per weekday and hour, and holds every sum that
+they use (see :func:`model_profile`). So one scan of the series fits all of them on
+both folds, and a second one reads the held-out volumes.
 
-* ``data``: ``route_id, fold, step, timestamp, vehicle_count, hour, dow, n_fold``
+A caller's model is a function ``model(data, targets) -> predictions`` over DataFrames:
+
+* ``data``: ``route_id, fold, step, timestamp, vehicle_count, change, hour, dow, n_fold, horizon, t0``
 * ``targets``: ``route_id, fold, horizon_step, step, timestamp, hour, dow``
 * result: ``route_id, fold, timestamp, predicted, sigma``
-
-``fold`` 0 is a route's whole series, forecast ``H`` hours ahead; ``fold`` 1 is
-its series without the last ``k`` points, forecast ``k`` hours ahead to score it
-against them. Both folds go through one pass of each model, so the backtest and
-the final fit share every scan and aggregate. All grouping keys start with
-``route_id``, the partitioning of the hourly series, so the models add no
-shuffle of the series; only one-row-per-route tables are joined.
 """
 
 from __future__ import annotations
@@ -66,33 +68,40 @@ def folds(series: DataFrame, horizon_hours: int, backtest: bool = True) -> tuple
 
     A route is backtested only when ``n > k + 6``; its fold 1 keeps the first
     ``n - k`` points. The fold copies are produced by ``explode``, which keeps
-    the series' ``route_id`` partitioning.
+    the series' ``route_id`` partitioning. ``change`` is the volume's change from
+    the hour before, ``t0`` the route's first hour.
     """
-    route = Window.partitionBy("route_id")
+    ordered = Window.partitionBy("route_id").orderBy("step")
+    route = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     s = series.withColumn("n", F.count(F.lit(1)).over(route)).withColumn("k", holdout_size(F.col("n")))
+    s = s.withColumn("change", F.col("vehicle_count") - F.lag("vehicle_count").over(ordered))
     scored = (F.col("n") > F.col("k") + 6) if backtest else F.lit(False)
     s = s.withColumn("fold", F.explode(F.when(scored, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))))
     s = s.where((F.col("fold") == 0) | (F.col("step") < F.col("n") - F.col("k")))
-    s = s.withColumn("n_fold", F.when(F.col("fold") == 0, F.col("n")).otherwise(F.col("n") - F.col("k")))
-    s = s.withColumn(
-        "horizon", F.when(F.col("fold") == 0, F.lit(horizon_hours)).otherwise(F.col("k"))
-    ).withColumn("t0", add_hours("timestamp", -F.col("step")))
+    whole = F.col("fold") == 0
     data = s.select(
         "route_id",
         "fold",
         "step",
         "timestamp",
         "vehicle_count",
+        "change",
         F.hour("timestamp").alias("hour"),
         weekday_monday0("timestamp").alias("dow"),
-        "n_fold",
+        F.when(whole, F.col("n")).otherwise(F.col("n") - F.col("k")).alias("n_fold"),
+        F.when(whole, F.lit(horizon_hours)).otherwise(F.col("k")).alias("horizon"),
+        add_hours("timestamp", -F.col("step")).alias("t0"),
     )
-    info = s.where(F.col("step") == 0).select("route_id", "fold", "n_fold", "horizon", "t0")
-    targets = info.withColumn("horizon_step", F.explode(F.sequence(F.lit(1), F.col("horizon"))))
+    return data, fold_targets(data.where(F.col("step") == 0))
+
+
+def fold_targets(spans: DataFrame) -> DataFrame:
+    """The hours to forecast, given ``route_id, fold, n_fold, horizon, t0`` of every fold."""
+    targets = spans.withColumn("horizon_step", F.explode(F.sequence(F.lit(1), F.col("horizon"))))
     targets = targets.withColumn("step", F.col("n_fold") - 1 + F.col("horizon_step")).withColumn(
         "timestamp", add_hours("t0", F.col("step"))
     )
-    targets = targets.select(
+    return targets.select(
         "route_id",
         "fold",
         F.col("horizon_step").cast("int"),
@@ -101,7 +110,6 @@ def folds(series: DataFrame, horizon_hours: int, backtest: bool = True) -> tuple
         F.hour("timestamp").alias("hour"),
         weekday_monday0("timestamp").alias("dow"),
     )
-    return data, targets
 
 
 def horizon_grid(series: DataFrame, horizon: str = "24h") -> DataFrame:
@@ -112,64 +120,11 @@ def horizon_grid(series: DataFrame, horizon: str = "24h") -> DataFrame:
 
 # --------------------------------------------------------------------------- models
 
-
-def moving_average_model(data: DataFrame, targets: DataFrame) -> DataFrame:
-    """Exponentially weighted recent level scaled by the hour-of-day profile.
-
-    span = max(3, min(24, n // 2)), weights ``(1 - a)^(n - 1 - i)`` with
-    ``a = 2 / (span + 1)``: the last value of an adjusted EWMA, computed as one
-    weighted aggregate. sigma is the sample std of successive differences,
-    falling back to the std of the values, then 1.
-    """
-    span = F.greatest(F.lit(3), F.least(F.lit(24), F.floor(F.col("n_fold") / 2)))
-    alpha = F.lit(2.0) / (span + 1.0)
-    weight = F.pow(F.lit(1.0) - alpha, (F.col("n_fold") - 1 - F.col("step")).cast("double"))
-    diff = F.col("vehicle_count") - F.lag("vehicle_count").over(Window.partitionBy(*KEY).orderBy("step"))
-    d = data.withColumn("w", weight).withColumn("diff", diff)
-    level = d.groupBy(*KEY).agg(
-        (F.sum(F.col("w") * F.col("vehicle_count")) / F.sum("w")).alias("level"),
-        nz(F.avg("vehicle_count"), 1.0).alias("m"),
-        # The differences of a straight line vary by rounding noise alone, which counts as zero.
-        nz(
-            F.when(F.stddev_samp("diff") > EXACT_FIT * F.avg(F.abs("vehicle_count")), F.stddev_samp("diff")),
-            F.stddev_samp("vehicle_count"),
-            1.0,
-        ).alias("sigma"),
-    )
-    hours = d.groupBy(*KEY, "hour").agg(F.avg("vehicle_count").alias("hour_mean"))
-    t = targets.join(level, KEY, "inner").join(hours, [*KEY, "hour"], "left")
-    factor = F.coalesce(F.col("hour_mean") / F.col("m"), F.lit(1.0))
-    return t.select(
-        *KEY, "timestamp", F.greatest(F.lit(0.0), F.col("level") * factor).alias("predicted"), "sigma"
-    )
-
-
-def seasonal_model(data: DataFrame, targets: DataFrame) -> DataFrame:
-    """Mean of past values in the same (weekday, hour) bucket.
-
-    A bucket of two or more points gives its sample std as sigma; otherwise the
-    route's std (or 1) is used. An unseen bucket predicts the route mean (1 when 0).
-    """
-    route = data.groupBy(*KEY).agg(
-        nz(F.avg("vehicle_count"), 1.0).alias("m"),
-        nz(F.stddev_samp("vehicle_count"), 1.0).alias("s"),
-    )
-    buckets = data.groupBy(*KEY, "dow", "hour").agg(
-        F.avg("vehicle_count").alias("b_mean"),
-        F.stddev_samp("vehicle_count").alias("b_std"),
-        F.count(F.lit(1)).alias("b_n"),
-    )
-    t = targets.join(route, KEY, "inner").join(buckets, [*KEY, "dow", "hour"], "left")
-    return t.select(
-        *KEY,
-        "timestamp",
-        F.coalesce(F.col("b_mean"), F.col("m")).alias("predicted"),
-        F.when(F.col("b_n") >= 2, F.col("b_std")).otherwise(F.col("s")).alias("sigma"),
-    )
-
-
-# Residual spread, relative to the series' mean magnitude, below which a fit is exact.
+# Spread of the volumes or of their changes, relative to the mean magnitude, that is rounding noise.
 EXACT_FIT = 1e-9
+# A linear fit whose residuals spread by no more than this share of the largest volume is exact:
+# centred products cannot tell a smaller spread from rounding noise.
+EXACT_LINEAR_FIT = 1e-6
 
 REGRESSORS = ["x_step", "x_hsin", "x_hcos", "x_dsin", "x_dcos", "x_wknd"]
 
@@ -209,97 +164,155 @@ def solve_normal_equations(cov: pd.Series, cxy: pd.Series) -> pd.Series:
     return pd.Series(list(beta))
 
 
-def linear_coefficients(data: DataFrame) -> DataFrame:
-    """Intercept and six slopes per (route, fold), from one aggregate of moments.
+def model_profile(data: DataFrame) -> DataFrame:
+    """One row per route, fold, weekday and hour with all that the three models need of the series.
 
-    The moments are plain sums of products, which keeps the aggregate narrow
-    enough for whole-stage code generation. The step regressor is first
-    centred on the middle of its fold, ``(n_fold - 1) / 2``, so those sums
-    lose no precision on long series; the intercept is shifted back so the
-    coefficients apply to the raw step.
+    As the regressors of the linear model are constant within a row but for the step, its
+    centred products of step and volume are enough. ``weighted`` and ``weights`` sum up the
+    recent level: span = max(3, min(24, n // 2)) and weights ``(1 - a)^(n - 1 - i)`` with
+    ``a = 2 / (span + 1)``.
     """
-    shift = (F.col("n_fold") - 1) / 2.0
-    x = with_regressors(data).withColumn("x_step", F.col("x_step") - shift).withColumn("shift", shift)
-    values = [*REGRESSORS, "vehicle_count"]
-    pairs = [(a, b) for i, a in enumerate(values) for b in values[i:] if a != "vehicle_count" or b != "vehicle_count"]
-    aggs = [F.count(F.lit(1)).cast("double").alias("m_n"), F.max("shift").alias("shift")]
-    aggs += [F.sum(v).alias(f"s_{v}") for v in values]
-    aggs += [F.sum(F.col(a) * F.col(b)).alias(f"p_{a}_{b}") for a, b in pairs]
-    moments = x.groupBy(*KEY).agg(*aggs)
-    n = F.col("m_n")
-
-    def mean(v: str) -> F.Column:
-        return F.col(f"s_{v}") / n
-
-    def cov(a: str, b: str) -> F.Column:
-        return F.col(f"p_{a}_{b}") / n - mean(a) * mean(b)
-
-    coef = moments.withColumn(
-        "beta",
-        solve_normal_equations(
-            F.array(*[cov(REGRESSORS[i], REGRESSORS[j]) for i, j in PAIRS]),
-            F.array(*[cov(c, "vehicle_count") for c in REGRESSORS]),
-        ),
+    span = F.greatest(F.lit(3), F.least(F.lit(24), F.floor(F.col("n_fold") / 2)))
+    weight = F.pow(1.0 - F.lit(2.0) / (span + 1.0), (F.col("n_fold") - 1 - F.col("step")).cast("double"))
+    step, y, n = F.col("step").cast("double"), F.col("vehicle_count"), F.count(F.lit(1))
+    return data.groupBy(*KEY, "dow", "hour").agg(
+        n.alias("points"),
+        F.avg(step).alias("step"),
+        F.avg(y).alias("volume"),
+        (F.var_pop(step) * n).alias("step_step"),
+        (F.covar_pop(step, y) * n).alias("step_volume"),
+        (F.var_pop(y) * n).alias("volume_volume"),
+        F.sum(weight * y).alias("weighted"),
+        F.sum(weight).alias("weights"),
+        F.count("change").alias("changes"),
+        F.coalesce(F.avg("change"), F.lit(0.0)).alias("change_mean"),
+        F.coalesce(F.var_pop("change") * F.count("change"), F.lit(0.0)).alias("change_squares"),
+        F.sum(F.abs(y)).alias("magnitude"),
+        F.max(F.abs(y)).alias("largest"),
+        F.max(y).alias("highest"),
+        F.max("n_fold").alias("n_fold"),
+        F.max("horizon").alias("horizon"),
+        F.max("t0").alias("t0"),
     )
-    intercept = mean("vehicle_count") - sum(
-        (F.col("beta")[i] * mean(c) for i, c in enumerate(REGRESSORS)), F.lit(0.0)
-    ) - F.col("beta")[0] * F.col("shift")
-    return coef.select(*KEY, intercept.alias("b0"), *[F.col("beta")[i].alias(f"b_{c}") for i, c in enumerate(REGRESSORS)])
 
 
-def _fitted() -> F.Column:
-    return F.col("b0") + sum((F.col(f"b_{c}") * F.col(c) for c in REGRESSORS), F.lit(0.0))
+def route_fits(profile: DataFrame, key: list[str], *more: F.Column) -> DataFrame:
+    """Per ``key``: hours, mean and spread of the volume, the linear model and ``more`` aggregates of the profile.
+
+    The linear model is its ``intercept``, its ``slopes`` and the spread of its ``residual``,
+    the population standard deviation before forecasts are floored at zero.
+    """
+    values = [*REGRESSORS, "volume"]
+    b = with_regressors(profile)
+    group, n = Window.partitionBy(*key), F.col("points")
+    b = b.select("*", *((F.sum(n * F.col(v)).over(group) / F.sum(n).over(group)).alias(f"mean_{v}") for v in values))
+    within = {("x_step", "x_step"): "step_step", ("x_step", "volume"): "step_volume", ("volume", "volume"): "volume_volume"}
+
+    def product(u: str, v: str) -> F.Column:
+        across = n * (F.col(u) - F.col(f"mean_{u}")) * (F.col(v) - F.col(f"mean_{v}"))
+        return F.sum(across + F.col(within[u, v]) if (u, v) in within else across) / F.sum(n)
+
+    sums = b.groupBy(*key).agg(
+        F.sum(n).alias("n"),
+        F.array(*(F.first(f"mean_{v}") for v in REGRESSORS)).alias("means"),
+        F.first("mean_volume").alias("mean"),
+        F.array(*(product(REGRESSORS[i], REGRESSORS[j]) for i, j in PAIRS)).alias("cov"),
+        F.array(*(product(v, "volume") for v in REGRESSORS)).alias("cov_volume"),
+        product("volume", "volume").alias("variance"),
+        *more,
+    )
+    fits = sums.withColumn("slopes", solve_normal_equations("cov", "cov_volume"))
+
+    def dot(u: str, v: str) -> F.Column:
+        return sum((F.col(u)[i] * F.col(v)[i] for i in range(len(REGRESSORS))), F.lit(0.0))
+
+    return fits.select(
+        "*",
+        F.sqrt(F.try_divide(F.col("variance") * F.col("n"), F.col("n") - 1)).alias("sd"),
+        (F.col("mean") - dot("slopes", "means")).alias("intercept"),
+        F.sqrt(F.greatest(F.lit(0.0), F.col("variance") - dot("slopes", "cov_volume"))).alias("residual"),
+    ).drop("means", "cov", "cov_volume", "variance")
+
 
+def model_forecasts(targets: DataFrame, profile: DataFrame, key: list[str]) -> DataFrame:
+    """``key``, ``timestamp`` and, per built-in model, a column of its name with ``predicted`` and ``sigma``.
 
-def linear_model(data: DataFrame, targets: DataFrame) -> DataFrame:
-    """Least squares on trend and daily and weekly cycles, floored at zero.
+    ``targets`` has the hours to forecast, each with its route's fits, ``level`` and sums of changes.
 
-    sigma is the population std of the in-sample residuals before the floor
-    (1 when zero), computed in a second pass over the points for precision. A
-    spread below ``EXACT_FIT`` of the series' mean magnitude is float noise of
-    an exact fit and counts as zero.
-    The in-sample rows and the future rows are stacked and joined to the
-    coefficients once, so the moments aggregate and the solve run once; the
-    residual spread is a window over each (route, fold) of the stack.
+    * moving_average: the recent level, scaled by the hour's share of the mean volume. sigma is the
+      sample std of successive differences, falling back to that of the values, then 1.
+    * linear: least squares on trend and daily and weekly cycles, floored at zero; sigma is the
+      residual spread, or 1 for an exact fit.
+    * seasonal: the mean volume of the same weekday and hour, or that of the route (1 when 0) where
+      there is none; sigma is their sample std from two values on, else that of the route (or 1).
     """
-    coef = linear_coefficients(data)
-    cols = [*KEY, "timestamp", *REGRESSORS]
-    past = with_regressors(data).select(*cols, "vehicle_count", F.lit(False).alias("future"))
-    ahead = with_regressors(targets).select(*cols, F.lit(None).cast("double").alias("vehicle_count"), F.lit(True).alias("future"))
-    t = past.unionByName(ahead).join(coef, KEY, "inner").withColumn("fitted", _fitted())
-    fold = Window.partitionBy(*KEY)
-    resid = F.when(~F.col("future"), F.col("vehicle_count") - F.col("fitted"))
-    spread = F.stddev_pop(resid).over(fold)
-    scale = F.greatest(F.lit(1.0), F.avg(F.abs(F.when(~F.col("future"), F.col("vehicle_count")))).over(fold))
-    exact = spread <= F.lit(EXACT_FIT) * scale
-    t = t.withColumn("sigma", F.when(exact, F.lit(1.0)).otherwise(nz(spread, 1.0)))
-    return t.where(F.col("future")).select(
-        *KEY, "timestamp", F.greatest(F.lit(0.0), F.col("fitted")).alias("predicted"), "sigma"
+    hour_means = profile.groupBy(*key, "hour").agg((F.sum(F.col("points") * F.col("volume")) / F.sum("points")).alias("hour_mean"))
+    same_hour = profile.select(
+        *key, "dow", "hour", F.col("points").alias("hours"), "volume", F.try_divide("volume_volume", F.col("points") - 1).alias("variance")
     )
+    t = with_regressors(targets).join(hour_means, [*key, "hour"], "left").join(same_hour, [*key, "dow", "hour"], "left")
+    noise = EXACT_FIT * F.col("magnitude") / F.col("n")
+    changes = F.sqrt(F.try_divide("change_squares", F.col("changes") - 1))
+    sd = nz(F.when(F.col("sd") > noise, F.col("sd")), 1.0)
+    mean = nz("mean", 1.0)
+    fitted = F.col("intercept") + sum((F.col("slopes")[i] * F.col(v) for i, v in enumerate(REGRESSORS)), F.lit(0.0))
+    exact = F.col("residual") <= EXACT_LINEAR_FIT * F.col("largest")
+    forecasts = {
+        "moving_average": (
+            F.greatest(F.lit(0.0), F.col("level") * F.coalesce(F.col("hour_mean") / mean, F.lit(1.0))),
+            F.when(changes > noise, changes).otherwise(sd),
+        ),
+        "linear": (F.greatest(F.lit(0.0), fitted), F.when(exact, 1.0).otherwise(F.col("residual"))),
+        "seasonal": (F.coalesce(F.col("volume"), mean), F.coalesce(F.when(F.col("hours") >= 2, F.sqrt("variance")), sd)),
+    }
+    return t.select(
+        *key, "timestamp", *(F.struct(p.alias("predicted"), s.alias("sigma")).alias(m) for m, (p, s) in forecasts.items())
+    )
+
+
+def by_model(forecasts: DataFrame, key: list[str]) -> DataFrame:
+    """One row per model instead of one column: ``key``, ``timestamp``, ``predicted``, ``sigma``, ``model``."""
+    each = F.array(*(F.struct(F.lit(m).alias("model"), f"{m}.predicted", f"{m}.sigma") for m in MODELS))
+    return forecasts.select(*key, "timestamp", F.explode(each).alias("f")).select(
+        *key, "timestamp", "f.predicted", "f.sigma", "f.model"
+    )
+
+
+def fold_forecasts(profile: DataFrame, targets: DataFrame | None = None) -> DataFrame:
+    """All built-in models on every fold of a profile; see :func:`model_forecasts`."""
+    changes, group = F.col("changes"), Window.partitionBy(*KEY)
+    mean = F.try_divide(F.sum(changes * F.col("change_mean")).over(group), F.sum(changes).over(group))
+    off = F.col("change_mean") - F.col("all_changes")
+    fits = route_fits(
+        profile.withColumn("all_changes", mean),
+        KEY,
+        (F.sum("weighted") / F.sum("weights")).alias("level"),
+        F.sum("changes").alias("changes"),
+        F.sum(F.col("change_squares") + changes * off * off).alias("change_squares"),
+        F.sum("magnitude").alias("magnitude"),
+        F.max("largest").alias("largest"),
+    )
+    if targets is None:
+        targets = fold_targets(profile.select(*KEY, "n_fold", "horizon", "t0").distinct())
+    return model_forecasts(targets.join(fits, KEY), profile, KEY)
+
+
+def builtin_model(name: str) -> Model:
+    """One built-in model by itself, in the form of a caller's model."""
 
+    def model(data: DataFrame, targets: DataFrame) -> DataFrame:
+        forecasts = fold_forecasts(materialize(model_profile(data), "model_profile"), targets)
+        return forecasts.select(*KEY, "timestamp", f"{name}.predicted", f"{name}.sigma")
 
-BUILTIN_MODELS: dict[str, Model] = {
-    "moving_average": moving_average_model,
-    "linear": linear_model,
-    "seasonal": seasonal_model,
-}
+    return model
 
 
-def run_models(data: DataFrame, targets: DataFrame, models: dict[str, Model]) -> DataFrame:
-    """Predictions of every model for every route and fold, tagged with the model name."""
-    parts = [
-        fn(data, targets).select(*PREDICTION_COLUMNS).withColumn("model", F.lit(name))
-        for name, fn in models.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+BUILTIN_MODELS: dict[str, Model] = {name: builtin_model(name) for name in MODELS}
 
 
-def backtest_scores(data: DataFrame, predictions: DataFrame) -> DataFrame:
+def backtest_scores(series: DataFrame, predictions: DataFrame) -> DataFrame:
     """MAE and MAPE of each model on each backtested route's held-out points (unrounded)."""
-    actual = data.where(F.col("fold") == 0).select("route_id", "timestamp", F.col("vehicle_count").alias("actual"))
+    actual = series.select("route_id", "timestamp", F.col("vehicle_count").alias("actual"))
     held = predictions.where(F.col("fold") == 1).join(actual, ["route_id", "timestamp"], "inner")
     denom = F.when(F.col("actual") == 0, F.lit(1e-6)).otherwise(F.col("actual"))
     return held.groupBy("route_id", "model").agg(
@@ -309,16 +322,16 @@ def backtest_scores(data: DataFrame, predictions: DataFrame) -> DataFrame:
 
 
 def select_models(
-    series: DataFrame, scores: DataFrame, model: str = "auto", names: tuple[str, ...] = MODELS
+    routes: DataFrame, scores: DataFrame, model: str = "auto", names: tuple[str, ...] = MODELS
 ) -> DataFrame:
-    """Model used per route, whether it was backtested, and its MAE and MAPE.
+    """Model used per route of ``routes``, whether it was backtested, and its MAE and MAPE.
 
     ``auto`` takes the lowest unrounded MAE; exact ties go to the earlier name
     in ``names`` (moving_average, linear, seasonal, then registered models). A
     route without scores gets seasonal. A named model is used everywhere; an
     unknown name falls back to linear.
     """
-    routes = series.select("route_id").distinct()
+    routes = routes.select("route_id").distinct()
     if model != "auto" and model not in names:
         warnings.warn(f"unknown model {model!r}; using linear", stacklevel=2)
         model = "linear"
@@ -352,8 +365,8 @@ def select_models(
 class ForecastRun:
     """Everything one forecasting pass computes, kept as lazy DataFrames.
 
-    ``data``/``targets`` are the fold inputs, ``predictions`` every model's output
-    on both folds, ``scores`` the backtest, ``selection`` the chosen model per route.
+    ``profile`` sums up both folds of every route, ``predictions`` has every model's output
+    on them, ``scores`` the backtest, ``selection`` the chosen model per route.
     """
 
     def __init__(
@@ -365,17 +378,19 @@ class ForecastRun:
     ):
         self.series = series
         self.horizon = resolve_horizon(horizon)
-        registry = dict(BUILTIN_MODELS)
-        for name, fn in (models or {}).items():
-            registry[name] = fn
-        self.models = registry
-        self.names = tuple(registry)
-        self.data, self.targets = folds(series, HORIZON_HOURS[self.horizon])
+        callers = models or {}
+        # A caller's model may take the name, and so the place, of a built-in one.
+        self.names = tuple(dict.fromkeys([*MODELS, *callers]))
+        data, targets = folds(series, HORIZON_HOURS[self.horizon])
+        self.profile = materialize(model_profile(data), "model_profile")
+        found = by_model(fold_forecasts(self.profile), KEY).where(~F.col("model").isin(*callers))
+        for name, fn in callers.items():
+            found = found.unionByName(fn(data, targets).select(*PREDICTION_COLUMNS).withColumn("model", F.lit(name)))
         # Predictions are small (routes x (horizon + holdout) x models) and feed both
         # the backtest and the final pick, so they are computed once.
-        self.predictions = materialize(run_models(self.data, self.targets, registry))
-        self.scores = backtest_scores(self.data, self.predictions)
-        self.selection = select_models(series, self.scores, model, self.names)
+        self.predictions = materialize(found, "predictions")
+        self.scores = backtest_scores(series, self.predictions)
+        self.selection = select_models(self.profile, self.scores, model, self.names)
 
     def model_predictions(self, name: str) -> DataFrame:
         """Unrounded full-series forecast of one model: route_id, timestamp, predicted, sigma."""
@@ -399,7 +414,7 @@ class ForecastRun:
             *(F.when(answered, F.col(c)).otherwise(0.0).alias(c) for c in ("mae", "mape")),
         )
         chosen = full.join(selection, ["route_id", "model"], "inner")
-        stats = self.series.groupBy("route_id").agg(F.max("vehicle_count").alias("series_max"))
+        stats = self.profile.where(F.col("fold") == 0).groupBy("route_id").agg(F.max("highest").alias("series_max"))
         chosen = chosen.join(stats, "route_id", "inner")
         horizon_max = F.max("predicted").over(Window.partitionBy("route_id"))
         cap = F.when(F.col("series_max") > 0, F.col("series_max")).otherwise(nz(horizon_max, 1.0))

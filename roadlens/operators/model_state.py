@@ -16,16 +16,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadlens.functions.expressions import HOUR_MICROS, add_hours, micros_between, nan_to_null, nz, weekday_monday0
-from roadlens.operators.forecasting import EXACT_FIT, PAIRS, REGRESSORS, solve_normal_equations, with_regressors
+from roadlens.functions.expressions import HOUR_MICROS, add_hours, micros_between, nan_to_null, weekday_monday0
+from roadlens.operators.forecasting import by_model, model_forecasts, route_fits
 from roadlens.operators.series import MIN_POINTS
 
 # Series of this many hours or more have the longest span of the recent level, 24 hours.
 FULL_SPAN_HOURS = 48
 DECAY = 1.0 - 2.0 / 25.0
-# A linear fit whose residuals spread by no more than this share of the largest volume is exact:
-# centred products cannot tell a smaller spread from rounding noise.
-EXACT_LINEAR_FIT = 1e-6
 
 LEVELS = T.StructType(
     [
@@ -212,41 +209,6 @@ def _up_to_last_reading(state: State) -> State:
     return merge_state(state, _summed(copies))
 
 
-def _linear_fits(buckets: DataFrame) -> DataFrame:
-    """Per route: mean and spread of the volume, and the linear model's intercept, slopes and residual spread."""
-    values = [*REGRESSORS, "volume"]
-    b = with_regressors(buckets)
-    route, n = Window.partitionBy("route_id"), F.col("points")
-    b = b.select("*", *((F.sum(n * F.col(v)).over(route) / F.sum(n).over(route)).alias(f"mean_{v}") for v in values))
-    within = {("x_step", "x_step"): "step_step", ("x_step", "volume"): "step_volume", ("volume", "volume"): "volume_volume"}
-
-    def product(u: str, v: str) -> F.Column:
-        across = n * (F.col(u) - F.col(f"mean_{u}")) * (F.col(v) - F.col(f"mean_{v}"))
-        return F.sum(across + F.col(within[u, v]) if (u, v) in within else across) / F.sum(n)
-
-    sums = b.groupBy("route_id").agg(
-        F.sum(n).alias("points"),
-        F.array(*(F.first(f"mean_{v}") for v in REGRESSORS)).alias("means"),
-        F.first("mean_volume").alias("mean"),
-        F.array(*(product(REGRESSORS[i], REGRESSORS[j]) for i, j in PAIRS)).alias("cov"),
-        F.array(*(product(v, "volume") for v in REGRESSORS)).alias("cov_volume"),
-        product("volume", "volume").alias("variance"),
-    )
-    fits = sums.withColumn("slopes", solve_normal_equations("cov", "cov_volume"))
-
-    def dot(u: str, v: str) -> F.Column:
-        return sum((F.col(u)[i] * F.col(v)[i] for i in range(len(REGRESSORS))), F.lit(0.0))
-
-    return fits.select(
-        "route_id",
-        "mean",
-        F.sqrt(F.try_divide(F.col("variance") * F.col("points"), F.col("points") - 1)).alias("sd"),
-        "slopes",
-        (F.col("mean") - dot("slopes", "means")).alias("intercept"),
-        F.sqrt(F.greatest(F.lit(0.0), F.col("variance") - dot("slopes", "cov_volume"))).alias("residual"),
-    )
-
-
 def _recent_level() -> F.Column:
     """The weighted recent level; series too short for the full span are weighted anew from their stored hours."""
     n = F.col("n")
@@ -263,34 +225,13 @@ def _recent_level() -> F.Column:
 def forecast_from_state(state: State, horizon_hours: int = 24) -> DataFrame:
     """Every model's forecast of every modelable route: ``route_id, model, timestamp, predicted, sigma``.
 
-    Equal to fitting the models on the whole series, save that a linear fit counts as
-    exact (sigma 1) up to a residual spread of ``EXACT_LINEAR_FIT`` of the largest volume.
+    Equal to fitting the models on the whole series.
     """
     levels, buckets = _up_to_last_reading(state)
-    hour_means = buckets.groupBy("route_id", "hour").agg((F.sum(F.col("points") * F.col("volume")) / F.sum("points")).alias("hour_mean"))
-    noise = EXACT_FIT * F.col("magnitude") / F.col("n")
-    change_sd = F.sqrt(F.try_divide("change_squares", F.col("changes") - 1))
-    routes = levels.where(F.col("n") >= MIN_POINTS).join(_linear_fits(buckets), "route_id").withColumn("level", _recent_level())
-    routes = routes.withColumn("sd", nz(F.when(F.col("sd") > noise, F.col("sd")), 1.0))
-    routes = routes.withColumn("change_sd", F.when(change_sd > noise, change_sd).otherwise(F.col("sd")))
+    routes = levels.where(F.col("n") >= MIN_POINTS).withColumn("level", _recent_level())
+    routes = routes.join(route_fits(buckets, ["route_id"]).drop("n"), "route_id")
     ahead = F.explode(F.sequence(F.col("n"), F.col("n") + horizon_hours - 1))
     targets = routes.withColumn("step", ahead).withColumn("timestamp", add_hours("t0", "step"))
-    targets = with_regressors(targets.withColumn("hour", F.hour("timestamp")).withColumn("dow", weekday_monday0("timestamp")))
-    targets = targets.join(hour_means, ["route_id", "hour"], "left").join(
-        buckets.select(*BUCKET, "points", "volume", "volume_volume"), BUCKET, "left"
-    )
-    mean = nz("mean", 1.0)
-    fitted = F.col("intercept") + sum((F.col("slopes")[i] * F.col(v) for i, v in enumerate(REGRESSORS)), F.lit(0.0))
-    bucket_sd = F.when(F.col("points") >= 2, F.sqrt(F.try_divide("volume_volume", F.col("points") - 1)))
-    exact = F.col("residual") <= EXACT_LINEAR_FIT * F.col("largest")
-    forecasts = {
-        "moving_average": (F.greatest(F.lit(0.0), F.col("level") * F.coalesce(F.col("hour_mean") / mean, F.lit(1.0))), F.col("change_sd")),
-        "linear": (F.greatest(F.lit(0.0), fitted), F.when(exact, 1.0).otherwise(F.col("residual"))),
-        "seasonal": (F.coalesce(F.col("volume"), mean), F.coalesce(bucket_sd, F.col("sd"))),
-    }
-    per_model = F.array(
-        *(F.struct(F.lit(m).alias("model"), p.alias("predicted"), s.alias("sigma")) for m, (p, s) in forecasts.items())
-    )
-    return targets.select("route_id", "timestamp", F.explode(per_model).alias("f")).select(
-        "route_id", "f.model", "timestamp", "f.predicted", "f.sigma"
-    )
+    targets = targets.withColumn("hour", F.hour("timestamp")).withColumn("dow", weekday_monday0("timestamp"))
+    forecasts = by_model(model_forecasts(targets, buckets, ["route_id"]), ["route_id"])
+    return forecasts.select("route_id", "model", "timestamp", "predicted", "sigma")

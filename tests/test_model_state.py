@@ -17,7 +17,7 @@ SCHEMA = "route_id string, timestamp timestamp_ntz, vehicle_count double"
 
 def _full_fits(hourly):
     run = forecasting.ForecastRun(hourly)
-    return {(m, r.route_id, r.timestamp): (r.predicted, r.sigma) for m in run.models for r in run.model_predictions(m).collect()}
+    return {(m, r.route_id, r.timestamp): (r.predicted, r.sigma) for m in run.names for r in run.model_predictions(m).collect()}
 
 
 def _from_state(forecast):

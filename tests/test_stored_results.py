@@ -117,7 +117,7 @@ def test_a_model_without_answers_gives_way_to_the_seasonal_one(spark):
     series = pipelines.hourly_series(_readings(spark, {"A": range(30), "B": range(30)}))
 
     def only_a(data, targets):
-        return forecasting.seasonal_model(data, targets).where("route_id = 'A'")
+        return forecasting.BUILTIN_MODELS["seasonal"](data, targets).where("route_id = 'A'")
 
     run = forecasting.ForecastRun(series, model="only_a", models={"only_a": only_a})
     used = run.forecast().groupBy("route_id", "model_used", "backtested").count()
