@@ -166,13 +166,13 @@ def _grow_forest(samples: np.ndarray, rng: np.random.Generator, max_depth: int)
 
 
 def _path_lengths(x: np.ndarray, splits: list, length: np.ndarray, trees: int) -> np.ndarray:
-    """Path length of every row through every tree, shape (trees, rows).
+    """Sum of every row's path lengths through all trees.
 
     Rows walk down all trees at once, a chunk of rows at a time, so memory stays
     at ``trees x ROW_CHUNK`` whatever the length of the series.
     """
     n, width = x.shape
-    out = np.empty((trees, n))
+    out = np.empty(n)
     tree_base = np.arange(trees, dtype=np.int64)[:, None]
     deepest = 2 ** len(splits)
     for start in range(0, n, ROW_CHUNK):
@@ -186,7 +186,7 @@ def _path_lengths(x: np.ndarray, splits: list, length: np.ndarray, trees: int) -
             right = cells.take(row_base + feature.take(idx)) >= cut.take(idx)
             node *= 2
             node += right
-        out[:, start : start + c] = length.take(node + tree_base * deepest)
+        out[start : start + c] = length.take(node + tree_base * deepest).sum(axis=0)
     return out
 
 
@@ -202,11 +202,7 @@ def isolation_scores(x: np.ndarray, trees: int = 200, max_samples: int = 256, se
     rng = np.random.default_rng(seed)
     samples = np.stack([x[rng.choice(n, size=psi, replace=False)] for _ in range(trees)])
     splits, length = _grow_forest(samples, rng, max_depth)
-    lengths = _path_lengths(x, splits, length, trees)
-    total = np.zeros(n)
-    for row in lengths:
-        total += row
-    mean_path = total / trees
+    mean_path = _path_lengths(x, splits, length, trees) / trees
     c = _average_path(np.array([psi]))[0]
     if c <= 0:
         return np.ones(n)

@@ -6,8 +6,8 @@ the grid are ignored. Missing grid points are filled linearly between the
 nearest observed points; before the first or after the last observed point
 the nearest observed value is copied.
 
-Plan shape: one partial aggregate on ``(route_id, timestamp)``, one exchange on
-``route_id``, then windows and the grid expansion inside those partitions.
+Plan shape: one partial aggregate on ``(route_id, timestamp)``, one exchange of the
+grid points on ``route_id``, then windows and the grid expansion inside those partitions.
 Every later per-route operator reuses that partitioning. A route's work is
 bounded by the hours its history spans, not by how many rows it has, so a
 route holding a third of all rows still reduces to one short series.
@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from roadlens.functions.expressions import HOUR_MICROS, add_hours, micros_between, nan_to_null
 
 MIN_POINTS = 8
+# A route's readings are dealt over this many tasks until only its hours are left.
+ROUTE_SHARES = 16
 SERIES_COLUMNS = ["route_id", "timestamp", "step", "vehicle_count", "is_imputed"]
 
 
@@ -53,7 +55,11 @@ def _timestamp_points(obs: DataFrame, details: bool = False) -> DataFrame:
     # A grouped aggregate joined back rather than a window: it combines
     # map-side, so a route with very many distinct times is never one task.
     span = points.groupBy("route_id").agg(F.min("timestamp").alias("t0"), F.max("timestamp").alias("t_last"))
-    points = points.join(span, "route_id", "inner")
+    # Were the join by route alone, the windows after it would share its exchange, and all
+    # times of a route with very many readings, off-grid ones too, would meet in one task.
+    span = span.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(ROUTE_SHARES - 1))))
+    share = F.pmod(F.hash("timestamp"), F.lit(ROUTE_SHARES))
+    points = points.withColumn("share", share).join(span, ["route_id", "share"]).drop("share")
     off = micros_between("t0", "timestamp")
     span = micros_between("t0", "t_last")
     return (
