@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlens.operators.scenarios import check_requests, route_baselines
 from roadlens.operators.series import hourly_series
 from roadlens.sources.tables import materialize, read_table, scratch_folder
 
@@ -64,3 +65,23 @@ def series(
     obs = observations(spark, tables_dir, routes).select("route_id", "timestamp", "vehicle_count")
     s = hourly_series(obs)
     return bucketed_by_route(s, "hourly_series", ("route_id", "step")) if materialized else s
+
+
+def what_if_inputs(
+    spark: SparkSession, tables_dir: str, routes: list[str] | None = None, alternates: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The checked what-if requests (on ``routes`` only if given) and the baselines of their routes.
+
+    The requests' routes, with ``alternates`` also those that take diverted traffic, filter the
+    observations as they are read: one request costs one route's series, not the network's.
+    """
+    requests = read_table(spark, tables_dir, "scenario_requests")
+    if routes is not None:
+        requests = requests.where(F.col("route_id").isin(routes))
+    wanted = requests.select("route_id")
+    if alternates:
+        wanted = wanted.union(requests.select(F.explode("affected_alternate_routes")))
+    obs = observations(spark, tables_dir).select("route_id", "timestamp", "vehicle_count")
+    obs = obs.join(wanted.dropna().distinct(), "route_id", "left_semi")
+    s = bucketed_by_route(hourly_series(obs), "requested_series", ("route_id", "step"))
+    return check_requests(requests, s), route_baselines(s)

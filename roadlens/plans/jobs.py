@@ -21,7 +21,7 @@ from roadlens.operators import replay
 from roadlens.operators import reports as report_ops
 from roadlens.operators import scenarios as scenario_ops
 from roadlens.operators import series as series_ops
-from roadlens.plans.common import bucketed_by_route, observations, series, with_siblings
+from roadlens.plans.common import bucketed_by_route, observations, series, what_if_inputs, with_siblings
 from roadlens.sources.tables import read_table
 
 # ----------------------------------------------------------------- series and data quality
@@ -260,12 +260,8 @@ def uploader_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- what-if
 
 
-def _checked(spark: SparkSession, tables_dir: str, s: DataFrame) -> DataFrame:
-    return scenario_ops.check_requests(read_table(spark, tables_dir, "scenario_requests"), s)
-
-
-def scenario_request_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    checked = _checked(spark, tables_dir, series(spark, tables_dir, materialized=False))
+def scenario_request_check(spark: SparkSession, tables_dir: str, routes: list[str] | None = None) -> DataFrame:
+    checked, _ = what_if_inputs(spark, tables_dir, routes)
     return checked.select(
         "request_id", "valid", "reason", "intensity", "duration_hours", "volume_mult", "capacity_mult", "reroute_share"
     )
@@ -285,19 +281,16 @@ def approx_route_baselines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scenario_ops.route_baselines(series(spark, tables_dir, materialized=False), approximate=True)
 
 
-def scenario_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = series(spark, tables_dir)
-    return scenario_ops.scenario_impact(_checked(spark, tables_dir, s), scenario_ops.route_baselines(s))
+def scenario_impact(spark: SparkSession, tables_dir: str, routes: list[str] | None = None) -> DataFrame:
+    return scenario_ops.scenario_impact(*what_if_inputs(spark, tables_dir, routes))
 
 
-def diverted_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = series(spark, tables_dir)
-    return scenario_ops.diverted_load(_checked(spark, tables_dir, s), scenario_ops.route_baselines(s))
+def diverted_load(spark: SparkSession, tables_dir: str, routes: list[str] | None = None) -> DataFrame:
+    return scenario_ops.diverted_load(*what_if_inputs(spark, tables_dir, routes))
 
 
-def detour_congestion(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = series(spark, tables_dir)
-    return scenario_ops.detour_congestion(_checked(spark, tables_dir, s), scenario_ops.route_baselines(s))
+def detour_congestion(spark: SparkSession, tables_dir: str, routes: list[str] | None = None) -> DataFrame:
+    return scenario_ops.detour_congestion(*what_if_inputs(spark, tables_dir, routes, alternates=True))
 
 
 def scenario_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from roadlens.operators import network_model
 from roadlens.operators import profiles as profile_ops
 from roadlens.operators import scenarios as scenario_ops
 from roadlens.operators.series import SERIES_COLUMNS, hourly_series
-from roadlens.plans.common import bucketed_by_route, materialize, observations, series
+from roadlens.plans.common import bucketed_by_route, materialize, observations, series, what_if_inputs
 from roadlens.sources import tables as tb
 from roadlens.sources.stores import Store, with_new_ids
 from roadlens.sources.uploads import read_upload_folder
@@ -657,13 +657,17 @@ def chosen_routes_report(
 
 
 def scenario_what_if_run(
-    spark: SparkSession, tables_dir: str, store_dir: str | None = None, user_id: int | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    store_dir: str | None = None,
+    user_id: int | None = None,
+    routes: list[str] | None = None,
 ) -> DataFrame:
-    """Evaluates every what-if request; stores valid runs and reports invalid ones with their reason."""
+    """Evaluates every what-if request, on ``routes`` only if given; stores valid runs and reports invalid ones with their reason."""
     store = _store(spark, tables_dir, store_dir, "scenario_what_if_run", ["simulation_runs"])
-    s = series(spark, tables_dir)
-    checked = materialize(scenario_ops.check_requests(tb.read_table(spark, tables_dir, "scenario_requests"), s))
-    results = materialize(scenario_ops.what_if(checked, scenario_ops.route_baselines(s)))
+    checked, baselines = what_if_inputs(spark, tables_dir, routes)
+    checked = materialize(checked)
+    results = materialize(scenario_ops.what_if(checked, baselines))
     first_id = store.next_id("simulation_runs", tb.SIMULATION_RUNS)
     params = F.struct("route_id", "scenario_type", "intensity", "duration_hours", "affected_alternate_routes")
     res = F.struct(
