@@ -8,7 +8,8 @@ the nearest observed value is copied.
 
 Plan shape: one partial aggregate on ``(route_id, timestamp)``, one exchange of the
 grid points on ``route_id``, then windows and the grid expansion inside those partitions.
-Every later per-route operator reuses that partitioning. A route's work is
+Every later per-route operator reuses that partitioning. The number of partitions is fixed,
+since the small grid points grow to the many hours of the series only after the exchange. A route's work is
 bounded by the hours its history spans, not by how many rows it has, so a
 route holding a third of all rows still reduces to one short series.
 """
@@ -69,12 +70,14 @@ def _timestamp_points(obs: DataFrame, details: bool = False) -> DataFrame:
     )
 
 
-def _observed_grid_points(obs: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:
-    """Observed grid points of modelable routes, each with the next observed point."""
+def _observed_grid_points(obs: DataFrame, min_points: int = MIN_POINTS, parts: int | None = None) -> DataFrame:
+    """Observed grid points of modelable routes, each with the next observed point, in ``parts`` partitions by route."""
+    parts = parts or int(obs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pts = _timestamp_points(obs).where(
         F.col("on_grid") & F.col("y").isNotNull() & (F.col("n") >= min_points)
     )
-    pts = pts.withColumn("k", (F.col("off_micros") / F.lit(HOUR_MICROS)).cast("long"))
+    pts = pts.select("route_id", "t0", "n", (F.col("off_micros") / F.lit(HOUR_MICROS)).cast("long").alias("k"), "y")
+    pts = pts.repartition(parts, "route_id")
     ordered = Window.partitionBy("route_id").orderBy("k")
     return pts.select(
         "route_id",
@@ -88,14 +91,15 @@ def _observed_grid_points(obs: DataFrame, min_points: int = MIN_POINTS) -> DataF
     )
 
 
-def hourly_series(obs: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:
+def hourly_series(obs: DataFrame, min_points: int = MIN_POINTS, parts: int | None = None) -> DataFrame:
     """Gap-free hourly series of every route with at least ``min_points`` grid points.
 
     Columns: route_id, timestamp, step, vehicle_count, is_imputed. Each observed
     point expands to itself plus the missing steps up to the next observed point,
-    so filling needs no second pass over the grid.
+    so filling needs no second pass over the grid. The result lies in ``parts`` partitions by
+    route, by default as many as ``spark.sql.shuffle.partitions``.
     """
-    return _gap_free(_observed_grid_points(obs, min_points)).select(*SERIES_COLUMNS)
+    return _gap_free(_observed_grid_points(obs, min_points, parts)).select(*SERIES_COLUMNS)
 
 
 def _gap_free(pts: DataFrame) -> DataFrame:
@@ -236,39 +240,24 @@ def series_span_check(obs: DataFrame) -> DataFrame:
     )
 
 
-def series_gaps(obs: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:
+def series_gaps(obs: DataFrame, min_points: int = MIN_POINTS, parts: int | None = None) -> DataFrame:
     """Every run of filled hours in the hourly series, with the observed values around it.
 
     Runs are exactly the stretches between consecutive observed grid points, plus
     a leading run before the first and a trailing run after the last, so no
     gaps-and-islands pass over the expanded grid is needed.
     """
-    pts = _observed_grid_points(obs, min_points)
-    inner = pts.where(F.col("k_next") - F.col("k") > 1).select(
-        "route_id",
-        "t0",
-        (F.col("k") + 1).alias("g0"),
-        (F.col("k_next") - 1).alias("g1"),
-        F.col("y").alias("before_value"),
-        F.col("y_next").alias("after_value"),
-    )
-    leading = pts.where(F.col("is_first") & (F.col("k") > 0)).select(
-        "route_id",
-        "t0",
-        F.lit(0).cast("long").alias("g0"),
-        (F.col("k") - 1).alias("g1"),
-        F.lit(None).cast("double").alias("before_value"),
-        F.col("y").alias("after_value"),
-    )
-    trailing = pts.where(F.col("k_next").isNull() & (F.col("k") < F.col("n") - 1)).select(
-        "route_id",
-        "t0",
-        (F.col("k") + 1).alias("g0"),
-        (F.col("n") - 1).alias("g1"),
-        F.col("y").alias("before_value"),
-        F.lit(None).cast("double").alias("after_value"),
-    )
-    gaps = inner.unionByName(leading).unionByName(trailing)
+    pts = _observed_grid_points(obs, min_points, parts)
+    k, k_next, nothing = F.col("k"), F.col("k_next"), F.lit(None).cast("double")
+
+    def gap(first: F.Column, last: F.Column, before: F.Column, after: F.Column) -> F.Column:
+        return F.struct(first.alias("g0"), last.alias("g1"), before.alias("before_value"), after.alias("after_value"))
+
+    # Each observed point tells of the gap after it, the first one also of the gap before it.
+    leading = F.when(F.col("is_first") & (k > 0), gap(F.lit(0).cast("long"), k - 1, nothing, F.col("y")))
+    following = gap(k + 1, F.coalesce(k_next, "n") - 1, F.col("y"), F.col("y_next"))
+    following = F.when(F.coalesce(k_next, "n") - k > 1, following)
+    gaps = pts.select("route_id", "t0", F.inline(F.array_compact(F.array(leading, following))))
     return gaps.select(
         "route_id",
         add_hours("t0", F.col("g0")).alias("gap_start"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,30 +28,34 @@ def with_siblings(links: DataFrame, routes: list[str] | None) -> tuple[DataFrame
     return links, sorted({*routes, *(row[0] for row in siblings)})
 
 
-def by_route(df: DataFrame) -> DataFrame:
-    """Hash-partition by route into ``spark.sql.shuffle.partitions`` parts.
+# Readings whose series one task works on, on average.
+READINGS_PER_TASK = 1_000_000
 
-    An explicit partition count is kept by adaptive execution, which would
-    otherwise merge a small but compute-heavy series into one task. Every
-    per-route window, aggregate and grouped model fit downstream reuses it.
+
+def route_parts(obs: DataFrame, copies: int = 1) -> int:
+    """Partitions by route for work on ``obs``: ``spark.sql.shuffle.partitions``, or more for a larger table.
+
+    So the memory of one task stays the same as the table grows. Rows of a stored table are
+    counted from the footers of its files. ``copies`` tells how many times each reading is used.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, "route_id")
+    least = int(obs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(least, math.ceil(obs.count() * copies / READINGS_PER_TASK))
 
 
-def bucketed_by_route(df: DataFrame, name: str, sort_by: tuple[str, ...] = ("route_id",)) -> DataFrame:
-    """Writes ``df`` as a table bucketed by route in the shared scratch folder and reads it back.
+def stored_series(obs: DataFrame, name: str, parts: int | None = None) -> DataFrame:
+    """The hourly series of ``obs`` as a table bucketed by route in the shared scratch folder.
 
     This both cuts lineage and records the route partitioning in the table, so
     every later per-route window, aggregate and grouped fit reads co-located
-    buckets without a shuffle. Rows are first hash-partitioned with the
-    bucketing hash, so each task writes exactly one bucket file.
+    buckets without a shuffle. The series is computed in partitions by the same hash of the
+    route, so each task writes exactly one bucket file and the filled hours never move.
     """
-    spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark = obs.sparkSession
+    n = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     table = f"roadlens_{name}_{uuid.uuid4().hex[:12]}"
     path = scratch_folder(spark, name, table)
-    by_route(df).write.bucketBy(n, "route_id").sortBy(*sort_by).option("path", path).saveAsTable(table)
+    s = hourly_series(obs, parts=n)
+    s.write.bucketBy(n, "route_id").sortBy("route_id", "step").option("path", path).saveAsTable(table)
     return spark.table(table)
 
 
@@ -60,11 +65,11 @@ def series(
     """Hourly series of every modelable route (of ``routes`` only if given), read from the stored observations.
 
     Only the three columns the series needs are read from Parquet. Materialised,
-    the series is a route-bucketed table (see :func:`bucketed_by_route`).
+    the series is a route-bucketed table (see :func:`stored_series`).
     """
     obs = observations(spark, tables_dir, routes).select("route_id", "timestamp", "vehicle_count")
-    s = hourly_series(obs)
-    return bucketed_by_route(s, "hourly_series", ("route_id", "step")) if materialized else s
+    parts = route_parts(obs) if routes is None else None
+    return stored_series(obs, "hourly_series", parts) if materialized else hourly_series(obs, parts=parts)
 
 
 def what_if_inputs(
@@ -83,5 +88,5 @@ def what_if_inputs(
         wanted = wanted.union(requests.select(F.explode("affected_alternate_routes")))
     obs = observations(spark, tables_dir).select("route_id", "timestamp", "vehicle_count")
     obs = obs.join(wanted.dropna().distinct(), "route_id", "left_semi")
-    s = bucketed_by_route(hourly_series(obs), "requested_series", ("route_id", "step"))
+    s = stored_series(obs, "requested_series")
     return check_requests(requests, s), route_baselines(s)

@@ -21,7 +21,7 @@ from roadlens.operators import replay
 from roadlens.operators import reports as report_ops
 from roadlens.operators import scenarios as scenario_ops
 from roadlens.operators import series as series_ops
-from roadlens.plans.common import bucketed_by_route, observations, series, what_if_inputs, with_siblings
+from roadlens.plans.common import observations, route_parts, series, what_if_inputs, with_siblings
 from roadlens.sources.tables import read_table
 
 # ----------------------------------------------------------------- series and data quality
@@ -43,7 +43,7 @@ def route_data_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     obs = observations(spark, tables_dir).select("route_id", "timestamp", "vehicle_count")
-    return series_ops.series_gaps(obs)
+    return series_ops.series_gaps(obs, parts=route_parts(obs))
 
 
 def series_span_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,7 +134,7 @@ def zscore_anomalies(
 
 
 def isolation_forest_anomalies(spark: SparkSession, tables_dir: str, routes: list[str] | None = None) -> DataFrame:
-    return anomaly_ops.isolation_forest_anomalies(series(spark, tables_dir, routes=routes))
+    return anomaly_ops.isolation_forest_anomalies(series(spark, tables_dir, materialized=False, routes=routes))
 
 
 # ----------------------------------------------------------------- forecasting
@@ -412,8 +412,9 @@ MONTH_STARTS = tuple(f"2024-{month:02}-01 00:00:00" for month in range(2, 13))
 def forecast_replay(spark: SparkSession, tables_dir: str, cutoffs: tuple[str, ...] = MONTH_STARTS) -> DataFrame:
     """The 24-hour forecast of every route as of each cutoff, scored against the readings that followed."""
     obs = observations(spark, tables_dir).select("route_id", "timestamp", "vehicle_count", "created_at")
-    past = series_ops.hourly_series(replay.known_by_cutoff(obs, list(cutoffs)))
-    run = fc.ForecastRun(bucketed_by_route(past, "past_series", ("route_id", "step")))
+    parts = route_parts(obs, copies=len(set(cutoffs)))
+    # The past series together are many times the observations, so they are summed up as they are built and never stored.
+    run = fc.ForecastRun(series_ops.hourly_series(replay.known_by_cutoff(obs, list(cutoffs)), parts=parts))
     chosen = run.selection.select("route_id", "model_used", F.col("model_used").alias("model"))
     predictions = run.predictions.where(F.col("fold") == 0).join(chosen, ["route_id", "model"])
     return replay.replay_scores(predictions, obs, fc.Z_90)

@@ -27,7 +27,7 @@ from roadlens.operators import network_model
 from roadlens.operators import profiles as profile_ops
 from roadlens.operators import scenarios as scenario_ops
 from roadlens.operators.series import SERIES_COLUMNS, hourly_series
-from roadlens.plans.common import bucketed_by_route, materialize, observations, series, what_if_inputs
+from roadlens.plans.common import materialize, observations, series, stored_series, what_if_inputs
 from roadlens.sources import tables as tb
 from roadlens.sources.stores import Store, with_new_ids
 from roadlens.sources.uploads import read_upload_folder
@@ -212,7 +212,7 @@ def network_volume_model(spark: SparkSession, tables_dir: str, store_dir: str |
     means are rows of the store's table ``network_model_errors``.
     """
     store = _store(spark, tables_dir, store_dir, "network_volume_model", [])
-    history, held = (materialize(part, "network_series") for part in network_model.split_last_week(series(spark, tables_dir)))
+    history, held = network_model.split_last_week(series(spark, tables_dir))
     output = ["route_id", "timestamp", "actual", "is_imputed", "predicted"]
     targets = held.withColumnRenamed("vehicle_count", "actual")
     if history.isEmpty():
@@ -602,8 +602,9 @@ def chosen_routes_report(
     links = tb.read_table(spark, tables_dir, "route_links").join(requested, "route_id", "left_semi")
     compared = requested.union(links.select("sibling_id").dropna()).distinct()
     obs = observations(spark, tables_dir).select("route_id", "timestamp", "vehicle_count")
-    all_series = bucketed_by_route(hourly_series(obs.join(compared, "route_id", "left_semi")), "compared_series", ("route_id", "step"))
-    s = bucketed_by_route(all_series.join(requested, "route_id", "left_semi"), "requested_series", ("route_id", "step"))
+    all_series = stored_series(obs.join(compared, "route_id", "left_semi"), "compared_series")
+    # The few requested routes are looked up in a hash table, so that the series is neither moved nor sorted.
+    s = all_series.join(requested.hint("shuffle_hash"), "route_id", "left_semi")
 
     run = fc.ForecastRun(s, horizon="24h")
     forecast = materialize(run.forecast(), "forecast")
