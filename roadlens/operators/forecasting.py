@@ -6,8 +6,8 @@ against them.
 
 The three built-in models need no series once it is summed up: its profile has at
 most 168 rows per route and fold, one per weekday and hour, and holds every sum that
-they use (see :func:`model_profile`). So one scan of the series fits all of them on
-both folds, and a second one reads the held-out volumes.
+they use (see :func:`model_profile`), the held-out volumes included. So one scan of the
+series fits and scores all of them.
 
 A caller's model is a function ``model(data, targets) -> predictions`` over DataFrames:
 
@@ -175,6 +175,7 @@ def model_profile(data: DataFrame) -> DataFrame:
     span = F.greatest(F.lit(3), F.least(F.lit(24), F.floor(F.col("n_fold") / 2)))
     weight = F.pow(1.0 - F.lit(2.0) / (span + 1.0), (F.col("n_fold") - 1 - F.col("step")).cast("double"))
     step, y, n = F.col("step").cast("double"), F.col("vehicle_count"), F.count(F.lit(1))
+    held = F.col("step") >= F.col("n_fold") - holdout_size(F.col("n_fold"))
     return data.groupBy(*KEY, "dow", "hour").agg(
         n.alias("points"),
         F.avg(step).alias("step"),
@@ -193,9 +194,20 @@ def model_profile(data: DataFrame) -> DataFrame:
         F.max("n_fold").alias("n_fold"),
         F.max("horizon").alias("horizon"),
         F.max("t0").alias("t0"),
+        F.max(F.when(held, F.col("step"))).alias("held_step"),
+        F.max(F.when(held, y)).alias("held_volume"),
     )
 
 
+def held_out(profile: DataFrame) -> DataFrame:
+    """The volumes that the backtest holds out, as ``route_id, timestamp, vehicle_count``.
+
+    They span less than a day, so each weekday and hour of the whole series has one at most.
+    """
+    held = profile.where((F.col("fold") == 0) & F.col("held_step").isNotNull())
+    return held.select("route_id", add_hours("t0", F.col("held_step")).alias("timestamp"), F.col("held_volume").alias("vehicle_count"))
+
+
 def route_fits(profile: DataFrame, key: list[str], *more: F.Column) -> DataFrame:
     """Per ``key``: hours, mean and spread of the volume, the linear model and ``more`` aggregates of the profile.
 
@@ -310,12 +322,12 @@ def builtin_model(name: str) -> Model:
 BUILTIN_MODELS: dict[str, Model] = {name: builtin_model(name) for name in MODELS}
 
 
-def backtest_scores(series: DataFrame, predictions: DataFrame) -> DataFrame:
-    """MAE and MAPE of each model on each backtested route's held-out points (unrounded)."""
-    actual = series.select("route_id", "timestamp", F.col("vehicle_count").alias("actual"))
-    held = predictions.where(F.col("fold") == 1).join(actual, ["route_id", "timestamp"], "inner")
+def backtest_scores(held: DataFrame, predictions: DataFrame) -> DataFrame:
+    """MAE and MAPE of each model on each backtested route's ``held`` points (unrounded)."""
+    actual = held.select("route_id", "timestamp", F.col("vehicle_count").alias("actual"))
+    scored = predictions.where(F.col("fold") == 1).join(actual, ["route_id", "timestamp"], "inner")
     denom = F.when(F.col("actual") == 0, F.lit(1e-6)).otherwise(F.col("actual"))
-    return held.groupBy("route_id", "model").agg(
+    return scored.groupBy("route_id", "model").agg(
         F.avg(F.abs(F.col("predicted") - F.col("actual"))).alias("mae"),
         (F.lit(100.0) * F.avg(F.abs((F.col("actual") - F.col("predicted")) / denom))).alias("mape"),
     )
@@ -389,7 +401,7 @@ class ForecastRun:
         # Predictions are small (routes x (horizon + holdout) x models) and feed both
         # the backtest and the final pick, so they are computed once.
         self.predictions = materialize(found, "predictions")
-        self.scores = backtest_scores(series, self.predictions)
+        self.scores = backtest_scores(held_out(self.profile), self.predictions)
         self.selection = select_models(self.profile, self.scores, model, self.names)
 
     def model_predictions(self, name: str) -> DataFrame:
