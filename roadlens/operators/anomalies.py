@@ -108,8 +108,8 @@ ROW_CHUNK = 512
 def _grow_forest(samples: np.ndarray, rng: np.random.Generator, max_depth: int) -> tuple[list, np.ndarray]:
     """Grows every tree of the forest at once, one depth level at a time.
 
-    ``samples`` is (trees, psi, features): each tree's rows. Node ``i`` of level
-    ``d`` has children ``2i`` and ``2i + 1`` on level ``d + 1``. A node is a leaf
+    ``samples`` is (trees, psi, features): each tree's rows. A level's nodes are numbered
+    through all trees; node ``i`` has children ``2i`` and ``2i + 1`` on the next level. A node is a leaf
     when it holds at most one row, all its rows are equal, or ``d`` is the
     maximum depth; an inner node splits a random non-constant feature at a
     uniform point between that feature's min and max in the node.
@@ -121,72 +121,96 @@ def _grow_forest(samples: np.ndarray, rng: np.random.Generator, max_depth: int)
     row can simply walk down all levels.
     """
     trees, psi, width = samples.shape
-    tree_of = np.repeat(np.arange(trees), psi)
-    cells = samples.reshape(trees * psi, width)
-    node = np.zeros(trees * psi, dtype=np.int64)
-    live = np.ones(trees * psi, dtype=bool)
+    # Rows still in an inner node, one feature after the other, in the order of their nodes.
+    cells = np.ascontiguousarray(samples.reshape(trees * psi, width).T)
+    node = np.repeat(np.arange(trees), psi)
     splits = []
     fixed = length = None
-    nodes = 1
+    nodes = trees
     for d in range(max_depth + 1):
-        key = tree_of[live] * nodes + node[live]
-        counts = np.bincount(key, minlength=trees * nodes)
-        order = np.argsort(key, kind="stable")
-        grouped, values = key[order], cells[live][order]
-        lo = np.full((trees * nodes, width), np.inf)
-        hi = np.full((trees * nodes, width), -np.inf)
-        if len(grouped):
-            starts = np.flatnonzero(np.r_[True, grouped[1:] != grouped[:-1]])
-            lo[grouped[starts]] = np.minimum.reduceat(values, starts, axis=0)
-            hi[grouped[starts]] = np.maximum.reduceat(values, starts, axis=0)
+        counts = np.bincount(node, minlength=nodes)
+        lo, hi = np.zeros((width, nodes)), np.zeros((width, nodes))
+        if len(node):
+            filled = np.flatnonzero(counts)
+            starts = np.cumsum(counts[filled]) - counts[filled]
+            lo[:, filled] = np.minimum.reduceat(cells, starts, axis=1)
+            hi[:, filled] = np.maximum.reduceat(cells, starts, axis=1)
         usable = hi > lo
-        leaf = (counts <= 1) | ~usable.any(axis=1) | (d >= max_depth)
+        leaf = (counts <= 1) | ~usable.any(axis=0) | (d >= max_depth)
         value = d + _average_path(counts)
         if d == 0:
             fixed, length = leaf, value
         else:
-            parent = (np.arange(trees * nodes) // nodes) * (nodes // 2) + (np.arange(trees * nodes) % nodes) // 2
-            inherited = fixed[parent]
-            length = np.where(inherited, length[parent], value)
+            inherited = np.repeat(fixed, 2)
+            length = np.where(inherited, np.repeat(length, 2), value)
             fixed = inherited | leaf
         if d == max_depth:
             break
-        feature = np.where(usable, rng.random((trees * nodes, width)), -1.0).argmax(axis=1)
-        idx = np.arange(trees * nodes)
-        low = np.where(np.isfinite(lo[idx, feature]), lo[idx, feature], 0.0)
-        high = np.where(np.isfinite(hi[idx, feature]), hi[idx, feature], 0.0)
-        cut = low + rng.random(trees * nodes) * (high - low)
-        splits.append((feature, cut, nodes))
-        live &= ~leaf[tree_of * nodes + node]
-        rows = np.flatnonzero(live)
-        at = tree_of[rows] * nodes + node[rows]
-        node[rows] = 2 * node[rows] + (cells[rows, feature[at]] >= cut[at])
+        feature = np.where(usable.T, rng.random((nodes, width)), -1.0).argmax(axis=1)
+        low, high = lo[feature, np.arange(nodes)], hi[feature, np.arange(nodes)]
+        low, high = np.where(np.isfinite(low), low, 0.0), np.where(np.isfinite(high), high, 0.0)
+        cut = low + rng.random(nodes) * (high - low)
+        splits.append((feature, cut))
+        live = np.flatnonzero(~leaf[node])
+        node = node[live]
+        node = 2 * node + (cells[feature[node], live] >= cut[node])
         nodes *= 2
+        # Sorting short integers takes a fraction of the time.
+        order = np.argsort(node.astype(np.uint16) if nodes <= 2**16 else node, kind="stable")
+        node, cells = node[order], cells[:, live[order]]
     return splits, length
 
 
+def _ranked(x: np.ndarray, splits: list) -> tuple[np.ndarray, list]:
+    """Rows and cuts as ranks among all cuts of a feature, which compare as the values do.
+
+    Returns the ranks, one feature after the other, and the splits with ranks for cuts.
+    Ranks are a quarter the size of the values, so more rows and nodes fit the processor's cache.
+    """
+    bounds = [np.unique(np.concatenate([cut[feature == f] for feature, cut in splits])) for f in range(x.shape[1])]
+    kind = np.uint16 if max(map(len, bounds)) < 2**16 else np.uint32
+    # A missing value is below every cut, as no comparison with it holds.
+    ranks = [np.where(np.isnan(x[:, f]), 0, np.searchsorted(b, x[:, f], side="right")) for f, b in enumerate(bounds)]
+    ranked = []
+    for feature, cut in splits:
+        rank = np.empty(len(cut), kind)
+        for f, b in enumerate(bounds):
+            rank[feature == f] = np.searchsorted(b, cut[feature == f], side="right")
+        ranked.append((feature, rank))
+    return np.stack(ranks).astype(kind), ranked
+
+
 def _path_lengths(x: np.ndarray, splits: list, length: np.ndarray, trees: int) -> np.ndarray:
     """Sum of every row's path lengths through all trees.
 
-    Rows walk down all trees at once, a chunk of rows at a time, so memory stays
-    at ``trees x ROW_CHUNK`` whatever the length of the series.
+    Rows walk down all trees at once, a chunk of rows at a time in the same buffers, so
+    memory stays at ``trees x ROW_CHUNK`` whatever the length of the series.
     """
-    n, width = x.shape
+    n = x.shape[0]
     out = np.empty(n)
-    tree_base = np.arange(trees, dtype=np.int64)[:, None]
-    deepest = 2 ** len(splits)
+    if not splits:
+        return np.full(n, length.sum())
+    ranks, splits = _ranked(x, splits)
+    chunk = np.zeros((x.shape[1], ROW_CHUNK), ranks.dtype)
+    node, cell = np.empty((trees, ROW_CHUNK), np.int64), np.empty((trees, ROW_CHUNK), np.int64)
+    value, cut_value = np.empty((trees, ROW_CHUNK), ranks.dtype), np.empty((trees, ROW_CHUNK), ranks.dtype)
+    lengths, column = np.empty((trees, ROW_CHUNK)), np.arange(ROW_CHUNK)
+    levels = [(feature * ROW_CHUNK, cut) for feature, cut in splits]
     for start in range(0, n, ROW_CHUNK):
-        xc = np.ascontiguousarray(x[start : start + ROW_CHUNK])
-        c = xc.shape[0]
-        cells = xc.ravel()
-        row_base = (np.arange(c, dtype=np.int64) * width)[None, :]
-        node = np.zeros((trees, c), dtype=np.int64)
-        for feature, cut, size in splits:
-            idx = node + tree_base * size
-            right = cells.take(row_base + feature.take(idx)) >= cut.take(idx)
-            node *= 2
-            node += right
-        out[start : start + c] = length.take(node + tree_base * deepest).sum(axis=0)
+        rows = min(ROW_CHUNK, n - start)
+        chunk[:, :rows] = ranks[:, start : start + rows]
+        flat = chunk.ravel()
+        node[:] = np.arange(trees)[:, None]
+        # Every index is in range; with "clip" numpy fills the buffers without a copy.
+        for first_cell, cut in levels:
+            first_cell.take(node, out=cell, mode="clip")
+            cell += column
+            flat.take(cell, out=value, mode="clip")
+            cut.take(node, out=cut_value, mode="clip")
+            node += node
+            node += value >= cut_value
+        length.take(node, out=lengths, mode="clip")
+        out[start : start + rows] = lengths.sum(axis=0)[:rows]
     return out
 
 
@@ -236,12 +260,9 @@ def isolation_forest_anomalies(
 
     Features are built natively; only the per-route fit and scoring run in a
     grouped pandas function. A route's group is its hourly series, bounded by
-    the hours its history spans. Routes shorter than ``min_points`` are
-    filtered before the grouped step.
+    the hours its history spans. Routes shorter than ``min_points`` have no findings.
     """
     feats = time_features(series)
-    n = F.count(F.lit(1)).over(Window.partitionBy("route_id"))
-    feats = feats.withColumn("n", n).where(F.col("n") >= min_points).drop("n")
     found = feats.select("route_id", "timestamp", *FOREST_FEATURES).groupBy("route_id").applyInPandas(
         _forest_group(trees, contamination, seed, min_points),
         "route_id string, timestamp timestamp_ntz, vehicle_count double, rolling_mean_3h double, raw_score double",
