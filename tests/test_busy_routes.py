@@ -4,8 +4,12 @@ import tracemalloc
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
+from roadlens.operators import forecasting, network_model
 from roadlens.operators.anomalies import isolation_scores
-from roadlens.operators.series import hourly_series
+from roadlens.operators.series import hourly_series, series_gaps
+from roadlens.plans import common
 
 
 def test_readings_of_a_busy_route_are_split_over_tasks(spark):
@@ -37,3 +41,52 @@ def test_forest_memory_does_not_grow_with_trees_times_hours():
     tracemalloc.stop()
     assert scores.argmax() == 77
     assert peak < x.shape[0] * 60 * 8 / 2
+
+
+def _hours(spark, hours=500, routes=5):
+    return spark.range(hours * routes).select(
+        F.concat(F.lit("R"), F.col("id") % routes).alias("route_id"),
+        F.expr(f"timestamp_ntz'2024-01-01' + make_dt_interval(0, id div {routes})").alias("timestamp"),
+        (F.col("id") % 97).cast("double").alias("vehicle_count"),
+    )
+
+
+def test_small_tasks_of_a_series_are_not_merged(spark):
+    readings = _hours(spark)
+    for found in (hourly_series(readings, parts=24), series_gaps(readings.where("vehicle_count > 9"), parts=24)):
+        assert found.rdd.getNumPartitions() == 24
+
+
+def test_larger_tables_have_more_partitions(spark, monkeypatch):
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert common.route_parts(_hours(spark)) == least
+    monkeypatch.setattr(common, "READINGS_PER_TASK", 100)
+    assert common.route_parts(_hours(spark)) == 25 and common.route_parts(_hours(spark), copies=3) == 75
+
+
+def test_network_model_reads_a_stored_series_in_place(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        stored = common.stored_series(_hours(spark), "series")
+        history, week = network_model.split_last_week(stored)
+        hours = history.withColumn("known", F.col("vehicle_count")).withColumn("y_before", F.lit(1.0))
+        plan = network_model.describe(hours, network_model.route_profiles(history))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # Only the table with one row per route is exchanged.
+    assert plan.count("Exchange") == 1 and "SortMergeJoin" not in plan
+
+
+def test_backtest_volumes_come_from_the_profile(spark):
+    series = hourly_series(_hours(spark))
+    run = forecasting.ForecastRun(series)
+    held = {(r.route_id, r.timestamp, r.vehicle_count) for r in forecasting.held_out(run.profile).collect()}
+    assert held == {(r.route_id, r.timestamp, r.vehicle_count) for r in series.where("step >= 500 - 12").collect()}
+
+
+def test_equal_hours_are_equally_isolated_wherever_they_lie():
+    x = np.random.default_rng(4).normal(size=(512 * 4 + 1, 6))
+    x[:40] = x[-1]
+    scores = isolation_scores(x)
+    assert len(set(scores[:40]) | {scores[-1]}) == 1
