@@ -87,6 +87,20 @@ def test_ranking_separates_held_out_texts(spark):
     assert not same.weights.any()
 
 
+def test_ranking_learns_from_every_labelled_text(spark, monkeypatch):
+    draw = random.Random(5)
+    texts = [" ".join(draw.choice(("river", "stone", "$$$") if i % 3 else ("BUY", "NOW", "river")) for _ in range(30)) for i in range(300)]
+    docs = table(spark, texts)
+    labels = spark.createDataFrame([(i, i % 3 > 0) for i in range(300)], "doc_id bigint, good boolean")
+    whole = ranking.learn_ranking(docs, labels)
+    monkeypatch.setattr(ranking, "BLOCK_DOCUMENTS", 60)
+    parted = ranking.learn_ranking(docs, labels)
+    # Means and spreads tell which texts were used: all of them, however small the blocks.
+    assert np.allclose(parted.mean, whole.mean) and np.allclose(parted.scale, whole.scale)
+    kept = docs.where(ranking.quality_score(F.col("text"), parted) >= ranking.LEAST_SCORE)
+    assert {r.doc_id for r in kept.collect()} == {i for i in range(300) if i % 3}
+
+
 def test_ranking_takes_columns_of_any_name_and_repeated_rows(spark):
     texts = ["river stone under a cloud", "BUY NOW $$$", "green river and stone", "NOW!!! $$$ BUY"] * 5
     docs = table(spark, [*texts, None, ""]).withColumnRenamed("found", "labelled_key").withColumnRenamed("n_tokens", "good")
