@@ -242,7 +242,7 @@ def _forest_group(trees: int, contamination: float, seed: int, min_points: int):
     def score(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("timestamp", kind="mergesort").reset_index(drop=True)
         if len(pdf) < min_points:
-            return pd.DataFrame(columns=FINDING_COLUMNS)
+            return pd.DataFrame()
         x = pdf[FOREST_FEATURES].to_numpy(dtype=float)
         scores = isolation_scores(x, trees=trees, seed=route_seed(str(pdf["route_id"].iloc[0]), seed))
         cut = np.percentile(scores, 100.0 * (1.0 - contamination))
