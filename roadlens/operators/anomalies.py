@@ -102,7 +102,7 @@ def _average_path(m: np.ndarray) -> np.ndarray:
     return out
 
 
-ROW_CHUNK = 512
+ROW_CHUNK = 256
 
 
 def _grow_forest(samples: np.ndarray, rng: np.random.Generator, max_depth: int) -> tuple[list, np.ndarray]:
@@ -114,70 +114,102 @@ def _grow_forest(samples: np.ndarray, rng: np.random.Generator, max_depth: int)
     maximum depth; an inner node splits a random non-constant feature at a
     uniform point between that feature's min and max in the node.
 
-    Returns the split feature and cut of every node of levels ``0 .. max_depth - 1``
+    Returns the split feature (-1 for none) and cut of every node of levels ``0 .. max_depth - 1``
     (flattened tree-major) and, for the deepest level, the path length of every
     node: a row ending in a leaf at depth ``d`` of size ``m`` scores
     ``d + c(m)``, and every node below a leaf inherits that leaf's length, so a
     row can simply walk down all levels.
     """
     trees, psi, width = samples.shape
-    # Rows still in an inner node, one feature after the other, in the order of their nodes.
-    cells = np.ascontiguousarray(samples.reshape(trees * psi, width).T)
-    node = np.repeat(np.arange(trees), psi)
+    cells = samples.reshape(-1)
+    # The first cell of every row still in an inner node, in the order of their nodes.
+    row, node = np.arange(trees * psi) * width, np.repeat(np.arange(trees), psi)
     splits = []
     fixed = length = None
     nodes = trees
     for d in range(max_depth + 1):
-        counts = np.bincount(node, minlength=nodes)
-        lo, hi = np.zeros((width, nodes)), np.zeros((width, nodes))
-        if len(node):
-            filled = np.flatnonzero(counts)
-            starts = np.cumsum(counts[filled]) - counts[filled]
-            lo[:, filled] = np.minimum.reduceat(cells, starts, axis=1)
-            hi[:, filled] = np.maximum.reduceat(cells, starts, axis=1)
-        usable = hi > lo
-        leaf = (counts <= 1) | ~usable.any(axis=0) | (d >= max_depth)
-        value = d + _average_path(counts)
+        value = d + _average_path(np.bincount(node, minlength=nodes))
+        feature, cut = np.full(nodes, -1), np.zeros(nodes)
+        if d < max_depth:
+            liking, point = rng.random((nodes, width)), rng.random(nodes)
+            row, node = _split_nodes(cells, row, node, liking, point, feature, cut)
+        leaf = feature < 0
         if d == 0:
             fixed, length = leaf, value
         else:
             inherited = np.repeat(fixed, 2)
             length = np.where(inherited, np.repeat(length, 2), value)
             fixed = inherited | leaf
-        if d == max_depth:
-            break
-        feature = np.where(usable.T, rng.random((nodes, width)), -1.0).argmax(axis=1)
-        low, high = lo[feature, np.arange(nodes)], hi[feature, np.arange(nodes)]
-        low, high = np.where(np.isfinite(low), low, 0.0), np.where(np.isfinite(high), high, 0.0)
-        cut = low + rng.random(nodes) * (high - low)
-        splits.append((feature, cut))
-        live = np.flatnonzero(~leaf[node])
-        node = node[live]
-        node = 2 * node + (cells[feature[node], live] >= cut[node])
-        nodes *= 2
-        # Sorting short integers takes a fraction of the time.
-        order = np.argsort(node.astype(np.uint16) if nodes <= 2**16 else node, kind="stable")
-        node, cells = node[order], cells[:, live[order]]
+        if d < max_depth:
+            splits.append((feature, cut))
+            nodes *= 2
     return splits, length
 
 
-def _ranked(x: np.ndarray, splits: list) -> tuple[np.ndarray, list]:
-    """Rows and cuts as ranks among all cuts of a feature, which compare as the values do.
+def _split_nodes(
+    cells: np.ndarray, row: np.ndarray, node: np.ndarray, liking: np.ndarray, point: np.ndarray, feature: np.ndarray, cut: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Splits each node at its best liked feature that is not constant there, set in ``feature`` with its ``cut``.
 
-    Returns the ranks, one feature after the other, and the splits with ranks for cuts.
-    Ranks are a quarter the size of the values, so more rows and nodes fit the processor's cache.
+    Features are tried in the order of ``liking``, so most are never looked at. Returns the rows
+    of the nodes that were split and their nodes on the next level, in the order of these.
+    """
+    rows, children = [], []
+    for _ in range(liking.shape[1]):
+        if not len(node):
+            break
+        starts = np.flatnonzero(node[1:] != node[:-1]) + 1
+        starts = np.concatenate([[0], starts])
+        sizes, ids = np.diff(starts, append=len(node)), node[starts]
+        tried = liking[ids].argmax(axis=1)
+        values = cells[row + np.repeat(tried, sizes)]
+        low, high = np.minimum.reduceat(values, starts), np.maximum.reduceat(values, starts)
+        varied = high > low
+        low, high = np.where(np.isfinite(low), low, 0.0), np.where(np.isfinite(high), high, 0.0)
+        cuts = low + point[ids] * (high - low)
+        feature[ids[varied]], cut[ids[varied]] = tried[varied], cuts[varied]
+        liking[ids, tried] = -1.0
+        split = np.repeat(varied, sizes)
+        moved = np.flatnonzero(split)
+        rows.append(row[moved])
+        children.append((2 * node + (values >= np.repeat(cuts, sizes)))[moved])
+        # A node with one row is constant in every feature.
+        constant = np.flatnonzero(np.repeat(~varied & (sizes > 1), sizes))
+        row, node = row[constant], node[constant]
+    if not rows:
+        return row, node
+    row, node = np.concatenate(rows), np.concatenate(children)
+    # Sorting short integers takes a fraction of the time.
+    order = np.argsort(node.astype(np.uint16) if 2 * len(point) <= 2**16 else node, kind="stable")
+    return row[order], node[order]
+
+
+def _packed(x: np.ndarray, feature: np.ndarray, cut: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.uint64]]:
+    """Rows and cuts as 64-bit words that one subtraction compares: ``(rows, cuts, guards)`` of each word.
+
+    Each feature has a field with the rank of its value among the cuts, and a guard bit above
+    it, which is set in the rows. A cut has its rank in its own feature's field and 0
+    elsewhere, so the difference keeps all guards just where the row's value is not below the cut.
+    Hours, weekdays and three measured features take one word.
     """
-    bounds = [np.unique(np.concatenate([cut[feature == f] for feature, cut in splits])) for f in range(x.shape[1])]
-    kind = np.uint16 if max(map(len, bounds)) < 2**16 else np.uint32
-    # A missing value is below every cut, as no comparison with it holds.
-    ranks = [np.where(np.isnan(x[:, f]), 0, np.searchsorted(b, x[:, f], side="right")) for f, b in enumerate(bounds)]
-    ranked = []
-    for feature, cut in splits:
-        rank = np.empty(len(cut), kind)
-        for f, b in enumerate(bounds):
-            rank[feature == f] = np.searchsorted(b, cut[feature == f], side="right")
-        ranked.append((feature, rank))
-    return np.stack(ranks).astype(kind), ranked
+    words, used = [], 64
+    for f in range(x.shape[1]):
+        mine = np.flatnonzero(feature == f)
+        values, place = np.unique(x[:, f], return_inverse=True)
+        at = np.searchsorted(values, cut[mine])
+        rank = np.cumsum(np.bincount(at, minlength=len(values) + 1) > 0)
+        bits = int(rank[-1]).bit_length()
+        if used + bits + 1 > 64:
+            words.append([np.zeros(len(x), np.uint64), np.zeros(len(cut), np.uint64), np.uint64(0)])
+            used = 0
+        word, guard = words[-1], np.uint64(1 << (used + bits))
+        # A missing value is below every cut, as no comparison with it holds.
+        ranks = np.where(np.isnan(x[:, f]), 0, rank[place]).astype(np.uint64)
+        word[0] |= (ranks << np.uint64(used)) | guard
+        word[1][mine] = rank[at].astype(np.uint64) << np.uint64(used)
+        word[2] |= guard
+        used += bits + 1
+    return [tuple(word) for word in words]
 
 
 def _path_lengths(x: np.ndarray, splits: list, length: np.ndarray, trees: int) -> np.ndarray:
@@ -187,31 +219,32 @@ def _path_lengths(x: np.ndarray, splits: list, length: np.ndarray, trees: int) -
     memory stays at ``trees x ROW_CHUNK`` whatever the length of the series.
     """
     n = x.shape[0]
-    out = np.empty(n)
     if not splits:
         return np.full(n, length.sum())
-    ranks, splits = _ranked(x, splits)
-    chunk = np.zeros((x.shape[1], ROW_CHUNK), ranks.dtype)
-    node, cell = np.empty((trees, ROW_CHUNK), np.int64), np.empty((trees, ROW_CHUNK), np.int64)
-    value, cut_value = np.empty((trees, ROW_CHUNK), ranks.dtype), np.empty((trees, ROW_CHUNK), ranks.dtype)
-    lengths, column = np.empty((trees, ROW_CHUNK)), np.arange(ROW_CHUNK)
-    levels = [(feature * ROW_CHUNK, cut) for feature, cut in splits]
+    words = _packed(x, *(np.concatenate(parts) for parts in zip(*splits)))
+    ends = np.cumsum([len(cut) for _, cut in splits])[:-1]
+    # Only whole chunks, so that equal rows get the same sum to the last bit.
+    spare = -n % ROW_CHUNK
+    words = [(np.pad(rows, (0, spare)), np.split(cuts, ends), guards) for rows, cuts, guards in words]
+    out = np.empty(n + spare)
+    node, rest = np.empty((trees, ROW_CHUNK), np.int64), np.empty((trees, ROW_CHUNK), np.uint64)
+    right, lengths = np.empty((trees, ROW_CHUNK), bool), np.empty((trees, ROW_CHUNK))
     for start in range(0, n, ROW_CHUNK):
-        rows = min(ROW_CHUNK, n - start)
-        chunk[:, :rows] = ranks[:, start : start + rows]
-        flat = chunk.ravel()
+        chunk = slice(start, start + ROW_CHUNK)
         node[:] = np.arange(trees)[:, None]
         # Every index is in range; with "clip" numpy fills the buffers without a copy.
-        for first_cell, cut in levels:
-            first_cell.take(node, out=cell, mode="clip")
-            cell += column
-            flat.take(cell, out=value, mode="clip")
-            cut.take(node, out=cut_value, mode="clip")
+        for level in range(len(splits)):
+            right[:] = True
+            for rows, cuts, guards in words:
+                cuts[level].take(node, out=rest, mode="clip")
+                np.subtract(rows[chunk], rest, out=rest)
+                rest &= guards
+                right &= rest == guards
             node += node
-            node += value >= cut_value
+            node += right
         length.take(node, out=lengths, mode="clip")
-        out[start : start + rows] = lengths.sum(axis=0)[:rows]
-    return out
+        out[chunk] = lengths.sum(axis=0)
+    return out[:n]
 
 
 def isolation_scores(x: np.ndarray, trees: int = 200, max_samples: int = 256, seed: int = 42) -> np.ndarray:

@@ -6,7 +6,7 @@ import numpy as np
 
 from pyspark.sql import functions as F
 
-from roadlens.operators import forecasting, network_model
+from roadlens.operators import anomalies, forecasting, network_model
 from roadlens.operators.anomalies import isolation_scores
 from roadlens.operators.series import hourly_series, series_gaps
 from roadlens.plans import common
@@ -90,3 +90,14 @@ def test_equal_hours_are_equally_isolated_wherever_they_lie():
     x[:40] = x[-1]
     scores = isolation_scores(x)
     assert len(set(scores[:40]) | {scores[-1]}) == 1
+
+
+def test_packed_values_compare_with_cuts_as_plain_values_do():
+    rng = np.random.default_rng(5)
+    x = np.column_stack([rng.normal(size=400), rng.integers(0, 24, 400), rng.random(400), rng.random(400), rng.random(400)])
+    x[3, 0] = np.nan
+    feature = rng.integers(0, 5, 9000)
+    cut = x[rng.integers(4, 400, 9000), feature]
+    packed = anomalies._packed(x, feature, cut)
+    not_below = np.logical_and.reduce([((rows[:, None] - cuts) & guards) == guards for rows, cuts, guards in packed])
+    assert np.array_equal(not_below, x[:, feature] >= cut)
