@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.session import ship_by_value
-from roadlens.functions.expressions import nz, round_half_even
+from roadlens.functions.expressions import nz, round_half_even, weekday_monday0
 from roadlens.operators.features import calendar_columns, time_features, weekly_profile
 
 ship_by_value(sys.modules[__name__])
@@ -32,14 +32,18 @@ def zscore_anomalies(series: DataFrame, threshold: float = 2.75) -> DataFrame:
     """Hours far from the mean of the same weekday and hour on that route.
 
     The point is part of its own bucket. A bucket std that is missing or zero
-    falls back to the route's std, then to 1. Both windows are partitioned by
-    route first, so they reuse the series' partitioning.
+    falls back to the route's std, then to 1. A route's at most 168 buckets are summed up
+    into one row, which a hash join by route looks up, so the series is neither moved nor sorted.
     """
-    s = calendar_columns(series)
-    bucket = Window.partitionBy("route_id", "dow", "hour")
-    route = Window.partitionBy("route_id")
-    s = s.withColumn("mu", F.avg("vehicle_count").over(bucket))
-    s = s.withColumn("sd", nz(F.stddev_samp("vehicle_count").over(bucket), F.stddev_samp("vehicle_count").over(route), 1.0))
+    s = series.withColumn("bucket", 24 * weekday_monday0("timestamp") + F.hour("timestamp"))
+    y = F.col("vehicle_count")
+    buckets = s.groupBy("route_id", "bucket").agg(F.avg(y).alias("mu"), F.stddev_samp(y).alias("sd"))
+    listed = buckets.groupBy("route_id").agg(F.map_from_entries(F.collect_list(F.struct("bucket", F.struct("mu", "sd")))).alias("found"))
+    week = F.transform(F.sequence(F.lit(0), F.lit(7 * 24 - 1)), lambda b: F.try_element_at("found", b))
+    route = s.groupBy("route_id").agg(F.stddev_samp(y).alias("route_sd"))
+    normal = route.join(listed, "route_id").select("route_id", "route_sd", week.alias("week"))
+    s = s.join(normal.hint("shuffle_hash"), "route_id").withColumn("normal", F.get("week", F.col("bucket")))
+    s = s.select("route_id", "timestamp", "vehicle_count", F.col("normal.mu").alias("mu"), nz("normal.sd", "route_sd", 1.0).alias("sd"))
     s = s.withColumn("z", (F.col("vehicle_count") - F.col("mu")) / F.col("sd"))
     return s.where(F.abs("z") >= threshold).select(
         "route_id",

@@ -6,7 +6,8 @@ the grid are ignored. Missing grid points are filled linearly between the
 nearest observed points; before the first or after the last observed point
 the nearest observed value is copied.
 
-Plan shape: one partial aggregate on ``(route_id, timestamp)``, one exchange of the
+Plan shape: one exchange that deals the readings of each route over several tasks, an
+aggregate on ``(route_id, timestamp)`` there, one exchange of the
 grid points on ``route_id``, then windows and the grid expansion inside those partitions.
 Every later per-route operator reuses that partitioning. The number of partitions is fixed,
 since the small grid points grow to the many hours of the series only after the exchange. A route's work is
@@ -37,7 +38,7 @@ def route_observations(obs: DataFrame, routes: list[str] | None = None) -> DataF
     return obs.select("id", "timestamp", "route_id", "vehicle_count", "avg_speed", "congestion_level")
 
 
-def _timestamp_points(obs: DataFrame, details: bool = False) -> DataFrame:
+def _timestamp_points(obs: DataFrame, details: bool = False, parts: int | None = None) -> DataFrame:
     """One row per exact (route_id, timestamp) with grid position and raw-row counts.
 
     ``y`` is the mean of the non-NaN counts at that time (null when there are
@@ -52,15 +53,18 @@ def _timestamp_points(obs: DataFrame, details: bool = False) -> DataFrame:
             F.count_if(F.coalesce(late, F.lit(False))).alias("late_rows"),
             F.count_if(F.col("source") == "manual").alias("manual_rows"),
         ]
-    points = obs.groupBy("route_id", "timestamp").agg(*aggs)
     # A grouped aggregate joined back rather than a window: it combines
     # map-side, so a route with very many distinct times is never one task.
-    span = points.groupBy("route_id").agg(F.min("timestamp").alias("t0"), F.max("timestamp").alias("t_last"))
+    span = obs.groupBy("route_id").agg(F.min("timestamp").alias("t0"), F.max("timestamp").alias("t_last"))
+    obs = obs.withColumn("share", F.pmod(F.hash("timestamp"), F.lit(ROUTE_SHARES)))
+    if parts:
+        # Spark would merge partitions by their compressed size, so that tasks grow with the table.
+        obs = obs.repartition(parts, "route_id", "share")
+    points = obs.groupBy("route_id", "share", "timestamp").agg(*aggs)
     # Were the join by route alone, the windows after it would share its exchange, and all
     # times of a route with very many readings, off-grid ones too, would meet in one task.
     span = span.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(ROUTE_SHARES - 1))))
-    share = F.pmod(F.hash("timestamp"), F.lit(ROUTE_SHARES))
-    points = points.withColumn("share", share).join(span, ["route_id", "share"]).drop("share")
+    points = points.join(span, ["route_id", "share"]).drop("share")
     off = micros_between("t0", "timestamp")
     span = micros_between("t0", "t_last")
     return (
@@ -73,7 +77,7 @@ def _timestamp_points(obs: DataFrame, details: bool = False) -> DataFrame:
 def _observed_grid_points(obs: DataFrame, min_points: int = MIN_POINTS, parts: int | None = None) -> DataFrame:
     """Observed grid points of modelable routes, each with the next observed point, in ``parts`` partitions by route."""
     parts = parts or int(obs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pts = _timestamp_points(obs).where(
+    pts = _timestamp_points(obs, parts=parts).where(
         F.col("on_grid") & F.col("y").isNotNull() & (F.col("n") >= min_points)
     )
     pts = pts.select("route_id", "t0", "n", (F.col("off_micros") / F.lit(HOUR_MICROS)).cast("long").alias("k"), "y")

@@ -29,7 +29,7 @@ def with_siblings(links: DataFrame, routes: list[str] | None) -> tuple[DataFrame
 
 
 # Readings whose series one task works on, on average.
-READINGS_PER_TASK = 1_000_000
+READINGS_PER_TASK = 250_000
 
 
 def route_parts(obs: DataFrame, copies: int = 1) -> int:

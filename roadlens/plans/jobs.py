@@ -130,7 +130,7 @@ def foreseen_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def zscore_anomalies(
     spark: SparkSession, tables_dir: str, threshold: float = 2.75, routes: list[str] | None = None
 ) -> DataFrame:
-    return anomaly_ops.zscore_anomalies(series(spark, tables_dir, materialized=False, routes=routes), threshold)
+    return anomaly_ops.zscore_anomalies(series(spark, tables_dir, routes=routes), threshold)
 
 
 def isolation_forest_anomalies(spark: SparkSession, tables_dir: str, routes: list[str] | None = None) -> DataFrame:

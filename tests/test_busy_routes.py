@@ -101,3 +101,8 @@ def test_packed_values_compare_with_cuts_as_plain_values_do():
     packed = anomalies._packed(x, feature, cut)
     not_below = np.logical_and.reduce([((rows[:, None] - cuts) & guards) == guards for rows, cuts, guards in packed])
     assert np.array_equal(not_below, x[:, feature] >= cut)
+
+
+def test_scores_neither_move_nor_sort_a_stored_series(spark):
+    plan = anomalies.zscore_anomalies(common.stored_series(_hours(spark), "series"))._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Exchange hashpartitioning" not in plan and "Window" not in plan
