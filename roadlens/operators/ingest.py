@@ -89,14 +89,15 @@ def has_allowed_extension(file_name: Column) -> Column:
     return lower.endswith(ALLOWED_EXTENSIONS[0]) | lower.endswith(ALLOWED_EXTENSIONS[1])
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, parts: int | None = None) -> DataFrame:
     """Every upload line with its parsed fields and the first rule it fails (null when kept).
 
     A line is a duplicate when a later line of its upload passing the first
     four rules has the same time and route. Lines are parsed once and shuffled
     on (upload, route, time), a key that is never hot, and the duplicate check
     is a window on that key; rejected lines, whose time or route is unknown,
-    each get a key of their own.
+    each get a key of their own. ``parts`` fixes the number of partitions; otherwise Spark
+    merges them by their compressed size, so that those of a large table take much memory.
     """
     all_missing = None
     for f in UPLOAD_FIELDS:
@@ -127,7 +128,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     df = df.withColumn("spread", spread)
     key = ["upload_id", "rid", "t", "spread"]
     last = F.max(F.when(passing, F.col("line_no"))).over(Window.partitionBy(*key))
-    df = df.repartition(*key).withColumn("last_line", last)
+    df = (df.repartition(parts, *key) if parts else df.repartition(*key)).withColumn("last_line", last)
     reason = F.when(F.col("early_reason").isNotNull(), F.col("early_reason")).when(
         F.col("line_no") < F.col("last_line"), "duplicate"
     )

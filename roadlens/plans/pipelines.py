@@ -27,7 +27,7 @@ from roadlens.operators import network_model
 from roadlens.operators import profiles as profile_ops
 from roadlens.operators import scenarios as scenario_ops
 from roadlens.operators.series import SERIES_COLUMNS, hourly_series
-from roadlens.plans.common import materialize, observations, series, stored_series, what_if_inputs
+from roadlens.plans.common import materialize, observations, route_parts, series, stored_series, what_if_inputs
 from roadlens.sources import tables as tb
 from roadlens.sources.stores import Store, with_new_ids
 from roadlens.sources.uploads import read_upload_folder
@@ -482,7 +482,7 @@ def ingest_uploads(store: Store, lines: DataFrame) -> DataFrame:
     """
     seen = store.read("upload_reports", UPLOAD_IDS).select(F.col("upload_id").alias("seen_id"))
     fresh = lines.join(seen, F.col("upload_id").eqNullSafe(F.col("seen_id")), "left_anti")
-    classified = materialize(ingest_ops.classify_lines(fresh), "classified_lines")
+    classified = materialize(ingest_ops.classify_lines(fresh, parts=route_parts(lines)), "classified_lines")
     new_clean = materialize(ingest_ops.clean_rows(classified), "clean_lines")
     first_id = store.next_id("traffic_records", tb.TRAFFIC_RECORDS)
     numbered = materialize(with_new_ids(new_clean, first_id), "new_records")

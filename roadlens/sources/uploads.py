@@ -94,11 +94,15 @@ def _normalized(name: Column) -> Column:
 
 def _widest_header(spark: SparkSession, folder: str) -> int:
     """An upper bound of the columns that any file of ``folder`` has: the commas of its first line, and one."""
+    # Numbers, unlike texts, are summed up in a hash table, without sorting all lines.
     lines = spark.read.text(folder).select(
-        F.col("_metadata.file_path").alias("path"), F.monotonically_increasing_id().alias("seq"), "value", "_metadata.file_block_start"
+        F.col("_metadata.file_path").alias("path"),
+        F.monotonically_increasing_id().alias("seq"),
+        F.regexp_count("value", F.lit(",")).alias("commas"),
+        "_metadata.file_block_start",
     )
-    first = lines.where("file_block_start = 0").groupBy("path").agg(F.min_by("value", "seq").alias("header"))
-    return (first.agg(F.max(F.regexp_count("header", F.lit(",")))).first()[0] or 0) + 1
+    first = lines.where("file_block_start = 0").groupBy("path").agg(F.min_by("commas", "seq").alias("commas"))
+    return (first.agg(F.max("commas")).first()[0] or 0) + 1
 
 
 def read_upload_folder(
@@ -120,14 +124,14 @@ def read_upload_folder(
         F.array(*names).alias("cells"),
     )
     raw = materialize(raw, "upload_cells")
-    splits = raw.groupBy("path", "split").agg(
-        F.count(F.lit(1)).alias("n"), F.min("seq").alias("first_seq"), F.min_by("cells", "seq").alias("first_cells")
-    )
+    splits = raw.groupBy("path", "split").agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("first_seq"))
     before = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n")
-    header = F.transform(F.min_by("first_cells", "split"), _normalized)
     files = raw.groupBy("path").agg(F.count(F.lit(1)).alias("n"))
-    files = files.join(splits.groupBy("path").agg(header.alias("header")), "path")
+    # One number per file finds the headers where they lie, without sorting all lines.
+    heads = splits.groupBy("path").agg(F.min_by("first_seq", "split").alias("seq")).select("seq")
+    headers = raw.join(F.broadcast(heads), "seq").select("path", F.transform("cells", _normalized).alias("header"))
+    files = files.join(headers, "path")
     # The scan skips files without a byte, but lists them.
     listed = spark.createDataFrame(
         [(path, unquote(path.rsplit("/", 1)[-1])) for path in scan.inputFiles()], "listed string, file_name string"
@@ -147,7 +151,7 @@ def read_upload_folder(
     )
     lines = (
         raw.join(judged.where("reason is null").drop("reason"), "path")
-        .join(splits.drop("first_cells"), ["path", "split"])
+        .join(splits, ["path", "split"])
         .withColumn("line_no", (F.col("offset") + F.col("seq") - F.col("first_seq")).cast("int"))
         .where("line_no > 0")
     )

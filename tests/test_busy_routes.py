@@ -6,7 +6,7 @@ import numpy as np
 
 from pyspark.sql import functions as F
 
-from roadlens.operators import anomalies, forecasting, network_model
+from roadlens.operators import anomalies, forecasting, ingest, network_model
 from roadlens.operators.anomalies import isolation_scores
 from roadlens.operators.series import hourly_series, series_gaps
 from roadlens.plans import common
@@ -106,3 +106,9 @@ def test_packed_values_compare_with_cuts_as_plain_values_do():
 def test_scores_neither_move_nor_sort_a_stored_series(spark):
     plan = anomalies.zscore_anomalies(common.stored_series(_hours(spark), "series"))._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan and "Exchange hashpartitioning" not in plan and "Window" not in plan
+
+
+def test_small_tasks_of_upload_lines_are_not_merged(spark):
+    text = ", ".join(f"string(null) {c}" for c in ("timestamp", "route_id", "vehicle_count", "avg_speed", "congestion_level", "location", "weather"))
+    lines = spark.range(100).selectExpr("id % 3 upload_id", "'a.csv' file_name", "int(id) line_no", text)
+    assert ingest.classify_lines(lines, parts=24).rdd.getNumPartitions() == 24
