@@ -50,11 +50,20 @@ def stored_series(obs: DataFrame, name: str, parts: int | None = None) -> DataFr
     buckets without a shuffle. The series is computed in partitions by the same hash of the
     route, so each task writes exactly one bucket file and the filled hours never move.
     """
-    spark = obs.sparkSession
-    n = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = parts or int(obs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _bucketed(hourly_series(obs, parts=n), name, n)
+
+
+def bucketed_series(s: DataFrame, name: str) -> DataFrame:
+    """A series that lies elsewhere as a table bucketed by route, like that of :func:`stored_series`."""
+    n = route_parts(s)
+    return _bucketed(s.repartition(n, "route_id"), name, n)
+
+
+def _bucketed(s: DataFrame, name: str, n: int) -> DataFrame:
+    spark = s.sparkSession
     table = f"roadlens_{name}_{uuid.uuid4().hex[:12]}"
     path = scratch_folder(spark, name, table)
-    s = hourly_series(obs, parts=n)
     s.write.bucketBy(n, "route_id").sortBy("route_id", "step").option("path", path).saveAsTable(table)
     return spark.table(table)
 

@@ -27,7 +27,7 @@ from roadlens.operators import network_model
 from roadlens.operators import profiles as profile_ops
 from roadlens.operators import scenarios as scenario_ops
 from roadlens.operators.series import SERIES_COLUMNS, hourly_series
-from roadlens.plans.common import materialize, observations, route_parts, series, stored_series, what_if_inputs
+from roadlens.plans.common import bucketed_series, materialize, observations, route_parts, series, stored_series, what_if_inputs
 from roadlens.sources import tables as tb
 from roadlens.sources.stores import Store, with_new_ids
 from roadlens.sources.uploads import read_upload_folder
@@ -53,7 +53,7 @@ REFRESHED_ROUTES = T.StructType([T.StructField("route_id", T.StringType())])
 
 def build_series(store: Store, obs: DataFrame) -> DataFrame:
     """Stores every route's series anew and returns the stored rows."""
-    store.write_batch({"hourly_series": hourly_series(obs)}, label=FULL_BUILD)
+    store.write_batch({"hourly_series": hourly_series(obs, parts=route_parts(obs))}, label=FULL_BUILD)
     return current_series(store)
 
 
@@ -369,13 +369,16 @@ def forecast_batch(
 
     Routes are split into ``chunks`` by a hash of their id; each chunk is
     committed on its own, so a restart with the same batch id forecasts only the
-    routes without a stored run.
+    routes without a stored run. A new batch in one chunk reads ``s`` where it lies.
     """
-    batch = batch or uuid.uuid4().hex
-    todo = s.join(stored_batch_routes(store, batch), "route_id", "left_anti")
-    todo = materialize(todo.withColumn("chunk", F.pmod(F.xxhash64("route_id"), F.lit(chunks))))
-    for chunk in range(chunks):
-        part = todo.where(F.col("chunk") == chunk).drop("chunk")
+    if batch is None and chunks == 1:
+        batch, parts = uuid.uuid4().hex, [s]
+    else:
+        batch = batch or uuid.uuid4().hex
+        todo = s.join(stored_batch_routes(store, batch), "route_id", "left_anti")
+        todo = materialize(todo.withColumn("chunk", F.pmod(F.xxhash64("route_id"), F.lit(chunks))))
+        parts = [todo.where(F.col("chunk") == chunk).drop("chunk") for chunk in range(chunks)]
+    for part in parts:
         run = fc.ForecastRun(part, horizon=horizon, model=model, models=models)
         forecast = materialize(run.forecast())
         alerts = alert_ops.forecast_alerts(forecast, part)
@@ -751,7 +754,7 @@ def nightly_route_refresh(spark: SparkSession, tables_dir: str, store_dir: str |
     recommends for every route. Returns one summary row per route."""
     store = _store(spark, tables_dir, store_dir, "nightly_route_refresh", ["traffic_records", "anomaly_records"])
     ingest_uploads(store, tb.read_table(spark, tables_dir, "upload_lines"))
-    s = materialize(update_series(store), "hourly_series")
+    s = bucketed_series(update_series(store), "hourly_series")
     batch = forecast_batch(spark, s, store, "24h")
     points = batch_points(store, batch)
     found = save_anomalies(store, anomaly_ops.detect_anomalies(s))

@@ -112,3 +112,9 @@ def test_small_tasks_of_upload_lines_are_not_merged(spark):
     text = ", ".join(f"string(null) {c}" for c in ("timestamp", "route_id", "vehicle_count", "avg_speed", "congestion_level", "location", "weather"))
     lines = spark.range(100).selectExpr("id % 3 upload_id", "'a.csv' file_name", "int(id) line_no", text)
     assert ingest.classify_lines(lines, parts=24).rdd.getNumPartitions() == 24
+
+
+def test_a_series_from_elsewhere_is_stored_by_route(spark):
+    stored = common.bucketed_series(hourly_series(_hours(spark)), "series")
+    plan = forecasting.ForecastRun(stored).series.groupBy("route_id").count()._jdf.queryExecution().executedPlan().toString()
+    assert stored.count() == 2500 and "Exchange" not in plan
