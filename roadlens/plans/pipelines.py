@@ -605,7 +605,8 @@ def chosen_routes_report(
     links = tb.read_table(spark, tables_dir, "route_links").join(requested, "route_id", "left_semi")
     compared = requested.union(links.select("sibling_id").dropna()).distinct()
     obs = observations(spark, tables_dir).select("route_id", "timestamp", "vehicle_count")
-    all_series = stored_series(obs.join(compared, "route_id", "left_semi"), "compared_series")
+    compared_obs = obs.join(compared, "route_id", "left_semi")
+    all_series = stored_series(compared_obs, "compared_series", route_parts(compared_obs))
     # The few requested routes are looked up in a hash table, so that the series is neither moved nor sorted.
     s = all_series.join(requested.hint("shuffle_hash"), "route_id", "left_semi")
 
