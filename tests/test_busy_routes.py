@@ -109,8 +109,8 @@ def test_scores_neither_move_nor_sort_a_stored_series(spark):
 
 
 def test_small_tasks_of_upload_lines_are_not_merged(spark):
-    text = ", ".join(f"string(null) {c}" for c in ("timestamp", "route_id", "vehicle_count", "avg_speed", "congestion_level", "location", "weather"))
-    lines = spark.range(100).selectExpr("id % 3 upload_id", "'a.csv' file_name", "int(id) line_no", text)
+    fields = (f"string(null) {c}" for c in ("timestamp", "route_id", "vehicle_count", "avg_speed", "congestion_level", "location", "weather"))
+    lines = spark.range(100).selectExpr("id % 3 upload_id", "'a.csv' file_name", "int(id) line_no", *fields)
     assert ingest.classify_lines(lines, parts=24).rdd.getNumPartitions() == 24
 
 
